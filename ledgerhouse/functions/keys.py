@@ -1,0 +1,18 @@
+"""Conditions on keys of one or more columns."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions."""
+    return reduce(and_, conditions)
+
+
+def none_null(*columns: str) -> Column:
+    """Whether every one of the columns has a value."""
+    return all_of(F.col(column).isNotNull() for column in columns)

@@ -1,0 +1,23 @@
+"""Plain SQL statements of what the jobs return, for DuckDB.
+
+Each package keeps them in its `sql` folder. They state results without regard to speed, and the
+tests compare the Spark jobs with them. `${name}` stands for the result of the file `name.sql`.
+"""
+
+import re
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    """The statement called `name`, ready to run over views named after the raw tables."""
+    matches = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
+    if len(matches) != 1:
+        raise KeyError(f"expected one file {name}.sql, found {len(matches)}")
+    return with_subqueries(matches[0].read_text(encoding="utf-8"))
+
+
+def with_subqueries(statement: str) -> str:
+    """Replace every `${name}` in `statement` by that statement in parentheses."""
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{reference_sql(found[1])})", statement)
