@@ -63,6 +63,16 @@ def run_daily_ingestion(
     return reduce(DataFrame.union, in_parallel(spark, load, histories))
 
 
+def sql_step(statement: str) -> Step:
+    """A step that runs an SQL statement, which may use the parameters :table_name and :business_date."""
+
+    def step(table: HistoryTable, business_date: date) -> None:
+        result = table.warehouse.spark.sql(statement, {"table_name": table.history.name, "business_date": business_date})
+        result.write.format("noop").mode("append").save()
+
+    return step
+
+
 def _refuse_late_dates(table: HistoryTable, days: Sequence[date]) -> None:
     applied = table.calendar().dates
     late = [day.isoformat() for day in days if applied and day < applied[-1] and day not in applied]

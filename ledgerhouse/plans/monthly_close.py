@@ -21,6 +21,11 @@ from ledgerhouse.sources.landing import LandingZone
 log = logging.getLogger(__name__)
 
 
+def landing_zone(warehouse: Warehouse) -> LandingZone:
+    """Where the warehouse keeps the rows landed from JSON files."""
+    return LandingZone(warehouse.spark, warehouse.folder(BRONZE, "landed"))
+
+
 def run_monthly_close(
     warehouse: Warehouse, data_dir: str, lines: DataFrame, run_date: date | str, reset_bookmark: bool = False
 ) -> DataFrame:
@@ -36,7 +41,7 @@ def run_monthly_close(
     month = month_start(parse_date(run_date), -1)
 
     log.info("closing %s: landing new files", month)
-    zone = LandingZone(spark, warehouse.folder(BRONZE, "landed"))
+    zone = landing_zone(warehouse)
     zone.land(lines, reset_bookmark)
 
     log.info("closing %s: registering bronze", month)

@@ -12,6 +12,7 @@ A table has one writer at a time. Nothing that an earlier run wrote is ever dele
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -97,11 +98,13 @@ class StoredTable:
         """Show the current rows in the catalog as `schema.name`, and return that qualified name.
 
         The name is a view over an external table of all writes, so readers switch in one step and
-        their filters on the partition column still prune folders.
+        their filters on the partition column still prune folders. Another path or other columns get
+        an external table of their own.
         """
         version = self._current()
         columns = StructType.fromJson(version.schema)
-        view, files = (table_name(self.spark, schema, each) for each in (name, f"{name}_files"))
+        layout = zlib.crc32(f"{self.path} {columns.simpleString()}".encode())
+        view, files = (table_name(self.spark, schema, each) for each in (name, f"{name}_files_{layout:08x}"))
         keys = [quoted_name(key) for key in (_WRITE_ID, self.partition_by) if key]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({_with_write_id(columns).toDDL()}) USING parquet"
