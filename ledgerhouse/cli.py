@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 from ledgerhouse.functions.dates import parse_date
 from ledgerhouse.jobs import JOBS
+from ledgerhouse.plans.bronze import land_json, register_bronze
 from ledgerhouse.plans.daily_ingestion import run_daily_ingestion, sql_step
 from ledgerhouse.plans.history_table import HISTORIES
-from ledgerhouse.plans.monthly_close import landing_zone, run_monthly_close
-from ledgerhouse.plans.warehouse import BRONZE, LAYERS, Warehouse
+from ledgerhouse.plans.mart import publish_mart
+from ledgerhouse.plans.monthly_close import load_months, rebuild_histories, run_monthly_close
+from ledgerhouse.plans.warehouse import LAYERS, Warehouse
 from ledgerhouse.quality.columns import accepted_values_audit, not_null_audit, orphans_audit, unique_audit
 from ledgerhouse.session import build_session, utc_now
-from ledgerhouse.sources.catalog import bronze_sources, register_external
 from ledgerhouse.sources.landing import stream_json_files
 
 AUDITS = {
@@ -49,23 +50,34 @@ def _monthly_close(options: argparse.Namespace) -> None:
 def _daily_ingestion(options: argparse.Namespace) -> None:
     """Apply business dates to the history tables."""
     before, after = ([sql_step(statement) for statement in each] for each in (options.before_sql, options.after_sql))
-    report = run_daily_ingestion(_warehouse(options), options.data, options.dates, options.tables, before, after)
+    report = run_daily_ingestion(
+        _warehouse(options), options.data, options.dates, options.tables, before, after, options.without_deletes
+    )
     report.orderBy("business_date", "table_name").show(len(options.dates) * len(options.tables))
 
 
 def _land(options: argparse.Namespace) -> None:
     """Land new JSON files as bronze Parquet."""
     warehouse = _warehouse(options)
-    zone = landing_zone(warehouse)
-    zone.land(stream_json_files(warehouse.spark, options.inbox), options.reset_bookmark).show(_ROWS_SHOWN)
-    zone.publish(warehouse.schema_of(BRONZE))
+    land_json(warehouse, stream_json_files(warehouse.spark, options.inbox), options.reset_bookmark).show(_ROWS_SHOWN)
 
 
 def _register(options: argparse.Namespace) -> None:
     """Drop and recreate the external bronze tables."""
+    print(*register_bronze(_warehouse(options), options.data, options.only).values(), sep="\n")
+
+
+def _initial_load(options: argparse.Namespace) -> None:
+    """Rebuild history tables from all of bronze."""
+    warehouse, histories = _warehouse(options), [HISTORIES[name] for name in dict.fromkeys(options.tables)]
+    rebuild_histories(warehouse, register_bronze(warehouse, options.data), histories, utc_now())
+
+
+def _monthly_load(options: argparse.Namespace) -> None:
+    """Load or restate months of the monthly tables from the stored histories, and publish the mart."""
     warehouse = _warehouse(options)
-    tables = register_external(warehouse.spark, bronze_sources(options.data), warehouse.schema_of(BRONZE), options.only)
-    print(*tables.values(), sep="\n")
+    load_months(warehouse, options.dates, utc_now(), options.corrected)
+    print(publish_mart(warehouse))
 
 
 def _check(options: argparse.Namespace) -> int:
@@ -78,7 +90,12 @@ def _check(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job, and show or store its result."""
     job = JOBS[options.job]
-    result = job(_session(options), options.data, **_job_parameters(job, options.set))
+    parameters = _job_parameters(job, options.set)
+    if options.warehouse:
+        if "warehouse" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} takes no warehouse")
+        parameters["warehouse"] = Warehouse(_session(options), options.warehouse)
+    result = job(_session(options), options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -114,7 +131,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, inbox = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, warehouse, inbox, dates, tables = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the feeds: raw_customers.parquet and so on")
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables that are written")
     warehouse.add_argument("--schema", help="catalog schema of all layers; default: the session's")
@@ -122,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         warehouse.add_argument(f"--{layer}-schema", help=f"catalog schema of the {layer} layer")
     inbox.add_argument("--inbox", required=True, help="folder of delivered JSON files, one subfolder per feed")
     inbox.add_argument("--reset-bookmark", action="store_true", help="land all files again")
+    dates.add_argument("--dates", type=parse_date, nargs="+", required=True, help="business dates, as yyyy-MM-dd")
+    tables.add_argument("--tables", nargs="+", choices=list(HISTORIES), default=list(HISTORIES), help="default: all")
 
     parser = argparse.ArgumentParser(prog="ledgerhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -134,17 +153,20 @@ def _parser() -> argparse.ArgumentParser:
 
     close = add("monthly-close", _monthly_close, data, warehouse, inbox)
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
-    daily = add("daily-ingestion", _daily_ingestion, data, warehouse)
-    daily.add_argument("--dates", type=parse_date, nargs="+", required=True, help="business dates, as yyyy-MM-dd")
-    daily.add_argument("--tables", nargs="+", choices=list(HISTORIES), default=list(HISTORIES))
+    daily = add("daily-ingestion", _daily_ingestion, data, warehouse, dates, tables)
+    daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="keep absent keys open")
     for moment in ("before", "after"):
         daily.add_argument(f"--{moment}-sql", action="append", default=[], help=f"statement to run {moment} each load")
     add("land", _land, warehouse, inbox)
     add("register", _register, data, warehouse).add_argument("--only", help="name of the one source to register")
+    add("initial-load", _initial_load, data, warehouse, tables)
+    monthly = add("monthly-load", _monthly_load, warehouse, dates)
+    monthly.add_argument("--corrected", action="store_true", help="no month-end gap, and each transaction once")
     add("check", _check, data, warehouse).add_argument("--tests", nargs="+", choices=list(AUDITS), default=list(AUDITS))
     run = add("run", _run, data)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as year=2025")
+    run.add_argument("--warehouse", help="for streams: the folder in which to carry on from run to run")
     run.add_argument("--output", help="new folder for the result, as Parquet")
     add("jobs", _jobs)
     return parser

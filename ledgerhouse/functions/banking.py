@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Codes used in the feeds: the two transaction types that are reported, and the account flags.
+# Codes used in the feeds: the transaction types that are reported, the account flags, and the holding types.
 DEBIT = "Debit"
 CREDIT = "Credit"
 YES = "Y"
 NO = "N"
+SINGLE = "Single"
+JOINT = "Joint"
+CORPORATE = "Corporate"
 
 FLOW_COLUMNS = ("debit_trans_count", "debit_amount", "credit_trans_count", "credit_amount")
 

@@ -43,24 +43,30 @@ def months_of(year: int) -> list[date]:
     return [date(year, month, 1) for month in range(1, 13)]
 
 
+def date_sql(day: date | None) -> str:
+    """A date literal in SQL. Dates travel as text, so that no calendar or time zone can shift them."""
+    return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
+
+
 def date_lit(day: date | None) -> Column:
-    """A date literal. It travels as text, so that no calendar or time zone can shift it."""
-    return F.lit(day and day.isoformat()).cast("date")
+    """A date literal."""
+    return F.expr(date_sql(day))
 
 
 def date_array(days: Iterable[date]) -> Column:
-    """An array literal of dates."""
-    return F.array(*map(date_lit, days)).cast("array<date>")
+    """An array literal of the different `days`, ascending."""
+    return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")
 
 
 def among_dates(column: str, days: Iterable[date]) -> Column:
     """Whether `column` is one of `days`, in a form that reaches the Parquet scan."""
-    return F.col(column).isin([date_lit(day) for day in sorted(set(days))])
+    listed = _date_list(days)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
 
 
-def between_dates(column: str, first: date, last: date) -> Column:
+def between_dates(column: str, first: date | None, last: date | None) -> Column:
     """Whether `column` lies from `first` to `last`, in a form that reaches the Parquet scan."""
-    return F.col(column).between(date_lit(first), date_lit(last))
+    return F.expr(f"`{column}` >= {date_sql(first)} AND `{column}` <= {date_sql(last)}")
 
 
 def in_year(column: str, year: int) -> Column:
@@ -76,3 +82,7 @@ def month_of(column: Column | str) -> Column:
 def month_number(column: Column | str) -> Column:
     """A number for the month of `column` that grows by one from each month to the next."""
     return F.year(column) * 12 + F.month(column)
+
+
+def _date_list(days: Iterable[date]) -> str:
+    return ", ".join(map(date_sql, sorted(set(days))))

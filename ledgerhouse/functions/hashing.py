@@ -1,4 +1,4 @@
-"""The texts from which row hashes are made."""
+"""The texts from which row hashes are made. Values are given as column names or SQL expressions."""
 
 from collections.abc import Sequence
 
@@ -10,15 +10,15 @@ NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
 SEPARATOR = "-"
 
 
-def surrogate_text(columns: Sequence[Column]) -> Column:
+def surrogate_text(values: Sequence[str]) -> Column:
     """The values as text, joined by hyphens. A null differs from empty text.
 
     The format is ambiguous: ("a-b", "c") and ("a", "b-c") give the same text.
     """
-    return F.concat_ws(SEPARATOR, *[F.coalesce(c.cast("string"), F.lit(NULL_TOKEN)) for c in columns])
+    parts = ", ".join(f"coalesce(string({value}), '{NULL_TOKEN}')" for value in values)
+    return F.expr(f"concat_ws('{SEPARATOR}', {parts})")
 
 
-def unambiguous_text(columns: Sequence[Column]) -> Column:
-    """Like `surrogate_text`, but each value follows its length, so different values never meet."""
-    texts = [column.cast("string") for column in columns]
-    return surrogate_text([F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts])
+def unambiguous_text(values: Sequence[str]) -> Column:
+    """Like `surrogate_text`, but each value follows its length, so different values never give the same text."""
+    return surrogate_text([f"octet_length(string({value})) || ':' || string({value})" for value in values])

@@ -1,4 +1,4 @@
-"""Conditions on keys of one or more columns."""
+"""Conditions on nulls, over one or more columns."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -16,3 +16,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def none_null(*columns: str) -> Column:
     """Whether every one of the columns has a value."""
     return all_of(F.col(column).isNotNull() for column in columns)
+
+
+def unless_null(value: Column) -> Column:
+    """`value`, as a column that also drops the rows in which it is null.
+
+    A filter would be pushed down with a copy of every expression that `value` is built on. For a long
+    chain of conversions that costs several times as much as computing it once.
+    """
+    return F.explode(F.array_except(F.array(value), F.array(F.lit(None))))

@@ -17,6 +17,7 @@ from ledgerhouse.plans.history_loads import (
     dim_customers_daily_load,
     dim_customers_initial_load,
     dim_customers_late_snapshot_repair,
+    dim_customers_replay,
     dim_customers_same_day_resend,
     fact_transactions_daily_load,
     fact_transactions_delta_load,
@@ -41,7 +42,13 @@ from ledgerhouse.plans.staging import (
     typed_transactions_append,
 )
 from ledgerhouse.quality.columns import dq_accepted_values, dq_not_null, dq_orphans, dq_unique
-from ledgerhouse.quality.histories import dq_feed_completeness, dq_history_invariants, dq_month_end_gaps
+from ledgerhouse.quality.consistency import dq_account_holders, dq_late_deliveries, dq_misdated_postings
+from ledgerhouse.quality.histories import (
+    dq_feed_completeness,
+    dq_hidden_changes,
+    dq_history_invariants,
+    dq_month_end_gaps,
+)
 from ledgerhouse.quality.reconciliation import json_parquet_reconciliation, mart_reconciliation
 from ledgerhouse.quality.schemas import dq_schema
 from ledgerhouse.reports.accounts import (
@@ -96,6 +103,7 @@ _JOBS = (
     monthly_accounts_backfill,
     cust_agg_corrected,
     cust_agg_joint_split,
+    dim_customers_replay,
     dim_accounts_replay,
     bridge_cust_acct_replay,
     dim_customers_same_day_resend,
@@ -114,6 +122,10 @@ _JOBS = (
     dq_history_invariants,
     dq_feed_completeness,
     dq_month_end_gaps,
+    dq_hidden_changes,
+    dq_account_holders,
+    dq_misdated_postings,
+    dq_late_deliveries,
     mart_reconciliation,
     json_parquet_reconciliation,
     # Reports

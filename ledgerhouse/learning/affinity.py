@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR_END
 from ledgerhouse.functions.banking import is_active
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.session import checkpoint

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import is_active, is_debit_or_credit
 from ledgerhouse.functions.dates import among_dates, between_dates, date_array, date_lit
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.learning.features import model_folder, probability, with_features
 from ledgerhouse.operators.dedupe import greatest_rows
 from ledgerhouse.operators.snapshots import SnapshotCalendar, labelled_snapshots

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import date_lit
-from ledgerhouse.functions.keys import all_of, none_null
+from ledgerhouse.functions.nulls import all_of, none_null
 from ledgerhouse.functions.names import name_words, spelling_keys
 from ledgerhouse.learning.features import model_folder, probability, with_features
 from ledgerhouse.operators.dedupe import greatest_rows
@@ -40,15 +40,17 @@ def aliases(customers: DataFrame) -> DataFrame:
         F.nullif("cust_join_date", date_lit(UNKNOWN_DATE)).alias("joined"),
         F.nullif(F.trim("cust_no"), F.lit("")).alias("number"),
     )
-    return records.agg(F.max("record_date").alias("record_date")).withColumn("person", person)
+    described = records.agg(F.max("record_date").alias("record_date")).withColumn("person", person)
+    return described.withColumn("alias_id", F.xxhash64("person"))
 
 
 def learn_matcher(known: DataFrame, current: DataFrame, holders: DataFrame) -> LogisticRegressionModel:
     """Train on all `known` aliases, each id's `current` one, and those joined to the accounts they hold."""
     same = skew_join(known.select("cust_id", F.col("person").alias("other")), current, ["cust_id"])
     lookalikes = _in_blocks(current, F.array(_block("date", _JOINED)), _blocks("word", _WORDS))
-    different = _with_block_anchor(lookalikes.union(_in_blocks(holders, F.array(_block("account", "acct_id")))))
-    examples = same.select("person", "other", F.lit(1.0).alias("label")).union(different.withColumn("label", F.lit(0.0)))
+    relatives = _in_blocks(holders, F.array(_block("account", "acct_id")))
+    different = _with_block_anchor(lookalikes.union(relatives), known).withColumn("label", F.lit(0.0))
+    examples = same.select("person", "other", F.lit(1.0).alias("label")).union(different)
     return LogisticRegression(regParam=0.001, tol=1e-3).fit(checkpoint(_compared(examples).select("features", "label")))
 
 
@@ -72,7 +74,7 @@ def candidate_pairs(known: DataFrame, holders: DataFrame) -> DataFrame:
         _blocks("account, name", spellings, "acct_id"),
         F.array(_block("account, date, first name", "acct_id", _JOINED, F.get(_WORDS, 0))),
     )
-    return _with_block_anchor(by_details.union(by_account))
+    return _with_block_anchor(by_details.union(by_account), known)
 
 
 def master_records(current: DataFrame, matches: DataFrame) -> DataFrame:
@@ -104,11 +106,12 @@ def match_customers(customers: DataFrame, links: DataFrame, model_path: str) ->
     current = checkpoint(greatest_rows(known, ["cust_id"], ["record_date"]))
     matches = current.select("cust_id", F.col("cust_id").alias("other_id"), F.lit(1.0).alias("score"))
     if not current.isEmpty():
-        holders = checkpoint(skew_join(_joint_links(links), current.select("cust_id", "person"), ["cust_id"]))
+        holders = checkpoint(skew_join(_joint_links(links), current, ["cust_id"]).select("acct_id", "alias_id", "person"))
         model = learn_matcher(known, current, holders)
         model.save(model_path)
-        scored = model.transform(_compared(candidate_pairs(known, holders))).select("person.id", "other.id", probability())
-        matches = checkpoint(scored.toDF(*matches.columns)).where(F.col("score") > MATCH_PROBABILITY)
+        judged = model.transform(_compared(candidate_pairs(known, holders)))
+        scored = judged.select("person.id", "other.id", probability()).toDF(*matches.columns)
+        matches = checkpoint(scored).where(F.col("score") > MATCH_PROBABILITY)
     return master_records(current, matches)
 
 
@@ -133,14 +136,20 @@ def _blocks(kind: str, values: Column | str, *parts: Column | str) -> Column:
 
 
 def _in_blocks(records: DataFrame, *blocks: Column) -> DataFrame:
-    return records.select("person", F.explode(F.array_compact(F.concat(*blocks))).alias("block"))
+    return records.select("alias_id", F.explode(F.array_compact(F.concat(*blocks))).alias("block"))
 
 
-def _with_block_anchor(blocked: DataFrame) -> DataFrame:
-    """Pair each record with the least record of its block, if that belongs to another id."""
-    anchors = blocked.groupBy("block").agg(F.min("person").alias("other"), F.max("person.id").alias("last_id"))
-    paired = skew_join(blocked, anchors.where("other.id != last_id"), ["block"])
-    return paired.where("person.id != other.id").select("person", "other").distinct()
+def _with_block_anchor(blocked: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each record with one fixed record of its block, if that belongs to another id.
+
+    A record is in many blocks, so it travels through them as a number and gets its details back afterwards.
+    """
+    anchors = blocked.groupBy("block").agg(F.min("alias_id").alias("anchor_id"), F.max("alias_id").alias("last_id"))
+    paired = skew_join(blocked, anchors.where("anchor_id != last_id"), ["block"]).where("alias_id != anchor_id")
+    people = greatest_rows(known.select("alias_id", "person"), ["alias_id"])
+    pairs = skew_join(paired.select("alias_id", "anchor_id").distinct(), people, ["alias_id"])
+    pairs = skew_join(pairs, people.toDF("anchor_id", "other"), ["anchor_id"])
+    return pairs.where("person.id != other.id").select("person", "other")
 
 
 def _sorted_name(side: str) -> Column:

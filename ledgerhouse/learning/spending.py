@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import LAST_MONTH
 from ledgerhouse.functions.banking import DEBIT, is_finite, sum_or_zero
 from ledgerhouse.functions.dates import MONTH, date_lit
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.learning.features import with_features
 from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.plans.transactions import debits_and_credits

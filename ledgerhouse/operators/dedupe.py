@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.skew import find_hot_keys
 
 

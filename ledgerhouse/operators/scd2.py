@@ -16,17 +16,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import MONTH, OPEN_END, date_array, date_lit, month_end
+from ledgerhouse.functions.dates import MONTH, ONE_DAY, OPEN_END, date_array, date_lit, date_sql, month_end
 from ledgerhouse.functions.hashing import surrogate_text
-from ledgerhouse.functions.keys import none_null
-from ledgerhouse.operators.periods import delivery_periods, end_before, merge_periods
+from ledgerhouse.functions.nulls import none_null
+from ledgerhouse.operators.dedupe import daily_rows
+from ledgerhouse.operators.periods import end_before, merge_periods
 from ledgerhouse.operators.skew import find_hot_keys, salt, with_key_totals
 from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot, snapshot_periods
 
+_IS_OPEN = f"valid_to <=> {date_sql(OPEN_END)}"
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -38,7 +42,7 @@ class HistorySpec:
 
     keys: Sequence[str] | str
     tracked: Sequence[str]
-    hash_text: Callable[[Sequence[Column]], Column] = surrogate_text
+    hash_text: Callable[[Sequence[str]], Column] = surrogate_text
     compare_values: bool = False
 
     def __post_init__(self):
@@ -66,18 +70,17 @@ class HistorySpec:
 
     def fingerprint(self, rows: DataFrame) -> Column:
         """A value, never null, that two rows share if there is no change between them."""
-        values = self._values(rows)
-        return F.struct(*values) if self.compare_values else self.hash_text(values)
+        return F.struct(*self.tracked) if self.compare_values else self.hash_text(self._values(rows))
 
-    def _values(self, rows: DataFrame) -> list[Column]:
+    def _values(self, rows: DataFrame) -> list[str]:
         # Adding zero turns -0.0, which equals 0.0 but is written differently, into 0.0.
         kinds = dict(rows.dtypes)
-        return [F.col(name) + 0.0 if kinds[name] == "double" else F.col(name) for name in self.tracked]
+        return [f"`{name}` + 0" if kinds[name] == "double" else f"`{name}`" for name in self.tracked]
 
 
 def is_open() -> Column:
     """Whether a version is its key's current one."""
-    return F.col("valid_to").eqNullSafe(date_lit(OPEN_END))
+    return F.expr(_IS_OPEN)
 
 
 def initial_load(rows: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
@@ -153,36 +156,35 @@ def settle_open_versions(
 
     Dates are meant to be applied in order. For a snapshot that is late, use `insert_late_snapshot`.
     """
-    day = date_lit(business_date)
-    stored = history.where(is_open() | (F.col("valid_from") == day)).select(*spec.columns, F.lit(False).alias("_new"))
-    offered = batch.select(
-        *spec.source_columns, F.lit(None), day, date_lit(OPEN_END), F.lit(0), F.lit(run_time), F.lit(True)
-    )
-    new = F.col("_new")
-    rows = stored.union(offered).withColumn("_value", spec.fingerprint(batch))
+    day = date_sql(business_date)
+    stored = history.where(f"{_IS_OPEN} OR valid_from = {day}").select(*spec.columns, F.lit(False).alias("_new"))
+    opened = (spec.row_hash(batch), date_lit(business_date), date_lit(OPEN_END), F.lit(0), F.lit(run_time), F.lit(True))
+    rows = stored.union(batch.select(*spec.source_columns, *opened))
 
     # The least and greatest value of a set of rows are enough to tell whether any two of them differ.
-    groups = {"batch": new, "open": ~new & is_open(), "earlier": is_open() & (F.col("valid_from") < day)}
-    totals = {"_loaded": F.count_if(~new & (F.col("valid_from") == day))}
-    for name, member in groups.items():
-        totals[f"_{name}_low"] = F.min(F.when(member, F.col("_value")))
-        totals[f"_{name}_high"] = F.max(F.when(member, F.col("_value")))
-    rows = with_key_totals(rows, spec.keys, totals)
-
-    keyed = none_null(*spec.keys)
-    vanished = F.col("_batch_low").isNull()
-    changed = (F.col("_batch_low") != F.col("_earlier_high")) | (F.col("_batch_high") != F.col("_earlier_low"))
-    key_closes = keyed & F.col("_earlier_low").isNotNull() & F.when(vanished, detect_deletes).otherwise(changed)
-    known = F.col("_value").eqNullSafe(F.col("_open_low")) & F.col("_value").eqNullSafe(F.col("_open_high"))
-    added = ~keyed | ((F.col("_loaded") == 0) & (key_closes | ~known))
-    closes = ~new & key_closes
-    return rows.where(F.when(new, added).otherwise(is_open())).select(
-        *spec.source_columns,
-        F.when(new, spec.row_hash(batch)).otherwise(F.col("row_hash")).alias("row_hash"),
-        "valid_from",
-        F.when(closes, F.date_sub(day, 1)).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.when(closes, vanished.cast("int")).otherwise(F.col("delete_flag")).alias("delete_flag"),
-        F.when(closes, F.lit(run_time)).otherwise(F.col("updated_at")).alias("updated_at"),
+    value = f"struct(`{'`, `'.join(spec.tracked)}`)" if spec.compare_values else "row_hash"
+    rows = rows.withColumn("_value", F.expr(value))
+    members = {"batch": "_new", "open": f"NOT _new AND {_IS_OPEN}", "earlier": f"{_IS_OPEN} AND valid_from < {day}"}
+    totals = {"_loaded": F.expr(f"bool_or(NOT _new AND valid_from <=> {day})")}
+    for (name, member), end in product(members.items(), ("min", "max")):
+        totals[f"_{name}_{end}"] = F.expr(f"{end}(CASE WHEN {member} THEN _value END)")
+
+    key_closes = f"""_keyed AND _earlier_min IS NOT NULL AND CASE
+        WHEN _batch_min IS NULL THEN {detect_deletes} ELSE _batch_min != _earlier_max OR _batch_max != _earlier_min END"""
+    is_added = "NOT _keyed OR NOT _loaded AND (_key_closes OR NOT (_value <=> _open_min AND _value <=> _open_max))"
+    closes = F.expr("_key_closes AND NOT _new")
+    closing = {
+        "valid_to": date_lit(business_date - ONE_DAY),
+        "delete_flag": F.expr("int(_batch_min IS NULL)"),
+        "updated_at": F.lit(run_time),
+    }
+    return (
+        with_key_totals(rows, spec.keys, totals)
+        .withColumn("_keyed", none_null(*spec.keys))
+        .withColumn("_key_closes", F.expr(key_closes))
+        .where(f"if(_new, {is_added}, {_IS_OPEN})")
+        .withColumns({name: F.when(closes, new).otherwise(F.col(name)) for name, new in closing.items()})
+        .select(*spec.columns)
     )
 
 
@@ -227,7 +229,12 @@ def apply_changes(history: DataFrame, changes: DataFrame, spec: HistorySpec, run
     """
     changes = spec.source(changes)
     stored = _stored(history, spec).select(*changes.columns, "_stored")
-    return _versions(delivery_periods(stored.union(_unstored(changes)), spec.keys), spec, run_time)
+    in_order, values = Window.partitionBy(*spec.keys).orderBy("record_date"), F.struct(*spec.tracked)
+    deliveries = daily_rows(stored.union(_unstored(changes)), spec.keys)
+    starts = deliveries.withColumn("_resent", values.eqNullSafe(F.lag(values).over(in_order))).where("NOT _resent")
+    valid_to = end_before(F.lead("record_date").over(in_order))
+    versions = starts.withColumns({"valid_from": F.col("record_date"), "valid_to": valid_to, "delete_flag": F.lit(0)})
+    return _stamped(versions, spec, run_time)
 
 
 def collapse(history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
@@ -256,13 +263,18 @@ def _before(periods: DataFrame, day: date) -> DataFrame:
 
 
 def _versions(periods: DataFrame, spec: HistorySpec, run_time: datetime, *extra: Column) -> DataFrame:
-    """Merge periods into versions. One that comes out as it was stored keeps its time stamp."""
+    """Merge periods into versions. A gap after a version means that its key was deleted."""
     runs = merge_periods(periods, spec.keys, spec.fingerprint(periods))
-    runs = runs.withColumn("delete_flag", F.col("ends_in_gap").cast("int"))
+    return _stamped(runs.withColumn("delete_flag", F.col("ends_in_gap").cast("int")), spec, run_time, *extra)
+
+
+def _stamped(versions: DataFrame, spec: HistorySpec, run_time: datetime, *extra: Column) -> DataFrame:
+    """Add hash and time stamp. A version that comes out as it was stored keeps its old stamp."""
     extent = ("valid_from", "valid_to", "delete_flag")
     untouched = F.struct(*extent) == F.struct(*[f"_stored.{name}" for name in extent])
     stamp = F.when(untouched, F.col("_stored.updated_at")).otherwise(F.lit(run_time))
-    return runs.withColumns({"row_hash": spec.row_hash(periods), "updated_at": stamp}).select(*spec.columns, *extra)
+    completed = versions.withColumns({"row_hash": spec.row_hash(versions), "updated_at": stamp})
+    return completed.select(*spec.columns, *extra)
 
 
 def as_of(history: DataFrame, day: date, inclusive_end: bool = False, include_deleted: bool = False) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.keys import all_of
+from ledgerhouse.functions.nulls import all_of
 from ledgerhouse.session import checkpoint
 
 # From about this many rows on, a key is too large to be sorted by a single task.
 HOT_KEY_ROWS_SETTING = "spark.ledgerhouse.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -49,13 +49,14 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, C
     Ordinary keys share one shuffle. The rows of hot keys stay where they are: their aggregates, one
     row for each of at most `MAX_HOT_KEYS` keys, are broadcast to them.
     """
-    per_key = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
-    hot = find_hot_keys(rows, keys)
+    hot, whole_key = find_hot_keys(rows, keys), Window.partitionBy(*keys)
+    # Shuffling first keeps the aggregates' arguments, which Spark would compute beforehand, out of the shuffle.
+    ordinary = (rows if hot is None else rows.where(~hot)).repartition(*keys)
+    ordinary = ordinary.withColumns({name: total.over(whole_key) for name, total in totals.items()})
     if hot is None:
-        return rows.withColumns(per_key)
+        return ordinary
     hot_totals = rows.where(hot).groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
-    hot_rows = null_safe_join(rows.where(hot), F.broadcast(hot_totals), keys)
-    return rows.where(~hot).withColumns(per_key).unionByName(hot_rows)
+    return ordinary.unionByName(null_safe_join(rows.where(hot), F.broadcast(hot_totals), keys))
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.dates import MONTH, ONE_DAY, OPEN_END, among_dates, date_lit, month_end
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.dates import MONTH, ONE_DAY, OPEN_END, among_dates, between_dates, date_lit, month_end
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.dedupe import daily_rows, greatest_rows
 from ledgerhouse.session import literal_frame
 
@@ -75,10 +75,7 @@ def month_end_snapshots(rows: DataFrame, keys: Sequence[str], months: Sequence[d
 
 def snapshot_periods(rows: DataFrame, keys: Sequence[str], calendar: SnapshotCalendar) -> DataFrame:
     """One row per key and snapshot of `calendar`, valid for as long as that snapshot is in force."""
-    wanted = rows.where(F.col("record_date").between(*map(date_lit, _bounds(calendar))))
+    first, last = min(calendar.dates, default=None), max(calendar.dates, default=None)
+    wanted = rows.where(between_dates("record_date", first, last))
     periods = daily_rows(wanted, keys).join(F.broadcast(calendar.periods(rows.sparkSession)), "record_date")
     return periods.withColumn("valid_from", F.col("record_date"))
-
-
-def _bounds(calendar: SnapshotCalendar) -> tuple[date | None, date | None]:
-    return min(calendar.dates, default=None), max(calendar.dates, default=None)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import among_dates, date_array, date_lit, parse_date
+from ledgerhouse.plans.bronze import with_landed_rows
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, literal_frame, utc_now
@@ -28,12 +29,14 @@ def run_daily_ingestion(
     tables: Iterable[str] = tuple(HISTORIES),
     before_load: Sequence[Step] = (),
     after_load: Sequence[Step] = (),
+    without_deletes: Collection[str] = (),
 ) -> DataFrame:
     """Apply each date's snapshot to each of `tables`, oldest first, and report what every date changed.
 
     Tables are independent and load side by side. A table remembers the dates it has applied, so a
     stopped run is resumed by calling it again. The caller's steps run around every table and date, also
     when the load itself is found done: a step cut short is thus completed, and should be repeatable.
+    In the tables named in `without_deletes`, a key that a batch lacks stays open.
 
     Nothing is written if a date is missing or malformed, a table is unknown, or a table has passed one
     of the dates without applying it.
@@ -49,12 +52,12 @@ def run_daily_ingestion(
         _refuse_late_dates(table, days)
 
     def load(table: HistoryTable) -> DataFrame:
-        feed = table.history.feed.read(spark, data_dir)
+        feed = with_landed_rows(warehouse, table.history.feed, table.history.feed.read(spark, data_dir))
         for day in days:
             for step in before_load:
                 step(table, day)
             if day not in table.calendar().dates:
-                table.daily_load(feed, day)
+                table.daily_load(feed, day, detect_deletes=table.history.name not in without_deletes)
             table.publish()
             for step in after_load:
                 step(table, day)
@@ -67,8 +70,8 @@ def sql_step(statement: str) -> Step:
     """A step that runs an SQL statement, which may use the parameters :table_name and :business_date."""
 
     def step(table: HistoryTable, business_date: date) -> None:
-        result = table.warehouse.spark.sql(statement, {"table_name": table.history.name, "business_date": business_date})
-        result.write.format("noop").mode("append").save()
+        parameters = {"table_name": table.history.name, "business_date": business_date}
+        table.warehouse.spark.sql(statement, parameters).write.format("noop").mode("append").save()
 
     return step
 

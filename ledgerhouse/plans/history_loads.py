@@ -64,6 +64,11 @@ def fact_transactions_daily_load(spark: SparkSession, data_dir: str, business_da
     return _daily_load(spark, data_dir, FACT_TRANSACTIONS, business_date)
 
 
+def dim_customers_replay(spark: SparkSession, data_dir: str, through: date = YEAR_END) -> DataFrame:
+    """The customer history from all snapshots, with every change, also those that the row hash cannot see."""
+    return _replay(spark, data_dir, DIM_CUSTOMERS.comparing_values(), through)
+
+
 def dim_accounts_replay(spark: SparkSession, data_dir: str, through: date = YEAR_END) -> DataFrame:
     """The account history as daily loads would have built it, with changes, deletions and returns."""
     return _replay(spark, data_dir, DIM_ACCOUNTS, through)

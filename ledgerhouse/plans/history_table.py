@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.dates import date_lit, month_of
 from ledgerhouse.functions.hashing import unambiguous_text
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators import scd2
 from ledgerhouse.operators.merge import merge_by_key
 from ledgerhouse.operators.scd2 import HistorySpec
@@ -21,7 +21,13 @@ from ledgerhouse.session import checkpoint, utc_now
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS, Feed
 
 _SEGMENT, _OPEN, _CLOSED = "segment", "open", "closed"
-_VERSION_COLUMNS = "row_hash string, valid_from date, valid_to date, delete_flag int, updated_at timestamp"
+_VERSION_COLUMNS = """
+    row_hash string COMMENT 'MD5 over the tracked columns',
+    valid_from date COMMENT 'First day of the version',
+    valid_to date COMMENT 'Last day of the version, 9999-12-31 while it is open',
+    delete_flag int COMMENT '1 if the version ended because its key vanished',
+    updated_at timestamp COMMENT 'Time of the run that last wrote the version'
+"""
 
 
 @dataclass(frozen=True)
@@ -92,7 +98,7 @@ class HistoryTable:
 
     def initial_load(self, rows: DataFrame) -> None:
         """Create or replace the table, with one version for every row of the feed."""
-        self.table.overwrite(_segmented(scd2.initial_load(rows, self.spec, self.run_time)))
+        self.table.overwrite(self._segmented(scd2.initial_load(rows, self.spec, self.run_time)))
 
     def daily_load(self, rows: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
         """Apply the feed's rows of one date as a complete snapshot."""
@@ -102,14 +108,14 @@ class HistoryTable:
         """Apply `batch` under the business date, creating the table if it is missing."""
         self.create_if_missing()
         settled = scd2.settle_open_versions(self.read(), batch, self.spec, business_date, self.run_time, detect_deletes)
-        self.table.replace(self._open_segments(), _segmented(settled), self._having_applied(business_date))
+        self.table.replace(self._open_segments(), self._segmented(settled), self._having_applied(business_date))
 
     def replay(self, rows: DataFrame) -> None:
         """Create or replace the table as daily loads of all snapshots would have left it."""
         usable = self._usable(rows, "replay")
         calendar = SnapshotCalendar.of(usable)
         versions = scd2.replay(usable, self.spec, calendar, self.run_time)
-        self.table.overwrite(_segmented(versions), {"snapshots": [day.isoformat() for day in calendar.dates]})
+        self.table.overwrite(self._segmented(versions), {"snapshots": [day.isoformat() for day in calendar.dates]})
 
     def replay_from(self, rows: DataFrame, calendar: SnapshotCalendar) -> None:
         """Redo everything from the calendar's first date on. If that date is new, only open versions are read."""
@@ -117,13 +123,13 @@ class HistoryTable:
         in_order = all(day < calendar.dates[0] for day in self.calendar().dates)
         segments = self._open_segments() if in_order else self.table.partitions()
         versions = scd2.replay_onto(self.table.read(segments), rows, self.spec, calendar, self.run_time)
-        self.table.replace(segments, _segmented(versions), self._having_applied(*calendar.dates))
+        self.table.replace(segments, self._segmented(versions), self._having_applied(*calendar.dates))
 
     def insert_late_snapshot(self, rows: DataFrame, day: date) -> None:
         """Work in the snapshot dated `day`, although later ones have been applied."""
         last_day = self.calendar().in_force_until(day)
         versions = scd2.insert_late_snapshot(self.read(), rows, self.spec, day, last_day, self.run_time)
-        self.table.replace(self.table.partitions(), _segmented(versions), self._having_applied(day))
+        self.table.replace(self.table.partitions(), self._segmented(versions), self._having_applied(day))
 
     def delta_load(self, rows: DataFrame, load_name: str) -> None:
         """Merge new and corrected rows, without taking absence for deletion.
@@ -135,7 +141,7 @@ class HistoryTable:
         open_month = F.concat(F.lit(f"{_OPEN}-"), month_of("valid_from").cast("string"))
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return _segmented(scd2.apply_changes(stored, changes, self.spec, self.run_time), open_month)
+            return self._segmented(scd2.apply_changes(stored, changes, self.spec, self.run_time), open_month)
 
         merge_by_key(self.table, self._usable(rows, load_name), self.spec.keys, combine)
 
@@ -145,7 +151,7 @@ class HistoryTable:
         Returns the new versions with `merged_versions`, the number of old ones that each stands for.
         """
         collapsed = checkpoint(scd2.collapse(self.read(), self.spec, self.run_time))
-        self.table.replace(self.table.partitions(), _segmented(collapsed.drop("merged_versions")))
+        self.table.replace(self.table.partitions(), self._segmented(collapsed.drop("merged_versions")))
         return collapsed
 
     def create_if_missing(self) -> None:
@@ -164,6 +170,7 @@ class HistoryTable:
     def _having_applied(self, *days: date) -> dict[str, list[str]]:
         return {"snapshots": sorted({day.isoformat() for day in (*self.calendar().dates, *days)})}
 
-
-def _segmented(versions: DataFrame, open_segment: Column | str = _OPEN) -> DataFrame:
-    return versions.withColumn(_SEGMENT, F.when(scd2.is_open(), open_segment).otherwise(_CLOSED))
+    def _segmented(self, versions: DataFrame, open_segment: Column | str = _OPEN) -> DataFrame:
+        """The versions with the declared types and column comments, and the partition of each."""
+        segment = F.when(scd2.is_open(), open_segment).otherwise(_CLOSED)
+        return versions.to(self.history.schema()).withColumn(_SEGMENT, segment)

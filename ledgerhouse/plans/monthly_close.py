@@ -3,69 +3,68 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.dates import month_start, parse_date
+from ledgerhouse.plans.bronze import land_json, register_bronze, with_landed_rows
 from ledgerhouse.plans.history_table import HISTORIES, History, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MonthlyTable
-from ledgerhouse.plans.warehouse import BRONZE, Warehouse
+from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, utc_now
-from ledgerhouse.sources.catalog import bronze_sources, register_external
 from ledgerhouse.sources.feeds import LANDING_LINES
-from ledgerhouse.sources.landing import LandingZone
 
 log = logging.getLogger(__name__)
 
 
-def landing_zone(warehouse: Warehouse) -> LandingZone:
-    """Where the warehouse keeps the rows landed from JSON files."""
-    return LandingZone(warehouse.spark, warehouse.folder(BRONZE, "landed"))
-
-
 def run_monthly_close(
     warehouse: Warehouse, data_dir: str, lines: DataFrame, run_date: date | str, reset_bookmark: bool = False
 ) -> DataFrame:
     """Close the month before `run_date`, and return the mart over all months loaded so far.
 
     `lines` is the stream of delivered JSON lines, and `data_dir` holds the feeds' existing Parquet files.
-    Bronze is those files together with everything landed.
 
     A failing stage raises before the next one starts. Every stage can be repeated, so a stopped close
     is resumed by calling it again; the landing bookmark sees to it that no file is landed twice.
     """
-    spark, run_time = warehouse.spark, utc_now()
-    month = month_start(parse_date(run_date), -1)
-
+    month, run_time = month_start(parse_date(run_date), -1), utc_now()
     log.info("closing %s: landing new files", month)
-    zone = landing_zone(warehouse)
-    zone.land(lines, reset_bookmark)
-
+    land_json(warehouse, lines, reset_bookmark)
     log.info("closing %s: registering bronze", month)
-    bronze_schema = warehouse.schema_of(BRONZE)
-    registered = register_external(spark, bronze_sources(data_dir), bronze_schema)
-    landed = zone.publish(bronze_schema)
+    bronze_tables = register_bronze(warehouse, data_dir)
+    log.info("closing %s: rebuilding the histories", month)
+    rebuild_histories(warehouse, bronze_tables, HISTORIES.values(), run_time)
+    log.info("closing %s: loading the monthly tables", month)
+    load_months(warehouse, [month], run_time)
+    return warehouse.spark.table(publish_mart(warehouse))
+
+
+def rebuild_histories(
+    warehouse: Warehouse, bronze_tables: Mapping[str, str], histories: Iterable[History], run_time: datetime
+) -> None:
+    """Replace and publish the histories, from the registered bronze tables and the landed rows."""
 
     def rebuild(history: History) -> None:
         feed, table = history.feed, HistoryTable(warehouse, history, run_time)
-        arrivals = spark.table(landed[feed.name]).select(*feed.columns)
-        table.initial_load(spark.table(registered[feed.name]).union(arrivals))
+        table.initial_load(with_landed_rows(warehouse, feed, warehouse.spark.table(bronze_tables[feed.name])))
         table.publish()
 
-    log.info("closing %s: rebuilding the histories", month)
-    in_parallel(spark, rebuild, HISTORIES.values())
+    in_parallel(warehouse.spark, rebuild, histories)
+
+
+def load_months(warehouse: Warehouse, months: Sequence[date], run_time: datetime, corrected: bool = False) -> None:
+    """Load and publish `months` of the four monthly tables, in one pass over each stored history."""
 
     def load(monthly: MonthlyTable) -> None:
         versions = HistoryTable(warehouse, monthly.history).read()
-        monthly.load(warehouse, monthly.from_history(versions, [month]), [month], run_time)
+        monthly.load(warehouse, monthly.from_history(versions, months, corrected), months, run_time)
         monthly.publish(warehouse)
 
-    log.info("closing %s: loading the monthly tables", month)
-    in_parallel(spark, load, MONTHLY_TABLES)
-    return spark.table(publish_mart(warehouse))
+    in_parallel(warehouse.spark, load, MONTHLY_TABLES)
 
 
 def monthly_close_run(spark: SparkSession, data_dir: str, run_date: date = date(YEAR + 1, 1, 6)) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerhouse.defaults import LAST_MONTH, YEAR
 from ledgerhouse.functions.casts import trim_whitespace, try_date, try_money
 from ledgerhouse.functions.dates import date_lit, month_of
 from ledgerhouse.functions.json_fields import scalar_text, with_json_fields
+from ledgerhouse.functions.nulls import unless_null
 from ledgerhouse.operators.dedupe import greatest_rows
 from ledgerhouse.operators.merge import merge_by_key
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
@@ -65,6 +66,12 @@ def stage_messages(lines: DataFrame) -> DataFrame:
     return parse_messages(lines.where(has_content())).select(*STAGED_COLUMNS)
 
 
+def parse_for_merging(lines: DataFrame) -> DataFrame:
+    """Parse the lines that have content. Only those without a transaction id, to be set aside, keep their payload."""
+    parsed = parse_messages(lines.where(has_content()))
+    return parsed.withColumn("json_payload", F.when(~is_filled("transaction_id"), F.col("json_payload")))
+
+
 def last_messages(lines: DataFrame) -> DataFrame:
     """For each transaction id, the staged values of the line that came last."""
     identified = parse_messages(lines).where(is_filled("transaction_id")).select(*STAGED_COLUMNS, *_ARRIVAL)
@@ -82,8 +89,7 @@ def rejected_messages(lines: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("transaction_date").isNull(), "bad_date")
     )
-    judged = parse_messages(lines).select("file_name", "line_no", reason.alias("reason"), "json_payload")
-    return judged.where(F.col("reason").isNotNull())
+    return parse_messages(lines).select("file_name", "line_no", unless_null(reason).alias("reason"), "json_payload")
 
 
 def upsert_messages(warehouse: Warehouse, lines: DataFrame, load_no: int) -> DataFrame:
@@ -99,7 +105,7 @@ def upsert_messages(warehouse: Warehouse, lines: DataFrame, load_no: int) -> Dat
         both = stored.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
         return greatest_rows(both, ["transaction_id"], [*_ARRIVAL, "_stored"]).drop("_stored")
 
-    with cached(parse_messages(lines.where(has_content())).withColumn("load_no", F.lit(load_no))) as parsed:
+    with cached(parse_for_merging(lines).withColumn("load_no", F.lit(load_no))) as parsed:
         set_aside.replace([load_no], parsed.where(~is_filled("transaction_id")).select(*lines.columns, "load_no"))
         changes = parsed.where(is_filled("transaction_id")).select(
             *STAGED_COLUMNS, "load_no", *_ARRIVAL, month_of(landing_day()).alias("landed_month")

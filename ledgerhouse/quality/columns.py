@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.banking import CREDIT, DEBIT, NO, YES
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.quality.audit import Audit
 from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LINKS, TRANSACTIONS
 
@@ -67,10 +67,14 @@ def accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> Au
 
 
 def no_orphans(rows: DataFrame, check_name: str, column: str, referenced: DataFrame) -> Audit:
-    """Find the ids in `column` that `referenced` never holds. Both sides are reduced to ids before the join."""
-    used = _occurrences(rows.where(none_null(column)), F.col(column).alias("missing_id"))
-    known = referenced.select(F.col(column).alias("missing_id")).distinct()
-    findings = used.join(known, "missing_id", "left_anti").select(F.lit(check_name).alias("check_name"), "*")
+    """Find the ids in `column` that `referenced` never holds.
+
+    Both tables go through one aggregation instead of a join, so each id is shuffled once per task.
+    """
+    used = _dated(rows).select(F.col(column).alias("missing_id"), "record_date", F.lit(False).alias("known"))
+    both = used.union(referenced.select(column, F.lit(None), F.lit(True))).where(none_null("missing_id"))
+    orphans = _occurrences(both, F.col("missing_id"), F.bool_or("known").alias("known")).where("NOT known")
+    findings = orphans.select(F.lit(check_name).alias("check_name"), "*").drop("known")
     return Audit("orphans", findings, F.col("check_name"), [check_name])
 
 
@@ -79,9 +83,9 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows if "record_date" in rows.columns else rows.withColumn("record_date", F.lit(None).cast("date"))
 
 
-def _occurrences(rows: DataFrame, value: Column) -> DataFrame:
+def _occurrences(rows: DataFrame, value: Column, *extra: Column) -> DataFrame:
     seen = [F.min("record_date").alias("first_seen"), F.max("record_date").alias("last_seen")]
-    return _dated(rows).groupBy(value).agg(F.count("*").alias("row_count"), *seen)
+    return _dated(rows).groupBy(value).agg(F.count("*").alias("row_count"), *seen, *extra)
 
 
 def _ascii_lower(text: Column) -> Column:

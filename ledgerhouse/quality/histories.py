@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import MONTH, among_dates, date_lit, month_end, month_start, months_of
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.dedupe import daily_rows
-from ledgerhouse.operators.scd2 import is_open
+from ledgerhouse.operators.scd2 import HistorySpec, is_open
 from ledgerhouse.operators.snapshots import SnapshotCalendar
 from ledgerhouse.plans.history_loads import dim_accounts_daily_load
-from ledgerhouse.plans.history_table import DIM_ACCOUNTS
+from ledgerhouse.plans.history_table import DIM_ACCOUNTS, DIM_CUSTOMERS, History
 from ledgerhouse.quality.audit import Audit
 from ledgerhouse.session import in_parallel, literal_frame
 from ledgerhouse.sources.feeds import MASTER_FEEDS, Feed
@@ -53,6 +53,19 @@ def sound_history(history: DataFrame, table_name: str, keys: Sequence[str]) -> A
     return Audit("history_invariants", findings, F.lit(table_name), [table_name])
 
 
+def hidden_changes(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per snapshot: the keys whose values changed, how many of them kept their row hash, and the least of those."""
+    state = F.struct(spec.row_hash(rows).alias("row_hash"), F.struct(*spec.tracked).alias("tracked"))
+    previous = F.lag("new").over(Window.partitionBy(*spec.keys).orderBy("record_date"))
+    changes = daily_rows(rows, spec.keys).withColumn("new", state).withColumn("old", previous).where("new != old")
+    hidden = F.col("new.row_hash") == F.col("old.row_hash")
+    return changes.groupBy("record_date").agg(
+        F.count("*").alias("changed_keys"),
+        F.count_if(hidden).alias("hidden_keys"),
+        F.min(F.when(hidden, F.concat_ws(", ", *spec.keys))).alias("first_hidden_key"),
+    )
+
+
 def key_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `count` of keys per record_date and `last_seen`, the date on which they were seen before."""
     last_seen = F.lag("record_date").over(Window.partitionBy(*keys).orderBy("record_date"))
@@ -121,6 +134,16 @@ def dq_history_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_history(history, DIM_ACCOUNTS.name, DIM_ACCOUNTS.spec.keys).report().findings
 
 
+def dq_hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each snapshot's customer and account changes, and those that the row hash hides from a daily load."""
+
+    def labelled(history: History) -> DataFrame:
+        found = hidden_changes(history.feed.read(spark, data_dir), history.spec)
+        return found.select(F.lit(history.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, labelled, (DIM_CUSTOMERS, DIM_ACCOUNTS)))
+
+
 def dq_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot cut-off master snapshots before a daily load takes their missing keys for deletions."""
     return completeness(_per_master_feed(spark, data_dir, key_sightings))

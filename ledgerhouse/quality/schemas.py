@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.casts import try_date
 from ledgerhouse.functions.json_fields import is_number, is_string, scalar_text, with_json_fields
+from ledgerhouse.functions.nulls import unless_null
 from ledgerhouse.quality.audit import Audit
 from ledgerhouse.sources.feeds import BRONZE_FEEDS, LANDING_LINES, Feed
 from ledgerhouse.sources.files import Location
@@ -31,8 +32,7 @@ def json_conforms(lines: DataFrame, feeds: Sequence[Feed] = BRONZE_FEEDS) -> Aud
     )
     problem = _problem(kind.isNotNull(), F.map_contains_key("fields", F.col("key_name")), value.isNull() | fits)
     findings = (
-        keys.withColumn("problem", problem)
-        .where(F.col("problem").isNotNull())
+        keys.withColumn("problem", unless_null(problem))
         .groupBy("feed", "key_name", "problem")
         .agg(F.count("*").alias("line_count"), F.min("file_name").alias("first_file"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.banking import is_debit_or_credit, is_finite
 from ledgerhouse.functions.dates import MONTH, month_of
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.plans.warehouse import GOLD, Warehouse
 from ledgerhouse.sources.feeds import BRONZE_FEEDS, TRANSACTIONS
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR_END
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.banking import CORPORATE
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.dedupe import latest_rows
 from ledgerhouse.operators.graph import components, nearest_sources, with_component
 from ledgerhouse.operators.skew import skew_join
@@ -16,8 +17,6 @@ from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.session import checkpoint
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS
 
-CORPORATE = "Corporate"
-
 
 def households(links: DataFrame) -> DataFrame:
     """Group the customers of distinct `links` who are connected by any chain of shared accounts."""

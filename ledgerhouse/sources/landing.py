@@ -72,6 +72,10 @@ class LandingZone:
         self.spark = spark
         self.folder = folder
 
+    def exists(self) -> bool:
+        """Whether landing has ever been run here."""
+        return bool(Location(self.spark, self.folder).children())
+
     def table(self, feed: Feed) -> StoredTable:
         """The landed rows of a feed: where each came from, then the feed's declared columns."""
         return StoredTable(self.spark, f"{self._generation()}/{feed.name}")
@@ -86,9 +90,9 @@ class LandingZone:
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
         return rows.select(*dict.fromkeys(["file_name", "line_no", "feed", "record_date", *rows.columns]))
 
-    def publish(self, schema: str | None) -> dict[str, str]:
-        """Show each feed's rows in the catalog as `<feed>_landed`, and return the names by feed."""
-        return {feed.name: self.table(feed).publish(schema, f"{feed.name}_landed") for feed in BRONZE_FEEDS}
+    def publish(self, schema: str | None) -> None:
+        """Show each feed's rows in the catalog as `<feed>_landed`."""
+        in_parallel(self.spark, lambda feed: self.table(feed).publish(schema, f"{feed.name}_landed"), BRONZE_FEEDS)
 
     def land(self, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
         """Land the files of the stream `lines` that no earlier run has landed.
@@ -114,11 +118,11 @@ class LandingZone:
         known_feed = F.col("feed").isin([feed.name for feed in BRONZE_FEEDS]).eqNullSafe(True)
         reason = F.when(~known_feed, "unknown_feed").when(F.col("fields").isNull(), "not_a_json_object")
         judged = with_json_fields(lines).withColumns({"batch_no": F.lit(batch.number).cast("bigint"), "reason": reason})
-        with cached(judged):
-            rejected = judged.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "json_payload")
-            outputs = [(self.set_aside(), rejected)]
+        is_rejected = F.col("reason").isNotNull()
+        with cached(judged.withColumn("json_payload", F.when(is_rejected, F.col("json_payload")))) as judged:
+            outputs = [(self.set_aside(), judged.where(is_rejected).select(*_ORIGIN, "reason", "json_payload"))]
             for feed in BRONZE_FEEDS:
-                own = judged.where(F.col("reason").isNull() & (F.col("feed") == feed.name))
+                own = judged.where(~is_rejected & (F.col("feed") == feed.name))
                 typed = [typed_value(column).alias(column.name) for column in feed.schema]
                 outputs.append((self.table(feed), own.select(*_ORIGIN, *typed)))
             in_parallel(self.spark, lambda output: batch.append_once(*output), outputs)

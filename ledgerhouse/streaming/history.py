@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.snapshots import SnapshotCalendar
 from ledgerhouse.plans.history_table import DIM_CUSTOMERS, History, HistoryTable
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
@@ -41,8 +41,9 @@ class SnapshotHistory(StreamJob):
             versions.replay_from(self.snapshots.read(due), SnapshotCalendar(due))
 
 
-def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dim_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the customer snapshots into a history, holding back the newest one."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     history = DIM_CUSTOMERS.comparing_values()
-    versions = SnapshotHistory(Warehouse.scratch(spark), history, history.feed.stream(spark, data_dir)).catch_up()
+    versions = SnapshotHistory(warehouse, history, history.feed.stream(spark, data_dir)).catch_up()
     return versions.select("cust_id", *history.spec.tracked, "valid_from", "valid_to", "delete_flag")

@@ -39,6 +39,6 @@ class StreamJob(ABC):
         return start_batches(self.stream, self.bookmark, self.apply, every, self.output_mode)
 
     def catch_up(self) -> DataFrame:
-        """Work off everything that has arrived, and return the table."""
+        """Work off everything that has arrived since the last run, and return the table."""
         self.start().awaitTermination()
         return self.table.read()

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import month_of
-from ledgerhouse.functions.keys import none_null
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.merge import append_unseen
 from ledgerhouse.operators.skew import skew_join
-from ledgerhouse.plans.staging import STAGED_COLUMNS, has_content, is_filled, landing_day, parse_messages
+from ledgerhouse.plans.staging import STAGED_COLUMNS, is_filled, landing_day, parse_for_merging, parse_messages
 from ledgerhouse.plans.warehouse import GOLD, SILVER, Warehouse
 from ledgerhouse.session import cached, in_parallel
 from ledgerhouse.sources.feeds import MESSAGES, TRANSACTIONS
@@ -29,7 +29,7 @@ class DistinctMessages(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, name: str = "stg_transactions_distinct"):
-        parsed = parse_messages(lines.where(has_content())).withColumn("posted_month", month_of("transaction_date"))
+        parsed = parse_for_merging(lines).withColumn("posted_month", month_of("transaction_date"))
         super().__init__(warehouse, name, parsed, warehouse.table(SILVER, name, "posted_month"))
         self.set_aside = warehouse.table(SILVER, f"{name}_set_aside")
         self.table.create_if_missing(parsed.select(*STAGED_COLUMNS, "posted_month").schema)
@@ -139,20 +139,23 @@ def _with_nearby_days(rows: DataFrame) -> DataFrame:
     return rows.withColumn("nearby_day", F.explode(F.array(*[F.date_add("day", offset) for offset in offsets])))
 
 
-def stream_stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stg_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the messages into a staging table, dropping those that were sent before."""
-    job = DistinctMessages(Warehouse.scratch(spark), MESSAGES.stream(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = DistinctMessages(warehouse, MESSAGES.stream(spark, data_dir))
     return job.catch_up().select(*STAGED_COLUMNS)
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the messages into totals per posting day, and the late ones into a table of their own."""
-    warehouse, lines = Warehouse.scratch(spark), MESSAGES.stream(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = MESSAGES.stream(spark, data_dir)
     totals, _ = in_parallel(spark, StreamJob.catch_up, [DailyTotals(warehouse, lines), LateMessages(warehouse, lines)])
     return totals
 
 
-def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the messages and the typed feed side by side, and show which messages are confirmed."""
-    job = FeedMatch(Warehouse.scratch(spark), MESSAGES.stream(spark, data_dir), TRANSACTIONS.stream(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = FeedMatch(warehouse, MESSAGES.stream(spark, data_dir), TRANSACTIONS.stream(spark, data_dir))
     return job.catch_up().drop("day", "landed_month")

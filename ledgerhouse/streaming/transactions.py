@@ -80,20 +80,25 @@ def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return merged.select("tran_id", "latest.*", "delivery_count")
 
 
-def stream_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the deliveries into monthly counts and totals per account and type."""
-    return LiveMonthlyTotals(Warehouse.scratch(spark), TRANSACTIONS.stream(spark, data_dir)).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return LiveMonthlyTotals(warehouse, TRANSACTIONS.stream(spark, data_dir)).catch_up()
 
 
-def stream_cust_agg(spark: SparkSession, data_dir: str, snapshot_date: date = YEAR_END) -> DataFrame:
+def stream_cust_agg(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, snapshot_date: date = YEAR_END
+) -> DataFrame:
     """Stream the deliveries into monthly figures for the holders of one day's active retail accounts."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     accounts = snapshot(ACCOUNTS.read(spark, data_dir), ACCOUNTS.key, snapshot_date).where(is_active_retail())
     links = snapshot(LINKS.read(spark, data_dir), LINKS.key, snapshot_date)
     holdings = checkpoint(skew_join(links, accounts, ["acct_id"], "left_semi"))
-    return LiveCustomerFlows(Warehouse.scratch(spark), TRANSACTIONS.stream(spark, data_dir), holdings).catch_up()
+    return LiveCustomerFlows(warehouse, TRANSACTIONS.stream(spark, data_dir), holdings).catch_up()
 
 
-def stream_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the deliveries into a table of each transaction's latest version."""
-    current = CurrentTransactions(Warehouse.scratch(spark), TRANSACTIONS.stream(spark, data_dir)).catch_up()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    current = CurrentTransactions(warehouse, TRANSACTIONS.stream(spark, data_dir)).catch_up()
     return current.select("tran_id", "acct_id", "tran_type", "amount", "tran_date", "record_date", "delivery_count")

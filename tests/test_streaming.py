@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerhouse.jobs import JOBS
-from ledgerhouse.plans.warehouse import SILVER, Warehouse
+from ledgerhouse.plans.warehouse import SILVER
 from ledgerhouse.reference_sql import reference_sql, with_subqueries
 from ledgerhouse.sources.feeds import CUSTOMERS, MESSAGES, TRANSACTIONS
 from tests.comparison import assert_matches_sql, run_sql
@@ -35,10 +35,9 @@ TABLES = {
 
 
 @pytest.fixture
-def run(spark, warehouse, tmp_path, monkeypatch):
+def run(spark, warehouse, tmp_path):
     """Run a job on the same warehouse every time, which makes each further run a restart."""
-    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
-    return lambda name: JOBS[name](spark, str(tmp_path))
+    return lambda name: JOBS[name](spark, str(tmp_path), warehouse)
 
 
 @pytest.mark.parametrize("name", TABLES)
