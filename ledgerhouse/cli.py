@@ -69,7 +69,8 @@ def _register(options: argparse.Namespace) -> None:
 
 def _initial_load(options: argparse.Namespace) -> None:
     """Rebuild history tables from all of bronze."""
-    warehouse, histories = _warehouse(options), [HISTORIES[name] for name in dict.fromkeys(options.tables)]
+    warehouse = _warehouse(options)
+    histories = [HISTORIES[name] for name in dict.fromkeys(options.tables)]
     rebuild_histories(warehouse, register_bronze(warehouse, options.data), histories, utc_now())
 
 
@@ -154,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     close = add("monthly-close", _monthly_close, data, warehouse, inbox)
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
     daily = add("daily-ingestion", _daily_ingestion, data, warehouse, dates, tables)
-    daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="keep absent keys open")
+    daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="absent keys stay")
     for moment in ("before", "after"):
         daily.add_argument(f"--{moment}-sql", action="append", default=[], help=f"statement to run {moment} each load")
     add("land", _land, warehouse, inbox)

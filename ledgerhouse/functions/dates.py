@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.quoting import quoted_name
+
 # The valid_to of a version that has not ended.
 OPEN_END = date(9999, 12, 31)
 
@@ -61,12 +63,12 @@ def date_array(days: Iterable[date]) -> Column:
 def among_dates(column: str, days: Iterable[date]) -> Column:
     """Whether `column` is one of `days`, in a form that reaches the Parquet scan."""
     listed = _date_list(days)
-    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+    return F.expr(f"{quoted_name(column)} IN ({listed})" if listed else "false")
 
 
 def between_dates(column: str, first: date | None, last: date | None) -> Column:
     """Whether `column` lies from `first` to `last`, in a form that reaches the Parquet scan."""
-    return F.expr(f"`{column}` >= {date_sql(first)} AND `{column}` <= {date_sql(last)}")
+    return F.expr(f"{quoted_name(column)} >= {date_sql(first)} AND {quoted_name(column)} <= {date_sql(last)}")
 
 
 def in_year(column: str, year: int) -> Column:

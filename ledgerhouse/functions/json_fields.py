@@ -27,8 +27,8 @@ def with_json_fields(rows: DataFrame, payload: str = "json_payload") -> DataFram
     framed = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
     # Filters cannot be pushed below a generator, so each payload is parsed once.
     parsed = F.explode(F.array(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)))
-    is_whole = F.get("_parsed", 1)["end"] == ""
-    return rows.withColumn("_parsed", parsed).withColumn("fields", F.when(is_whole, F.get("_parsed", 0))).drop("_parsed")
+    fields = F.when(F.get("_parsed", 1)["end"] == "", F.get("_parsed", 0))
+    return rows.withColumn("_parsed", parsed).withColumn("fields", fields).drop("_parsed")
 
 
 def is_string(value: Column) -> Column:

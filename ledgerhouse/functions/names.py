@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 # Latin letters with a stroke, which Unicode does not decompose, and the letters typed in their place.
 _STROKED, _UNSTROKED = "đłø", "dlo"
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if letter.islower() and unicodedata.normalize("NFD", letter) != letter
-)
+_LATIN_LETTERS = filter(str.islower, map(chr, range(0xC0, 0x250)))
+_ACCENTED = "".join(letter for letter in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", letter))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def name_words(name: Column) -> Column:
     """The words of a name in their order, in lower case, without accents or punctuation. None for null."""
     plain = F.translate(F.lower(name), _ACCENTED + _STROKED, _UNACCENTED + _UNSTROKED)
-    unmarked = F.regexp_replace(F.coalesce(plain, F.lit("")), "[̀-ͯ'’]", "")
+    unmarked = F.regexp_replace(F.coalesce(plain, F.lit("")), r"[\p{InCombiningDiacriticalMarks}'’]", "")
     return F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 

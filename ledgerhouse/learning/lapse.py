@@ -110,7 +110,8 @@ def account_lapse_risk(
     model_path: str | None = None,
 ) -> DataFrame:
     """Learn and save the model with what was known at `cut_off`, and set each risk beside what happened."""
-    accounts, transactions = ACCOUNTS.read(spark, data_dir), TRANSACTIONS.read(spark, data_dir)
+    accounts = ACCOUNTS.read(spark, data_dir)
+    transactions = TRANSACTIONS.read(spark, data_dir)
     model = learn_lapse_model(accounts, transactions, cut_off, outcome_date - cut_off)
     if model is not None:
         model.save(model_path or model_folder(spark))

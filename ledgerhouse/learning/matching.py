@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import date_lit
-from ledgerhouse.functions.nulls import all_of, none_null
 from ledgerhouse.functions.names import name_words, spelling_keys
+from ledgerhouse.functions.nulls import all_of, none_null
 from ledgerhouse.learning.features import model_folder, probability, with_features
 from ledgerhouse.operators.dedupe import greatest_rows
 from ledgerhouse.operators.graph import connect, with_component
@@ -28,7 +28,9 @@ UNKNOWN_DATE = date(1900, 1, 1)
 
 MATCH_PROBABILITY = 0.5
 
-_WORDS, _JOINED, _NUMBER = "person.words", "person.joined", "person.number"
+_WORDS = "person.words"
+_JOINED = "person.joined"
+_NUMBER = "person.number"
 
 
 def aliases(customers: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def match_customers(customers: DataFrame, links: DataFrame, model_path: str) ->
     current = checkpoint(greatest_rows(known, ["cust_id"], ["record_date"]))
     matches = current.select("cust_id", F.col("cust_id").alias("other_id"), F.lit(1.0).alias("score"))
     if not current.isEmpty():
-        holders = checkpoint(skew_join(_joint_links(links), current, ["cust_id"]).select("acct_id", "alias_id", "person"))
+        holders = skew_join(_joint_links(links), current, ["cust_id"])
+        holders = checkpoint(holders.select("acct_id", "alias_id", "person"))
         model = learn_matcher(known, current, holders)
         model.save(model_path)
         judged = model.transform(_compared(candidate_pairs(known, holders)))
@@ -117,7 +120,8 @@ def match_customers(customers: DataFrame, links: DataFrame, model_path: str) ->
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every customer id with the master record of the person behind it."""
-    customers, links = CUSTOMERS.read(spark, data_dir), LINKS.read(spark, data_dir)
+    customers = CUSTOMERS.read(spark, data_dir)
+    links = LINKS.read(spark, data_dir)
     return match_customers(customers, links, model_path or model_folder(spark))
 
 
@@ -144,6 +148,7 @@ def _with_block_anchor(blocked: DataFrame, known: DataFrame) -> DataFrame:
 
     A record is in many blocks, so it travels through them as a number and gets its details back afterwards.
     """
+    blocked = checkpoint(blocked)
     anchors = blocked.groupBy("block").agg(F.min("alias_id").alias("anchor_id"), F.max("alias_id").alias("last_id"))
     paired = skew_join(blocked, anchors.where("anchor_id != last_id"), ["block"]).where("alias_id != anchor_id")
     people = greatest_rows(known.select("alias_id", "person"), ["alias_id"])
@@ -158,7 +163,8 @@ def _sorted_name(side: str) -> Column:
 
 def _compared(pairs: DataFrame) -> DataFrame:
     """Customer number and accounts are no features: two records of one id share them by construction."""
-    name, other_name = _sorted_name("person"), _sorted_name("other")
+    name = _sorted_name("person")
+    other_name = _sorted_name("other")
     words = ("person.words", "other.words")
     likeness = 1 - F.try_divide(F.levenshtein(name, other_name), F.greatest(F.length(name), F.length(other_name)))
     features = [

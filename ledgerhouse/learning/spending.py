@@ -36,9 +36,10 @@ def forecast_debits(debits: DataFrame, month: date) -> DataFrame:
     against its long-run level, and so discounts the chance ups and downs that repeating last month keeps.
     """
     totals = [sum_or_zero(F.when(F.month("tran_date") == n, F.col("amount"))) for n in range(1, month.month + 1)]
-    accounts = debits.groupBy("acct_id").agg(F.array(*totals).alias("totals"), F.min(F.month("tran_date")).alias("first"))
-    accounts = checkpoint(accounts.where(F.col("first") < month.month))
-    accounts = accounts.withColumn("logs", F.transform("totals", lambda total: F.least(F.log1p(total), F.lit(_MAX_LOG))))
+    first_month = F.min(F.month("tran_date"))
+    accounts = debits.groupBy("acct_id").agg(F.array(*totals).alias("totals"), first_month.alias("first"))
+    logs = F.transform("totals", lambda total: F.least(F.log1p(total), F.lit(_MAX_LOG)))
+    accounts = checkpoint(accounts.where(F.col("first") < month.month).withColumn("logs", logs))
 
     earlier = accounts.withColumn("target", F.explode(F.lit(list(range(month.month - TRAINING_MONTHS, month.month)))))
     examples = _described(earlier.where("first < target")).withColumn("label", F.element_at("logs", F.col("target")))

@@ -4,7 +4,8 @@ WITH RECURSIVE holdings AS MATERIALIZED (
 ), subsets(cust_id, items) AS (
     SELECT cust_id, [sub_product] FROM holdings
     UNION ALL
-    SELECT cust_id, list_append(items, sub_product) FROM subsets JOIN holdings USING (cust_id) WHERE sub_product > items[-1]
+    SELECT cust_id, list_append(items, sub_product) FROM subsets JOIN holdings USING (cust_id)
+        WHERE sub_product > items[-1]
 ), supports AS (
     SELECT items, count(*) AS baskets, count(*) / (SELECT count(DISTINCT cust_id) FROM holdings) AS part
     FROM subsets GROUP BY items
@@ -13,5 +14,6 @@ WITH RECURSIVE holdings AS MATERIALIZED (
     FROM (SELECT *, unnest(items) AS consequent FROM supports WHERE baskets >= 2 AND part >= 0.005)
 )
 SELECT rules.*, support_count / premise.baskets AS confidence, confidence / conclusion.part AS lift
-FROM rules JOIN supports premise ON premise.items = antecedent JOIN supports conclusion ON conclusion.items = [consequent]
+FROM rules JOIN supports premise ON premise.items = antecedent
+    JOIN supports conclusion ON conclusion.items = [consequent]
 WHERE confidence >= 0.2

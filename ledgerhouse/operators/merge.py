@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.skew import null_safe_join
 from ledgerhouse.session import cached
-from ledgerhouse.sources.table import StoredTable
-
-Progress = Mapping[str, Any] | None
+from ledgerhouse.sources.table import Progress, StoredTable
 
 
 def delete_insert(table: StoredTable, rows: DataFrame, keys: Sequence[str], partitions: Iterable[object]) -> None:
@@ -45,12 +42,12 @@ def merge_by_key(
     if not table.partitions():
         table.append(combine(table.read(), changes), progress)
         return
-    with cached(changes):
-        changed = changes.select(*keys).distinct()
+    with cached(changes), cached(changes.select(*keys).distinct()) as changed:
         affected = _partitions_of(table, table.read().join(changed, list(keys), "left_semi"))
         stored = table.read(affected)
-        merged = combine(stored.join(changed, list(keys), "left_semi").select(*stored.columns), changes)
-        table.replace(affected, stored.join(changed, list(keys), "left_anti").unionByName(merged), progress)
+        with cached(stored.join(changed, list(keys), "left_semi").select(*stored.columns)) as replaced:
+            untouched = stored.join(changed, list(keys), "left_anti")
+            table.replace(affected, untouched.unionByName(combine(replaced, changes)), progress)
 
 
 def add_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], progress: Progress = None) -> None:

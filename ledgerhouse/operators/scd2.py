@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.dates import MONTH, ONE_DAY, OPEN_END, date_array, date_lit, date_sql, month_end
 from ledgerhouse.functions.hashing import surrogate_text
 from ledgerhouse.functions.nulls import none_null
+from ledgerhouse.functions.quoting import column_list, quoted_name
 from ledgerhouse.operators.dedupe import daily_rows
 from ledgerhouse.operators.periods import end_before, merge_periods
 from ledgerhouse.operators.skew import find_hot_keys, salt, with_key_totals
@@ -75,7 +75,7 @@ class HistorySpec:
     def _values(self, rows: DataFrame) -> list[str]:
         # Adding zero turns -0.0, which equals 0.0 but is written differently, into 0.0.
         kinds = dict(rows.dtypes)
-        return [f"`{name}` + 0" if kinds[name] == "double" else f"`{name}`" for name in self.tracked]
+        return [quoted_name(name) + (" + 0" if kinds[name] == "double" else "") for name in self.tracked]
 
 
 def is_open() -> Column:
@@ -89,16 +89,20 @@ def initial_load(rows: DataFrame, spec: HistorySpec, run_time: datetime) -> Data
     Unchanged rows are not merged and deletions are not detected. A row followed by one of the same
     date ends before it starts. Undated rows stay open and end nothing. Null is an ordinary key value.
     """
-    versions = _with_next_date(spec.source(rows), spec.keys).withColumns(
-        {
-            "row_hash": spec.row_hash(rows),
-            "valid_from": F.col("record_date"),
-            "valid_to": end_before(F.col("_next_date")),
-            "delete_flag": F.lit(0),
-            "updated_at": F.lit(run_time),
-        }
+    chained = _with_next_date(spec.source(rows), spec.keys)
+    return _as_versions(chained, spec, F.col("record_date"), end_before(F.col("_next_date")), run_time)
+
+
+def _as_versions(rows: DataFrame, spec: HistorySpec, first: Column, last: Column, run_time: datetime) -> DataFrame:
+    """Source rows as new versions that are valid from `first` to `last`."""
+    return rows.select(
+        *spec.source_columns,
+        spec.row_hash(rows).alias("row_hash"),
+        first.alias("valid_from"),
+        last.alias("valid_to"),
+        F.lit(0).alias("delete_flag"),
+        F.lit(run_time).alias("updated_at"),
     )
-    return versions.select(*spec.columns)
 
 
 def _with_next_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -156,35 +160,46 @@ def settle_open_versions(
 
     Dates are meant to be applied in order. For a snapshot that is late, use `insert_late_snapshot`.
     """
-    day = date_sql(business_date)
-    stored = history.where(f"{_IS_OPEN} OR valid_from = {day}").select(*spec.columns, F.lit(False).alias("_new"))
-    opened = (spec.row_hash(batch), date_lit(business_date), date_lit(OPEN_END), F.lit(0), F.lit(run_time), F.lit(True))
-    rows = stored.union(batch.select(*spec.source_columns, *opened))
-
-    # The least and greatest value of a set of rows are enough to tell whether any two of them differ.
-    value = f"struct(`{'`, `'.join(spec.tracked)}`)" if spec.compare_values else "row_hash"
-    rows = rows.withColumn("_value", F.expr(value))
-    members = {"batch": "_new", "open": f"NOT _new AND {_IS_OPEN}", "earlier": f"{_IS_OPEN} AND valid_from < {day}"}
-    totals = {"_loaded": F.expr(f"bool_or(NOT _new AND valid_from <=> {day})")}
-    for (name, member), end in product(members.items(), ("min", "max")):
-        totals[f"_{name}_{end}"] = F.expr(f"{end}(CASE WHEN {member} THEN _value END)")
-
-    key_closes = f"""_keyed AND _earlier_min IS NOT NULL AND CASE
-        WHEN _batch_min IS NULL THEN {detect_deletes} ELSE _batch_min != _earlier_max OR _batch_max != _earlier_min END"""
-    is_added = "NOT _keyed OR NOT _loaded AND (_key_closes OR NOT (_value <=> _open_min AND _value <=> _open_max))"
-    closes = F.expr("_key_closes AND NOT _new")
+    day = date_lit(business_date)
+    stored = history.where(is_open() | (F.col("valid_from") == day)).select(*spec.columns)
+    offered = _as_versions(batch, spec, day, date_lit(OPEN_END), run_time)
+    both = stored.withColumn("_new", F.lit(False)).union(offered.withColumn("_new", F.lit(True)))
     closing = {
         "valid_to": date_lit(business_date - ONE_DAY),
-        "delete_flag": F.expr("int(_batch_min IS NULL)"),
+        "delete_flag": F.expr("int(_vanished)"),
         "updated_at": F.lit(run_time),
     }
+    closes = F.expr("_key_closes AND NOT _new")
+    return (
+        _with_verdicts(both, spec, business_date, detect_deletes)
+        .where(f"if(_new, _added, {_IS_OPEN})")
+        .withColumns({name: F.when(closes, value).otherwise(F.col(name)) for name, value in closing.items()})
+        .select(*spec.columns)
+    )
+
+
+def _with_verdicts(rows: DataFrame, spec: HistorySpec, business_date: date, detect_deletes: bool) -> DataFrame:
+    """Judge stored and `_new` rows by key: add `_vanished`, `_key_closes` and, for new rows, `_added`.
+
+    Versions and batch rows are never paired up. The least and the greatest value of each side are
+    enough to tell whether any row of one differs from any row of the other.
+    """
+    day = date_sql(business_date)
+    value = f"struct({column_list(spec.tracked)})" if spec.compare_values else "row_hash"
+    sides = {"batch": "_new", "open": f"NOT _new AND {_IS_OPEN}", "earlier": f"{_IS_OPEN} AND valid_from < {day}"}
+    totals = {"_loaded": F.expr(f"bool_or(NOT _new AND valid_from <=> {day})")}
+    for side, member in sides.items():
+        totals[f"_{side}_min"] = F.expr(f"min(CASE WHEN {member} THEN {value} END)")
+        totals[f"_{side}_max"] = F.expr(f"max(CASE WHEN {member} THEN {value} END)")
+
+    changed = "_batch_min != _earlier_max OR _batch_max != _earlier_min"
+    still_current = f"NOT _key_closes AND {value} <=> _open_min AND {value} <=> _open_max"
+    key_closes = f"_keyed AND _earlier_min IS NOT NULL AND if(_vanished, {bool(detect_deletes)}, {changed})"
     return (
         with_key_totals(rows, spec.keys, totals)
-        .withColumn("_keyed", none_null(*spec.keys))
+        .withColumns({"_keyed": none_null(*spec.keys), "_vanished": F.isnull("_batch_min")})
         .withColumn("_key_closes", F.expr(key_closes))
-        .where(f"if(_new, {is_added}, {_IS_OPEN})")
-        .withColumns({name: F.when(closes, new).otherwise(F.col(name)) for name, new in closing.items()})
-        .select(*spec.columns)
+        .withColumn("_added", F.expr(f"NOT _keyed OR NOT (_loaded OR ({still_current}))"))
     )
 
 
@@ -229,7 +244,8 @@ def apply_changes(history: DataFrame, changes: DataFrame, spec: HistorySpec, run
     """
     changes = spec.source(changes)
     stored = _stored(history, spec).select(*changes.columns, "_stored")
-    in_order, values = Window.partitionBy(*spec.keys).orderBy("record_date"), F.struct(*spec.tracked)
+    in_order = Window.partitionBy(*spec.keys).orderBy("record_date")
+    values = F.struct(*spec.tracked)
     deliveries = daily_rows(stored.union(_unstored(changes)), spec.keys)
     starts = deliveries.withColumn("_resent", values.eqNullSafe(F.lag(values).over(in_order))).where("NOT _resent")
     valid_to = end_before(F.lead("record_date").over(in_order))

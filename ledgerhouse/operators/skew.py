@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.nulls import all_of
+from ledgerhouse.functions.quoting import column_list
 from ledgerhouse.session import checkpoint
 
 # From about this many rows on, a key is too large to be sorted by a single task.
@@ -27,10 +28,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_rows)
-    key_hash = F.xxhash64(*keys)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    key_hash = f"xxhash64({column_list(keys)})"
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash)).count()
     heaviest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    return F.expr(f"{key_hash} IN ({', '.join(str(found) for found, _ in heaviest)})") if heaviest else None
 
 
 def salt(rows: DataFrame) -> Column:
@@ -49,7 +50,8 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, C
     Ordinary keys share one shuffle. The rows of hot keys stay where they are: their aggregates, one
     row for each of at most `MAX_HOT_KEYS` keys, are broadcast to them.
     """
-    hot, whole_key = find_hot_keys(rows, keys), Window.partitionBy(*keys)
+    hot = find_hot_keys(rows, keys)
+    whole_key = Window.partitionBy(*keys)
     # Shuffling first keeps the aggregates' arguments, which Spark would compute beforehand, out of the shuffle.
     ordinary = (rows if hot is None else rows.where(~hot)).repartition(*keys)
     ordinary = ordinary.withColumns({name: total.over(whole_key) for name, total in totals.items()})

@@ -75,7 +75,8 @@ def month_end_snapshots(rows: DataFrame, keys: Sequence[str], months: Sequence[d
 
 def snapshot_periods(rows: DataFrame, keys: Sequence[str], calendar: SnapshotCalendar) -> DataFrame:
     """One row per key and snapshot of `calendar`, valid for as long as that snapshot is in force."""
-    first, last = min(calendar.dates, default=None), max(calendar.dates, default=None)
+    first = min(calendar.dates, default=None)
+    last = max(calendar.dates, default=None)
     wanted = rows.where(between_dates("record_date", first, last))
     periods = daily_rows(wanted, keys).join(F.broadcast(calendar.periods(rows.sparkSession)), "record_date")
     return periods.withColumn("valid_from", F.col("record_date"))

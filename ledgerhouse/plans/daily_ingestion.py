@@ -42,7 +42,8 @@ def run_daily_ingestion(
     of the dates without applying it.
     """
     spark, run_time = warehouse.spark, utc_now()
-    days, names = sorted(set(map(parse_date, business_dates or ()))), list(dict.fromkeys(tables))
+    days = sorted(set(map(parse_date, business_dates or ())))
+    names = list(dict.fromkeys(tables))
     if not days:
         raise ValueError("at least one business date is required")
     if not names or not HISTORIES.keys() >= set(names):

@@ -26,7 +26,8 @@ _VERSION_COLUMNS = """
     valid_from date COMMENT 'First day of the version',
     valid_to date COMMENT 'Last day of the version, 9999-12-31 while it is open',
     delete_flag int COMMENT '1 if the version ended because its key vanished',
-    updated_at timestamp COMMENT 'Time of the run that last wrote the version'
+    updated_at timestamp COMMENT 'Time of the run that last wrote the version',
+    segment string COMMENT 'Partition: closed, or a name that begins with open'
 """
 
 
@@ -156,7 +157,7 @@ class HistoryTable:
 
     def create_if_missing(self) -> None:
         """Create the table, empty, unless it exists."""
-        self.table.create_if_missing(self.history.schema().add(_SEGMENT, "string"))
+        self.table.create_if_missing(self.history.schema())
 
     def _usable(self, rows: DataFrame, load_name: str) -> DataFrame:
         """Set aside the rows without key or date, in place of those of an earlier try, and return the rest."""
@@ -171,6 +172,6 @@ class HistoryTable:
         return {"snapshots": sorted({day.isoformat() for day in (*self.calendar().dates, *days)})}
 
     def _segmented(self, versions: DataFrame, open_segment: Column | str = _OPEN) -> DataFrame:
-        """The versions with the declared types and column comments, and the partition of each."""
+        """The versions with their partition, in the declared types and with the declared comments."""
         segment = F.when(scd2.is_open(), open_segment).otherwise(_CLOSED)
-        return versions.to(self.history.schema()).withColumn(_SEGMENT, segment)
+        return versions.withColumn(_SEGMENT, segment).to(self.history.schema())

@@ -23,7 +23,8 @@ from ledgerhouse.sources.feeds import LINKS, MASTER_FEEDS
 #
 # Totals become one row per account before they meet the links, and links one row per customer before
 # they meet the names. The hash in the link join gives that join a shuffle of its own, which lets
-# adaptive execution split an account with very many holders (see `skew_join`).
+# adaptive execution split an account with very many holders (see `skew_join`). The month comes from the
+# innermost table, because only from there does a reader's filter on it spread to all four tables.
 _MART = """
 WITH flows AS (
     SELECT snp_dt_mth_prtn, acct_id,
@@ -43,7 +44,7 @@ WITH flows AS (
 ), holdings AS (
     SELECT snp_dt_mth_prtn, cust_id, count(DISTINCT acct_id) AS accounts,
            sum(debits) AS debits, sum(debited) AS debited, sum(credits) AS credits, sum(credited) AS credited
-    FROM links JOIN reported USING (acct_hash, acct_id, snp_dt_mth_prtn)
+    FROM reported JOIN links USING (acct_hash, acct_id, snp_dt_mth_prtn)
     GROUP BY snp_dt_mth_prtn, cust_id
 )
 SELECT snp_dt_mth_prtn, cust_id, cust_name, cust_no,
@@ -52,7 +53,7 @@ SELECT snp_dt_mth_prtn, cust_id, cust_name, cust_no,
        coalesce(sum(debited), 0) AS debit_amount,
        coalesce(sum(credits), 0) AS credit_trans_count,
        coalesce(sum(credited), 0) AS credit_amount
-FROM {monthly_customers} JOIN holdings USING (snp_dt_mth_prtn, cust_id)
+FROM holdings JOIN {monthly_customers} USING (snp_dt_mth_prtn, cust_id)
 GROUP BY snp_dt_mth_prtn, cust_id, cust_name, cust_no
 """
 
@@ -119,7 +120,8 @@ def split_among_holders(flows: DataFrame, links: DataFrame) -> DataFrame:
 
     What has no holder goes to a null cust_id, so that the customers always add up to the bank.
     """
-    account, amounts = [MONTH, "acct_id"], ("debit_amount", "credit_amount")
+    account = [MONTH, "acct_id"]
+    amounts = ("debit_amount", "credit_amount")
     holders = links.groupBy(*account).agg(F.count("*").alias("holders"))
     flows = checkpoint(flows.select(*account, *amounts).join(holders, account, "left"))
     held = skew_join(links, flows, account).select(

@@ -145,7 +145,8 @@ def monthly_transactions_restatement(spark: SparkSession, data_dir: str, month:
 
     `load_no` shows which of the three loads wrote each row that is left.
     """
-    warehouse, everything = Warehouse.scratch(spark), TRANSACTIONS.read(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    everything = TRANSACTIONS.read(spark, data_dir)
     in_time = everything.where(F.col("record_date") <= date_lit(month_end(month)))
     loads = [(month_start(month, -1), in_time), (month, in_time), (month, everything)]
     for load_no, (loaded_month, seen) in enumerate(loads, start=1):
@@ -158,7 +159,8 @@ def monthly_cust_acct_restatement(
     spark: SparkSession, data_dir: str, loads: Sequence[tuple[date, date]] = LINK_LOADS
 ) -> DataFrame:
     """Load months of links from single snapshots. Links that a month's reload lacks survive it."""
-    warehouse, links = Warehouse.scratch(spark), LINKS.read(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    links = LINKS.read(spark, data_dir)
     for load_no, (month, snapshot_date) in enumerate(loads, start=1):
         pairs = links.where(F.col("record_date") == date_lit(snapshot_date)).select(*LINKS.key).distinct()
         rows = pairs.select(date_lit(month).alias(MONTH), *LINKS.key, F.lit(load_no).alias("load_no"))

@@ -31,7 +31,8 @@ def run_monthly_close(
     A failing stage raises before the next one starts. Every stage can be repeated, so a stopped close
     is resumed by calling it again; the landing bookmark sees to it that no file is landed twice.
     """
-    month, run_time = month_start(parse_date(run_date), -1), utc_now()
+    month = month_start(parse_date(run_date), -1)
+    run_time = utc_now()
     log.info("closing %s: landing new files", month)
     land_json(warehouse, lines, reset_bookmark)
     log.info("closing %s: registering bronze", month)
@@ -49,7 +50,8 @@ def rebuild_histories(
     """Replace and publish the histories, from the registered bronze tables and the landed rows."""
 
     def rebuild(history: History) -> None:
-        feed, table = history.feed, HistoryTable(warehouse, history, run_time)
+        feed = history.feed
+        table = HistoryTable(warehouse, history, run_time)
         table.initial_load(with_landed_rows(warehouse, feed, warehouse.spark.table(bronze_tables[feed.name])))
         table.publish()
 

@@ -5,7 +5,8 @@ batch AS (
     SELECT *, valid_to >= DATE '2024-12-30' AS was_open,
            cust_id IS NOT NULL AND acct_id IS NOT NULL
                AND NOT EXISTS (FROM batch b WHERE b.cust_id = v.cust_id AND b.acct_id = v.acct_id) AS vanished,
-           EXISTS (FROM batch b WHERE b.cust_id = v.cust_id AND b.acct_id = v.acct_id AND b.row_hash <> v.row_hash) AS changed
+           EXISTS (FROM batch b WHERE b.cust_id = v.cust_id AND b.acct_id = v.acct_id
+               AND b.row_hash <> v.row_hash) AS changed
     FROM loaded v WHERE record_date < DATE '2024-12-31'
 ), kept AS (
     SELECT * EXCLUDE (was_open, vanished, changed) REPLACE (

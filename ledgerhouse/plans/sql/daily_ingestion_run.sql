@@ -5,14 +5,17 @@ WITH RECURSIVE days(step, business_date) AS (
 ), delivered(table_name, entity, row_hash, business_date) AS (
     SELECT 'dim_customers', cust_id, row_hash, record_date FROM ${dim_customers_initial_load}
     UNION ALL SELECT 'dim_accounts', acct_id, row_hash, record_date FROM ${dim_accounts_initial_load}
-    UNION ALL SELECT 'bridge_cust_acct', md5(cust_id) || acct_id, row_hash, record_date FROM ${bridge_cust_acct_initial_load}
+    UNION ALL SELECT 'bridge_cust_acct', md5(cust_id) || acct_id, row_hash, record_date
+        FROM ${bridge_cust_acct_initial_load}
     UNION ALL SELECT 'fact_transactions', tran_id, row_hash, record_date FROM ${fact_transactions_initial_load}
 ), batches AS MATERIALIZED (
-    SELECT table_name, entity, step, list(row_hash) AS hashes FROM delivered JOIN days USING (business_date) GROUP BY ALL
+    SELECT table_name, entity, step, list(row_hash) AS hashes
+        FROM delivered JOIN days USING (business_date) GROUP BY ALL
 ), states(table_name, entity, step, batch, closed, open_hashes) AS (
     SELECT DISTINCT table_name, entity, 0, 0::BIGINT, 0::BIGINT, []::VARCHAR[] FROM batches
     UNION ALL
-    SELECT table_name, entity, step, len(offered), CASE WHEN entity IS NULL OR unchanged THEN 0 ELSE len(open_hashes) END,
+    SELECT table_name, entity, step, len(offered),
+        CASE WHEN entity IS NULL OR unchanged THEN 0 ELSE len(open_hashes) END,
            CASE WHEN entity IS NULL THEN open_hashes || offered WHEN unchanged THEN open_hashes ELSE offered END
     FROM (
         SELECT s.table_name, s.entity, s.step + 1 AS step, open_hashes, coalesce(hashes, []) AS offered,
@@ -27,7 +30,8 @@ WITH RECURSIVE days(step, business_date) AS (
            coalesce(sum(closed) FILTER (batch = 0), 0)::BIGINT AS closed_deleted,
            coalesce(sum(len(open_hashes)), 0)::BIGINT AS open_rows
     FROM (
-        SELECT *, unnest(['dim_customers', 'dim_accounts', 'bridge_cust_acct', 'fact_transactions']) AS table_name FROM days
+        SELECT *, unnest(['dim_customers', 'dim_accounts', 'bridge_cust_acct', 'fact_transactions']) AS table_name
+            FROM days
     ) LEFT JOIN states USING (table_name, step)
     GROUP BY ALL
 )

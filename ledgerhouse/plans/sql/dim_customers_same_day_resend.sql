@@ -4,7 +4,8 @@ resend AS (FROM delivered WHERE record_date = DATE '2024-12-31'),
 judged AS (
     SELECT v.*, r.cust_id IS NULL AS vanished,
            valid_to = DATE '9999-12-31' AND valid_from < DATE '2024-12-30' AND (
-               vanished OR (v.cust_no, v.cust_name, v.cust_join_date) IS DISTINCT FROM (r.cust_no, r.cust_name, r.cust_join_date)
+               vanished OR (v.cust_no, v.cust_name, v.cust_join_date)
+                   IS DISTINCT FROM (r.cust_no, r.cust_name, r.cust_join_date)
            ) AS closes
     FROM ${replayed_customers} v LEFT JOIN resend r ON r.cust_id = v.cust_id
 )

@@ -5,4 +5,5 @@ WITH loads AS (
 )
 SELECT * FROM loads early
 WHERE load_no <> 2
-   OR NOT EXISTS (FROM loads late WHERE late.load_no = 3 AND late.cust_id = early.cust_id AND late.acct_id = early.acct_id)
+   OR NOT EXISTS (FROM loads late WHERE late.load_no = 3 AND late.cust_id = early.cust_id
+       AND late.acct_id = early.acct_id)

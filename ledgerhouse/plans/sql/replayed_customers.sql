@@ -3,7 +3,8 @@ WITH calendar AS (
     SELECT record_date, row_number() OVER in_order AS number, lead(record_date) OVER in_order AS next_date
     FROM (SELECT DISTINCT record_date FROM snapshots) WINDOW in_order AS (ORDER BY record_date)
 ), numbered AS (
-    SELECT *, number - row_number() OVER (PARTITION BY cust_id, cust_no, cust_name, cust_join_date ORDER BY number) AS run
+    SELECT *, number - row_number()
+        OVER (PARTITION BY cust_id, cust_no, cust_name, cust_join_date ORDER BY number) AS run
     FROM snapshots JOIN calendar USING (record_date)
 ), runs AS (
     SELECT cust_id, cust_no, cust_name, cust_join_date, min(record_date) AS valid_from,

@@ -124,7 +124,8 @@ def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_transactions_upsert(spark: SparkSession, data_dir: str, second_load_from: date = LAST_MONTH) -> DataFrame:
     """Stage the messages in two loads, keeping one row per transaction and the load that brought it."""
-    warehouse, lines = Warehouse.scratch(spark), MESSAGES.read(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    lines = MESSAGES.read(spark, data_dir)
     upsert_messages(warehouse, lines.where(landed_before(second_load_from)), load_no=1)
     current = upsert_messages(warehouse, lines.where(~landed_before(second_load_from)), load_no=2)
     return current.select(*STAGED_COLUMNS, "load_no")
@@ -142,7 +143,8 @@ def typed_transactions_append(spark: SparkSession, data_dir: str, first_run: dat
 
     No key is enforced, so what both runs saw is there twice.
     """
-    table, feed = Warehouse.scratch(spark).table(SILVER, "typed_transactions"), TRANSACTIONS.read(spark, data_dir)
+    table = Warehouse.scratch(spark).table(SILVER, "typed_transactions")
+    feed = TRANSACTIONS.read(spark, data_dir)
     for seen in (feed.where(F.col("record_date") < date_lit(first_run)), feed):
         table.append(seen.drop("record_date"))
     return table.read()

@@ -19,7 +19,8 @@ def unique(rows: DataFrame, check_name: str, column: str, second_column: str | N
 
     Rows with a null in a tested column are skipped. distinct_rows is 1 if the rows are exact repeats.
     """
-    rows, tested = _dated(rows), [column, second_column] if second_column else [column]
+    rows = _dated(rows)
+    tested = [column, second_column] if second_column else [column]
     alike = rows.where(none_null(*tested)).groupBy(*rows.columns).count()
     per_value = alike.groupBy("record_date", *tested).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")

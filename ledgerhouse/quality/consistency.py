@@ -23,7 +23,8 @@ def dq_account_holders(spark: SparkSession, data_dir: str, day: date = YEAR_END)
     """
     accounts = snapshot(ACCOUNTS.read(spark, data_dir), ACCOUNTS.key, day).where(is_active())
     counts = snapshot(LINKS.read(spark, data_dir), LINKS.key, day).groupBy("acct_id").count()
-    holders, holding_type = F.coalesce("count", F.lit(0)), F.col("holding_type")
+    holders = F.coalesce("count", F.lit(0))
+    holding_type = F.col("holding_type")
     problem = (
         F.when(holders == 0, "no_holder")
         .when((holding_type == SINGLE) & (holders > 1), "single_but_shared")
@@ -42,7 +43,8 @@ def dq_misdated_postings(spark: SparkSession, data_dir: str, year: int = YEAR) -
     days = posted.agg(F.count("*").alias("count"), sum_or_zero(finite("amount")).alias("amount"))
     columns = ["valid_from", "acct_open_date", "is_actv"]
     known = point_in_time_join(days, ACCOUNTS.read(spark, data_dir), ACCOUNTS.key, "tran_date", columns)
-    early, inactive = F.col("tran_date") < F.col("acct_open_date"), ~is_active().eqNullSafe(True)
+    early = F.col("tran_date") < F.col("acct_open_date")
+    inactive = ~is_active().eqNullSafe(True)
     return (
         known.where(F.col("valid_from").isNotNull() & (early | inactive))
         .groupBy("acct_id", F.when(early, "before_opening").otherwise("not_active").alias("problem"))

@@ -82,7 +82,8 @@ def completeness(sightings: DataFrame) -> DataFrame:
     )
     # One row per snapshot date is left, so this window is small.
     by_date = Window.partitionBy("table_name").orderBy("record_date")
-    previous_date, previous_count = F.lag("record_date").over(by_date), F.lag("key_count", default=0).over(by_date)
+    previous_date = F.lag("record_date").over(by_date)
+    previous_count = F.lag("key_count", default=0).over(by_date)
     kept = F.when(F.col("freshest.last_seen") == previous_date, F.col("freshest.count")).otherwise(0)
     return per_date.select(
         "table_name",

@@ -24,7 +24,8 @@ def json_conforms(lines: DataFrame, feeds: Sequence[Feed] = BRONZE_FEEDS) -> Aud
     declared = F.coalesce(*[F.when(F.col("feed") == feed.name, _type_names(feed.schema)) for feed in feeds])
     objects = with_json_fields(lines.where(F.col("feed").isin(names))).where(F.col("fields").isNotNull())
     keys = objects.withColumn("key_name", F.explode(F.array_union(F.map_keys(declared), F.map_keys("fields"))))
-    kind, value = declared[F.col("key_name")], F.col("fields")[F.col("key_name")]
+    kind = declared[F.col("key_name")]
+    value = F.col("fields")[F.col("key_name")]
     fits = (
         F.when(kind == "double", is_number(value))
         .when(kind == "date", try_date(scalar_text(value)).isNotNull())
@@ -49,7 +50,8 @@ def files_conform(spark: SparkSession, folder: str, schema: StructType) -> Audit
     columns = parquet_footers(spark, folder).select(
         delivery, "*", F.explode(F.array_union(F.map_keys(declared), F.map_keys("types"))).alias("column_name")
     )
-    declared_type, found_type = declared[F.col("column_name")], F.col("types")[F.col("column_name")]
+    declared_type = declared[F.col("column_name")]
+    found_type = F.col("types")[F.col("column_name")]
     problem = _problem(declared_type.isNotNull(), found_type.isNotNull(), declared_type == found_type)
     findings = (
         columns.withColumns({"problem": problem, "declared_type": declared_type, "found_type": found_type})

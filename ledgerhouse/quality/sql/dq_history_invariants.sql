@@ -8,5 +8,6 @@ judged AS (
     FROM versions v
 )
 SELECT acct_id, count(*) AS version_count, count(*) FILTER (valid_to = DATE '9999-12-31') AS open_versions,
-       count(*) FILTER (valid_to < valid_from) AS reversed_versions, count(*) FILTER (shares_a_day) AS overlapping_versions
+       count(*) FILTER (valid_to < valid_from) AS reversed_versions,
+           count(*) FILTER (shares_a_day) AS overlapping_versions
 FROM judged GROUP BY acct_id HAVING open_versions > 1 OR reversed_versions > 0 OR overlapping_versions > 0

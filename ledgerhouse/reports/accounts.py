@@ -46,7 +46,9 @@ def daily_active_accounts(spark: SparkSession, data_dir: str, year: int = YEAR)
 
     Each snapshot is counted once; only those few counts are then repeated over its days.
     """
-    accounts, first, last = ACCOUNTS.read(spark, data_dir), date(year, 1, 1), date(year, 12, 31)
+    accounts = ACCOUNTS.read(spark, data_dir)
+    first = date(year, 1, 1)
+    last = date(year, 12, 31)
     calendar = SnapshotCalendar.of(accounts).covering(first, last)
     counts = (
         daily_rows(accounts.where(among_dates("record_date", calendar.dates)), ACCOUNTS.key)

@@ -57,9 +57,11 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: its values, about how many differ and, for text, how many are empty and the longest."""
     profiles = []
     for column, kind in rows.dtypes:
-        empty, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
+        empty = F.lit(None).cast("bigint")
+        longest = F.lit(None).cast("int")
         if kind == "string":
-            empty, longest = F.count_if(F.col(column) == ""), F.max(F.length(column))
+            empty = F.count_if(F.col(column) == "")
+            longest = F.max(F.length(column))
         profiles.append(
             F.struct(
                 F.lit(column).alias("column_name"),

@@ -34,7 +34,8 @@ IMPLAUSIBLE_AMOUNT = 1e15
 def transactions_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery, with its account as it was on the posting day."""
     columns = [F.col("valid_from").alias("acct_valid_from"), "product", "sub_product", "is_actv", "retail_acct"]
-    transactions, accounts = TRANSACTIONS.read(spark, data_dir), ACCOUNTS.read(spark, data_dir)
+    transactions = TRANSACTIONS.read(spark, data_dir)
+    accounts = ACCOUNTS.read(spark, data_dir)
     return point_in_time_join(transactions, accounts, ACCOUNTS.key, "tran_date", columns)
 
 
@@ -105,7 +106,8 @@ def audit_sample(spark: SparkSession, data_dir: str, year: int = YEAR, per_strat
 
     The draw follows the MD5 of the transaction id, so an auditor can repeat it with any tool.
     """
-    transactions, stratum = debits_and_credits(spark, data_dir, year), [MONTH, "tran_type"]
+    transactions = debits_and_credits(spark, data_dir, year)
+    stratum = [MONTH, "tran_type"]
     sizes = transactions.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     drawn = first_per_group(transactions, stratum, [F.md5("tran_id"), F.col("tran_id")], per_stratum)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerhouse.functions.quoting import quoted_name, quoted_text
 from ledgerhouse.session import scratch_folder
 from ledgerhouse.sources.feeds import BRONZE_FEEDS, MESSAGES
+from ledgerhouse.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -24,16 +26,6 @@ class ExternalSource:
     file_format: str = "parquet"
 
 
-def quoted_name(name: str) -> str:
-    """`name` as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quoted_text(text: str) -> str:
-    """`text` as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def schema_name(spark: SparkSession, schema: str | None) -> str:
     """The named schema, trimmed but otherwise as written, or else the session's default one."""
     return (schema or "").strip() or spark.catalog.currentDatabase()
@@ -48,7 +40,8 @@ def create_schema(spark: SparkSession, schema: str | None, location: str | None
     """Create the schema unless it exists."""
     name = quoted_name(schema_name(spark, schema))
     if not spark.catalog.databaseExists(name):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}" + (f" LOCATION {quoted_text(location)}" if location else ""))
+        where = f"LOCATION {quoted_text(str(Location(spark, location)))}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {where}")
 
 
 def register_external(
@@ -72,7 +65,8 @@ def _register(spark: SparkSession, source: ExternalSource, schema: str | None) -
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; dropping it could delete data")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=source.location, source=source.file_format, schema=source.schema)
+    # The catalog would take a relative path as relative to the schema's folder.
+    spark.catalog.createTable(name, str(Location(spark, source.location)), source.file_format, source.schema)
     return name
 
 

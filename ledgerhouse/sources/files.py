@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration. `str` gives its full address."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._system.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
+        return self._path.toUri().getPath()
 
     def is_file(self) -> bool:
         """Whether this is an existing file rather than a folder."""
@@ -42,27 +53,25 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. An existing file is an error."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
+    def create_file(self, name: str, text: str) -> None:
+        """Create a file in this folder so that it appears whole or not at all. An existing file is an error."""
+        draft = (self / f".draft-{uuid.uuid4().hex}")._path
+        target = (self / name)._path
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft._path, self._path):
-            self._system.delete(draft._path, False)
-            raise FileExistsError(self._path.toString())
-
-
-class NewFolder(Location):
-    """A folder with a random name, made by this run. It is the only kind that can be discarded."""
-
-    def __init__(self, spark: SparkSession, prefix: str):
-        self.suffix = uuid.uuid4().hex
-        self.path = prefix + self.suffix
-        super().__init__(spark, self.path)
-
-    def discard(self) -> None:
-        """Remove the folder and what this run wrote into it."""
-        self._system.delete(self._path, True)
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            self._system.delete(draft, False)
+            raise FileExistsError(str(self / name))
+
+    @contextmanager
+    def new_folder(self, prefix: str) -> Iterator[str]:
+        """Yield a random, unused name in this folder. If the block fails, what it wrote there is removed."""
+        name = prefix + uuid.uuid4().hex
+        try:
+            yield name
+        except BaseException:
+            self._system.delete((self / name)._path, True)
+            raise

@@ -130,7 +130,8 @@ class LandingZone:
     def _report(self, done_before: int) -> DataFrame:
         stored = [(self.set_aside(), False), *((self.table(feed), True) for feed in BRONZE_FEEDS)]
         parts = [table.read().select("feed", "batch_no", F.lit(landed).alias("landed")) for table, landed in stored]
-        lines, in_run = reduce(DataFrame.union, parts), F.col("batch_no") > done_before
+        lines = reduce(DataFrame.union, parts)
+        in_run = F.col("batch_no") > done_before
         return lines.groupBy("feed").agg(
             F.count_if(in_run).alias("lines_read"),
             F.count_if(in_run & F.col("landed")).alias("rows_written"),

@@ -4,7 +4,7 @@ Spark overwrites Parquet by deleting first, so a job that reads and rewrites a t
 Here every write goes to a new folder, and counts only once a small version file lists that folder:
 
     <path>/write_id=<random>/<partition>=<value>/part-....parquet
-    <path>/_versions/0000000007.json
+    <path>/_versions/7.json
 
 A table has one writer at a time. Nothing that an earlier run wrote is ever deleted.
 """
@@ -20,19 +20,24 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerhouse.functions.quoting import column_list, quoted_name, quoted_text
 from ledgerhouse.session import literal_frame
-from ledgerhouse.sources.catalog import quoted_name, quoted_text, table_name
-from ledgerhouse.sources.files import Location, NewFolder
+from ledgerhouse.sources.catalog import table_name
+from ledgerhouse.sources.files import Location
 
-_WRITE_ID = "write_id"
+# The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Progress = Mapping[str, Any] | None
+
+_WRITE_ID = "write_id"
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
@@ -45,8 +50,10 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._location = Location(spark, path)
+        self.path = str(self._location)
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -54,7 +61,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted(self._current().writes)
+        return sorted(set(map(_partition_of, self._current().folders)))
 
     def progress(self) -> dict[str, Any]:
         """What the changes so far have saved."""
@@ -62,37 +69,40 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. Later changes do not affect the result."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table at {self.path}")
+        version = self._existing()
         schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, version.writes if partitions is None else _as_text(partitions))
+        folders = version.folders if partitions is None else _folders_of(version, partitions)
         if not folders:
             return literal_frame(self.spark, [], schema)
-        files = self.spark.read.schema(_with_write_id(schema)).option("basePath", self.path).parquet(*folders)
-        return files.selectExpr(*map(quoted_name, schema.names))
+        reader = self.spark.read.schema(_with_write_id(schema)).option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return rows.selectExpr(*map(quoted_name, schema.names))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self._save(_Version(1, schema.toNullable().jsonValue()))
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows, creating the table if it is missing."""
         self.replace((), rows, progress)
 
-    def overwrite(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Create the table, or replace its rows, columns and progress."""
-        self._write(rows, _Version(self._current().number), progress)
+        self._write(rows, self._current().number + 1, [], dict(progress or {}))
 
-    def replace(self, partitions: Iterable[object], rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def replace(self, partitions: Iterable[object], rows: DataFrame, progress: Progress = None) -> None:
         """In one step, retire the named partitions and add `rows`, to whichever partitions they belong."""
         version = self._current()
         if version.number:
             rows = _conformed(rows, StructType.fromJson(version.schema))
-        retired = _as_text(partitions)
-        kept = {partition: ids for partition, ids in version.writes.items() if partition not in retired}
-        self._write(rows, _Version(version.number, version.schema, kept, version.progress), progress)
+        kept = sorted(set(version.folders) - set(_folders_of(version, partitions)))
+        self._write(rows, version.number + 1, kept, {**version.progress, **(progress or {})})
+
+    def compact(self, partitions: Iterable[object] | None = None) -> None:
+        """Rewrite all or some partitions into files of a good size, as is due after many small appends."""
+        chosen = self.partitions() if partitions is None else list(partitions)
+        self.replace(chosen, self.read(chosen).hint("rebalance", *filter(None, [self.partition_by])))
 
     def publish(self, schema: str | None, name: str) -> str:
         """Show the current rows in the catalog as `schema.name`, and return that qualified name.
@@ -101,73 +111,71 @@ class StoredTable:
         their filters on the partition column still prune folders. Another path or other columns get
         an external table of their own.
         """
-        version = self._current()
+        version = self._existing()
         columns = StructType.fromJson(version.schema)
         layout = zlib.crc32(f"{self.path} {columns.simpleString()}".encode())
         view, files = (table_name(self.spark, schema, each) for each in (name, f"{name}_files_{layout:08x}"))
-        keys = [quoted_name(key) for key in (_WRITE_ID, self.partition_by) if key]
+        keys = column_list(key for key in (_WRITE_ID, self.partition_by) if key)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({_with_write_id(columns).toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(keys)}) LOCATION {quoted_text(self.path)}"
+            f" PARTITIONED BY ({keys}) LOCATION {quoted_text(self.path)}"
         )
-        current = [
-            [f"{key} = {quoted_text(value)}" for key, value in zip(keys, (write_id, partition))]
-            for partition, ids in version.writes.items()
-            for write_id in ids
-        ]
+        current = list(map(_partition_terms, version.folders))
         if current:
             added = " ".join(f"PARTITION ({', '.join(terms)})" for terms in current)
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
-        condition = " OR ".join(" AND ".join(terms) for terms in current) or "false"
-        condition = condition.replace(f"= '{NULL_PARTITION}'", "IS NULL")
-        selected = ", ".join(map(quoted_name, columns.names))
+        condition = " OR ".join(map(" AND ".join, current)).replace(f"= '{NULL_PARTITION}'", "IS NULL") or "false"
+        selected = column_list(columns.names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {files} WHERE {condition}")
         return view
 
     def retired_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to delete between loads."""
-        version = self._current()
-        in_use = set(self._folders(version, version.writes))
-        ids = [name.split("=", 1)[1] for name in Location(self.spark, self.path).children()]
-        stored = [self._folder(write_id, partition) for write_id in ids for partition in self._partitions_in(write_id)]
-        return [folder for folder in stored if folder not in in_use]
-
-    def _write(self, rows: DataFrame, base: _Version, progress: Mapping[str, Any] | None) -> None:
-        folder = NewFolder(self.spark, f"{self.path}/{_WRITE_ID}=")
-        try:
-            rows.write.parquet(folder.path, partitionBy=self.partition_by)
-        except BaseException:
-            folder.discard()
-            raise
-        added = {each: [*base.writes.get(each, []), folder.suffix] for each in self._partitions_in(folder.suffix)}
-        schema = rows.schema.toNullable().jsonValue()
-        self._save(_Version(base.number + 1, schema, {**base.writes, **added}, {**base.progress, **(progress or {})}))
+        stored = {folder for write in self._location.children() for folder in self._folders_in(write)}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._current().folders))]
 
-    def _current(self) -> _Version:
-        names = Location(self.spark, f"{self.path}/_versions").children()
-        if not names:
-            return _Version()
-        return _Version(**json.loads(Location(self.spark, f"{self.path}/_versions/{names[-1]}").read_text()))
+    def _write(self, rows: DataFrame, number: int, kept: list[str], progress: dict[str, Any]) -> None:
+        with self._location.new_folder(f"{_WRITE_ID}=") as write:
+            rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + self._folders_in(write), progress))
+
+    def _folders_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self._location / write).children()] if self.partition_by else [write]
 
     def _save(self, version: _Version) -> None:
-        path = f"{self.path}/_versions/{version.number:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(asdict(version)))
+        (self._location / "_versions").create_file(f"{version.number}.json", json.dumps(asdict(version)))
+        self._last_seen = version
+
+    def _current(self) -> _Version:
+        # Versions are numbered without gaps, so doubling and halving steps find the last without a listing.
+        number, step = self._last_seen.number, 1
+        while step:
+            if (self._location / f"_versions/{number + step}.json").is_file():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = _Version(**json.loads((self._location / f"_versions/{number}.json").read_text()))
+        return self._last_seen
+
+    def _existing(self) -> _Version:
+        version = self._current()
+        if not version.number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version
+
 
-    def _partitions_in(self, write_id: str) -> list[str]:
-        if not self.partition_by:
-            return [""]
-        return [name.split("=", 1)[1] for name in Location(self.spark, self._folder(write_id)).children()]
+def _partition_of(folder: str) -> str:
+    return folder.rsplit("=", 1)[1]
 
-    def _folder(self, write_id: str, partition: str = "") -> str:
-        folder = f"{self.path}/{_WRITE_ID}={write_id}"
-        return f"{folder}/{self.partition_by}={partition}" if partition else folder
 
-    def _folders(self, version: _Version, partitions: Iterable[str]) -> list[str]:
-        return [self._folder(each, partition) for partition in partitions for each in version.writes.get(partition, [])]
+def _partition_terms(folder: str) -> list[str]:
+    return [f"{quoted_name(key)} = {quoted_text(value)}" for key, value in (n.split("=") for n in folder.split("/"))]
 
 
-def _as_text(partitions: Iterable[object]) -> list[str]:
-    return sorted({NULL_PARTITION if value is None else str(value) for value in partitions})
+def _folders_of(version: _Version, partitions: Iterable[object]) -> list[str]:
+    wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in version.folders if _partition_of(folder) in wanted]
 
 
 def _with_write_id(schema: StructType) -> StructType:

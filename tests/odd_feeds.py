@@ -33,7 +33,7 @@ SNAPSHOT_DATES = [
         "2024-11-01 2024-11-29 2024-12-13 2024-12-27 2024-12-30 2024-12-31 2025-01-01"
     ).split()
 ]
-CUSTOMER_IDS = [*(f"C{n}" for n in range(24)), "c1", " C1", "", "X", "\U0001f600", "￮", None]
+CUSTOMER_IDS = [*(f"C{n}" for n in range(24)), "c1", " C1", "", "X", "\U0001f600", "\uffee", None]
 ACCOUNT_IDS = [*(f"A{n}" for n in range(30)), "a1", "A1 ", "", "X", None]
 
 # The first two pairs differ, but have the same row hash.
@@ -43,24 +43,33 @@ NUMBERS_AND_NAMES = [
     ("02", " ann  LEE "),
     ("03", "Ann Lee"),
     ("", "Zoë"),
-    (None, "Zoë"),
+    (None, "Zoe\u0308"),
     ("04", ""),
     ("05", None),
 ]
 AMOUNTS = [None, 0.0, -0.0, -12.5, 1.005, 2.675, 0.004, 1e7, 250.0]
 RARE_AMOUNTS = [float("nan"), float("inf"), float("-inf")]
 ODD_JSON_VALUES = [
-    *("null", "true", "[1]", '{"a":1}', '"{}"', '""', '" \\t x\\n"', '"\\u00a0x"', '"D\\u0065bit"', "1.50", "1e2", "-0"),
-    *('" 1.005 "', "-1.005", '"1,5"', '"NaN"', "12345678901234567.99", "1234567890123456.785", "3325e-3"),
+    *("null", "true", "[1]", '{"a":1}', '"{}"', '""', '" \\t x\\n"', '"\\u00a0x"', '"D\\u0065bit"'),
+    *("1.50", "1e2", "-0", '" 1.005 "', "-1.005", '"1,5"', '"NaN"'),
+    *("12345678901234567.99", "1234567890123456.785", "3325e-3"),
     *('"2024-02-30"', '"2024-1-5"', '"2024-12-01 "', '"2024"', '"2024-02-29"'),
 ]
-BROKEN_PAYLOADS = [None, "", "{}", "[]", "{ }", "   ", "null", "END", '{"tran_id":"T1"', '{"tran_id":"T1"} x', "{'a':1}"]
+BROKEN_PAYLOADS = [
+    *(None, "", "{}", "[]", "{ }", "   ", "null", "END"),
+    *('{"tran_id":"T1"', '{"tran_id":"T1"} x', "{'a':1}"),
+]
 
 
 def odd_feeds(seed: int = 7) -> dict[Feed, list[tuple]]:
     """The rows of all six tables."""
     draw = random.Random(seed)
-    rows = {CUSTOMERS: _customers(draw), ACCOUNTS: _accounts(draw), LINKS: _links(draw), TRANSACTIONS: _transactions(draw)}
+    rows = {
+        CUSTOMERS: _customers(draw),
+        ACCOUNTS: _accounts(draw),
+        LINKS: _links(draw),
+        TRANSACTIONS: _transactions(draw),
+    }
     for feed_rows in rows.values():
         feed_rows += draw.choices(feed_rows, k=len(feed_rows) // 10)
         draw.shuffle(feed_rows)
@@ -80,20 +89,23 @@ def write_feeds(folder: Path, feeds: Mapping[Feed, Sequence[tuple]], part: int =
 def _sightings(draw: random.Random, skipped: int) -> list[date | None]:
     """The dates on which one key is delivered: most snapshots, a few of them twice, and perhaps undated."""
     dates = [day for number, day in enumerate(SNAPSHOT_DATES) if number != skipped]
-    return [day for day in [*dates, None] for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 1, 2])) if day or draw.random() < 0.3]
+    copies = [0, 1, 1, 1, 1, 1, 1, 2]
+    return [day for day in [*dates, None] for _ in range(draw.choice(copies)) if day or draw.random() < 0.3]
 
 
 def _customers(draw: random.Random) -> list[tuple]:
     rows = []
     for cust_id in CUSTOMER_IDS:
-        number, name, joined = f"N{cust_id}", f"Name {cust_id}", date(2020, 1, draw.randint(1, 3))
+        number = f"N{cust_id}"
+        name = f"Name {cust_id}"
+        joined = date(2020, 1, draw.randint(1, 3))
         for day in _sightings(draw, skipped=3):
             if draw.random() < 0.25:
-                own = [(f"N{cust_id}", f"Name {cust_id}")] * 6
-                number, name = draw.choice(NUMBERS_AND_NAMES[:2] if cust_id in ("C0", "C1") else NUMBERS_AND_NAMES + own)
+                options = NUMBERS_AND_NAMES + [(f"N{cust_id}", f"Name {cust_id}")] * 6
+                number, name = draw.choice(options[:2] if cust_id in ("C0", "C1") else options)
             if day != date(2025, 1, 1) or draw.random() < 0.3:
                 rows.append((cust_id, number, name, day, None if draw.random() < 0.05 else joined))
-    return rows
+    return [*rows, ("C2", "02", "Early", date(1582, 10, 10), date.min)]
 
 
 def _accounts(draw: random.Random) -> list[tuple]:
@@ -135,26 +147,30 @@ def _transactions(draw: random.Random) -> list[tuple]:
             delivered = None if draw.random() < 0.04 else posted + timedelta(days=draw.choice([-2, 0, 0, 0, 1, 4, 40]))
             day = draw.choice([posted] * 30 + [None, date(1900, 1, 1), posted - timedelta(days=31)])
             rows.append((delivered, tran_id, *values, day))
-    return [*rows, (date(2024, 12, 5), "T-large", "A0", "Debit", 9e9, date(2024, 12, 5))]
+    extremes = [(day, f"T{day}", "A0", "Debit", 9e9, day) for day in (date.min, date(2024, 12, 5), date.max)]
+    return rows + extremes
 
 
 def _payload(draw: random.Random, columns: Sequence[str], row: tuple) -> str | None:
     if draw.random() < 0.1:
         return draw.choice(BROKEN_PAYLOADS)
     members = [(column, json.dumps(value, default=str)) for column, value in zip(columns, row)]
-    position, odd = draw.randrange(len(members)), draw.choice(ODD_JSON_VALUES)
+    position = draw.randrange(len(members))
+    odd = draw.choice(ODD_JSON_VALUES)
     key = members[position][0]
     members[position : position + 1] = draw.choice(
         [[members[position]]] * 6
         + [[(key, odd)]] * 4
-        + [[], [(key.upper(), odd)], [members[position], (key, odd)], [("memo", f'{{"{key}":{odd}}}'), members[position]]]
+        + [[], [(key.upper(), odd)], [members[position], (key, odd)]]
+        + [[("memo", f'{{"{key}":{odd}}}'), members[position]]]
     )
     return draw.choice(["{", " { "]) + ",".join(f'"{name}" :{value}' for name, value in members) + "}"
 
 
 def _messages(draw: random.Random, transactions: Sequence[tuple]) -> list[tuple]:
     lines = []
-    for number, row in enumerate(draw.choices([row for row in transactions if row[0]], k=600), start=1):
+    dated = [row for row in transactions if row[0] not in (None, date.min, date.max)]
+    for number, row in enumerate(draw.choices(dated, k=600), start=1):
         day = row[0] + timedelta(days=draw.choice([-4, -3, 0, 0, 0, 3, 4, 7, 8]))
         landed_at = datetime(day.year, day.month, day.day, draw.choice([0, 23]))
         lines.append((f"events/{day}-{number % 2}.json", number, landed_at, _payload(draw, TRANSACTIONS.columns, row)))

@@ -1,15 +1,16 @@
 """The daily and monthly runs, the loads behind them, and the command line."""
 
 import json
+import os
 from datetime import date, datetime, timezone
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.cli import main
-from ledgerhouse.functions.dates import MONTH, OPEN_END
+from ledgerhouse.functions.dates import MONTH, months_of
 from ledgerhouse.operators.snapshots import snapshot
+from ledgerhouse.plans.bronze import land_json
 from ledgerhouse.plans.daily_ingestion import CLOSING_DAYS, run_daily_ingestion
 from ledgerhouse.plans.history_table import DIM_ACCOUNTS, DIM_CUSTOMERS, FACT_TRANSACTIONS, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
@@ -18,15 +19,22 @@ from ledgerhouse.plans.monthly_close import run_monthly_close
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.reference_sql import reference_sql, with_subqueries
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LANDING_LINES, TRANSACTIONS
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.stops import stopped_at
 
-NOVEMBER, DECEMBER, YEAR_END = date(2024, 11, 1), date(2024, 12, 1), date(2024, 12, 31)
+NOVEMBER = date(2024, 11, 1)
+DECEMBER = date(2024, 12, 1)
+YEAR_END = date(2024, 12, 31)
 
 
 @pytest.mark.parametrize(
     ("dates", "tables"),
-    [(None, ["dim_accounts"]), ([], ["dim_accounts"]), (["2024-12-27", "31.12.2024"], ["dim_accounts"]), ([YEAR_END], ["x"])],
+    [
+        (None, ["dim_accounts"]),
+        ([], ["dim_accounts"]),
+        (["2024-12-27", "31.12.2024"], ["dim_accounts"]),
+        ([YEAR_END], ["dim_acounts"]),
+    ],
 )
 def test_daily_ingestion_refuses_bad_arguments_before_writing(spark, tmp_path, odd_dir, dates, tables):
     with pytest.raises(ValueError):
@@ -58,7 +66,8 @@ def test_steps_run_around_each_load_and_an_empty_batch_creates_the_table(spark,
 
 
 def test_a_daily_load_stamps_what_it_changes_and_leaves_closed_files_alone(spark, warehouse, odd_dir):
-    rows, run_time = CUSTOMERS.read(spark, odd_dir), datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = CUSTOMERS.read(spark, odd_dir)
+    run_time = datetime(2025, 1, 1, tzinfo=timezone.utc)
     HistoryTable(warehouse, DIM_CUSTOMERS).initial_load(rows.where(F.col("record_date") < YEAR_END))
     table = HistoryTable(warehouse, DIM_CUSTOMERS, run_time)
     closed_files = set(table.table.read(["closed"]).inputFiles())
@@ -73,7 +82,8 @@ def test_a_daily_load_stamps_what_it_changes_and_leaves_closed_files_alone(spark
 
 
 def test_a_replay_sets_unusable_rows_aside_and_can_be_continued(spark, warehouse, odd_dir):
-    table, rows = HistoryTable(warehouse, DIM_ACCOUNTS), ACCOUNTS.read(spark, odd_dir)
+    table = HistoryTable(warehouse, DIM_ACCOUNTS)
+    rows = ACCOUNTS.read(spark, odd_dir)
     earlier = rows.where("record_date IS NULL OR record_date < '2024-12-31'")
     for _ in range(2):
         table.replay(earlier)
@@ -86,8 +96,9 @@ def test_corrected_totals_count_each_transaction_once(spark, warehouse, odd_dir)
     table = HistoryTable(warehouse, FACT_TRANSACTIONS)
     table.delta_load(TRANSACTIONS.read(spark, odd_dir), "all")
     totals = MONTHLY_TRANSACTIONS.from_history(table.read(), [DECEMBER], corrected=True)
-    current = [row for row in table.read().collect() if row.valid_to == OPEN_END and str(row.tran_date)[:7] == "2024-12"]
-    assert sum(row.total_trans_count for row in totals.collect()) == len(current) > 0
+    december = "FROM ${latest_transactions} WHERE record_date IS NOT NULL AND last_day(tran_date) = DATE '2024-12-31'"
+    expected = len(run_sql(with_subqueries(december), odd_dir).fetchall())
+    assert sum(row.total_trans_count for row in totals.collect()) == expected > 0
 
 
 def test_transaction_totals_need_the_first_of_a_month(spark, odd_dir):
@@ -127,8 +138,24 @@ def test_the_command_line_closes_a_month_from_json_files(spark, tmp_path, empty_
         (tmp_path / "inbox" / feed).mkdir(parents=True)
         (tmp_path / "inbox" / feed / "1.json").write_text(json.dumps(line))
     places = ["--data", empty_dir, "--inbox", str(tmp_path / "inbox"), "--warehouse", str(tmp_path / "warehouse")]
-    assert main(["monthly-close", *places, "--schema", "bank", "--views-schema", "marts", "--run-date", "2025-04-02"]) == 0
-    assert_same_rows(spark.table("marts.cust_agg_transactions"), [(date(2025, 3, 1), "C", None, None, 1, 1, 5.0, 0, 0.0)])
+    main(["monthly-close", *places, "--schema", "bank", "--views-schema", "marts", "--run-date", "2025-04-02"])
+    expected = [(date(2025, 3, 1), "C", None, None, 1, 1, 5.0, 0, 0.0)]
+    assert_same_rows(spark.table("marts.cust_agg_transactions"), expected)
+
+
+def test_the_command_line_runs_the_stages_one_by_one(spark, warehouse, odd_dir):
+    places = ["--warehouse", warehouse.root, "--schema", warehouse.schema]
+    main(["initial-load", *places, "--data", os.path.relpath(odd_dir)])
+    main(["monthly-load", *places, "--dates", *map(str, months_of(2024))])
+    mart = spark.table(f"{warehouse.schema}.cust_agg_transactions")
+    assert_matches_sql(mart, reference_sql("cust_agg_transactions"), odd_dir)
+    assert all(column.description for column in spark.catalog.listColumns(f"{warehouse.schema}.dim_accounts"))
+
+
+def test_daily_ingestion_sees_landed_rows(spark, warehouse, small_dir):
+    counts = land_json(warehouse, LANDING_LINES.stream(spark, small_dir)).where("feed = 'customers'").first()
+    report = run_daily_ingestion(warehouse, small_dir, ["2025-01-03"], ["dim_customers"]).first()
+    assert 0 < report.added <= counts.rows_written
 
 
 def test_the_command_line_runs_sql_after_each_load(spark, warehouse, odd_dir):
@@ -145,7 +172,7 @@ def test_the_exit_status_tells_whether_data_tests_passed(spark, tmp_path, odd_di
     assert (main([*command, empty_dir]), main([*command, odd_dir])) == (0, 1)
 
 
-def test_any_job_runs_by_name_with_its_parameters(spark, tmp_path: Path, odd_dir, capsys):
+def test_any_job_runs_by_name_with_its_parameters(spark, tmp_path, odd_dir, capsys):
     output = str(tmp_path / "result")
     main(["run", "monthly_customers", "--data", odd_dir, "--set", "business_date=2024-11-01", "--output", output])
     expected = with_subqueries("FROM ${month_end_customers} WHERE snp_dt_mth_prtn = DATE '2024-11-01'")

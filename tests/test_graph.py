@@ -13,7 +13,9 @@ from tests.comparison import assert_same_rows
 def memberships(draw, chain_length):
     """A chain with ids in random order, one huge group, a member of many groups, and sparse random ties."""
     ids = draw.sample(range(10**6), chain_length + 900)
-    chain, crowd, others = ids[:chain_length], ids[chain_length:-600], ids[-600:]
+    chain = ids[:chain_length]
+    crowd = ids[chain_length:-600]
+    others = ids[-600:]
     rows = [(member, position + step) for position, member in enumerate(chain) for step in (0, 1)]
     rows += [(member, -1) for member in crowd]
     rows += [(others[0], -group) for group in range(2, 60)]
@@ -30,7 +32,8 @@ def distances(rows, start):
     found, level, hops = {}, {start}, 0
     while level:
         found |= dict.fromkeys(level, hops)
-        level, hops = {other for member in level for g in groups[member] for other in members[g]} - found.keys(), hops + 1
+        level = {other for member in level for g in groups[member] for other in members[g]} - found.keys()
+        hops += 1
     return found
 
 

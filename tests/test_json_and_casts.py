@@ -45,7 +45,8 @@ def random_json(draw, depth=0):
     kind = "object" if depth == 0 else draw.choice(["scalar"] * (2 * depth) + ["object", "array"])
     if kind == "scalar":
         text = "".join(draw.choices('a1:,{}[]"\\= \té$', k=draw.randrange(5)))
-        return draw.choice([json.dumps(text), json.dumps(text, ensure_ascii=False), "1.50", "-0", "2E+3", "true", "null"])
+        strings = [json.dumps(text), json.dumps(text, ensure_ascii=False)]
+        return draw.choice([*strings, "1.50", "-0", "2E+3", "true", "null"])
     values = [random_json(draw, depth + 1) for _ in range(draw.randrange(4))]
     if kind == "array":
         return f"[{', '.join(values)}]"

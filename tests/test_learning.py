@@ -31,7 +31,8 @@ def squared_distances(points, labels):
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark, tables, odd_dir, tmp_path, size):
-    data_dir, model_path = odd_dir if size == "odd" else str(tables / size), str(tmp_path / "model")
+    data_dir = odd_dir if size == "odd" else str(tables / size)
+    model_path = str(tmp_path / "model")
     result = segments.customer_segments(spark, data_dir, model_path=model_path)
     means = """SELECT cust_id, avg(total_active_accounts), avg(debit_trans_count + credit_trans_count),
         avg(if(isfinite(debit_amount), greatest(debit_amount, 0), 0)),
@@ -40,11 +41,15 @@ def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark,
     assert_same_rows(result.drop("segment"), run_sql(with_subqueries(means), data_dir).fetchall())
 
     rows = result.orderBy("mean_debit", "cust_id").collect()
-    logs, labels, order = np.log1p([row[1:5] for row in rows]), np.array([row.segment for row in rows]), np.arange(len(rows))
-    points, bands = (logs - logs.mean(axis=0)) / logs.std(axis=0), order * segments.SEGMENTS // len(rows)
+    logs = np.log1p([row[1:5] for row in rows])
+    labels = np.array([row.segment for row in rows])
+    order = np.arange(len(rows))
+    points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
+    bands = order * segments.SEGMENTS // len(rows)
     assert set(labels) == set(range(segments.SEGMENTS))
-    assert (squared_distances(points, labels).argmin(axis=1) == labels).mean() >= 0.95
-    assert squared_distances(points, labels)[order, labels].sum() <= squared_distances(points, bands)[order, bands].sum()
+    to_segments = squared_distances(points, labels)
+    assert (to_segments.argmin(axis=1) == labels).mean() >= 0.95
+    assert to_segments[order, labels].sum() <= squared_distances(points, bands)[order, bands].sum()
     assert_same_rows(segments.assign_segments(PipelineModel.load(model_path), result.drop("segment")), result)
 
 
@@ -70,28 +75,32 @@ def test_lapse_risk_ignores_later_rows_and_the_saved_model_repeats_it(spark, odd
     outcomes = """WITH active AS (FROM ${daily_accounts} WHERE is_actv = 'Y')
         SELECT acct_id, acct_id NOT IN (SELECT acct_id FROM active WHERE record_date = DATE '2024-12-31')
         FROM active WHERE record_date = DATE '2024-10-04'"""
-    assert_same_rows(result.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(with_subqueries(outcomes), odd_dir).fetchall())
+    expected = run_sql(with_subqueries(outcomes), odd_dir).fetchall()
+    assert_same_rows(result.where("risk BETWEEN 0 AND 1").drop("risk"), expected)
 
     def known(feed):
         return [row for row in feeds[feed] if (row[feed.columns.index("record_date")] or date.max) <= CUT_OFF]
 
     known_dir = write_feeds(tmp_path / "known", {feed: known(feed) for feed in (ACCOUNTS, TRANSACTIONS)})
     assert_same_rows(account_lapse_risk(spark, known_dir).drop("lapsed"), result.drop("lapsed"))
-    accounts, transactions = ACCOUNTS.read(spark, known_dir), TRANSACTIONS.read(spark, known_dir)
+    accounts = ACCOUNTS.read(spark, known_dir)
+    transactions = TRANSACTIONS.read(spark, known_dir)
     rescored = lapse_risk(LogisticRegressionModel.load(model_path), accounts, transactions, CUT_OFF)
     assert_same_rows(rescored.drop("day"), result.drop("lapsed"))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_month(spark, tables, size):
-    previous, forecast, actual = np.log1p([row[1:] for row in account_debit_forecast(spark, str(tables / size)).collect()]).T
+    rows = account_debit_forecast(spark, str(tables / size)).collect()
+    previous, forecast, actual = np.log1p([row[1:] for row in rows]).T
     assert np.linalg.norm(forecast - actual) <= 0.95 * np.linalg.norm(previous - actual)
 
 
 def test_the_forecast_is_finite_and_blind_to_the_month_it_predicts(spark, tmp_path):
     draw = random.Random(1)
     days = [date(2024, draw.randint(1, 11), 5) for _ in range(300)]
-    earlier = [(day, f"T{n}", f"A{n % 40}", "Debit", draw.choice([1e308, 5.0, 20.0, -1.0]), day) for n, day in enumerate(days)]
+    amounts = [1e308, 5.0, 20.0, -1.0]
+    earlier = [(day, f"T{n}", f"A{n % 40}", "Debit", draw.choice(amounts), day) for n, day in enumerate(days)]
     december = [(None, f"D{n}", f"A{n}", "Debit", 7.0, date(2024, 12, 9)) for n in range(50)]
     without, with_december = (
         account_debit_forecast(spark, write_feeds(tmp_path / str(len(rows)), {TRANSACTIONS: rows}))
@@ -101,7 +110,9 @@ def test_the_forecast_is_finite_and_blind_to_the_month_it_predicts(spark, tmp_pa
     assert all(row.actual_debit == 7 and 0 <= row.forecast_debit < math.inf for row in with_december.collect())
 
 
-@pytest.mark.parametrize("job", [segments.customer_segments, account_lapse_risk, account_debit_forecast, customer_fuzzy_match])
+@pytest.mark.parametrize(
+    "job", [segments.customer_segments, account_lapse_risk, account_debit_forecast, customer_fuzzy_match]
+)
 def test_models_return_nothing_for_empty_feeds(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
 
@@ -116,8 +127,11 @@ def made_up_bank(draw):
     early, late = date(2024, 1, 5), date(2024, 12, 31)
     first_names = [word() for _ in range(60)]
     for n in range(900):
-        first, last, joined = draw.choice(first_names), word(), date.fromordinal(736000 + draw.randrange(200))
-        drifted = draw.choice([f"{first} {last}"] * 12 + [f"{first} {word()}", f"{first} {last[:-1]}", f"{last}, {first}"])
+        first = draw.choice(first_names)
+        last = word()
+        joined = date.fromordinal(736000 + draw.randrange(200))
+        former_names = [f"{first} {word()}", f"{first} {last[:-1]}", f"{last}, {first}"]
+        drifted = draw.choice([f"{first} {last}"] * 12 + former_names)
         customers.append((f"C{n}", f"N{n}", drifted, early, draw.choice([joined] * 30 + [None])))
         customers.append((f"C{n}", f"N{n}", f"{first} {last}", late, joined))
         links.append((late, f"A{n}", f"C{n}"))
@@ -141,7 +155,8 @@ def made_up_bank(draw):
             links.append((late, f"A{n}" if same_account else f"B{n}", f"D{n}"))
             duplicates |= {(f"C{n}", f"D{n}")} if same_person else set()
     long_name = "x" * 1990
-    customers += [("L1", None, f"{long_name} ab", late, early), ("L2", "", f"{long_name} ac", None, early), (None, *[None] * 4)]
+    customers += [("L1", None, f"{long_name} ab", late, early), ("L2", "", f"{long_name} ac", None, early)]
+    customers.append((None,) * 5)
     return {CUSTOMERS: customers, LINKS: links}, duplicates | {("L1", "L2")}
 
 

@@ -66,7 +66,9 @@ def largest_task(rows):
 
 
 def test_every_history_load_shuffles_once(spark, small_dir):
-    rows, spec, now = ACCOUNTS.read(spark, small_dir), DIM_ACCOUNTS.spec, utc_now()
+    rows = ACCOUNTS.read(spark, small_dir)
+    spec = DIM_ACCOUNTS.spec
+    now = utc_now()
     history = checkpoint(scd2.initial_load(rows, spec, now).repartition(3))
     loads = [
         scd2.initial_load(rows, spec, now),
@@ -91,13 +93,14 @@ def test_only_hot_keys_are_combined_before_the_latest_row_is_chosen(skewed):
 
 
 def test_a_join_to_an_aggregate_splits_its_hot_key(skewed):
+    rows = skewed.selectExpr("k", "md5(string(monotonically_increasing_id()))")
     totals = skewed.groupBy("k").count()
-    assert "skew=true" not in final_plan(skewed.join(totals, "k"))
-    assert "skew=true" in final_plan(skew.skew_join(skewed, totals, ["k"]))
+    assert "skew=true" not in final_plan(rows.join(totals, "k"))
+    assert "skew=true" in final_plan(skew.skew_join(rows, totals, ["k"]))
 
 
 def test_the_mart_splits_an_account_with_very_many_holders(spark):
-    ids = spark.range(ROWS, numPartitions=16).selectExpr(f"date_add(DATE '2024-12-01', int(id div 1e9BD)) AS {MONTH}", "id")
+    ids = spark.range(ROWS, numPartitions=16).withColumn(MONTH, F.lit(DAY))
     mart = customer_mart(
         ids.selectExpr(MONTH, "md5(string(id)) AS cust_id", "'' AS cust_name", "'' AS cust_no"),
         ids.selectExpr(MONTH, "id AS acct_id", "'Y' AS is_actv", "'Y' AS retail_acct"),
@@ -129,7 +132,8 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, small_dir):
 
 
 def test_point_in_time_is_a_plain_equi_join(spark, small_dir):
-    joins = re.findall(r"SortMergeJoin.*|NestedLoop|Cartesian", final_plan(transactions_point_in_time(spark, small_dir)))
+    plan = final_plan(transactions_point_in_time(spark, small_dir))
+    joins = re.findall(r"SortMergeJoin.*|NestedLoop|Cartesian", plan)
     assert len(joins) == 1 and joins[0].endswith("LeftOuter")
 
 

@@ -45,7 +45,8 @@ def test_overlaps_are_those_that_comparing_all_pairs_finds(spark):
 def test_each_file_of_a_delivery_is_held_against_the_declared_schema(spark, warehouse, tmp_path):
     day = date(2024, 1, 2)
     good = {"cust_id": ["C"], "acct_id": ["A"], "record_date": [day]}
-    files = {"2024-01-01/a": good, "2024-01-02/a": good, "2024-01-02/b": {"cust_id": [1, 2], "acct_id": ["A", "B"], "x": [0.5, 1]}}
+    drifted = {"cust_id": [1, 2], "acct_id": ["A", "B"], "x": [0.5, 1]}
+    files = {"2024-01-01/a": good, "2024-01-02/a": good, "2024-01-02/b": drifted}
     for name, columns in files.items():
         path = tmp_path / "my files" / f"delivery={name}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)

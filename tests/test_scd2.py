@@ -20,6 +20,7 @@ from tests.comparison import assert_same_rows
 SPEC = HistorySpec(("k", "j"), ["v"])
 COMPARED = ("k", "j", "v", "record_date", "valid_from", "valid_to", "delete_flag")
 DAYS = [date(2024, 1, 1) + timedelta(days=offset) for offset in (0, 1, 10, 30, 31, 60)]
+VALUES = ["a", "a", "b", None]
 EARLIER, LATER = (datetime(2025, 1, day, tzinfo=timezone.utc) for day in (1, 2))
 
 
@@ -59,7 +60,7 @@ def feed(spark, rows):
 
 def clean_snapshots(seed):
     draw = random.Random(seed)
-    return [(k, k % 2, draw.choice(["a", "a", "b", None]), day) for day in DAYS for k in range(150) if draw.random() < 0.75]
+    return [(k, k % 2, draw.choice(VALUES), day) for day in DAYS for k in range(150) if draw.random() < 0.75]
 
 
 def loaded_by_hand(rows, detect_deletes=True):
@@ -80,7 +81,7 @@ def test_daily_loads_with_repeats_null_keys_reruns_and_late_dates(spark, configu
     keys = [(k, j) for k in [*range(120), None] for j in (0, 1, None)]
     history = scd2.initial_load(feed(spark, []), SPEC, EARLIER)
     for day in [DAYS[n] for n in (0, 1, 1, 3, 2, 4, 5, 0)]:
-        batch = [(*key, draw.choice(["a", "a", "b", None]), day) for key in keys for _ in range(draw.choice([0, 1, 1, 2]))]
+        batch = [(*key, draw.choice(VALUES), day) for key in keys for _ in range(draw.choice([0, 1, 1, 2]))]
         apply_by_hand(expected, batch, day, detect_deletes)
         history = checkpoint(scd2.apply_snapshot(history, feed(spark, batch), SPEC, day, EARLIER, detect_deletes))
         assert_same_rows(history.select(*COMPARED), map(astuple, expected))
@@ -119,7 +120,8 @@ def test_a_late_snapshot_gives_the_history_of_a_timely_one(spark, late):
 
 def test_replaying_onto_a_history_forgets_what_it_replaces(spark):
     wrong, right = clean_snapshots(6), clean_snapshots(7)
-    history = scd2.replay_onto(replayed(spark, wrong), feed(spark, right), SPEC, SnapshotCalendar(tuple(DAYS[3:])), LATER)
+    redone = SnapshotCalendar(tuple(DAYS[3:]))
+    history = scd2.replay_onto(replayed(spark, wrong), feed(spark, right), SPEC, redone, LATER)
     expected = [row for row in wrong if row[3] < DAYS[3]] + [row for row in right if row[3] >= DAYS[3]]
     assert_same_rows(history.select(*COMPARED), loaded_by_hand(expected))
 
@@ -127,7 +129,8 @@ def test_replaying_onto_a_history_forgets_what_it_replaces(spark):
 @pytest.mark.parametrize("split", [DAYS[1], DAYS[4]])
 def test_changes_merge_alike_wherever_they_are_split_and_however_often(spark, split):
     rows = clean_snapshots(8)
-    early, late = [row for row in rows if row[3] < split], [row for row in rows if row[3] >= split]
+    early = [row for row in rows if row[3] < split]
+    late = [row for row in rows if row[3] >= split]
     history = scd2.initial_load(feed(spark, []), SPEC, EARLIER)
     for changes in (early, late):
         history = checkpoint(scd2.apply_changes(history, feed(spark, changes), SPEC, EARLIER))

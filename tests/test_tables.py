@@ -61,11 +61,22 @@ def test_appends_bind_by_name_and_refuse_other_columns(table, frame):
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
-    file = Location(spark, str(tmp_path / "version.json"))
-    file.create_text("first")
+    folder = Location(spark, str(tmp_path))
+    folder.create_file("version.json", "first")
     with pytest.raises(FileExistsError):
-        file.create_text("second")
-    assert file.read_text() == "first"
+        folder.create_file("version.json", "second")
+    assert (folder / "version.json").read_text() == "first"
+
+
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_compacting_keeps_rows_and_progress(spark, tmp_path, frame, partition_by):
+    rows = [(1, "a", "b", number) for number in range(6)]
+    for row in rows:
+        StoredTable(spark, str(tmp_path), partition_by).append(frame(row), {"batch": row[3]})
+    table = StoredTable(spark, str(tmp_path), partition_by)
+    table.compact()
+    assert_same_rows(table.read(), rows)
+    assert (len(table.read().inputFiles()), table.progress()) == (1, {"batch": 5})
 
 
 def test_the_catalog_shows_each_published_state(spark, warehouse, table, frame):
@@ -77,7 +88,9 @@ def test_the_catalog_shows_each_published_state(spark, warehouse, table, frame):
 
 
 def test_delete_insert_matches_whole_keys_within_the_partition(table, frame):
-    other, crossed, nameless = (1, "a", "x", 1), (2, "a", "y", 1), (2, None, "x", 1)
+    other = (1, "a", "x", 1)
+    crossed = (2, "a", "y", 1)
+    nameless = (2, None, "x", 1)
     delete_insert(table, frame(other, crossed, nameless, (2, "a", "x", 1)), ["a", "b"], [1, 2])
     other_files = table.read([1]).inputFiles()
     reload = [(2, "a", "x", 2), (2, "b", "y", 2), (2, None, "x", 2)]
@@ -111,7 +124,8 @@ def test_feeds_bind_to_their_declared_schema_by_name(spark, tmp_path):
 
 
 def test_registering_one_source_or_all_that_have_a_location(spark, warehouse, odd_dir):
-    schema, sources = warehouse.schema_of(SILVER), bronze_sources(odd_dir)
+    schema = warehouse.schema_of(SILVER)
+    sources = bronze_sources(odd_dir)
     files = set(Path(odd_dir).rglob("*"))
     assert list(register_external(spark, sources, schema, only="accounts")) == ["accounts"]
     assert register_external(spark, sources, schema, only="transactions_json") == {}
