@@ -22,7 +22,7 @@ from ledgerhouse.quality.columns import accepted_values_audit, not_null_audit, o
 from ledgerhouse.session import build_session, utc_now
 from ledgerhouse.sources.landing import stream_json_files
 
-AUDITS = {
+_TESTS = {
     "unique": unique_audit,
     "not_null": not_null_audit,
     "accepted_values": accepted_values_audit,
@@ -49,9 +49,15 @@ def _monthly_close(options: argparse.Namespace) -> None:
 
 def _daily_ingestion(options: argparse.Namespace) -> None:
     """Apply business dates to the history tables."""
-    before, after = ([sql_step(statement) for statement in each] for each in (options.before_sql, options.after_sql))
     report = run_daily_ingestion(
-        _warehouse(options), options.data, options.dates, options.tables, before, after, options.without_deletes
+        _warehouse(options),
+        options.data,
+        options.dates,
+        options.tables,
+        before_load=[sql_step(statement) for statement in options.before_sql],
+        after_load=[sql_step(statement) for statement in options.after_sql],
+        without_deletes=options.without_deletes,
+        reapply=options.reapply,
     )
     report.orderBy("business_date", "table_name").show(len(options.dates) * len(options.tables))
 
@@ -84,10 +90,16 @@ def _monthly_load(options: argparse.Namespace) -> None:
 def _check(options: argparse.Namespace) -> int:
     """Run data tests on the feeds and store their findings."""
     warehouse = _warehouse(options)
-    reports = [AUDITS[name](warehouse.spark, options.data).report(warehouse) for name in options.tests]
+    reports = [_TESTS[name](warehouse.spark, options.data).report(warehouse) for name in options.tests]
     return 0 if all(report.passed for report in reports) else 1
 
 
+def _retired(options: argparse.Namespace) -> None:
+    """List the warehouse's folders that are no longer in use."""
+    for folder in _warehouse(options).retired_folders():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job, and show or store its result."""
     job = JOBS[options.job]
@@ -156,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
     daily = add("daily-ingestion", _daily_ingestion, data, warehouse, dates, tables)
     daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="absent keys stay")
+    daily.add_argument("--reapply", action="store_true", help="load the last date again, after a resend")
     for moment in ("before", "after"):
         daily.add_argument(f"--{moment}-sql", action="append", default=[], help=f"statement to run {moment} each load")
     add("land", _land, warehouse, inbox)
@@ -163,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     add("initial-load", _initial_load, data, warehouse, tables)
     monthly = add("monthly-load", _monthly_load, warehouse, dates)
     monthly.add_argument("--corrected", action="store_true", help="no month-end gap, and each transaction once")
-    add("check", _check, data, warehouse).add_argument("--tests", nargs="+", choices=list(AUDITS), default=list(AUDITS))
+    add("check", _check, data, warehouse).add_argument("--tests", nargs="+", choices=list(_TESTS), default=list(_TESTS))
+    add("retired", _retired, warehouse)
     run = add("run", _run, data)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as year=2025")

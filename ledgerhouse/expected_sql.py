@@ -10,7 +10,7 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement called `name`, ready to run over views named after the raw tables."""
     matches = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(matches) != 1:
@@ -20,4 +20,4 @@ def reference_sql(name: str) -> str:
 
 def with_subqueries(statement: str) -> str:
     """Replace every `${name}` in `statement` by that statement in parentheses."""
-    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{reference_sql(found[1])})", statement)
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{expected_sql(found[1])})", statement)

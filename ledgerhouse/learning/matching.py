@@ -47,8 +47,12 @@ def aliases(customers: DataFrame) -> DataFrame:
 
 
 def learn_matcher(known: DataFrame, current: DataFrame, holders: DataFrame) -> LogisticRegressionModel:
-    """Train on all `known` aliases, each id's `current` one, and those joined to the accounts they hold."""
-    same = skew_join(known.select("cust_id", F.col("person").alias("other")), current, ["cust_id"])
+    """Train on all `known` aliases, each id's `current` one, and those joined to the accounts they hold.
+
+    An id gives one example of the same person, its first record against its last, so none can dominate.
+    """
+    dated = F.struct("record_date", "person")
+    same = known.groupBy("cust_id").agg(F.max(dated)["person"].alias("person"), F.min(dated)["person"].alias("other"))
     lookalikes = _in_blocks(current, F.array(_block("date", _JOINED)), _blocks("word", _WORDS))
     relatives = _in_blocks(holders, F.array(_block("account", "acct_id")))
     different = _with_block_anchor(lookalikes.union(relatives), known).withColumn("label", F.lit(0.0))

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.skew import skew_join
-from ledgerhouse.session import checkpoint
+from ledgerhouse.operators.skew import broadcast_if_small, skew_join
+from ledgerhouse.session import checkpoint, written_out
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def connect(pairs: DataFrame) -> DataFrame:
     and Beyond" (2014). The edges never multiply, and a chain of n members takes about log n passes.
     """
     edges = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-    edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = written_out(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = written_out(_small_star(_large_star(edges)))
     return edges.toDF("member", "component")
 
 
@@ -66,12 +66,21 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search from all sources at once. The neighbours of a level lie in that level, the
     one before or the one after, so each pass needs only the last two levels, never all that was seen.
+    A level with few memberships is broadcast, which spares the long tail of the search any large shuffle.
     """
     sizes = memberships.groupBy("group").count()
-    shared = checkpoint(skew_join(memberships, sizes.where("count > 1"), ["group"], "left_semi"))
-    levels = [checkpoint(sources.select("member", F.col("member").alias("source")).distinct())]
-    while not levels[-1].isEmpty():
-        entered = skew_join(shared, levels[-1], ["member"]).groupBy("group").agg(F.min("source").alias("source"))
-        reached = skew_join(shared, entered, ["group"]).groupBy("member").agg(F.min("source").alias("source"))
-        levels.append(checkpoint(reached.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")))
-    return reduce(DataFrame.union, [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
+    shared = skew_join(memberships, sizes.where("count > 1"), ["group"], "left_semi")
+    shared = checkpoint(skew_join(shared, shared.groupBy("member").agg(F.count("*").alias("degree")), ["member"]))
+    nearest = F.min("source").alias("source")
+    start = sources.select("member", F.col("member").alias("source")).distinct()
+    levels = [checkpoint(start.join(shared.select("member", "degree").distinct(), "member", "left"))]
+    while reach := levels[-1].agg(F.sum("degree")).first()[0]:
+        level = levels[-1].where("degree > 0").drop("degree")
+        entered = skew_join(shared, broadcast_if_small(level, reach), ["member"]).groupBy("group").agg(nearest)
+        reached = skew_join(shared, broadcast_if_small(entered, reach), ["group"]).select(*levels[-1].columns)
+        seen = reduce(DataFrame.union, levels[-2:]).withColumn("seen", F.lit(True))
+        merged = reached.withColumn("seen", F.lit(False)).union(seen).groupBy("member")
+        merged = merged.agg(nearest, F.max("degree").alias("degree"), F.bool_or("seen").alias("seen"))
+        levels.append(checkpoint(merged.where("NOT seen").drop("seen")))
+    found = [level.drop("degree").withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+    return reduce(DataFrame.union, found)

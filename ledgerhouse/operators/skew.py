@@ -79,7 +79,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow `rows`, and mark them for broadcast only if they are few; else they are shuffled."""
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark narrow `rows` for broadcast only if they are few. Unless a bound is known, they are counted."""
+    if at_most is None:
+        rows = checkpoint(rows)
+        at_most = rows.count()
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from ledgerhouse.plans.warehouse import BRONZE, Warehouse
 from ledgerhouse.sources.catalog import bronze_sources, register_external
 from ledgerhouse.sources.feeds import Feed
-from ledgerhouse.sources.landing import LandingZone
 
 
 def land_json(warehouse: Warehouse, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
     """Land the new files of the stream `lines`, publish the landed rows, and return the counts per feed."""
-    zone = _landing_zone(warehouse)
+    zone = warehouse.landing_zone()
     counts = zone.land(lines, reset_bookmark)
     zone.publish(warehouse.schema_of(BRONZE))
     return counts
@@ -25,9 +24,5 @@ def register_bronze(warehouse: Warehouse, data_dir: str, only: str | None = None
 
 def with_landed_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     """A feed's `rows` and whatever the warehouse has landed for it, repeats kept."""
-    zone = _landing_zone(warehouse)
+    zone = warehouse.landing_zone()
     return rows.unionByName(zone.table(feed).read().select(*feed.columns)) if zone.exists() else rows
-
-
-def _landing_zone(warehouse: Warehouse) -> LandingZone:
-    return LandingZone(warehouse.spark, warehouse.folder(BRONZE, "landed"))

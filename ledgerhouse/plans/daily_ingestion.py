@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -17,6 +18,8 @@ from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, literal_frame, utc_now
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[HistoryTable, date], None]
 
 CLOSING_DAYS = (date(YEAR, 12, 27), date(YEAR, 12, 30), YEAR_END)
@@ -30,13 +33,15 @@ def run_daily_ingestion(
     before_load: Sequence[Step] = (),
     after_load: Sequence[Step] = (),
     without_deletes: Collection[str] = (),
+    reapply: bool = False,
 ) -> DataFrame:
     """Apply each date's snapshot to each of `tables`, oldest first, and report what every date changed.
 
     Tables are independent and load side by side. A table remembers the dates it has applied, so a
     stopped run is resumed by calling it again. The caller's steps run around every table and date, also
     when the load itself is found done: a step cut short is thus completed, and should be repeatable.
-    In the tables named in `without_deletes`, a key that a batch lacks stays open.
+    In the tables named in `without_deletes`, a key that a batch lacks stays open. With `reapply`,
+    a table's last date is loaded again instead of being skipped, as is needed after a resend.
 
     Nothing is written if a date is missing or malformed, a table is unknown, or a table has passed one
     of the dates without applying it.
@@ -57,7 +62,10 @@ def run_daily_ingestion(
         for day in days:
             for step in before_load:
                 step(table, day)
-            if day not in table.calendar().dates:
+            applied = table.calendar().dates
+            if day in (applied[:-1] if reapply else applied):
+                log.info("%s already holds %s", table.history.name, day)
+            else:
                 table.daily_load(feed, day, detect_deletes=table.history.name not in without_deletes)
             table.publish()
             for step in after_load:

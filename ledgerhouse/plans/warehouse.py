@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 from ledgerhouse.session import scratch_folder
 from ledgerhouse.sources.catalog import create_schema, schema_name
+from ledgerhouse.sources.files import Location
+from ledgerhouse.sources.landing import LandingZone
 from ledgerhouse.sources.table import StoredTable
 
 BRONZE, SILVER, GOLD, VIEWS = LAYERS = ("bronze", "silver", "gold", "views")
 
+# The folder, beside the layers, of the findings and verdicts of data tests.
+AUDITS = "audits"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -41,8 +46,20 @@ class Warehouse:
         """The stored table `name`, whether or not it exists yet."""
         return StoredTable(self.spark, self.folder(layer, name), partition_by)
 
+    def landing_zone(self) -> LandingZone:
+        """Where the rows landed from JSON files are kept."""
+        return LandingZone(self.spark, self.folder(BRONZE, "landed"))
+
     def schema_of(self, layer: str) -> str:
         """The name of the layer's schema, which exists afterwards."""
         name = schema_name(self.spark, self.layer_schemas.get(layer, self.schema))
         create_schema(self.spark, name, self.folder("schemas", name))
         return name
+
+    def retired_folders(self) -> list[str]:
+        """All folders that later writes have replaced, or that stopped writes have left behind."""
+        retired = self.landing_zone().retired_folders()
+        for layer in (SILVER, GOLD, AUDITS):
+            for name in Location(self.spark, self.folder(layer, "")).children():
+                retired += self.table(layer, name).retired_folders()
+        return retired

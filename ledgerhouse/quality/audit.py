@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.plans.warehouse import Warehouse
+from ledgerhouse.plans.warehouse import AUDITS, Warehouse
+from ledgerhouse.session import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -44,14 +46,22 @@ class Audit:
         return cls(audits[0].name, findings, audits[0].subject, [each for audit in audits for each in audit.subjects])
 
     def report(self, warehouse: Warehouse | None = None) -> Report:
-        """Run the test, store its findings, and log PASS or FAIL for every subject."""
-        table = (warehouse or Warehouse.scratch(self.findings.sparkSession)).table("audits", self.name)
+        """Run the test and replace its stored findings. Each verdict is logged, and added to those of earlier runs."""
+        warehouse = warehouse or Warehouse.scratch(self.findings.sparkSession)
+        table = warehouse.table(AUDITS, self.name)
         table.overwrite(self.findings)
         findings = table.read()
         counts = dict.fromkeys(self.subjects, 0) | dict(findings.groupBy(self.subject).count().collect())
+        self._record(warehouse, counts)
+        return Report(findings, {subject: not count for subject, count in counts.items()})
+
+    def _record(self, warehouse: Warehouse, counts: dict[str, int]) -> None:
+        rows = [(subject, not count, count) for subject, count in counts.items()]
+        verdicts = literal_frame(warehouse.spark, rows, "subject string, passed boolean, findings bigint").coalesce(1)
+        stamped = verdicts.withColumn("tested_at", F.current_timestamp())
+        warehouse.table(AUDITS, f"{self.name}_verdicts").append(stamped)
         for subject, count in counts.items():
             if count:
                 log.warning("FAIL %s %s: %d findings", self.name, subject, count)
             else:
                 log.info("PASS %s %s", self.name, subject)
-        return Report(findings, {subject: not count for subject, count in counts.items()})

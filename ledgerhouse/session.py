@@ -66,6 +66,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, so that Spark knows the true size of the rows afterwards.
+
+    Loops of self-joins need that: a checkpoint keeps the estimated size, which each pass would raise to a
+    higher power, until the arithmetic on it stalls planning.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions in the block. Lost blocks are recomputed from their lineage."""

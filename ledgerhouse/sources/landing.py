@@ -74,7 +74,7 @@ class LandingZone:
 
     def exists(self) -> bool:
         """Whether landing has ever been run here."""
-        return bool(Location(self.spark, self.folder).children())
+        return bool(self._generations())
 
     def table(self, feed: Feed) -> StoredTable:
         """The landed rows of a feed: where each came from, then the feed's declared columns."""
@@ -94,16 +94,18 @@ class LandingZone:
         """Show each feed's rows in the catalog as `<feed>_landed`."""
         in_parallel(self.spark, lambda feed: self.table(feed).publish(schema, f"{feed.name}_landed"), BRONZE_FEEDS)
 
+    def retired_folders(self) -> list[str]:
+        """The generations that a bookmark reset has replaced."""
+        return self._generations()[:-1]
+
     def land(self, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
         """Land the files of the stream `lines` that no earlier run has landed.
 
         `lines` comes from `stream_json_files`, or from a table of lines that already have a line_no.
         Returns, per feed, this run's lines_read and rows_written, and the rows_total now stored.
         """
-        generations = Location(self.spark, self.folder).children()
-        if reset_bookmark or not generations:
-            following = int(generations[-1].rsplit("-", 1)[1]) + 1 if generations else 1
-            Location(self.spark, f"{self.folder}/generation-{following:06d}").make_folder()
+        if reset_bookmark or not self.exists():
+            self._begin_generation()
         origin = StructType.fromDDL(_ORIGIN_SCHEMA)
         for feed in BRONZE_FEEDS:
             self.table(feed).create_if_missing(StructType([*origin, *feed.schema]))
@@ -120,12 +122,15 @@ class LandingZone:
         judged = with_json_fields(lines).withColumns({"batch_no": F.lit(batch.number).cast("bigint"), "reason": reason})
         is_rejected = F.col("reason").isNotNull()
         with cached(judged.withColumn("json_payload", F.when(is_rejected, F.col("json_payload")))) as judged:
-            outputs = [(self.set_aside(), judged.where(is_rejected).select(*_ORIGIN, "reason", "json_payload"))]
-            for feed in BRONZE_FEEDS:
+
+            def land_feed(feed: Feed) -> None:
                 own = judged.where(~is_rejected & (F.col("feed") == feed.name))
                 typed = [typed_value(column).alias(column.name) for column in feed.schema]
-                outputs.append((self.table(feed), own.select(*_ORIGIN, *typed)))
-            in_parallel(self.spark, lambda output: batch.append_once(*output), outputs)
+                batch.append_once(self.table(feed), own.select(*_ORIGIN, *typed))
+
+            # This first write fills the cache, so that the others do not each parse the batch.
+            batch.append_once(self.set_aside(), judged.where(is_rejected).select(*_ORIGIN, "reason", "json_payload"))
+            in_parallel(self.spark, land_feed, BRONZE_FEEDS)
 
     def _report(self, done_before: int) -> DataFrame:
         stored = [(self.set_aside(), False), *((self.table(feed), True) for feed in BRONZE_FEEDS)]
@@ -138,8 +143,16 @@ class LandingZone:
             F.count_if("landed").alias("rows_total"),
         )
 
+    def _generations(self) -> list[str]:
+        names = Location(self.spark, self.folder).children()
+        return [f"{self.folder}/{name}" for name in names if name.startswith("generation-")]
+
     def _generation(self) -> str:
-        generations = Location(self.spark, self.folder).children()
+        generations = self._generations()
         if not generations:
             raise FileNotFoundError(f"nothing has been landed in {self.folder}")
-        return f"{self.folder}/{generations[-1]}"
+        return generations[-1]
+
+    def _begin_generation(self) -> None:
+        last = max((int(folder.rsplit("-", 1)[1]) for folder in self._generations()), default=0)
+        Location(self.spark, f"{self.folder}/generation-{last + 1:06d}").make_folder()

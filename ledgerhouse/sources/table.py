@@ -131,16 +131,21 @@ class StoredTable:
 
     def retired_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to delete between loads."""
-        stored = {folder for write in self._location.children() for folder in self._folders_in(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._current().folders))]
+        in_use = set(self._current().folders)
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        retired = set(self._location.children()) - writes_in_use
+        for write in writes_in_use - in_use:
+            retired |= set(self._partition_folders(write)) - in_use
+        return [f"{self.path}/{folder}" for folder in sorted(retired) if folder.startswith(f"{_WRITE_ID}=")]
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], progress: dict[str, Any]) -> None:
         with self._location.new_folder(f"{_WRITE_ID}=") as write:
             rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + self._folders_in(write), progress))
+        added = self._partition_folders(write) if self.partition_by else [write]
+        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress))
 
-    def _folders_in(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in (self._location / write).children()] if self.partition_by else [write]
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self._location / write).children()]
 
     def _save(self, version: _Version) -> None:
         (self._location / "_versions").create_file(f"{version.number}.json", json.dumps(asdict(version)))

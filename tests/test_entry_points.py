@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.cli import main
+from ledgerhouse.expected_sql import expected_sql, with_subqueries
 from ledgerhouse.functions.dates import MONTH, months_of
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.plans.bronze import land_json
@@ -17,9 +18,9 @@ from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MONTHLY_TRANSACTIONS, monthly_transactions
 from ledgerhouse.plans.monthly_close import run_monthly_close
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
-from ledgerhouse.reference_sql import reference_sql, with_subqueries
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LANDING_LINES, TRANSACTIONS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.odd_feeds import write_feeds
 from tests.stops import stopped_at
 
 NOVEMBER = date(2024, 11, 1)
@@ -47,7 +48,7 @@ def test_a_resumed_daily_ingestion_equals_an_unbroken_one(warehouse, odd_dir, wr
     with stopped_at("dim_accounts", written, skip=1):
         run_daily_ingestion(warehouse, odd_dir, CLOSING_DAYS)
     report = run_daily_ingestion(warehouse, odd_dir, reversed(CLOSING_DAYS))
-    assert_matches_sql(report, reference_sql("daily_ingestion_run"), odd_dir)
+    assert_matches_sql(report, expected_sql("daily_ingestion_run"), odd_dir)
 
 
 def test_steps_run_around_each_load_and_an_empty_batch_creates_the_table(spark, warehouse, odd_dir):
@@ -65,6 +66,19 @@ def test_steps_run_around_each_load_and_an_empty_batch_creates_the_table(spark,
         run_daily_ingestion(warehouse, odd_dir, [YEAR_END], ["dim_customers"])
 
 
+def test_a_resend_is_loaded_only_on_request_and_absent_keys_can_be_kept(warehouse, tmp_path):
+    def ingest(day, **options):
+        report = run_daily_ingestion(warehouse, str(tmp_path), [day], ["dim_customers"], **options).first()
+        return report.added, report.closed_deleted, report.open_rows
+
+    write_feeds(tmp_path, {CUSTOMERS: [("1", "", "", NOVEMBER, None), ("2", "", "", DECEMBER, None)]})
+    assert ingest(NOVEMBER) == (1, 0, 1)
+    assert ingest(DECEMBER, without_deletes=["dim_customers"]) == (1, 0, 2)
+    write_feeds(tmp_path, {CUSTOMERS: [("3", "", "", DECEMBER, None)]}, part=1)
+    assert ingest(DECEMBER) == (1, 0, 2)
+    assert ingest(DECEMBER, reapply=True) == (2, 1, 2)
+
+
 def test_a_daily_load_stamps_what_it_changes_and_leaves_closed_files_alone(spark, warehouse, odd_dir):
     rows = CUSTOMERS.read(spark, odd_dir)
     run_time = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -89,7 +103,7 @@ def test_a_replay_sets_unusable_rows_aside_and_can_be_continued(spark, warehouse
         table.replay(earlier)
     assert_same_rows(table.set_aside.read().drop("load_name"), earlier.where("acct_id IS NULL OR record_date IS NULL"))
     table.apply_snapshot(snapshot(rows, ACCOUNTS.key, YEAR_END), YEAR_END)
-    assert_matches_sql(table.read().drop("updated_at"), reference_sql("dim_accounts_replay"), odd_dir)
+    assert_matches_sql(table.read().drop("updated_at"), expected_sql("dim_accounts_replay"), odd_dir)
 
 
 def test_corrected_totals_count_each_transaction_once(spark, warehouse, odd_dir):
@@ -126,8 +140,8 @@ def test_the_monthly_close_stops_at_a_failed_stage_resumes_and_can_be_repeated(s
     with stopped_at("dim_accounts", written=False):
         close()
     assert not any(monthly.table(warehouse).exists() for monthly in MONTHLY_TABLES)
-    assert_matches_sql(close(), reference_sql("monthly_close_run"), odd_dir)
-    assert_matches_sql(close(reset_bookmark=True), reference_sql("monthly_close_run"), odd_dir)
+    assert_matches_sql(close(), expected_sql("monthly_close_run"), odd_dir)
+    assert_matches_sql(close(reset_bookmark=True), expected_sql("monthly_close_run"), odd_dir)
 
 
 def test_the_command_line_closes_a_month_from_json_files(spark, tmp_path, empty_dir):
@@ -148,7 +162,7 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, warehouse, odd_dir):
     main(["initial-load", *places, "--data", os.path.relpath(odd_dir)])
     main(["monthly-load", *places, "--dates", *map(str, months_of(2024))])
     mart = spark.table(f"{warehouse.schema}.cust_agg_transactions")
-    assert_matches_sql(mart, reference_sql("cust_agg_transactions"), odd_dir)
+    assert_matches_sql(mart, expected_sql("cust_agg_transactions"), odd_dir)
     assert all(column.description for column in spark.catalog.listColumns(f"{warehouse.schema}.dim_accounts"))
 
 

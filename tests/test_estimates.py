@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerhouse.reference_sql import with_subqueries
+from ledgerhouse.expected_sql import with_subqueries
 from ledgerhouse.reports import estimates
 from tests.comparison import run_sql
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from ledgerhouse.operators import graph
-from ledgerhouse.session import checkpoint, literal_frame
+from ledgerhouse.session import literal_frame, written_out
 from tests.comparison import assert_same_rows
 
 
@@ -39,9 +39,9 @@ def distances(rows, start):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """A list that grows by one for every checkpoint that an algorithm takes."""
+    """A list that grows by one for every pass over the edges."""
     taken = []
-    monkeypatch.setattr(graph, "checkpoint", lambda rows: taken.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(graph, "written_out", lambda rows: taken.append(rows) or written_out(rows))
     return taken
 
 
@@ -56,6 +56,12 @@ def test_components_take_few_passes_even_for_a_long_chain(spark, passes):
     assert len(passes) <= 15
 
 
+def test_components_of_a_very_long_chain(spark, passes):
+    chain = spark.range(50_000).selectExpr("xxhash64(id) AS left", "xxhash64(id + 1) AS right")
+    assert graph.connect(chain).groupBy("component").count().select("count").collect() == [(50_000,)]
+    assert len(passes) <= 20
+
+
 def test_nearest_sources_break_ties_by_the_least_source(spark):
     rows, chain, others = memberships(random.Random(2), chain_length=17)
     sources = [chain[0], chain[10], *others[1:40]]

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from ledgerhouse.reference_sql import reference_sql
+from ledgerhouse.expected_sql import expected_sql
 from ledgerhouse.sources.feeds import LANDING_LINES, LINKS, TRANSACTIONS
 from ledgerhouse.sources.landing import LandingZone, stream_json_files
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -87,4 +87,4 @@ def test_a_stopped_run_neither_loses_nor_doubles_a_line(zone, inbox, land, table
 
 def test_a_table_of_odd_lines_lands_as_the_sql_says(spark, zone, odd_dir):
     zone.land(LANDING_LINES.stream(spark, odd_dir))
-    assert_matches_sql(zone.landed_rows(), reference_sql("landed_rows"), odd_dir)
+    assert_matches_sql(zone.landed_rows(), expected_sql("landed_rows"), odd_dir)

@@ -10,11 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
+from ledgerhouse.expected_sql import with_subqueries
 from ledgerhouse.learning import segments
 from ledgerhouse.learning.lapse import account_lapse_risk, lapse_risk
 from ledgerhouse.learning.matching import customer_fuzzy_match
 from ledgerhouse.learning.spending import account_debit_forecast
-from ledgerhouse.reference_sql import with_subqueries
 from ledgerhouse.session import literal_frame
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS
 from tests.comparison import assert_same_rows, run_sql

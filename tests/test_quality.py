@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ledgerhouse.plans.warehouse import AUDITS
 from ledgerhouse.quality.columns import not_null, unique
 from ledgerhouse.quality.histories import sound_history
 from ledgerhouse.quality.schemas import files_conform
@@ -24,6 +25,8 @@ def test_any_table_can_be_tested_and_every_subject_gets_a_verdict(spark, warehou
     assert not_null(rows, "things").report(warehouse).verdicts == {"things.id": False, "things.label": True}
     assert not_null(rows.where("id = 1"), "things").report(warehouse).passed
     assert {"PASS unique things.id", "FAIL not_null things.id: 1 findings"} <= set(caplog.messages)
+    kept = warehouse.table(AUDITS, "not_null_verdicts").read().where("subject = 'things.id'")
+    assert_same_rows(kept.select("passed", "findings"), [(False, 1), (True, 0)])
 
 
 def test_overlaps_are_those_that_comparing_all_pairs_finds(spark):

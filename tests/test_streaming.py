@@ -2,9 +2,9 @@
 
 import pytest
 
+from ledgerhouse.expected_sql import expected_sql, with_subqueries
 from ledgerhouse.jobs import JOBS
 from ledgerhouse.plans.warehouse import SILVER
-from ledgerhouse.reference_sql import reference_sql, with_subqueries
 from ledgerhouse.sources.feeds import CUSTOMERS, MESSAGES, TRANSACTIONS
 from tests.comparison import assert_matches_sql, run_sql
 from tests.odd_feeds import odd_feeds, write_feeds
@@ -54,7 +54,7 @@ def test_shuffled_batches_with_stops_before_and_after_a_write(run, warehouse, tm
         run(name)
     data_dir = write_feeds(tmp_path, waves[2], part=2)
 
-    assert_matches_sql(run(name), reference_sql(name), data_dir)
+    assert_matches_sql(run(name), expected_sql(name), data_dir)
     if second_table:
         expected = run_sql(with_subqueries(second_rows), data_dir).fetchall()
         assert warehouse.table(SILVER, second_table).read().count() == len(expected) > 0
@@ -65,7 +65,7 @@ def test_snapshots_cut_in_half_by_batches_delete_nobody(run, warehouse, tmp_path
     size, closed_files = len(rows) // 3 + 1, set()
     for part in range(3):
         data_dir = write_feeds(tmp_path, {CUSTOMERS: rows[part * size : (part + 1) * size]}, part)
-        assert_matches_sql(run("stream_dim_customers"), reference_sql("stream_dim_customers"), data_dir)
+        assert_matches_sql(run("stream_dim_customers"), expected_sql("stream_dim_customers"), data_dir)
         now_closed = set(warehouse.table(SILVER, "dim_customers", "segment").read(["closed"]).inputFiles())
         assert closed_files < now_closed
         closed_files = now_closed
@@ -77,4 +77,4 @@ def test_feeds_match_whichever_delivers_first(run, tmp_path, first, second):
     write_feeds(tmp_path, {first: feeds[first], second: []})
     run("stream_feed_match")
     data_dir = write_feeds(tmp_path, {second: feeds[second]}, part=1)
-    assert_matches_sql(run("stream_feed_match"), reference_sql("stream_feed_match"), data_dir)
+    assert_matches_sql(run("stream_feed_match"), expected_sql("stream_feed_match"), data_dir)

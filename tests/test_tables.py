@@ -27,21 +27,21 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "table"), "part")
 
 
-def test_a_failed_write_leaves_the_table_as_it_was_and_nothing_behind(spark, table, frame):
+def test_a_failed_write_leaves_the_table_as_it_was_and_nothing_behind(spark, tmp_path, table, frame):
     table.overwrite(frame((1, "a", "b", 1)))
-    before = set(Path(table.path).rglob("*"))
+    before = set(tmp_path.rglob("*"))
     failing = spark.range(9).selectExpr("1 AS part", "'a' AS a", "'b' AS b", "if(id = 8, raise_error('lost'), id) AS n")
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing.coalesce(1))
     assert_same_rows(table.read(), [(1, "a", "b", 1)])
-    assert set(Path(table.path).rglob("*")) == before
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_files_of_a_killed_write_are_ignored_and_reported(table, frame):
     table.overwrite(frame((1, "a", "b", 1)))
     frame((1, "half", "written", 2)).write.partitionBy("part").parquet(f"{table.path}/write_id=killed")
     assert_same_rows(table.read(), [(1, "a", "b", 1)])
-    assert table.retired_folders() == [f"{table.path}/write_id=killed/part=1"]
+    assert table.retired_folders() == [f"{table.path}/write_id=killed"]
 
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_carry_on(table, frame):
@@ -52,6 +52,16 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_carry_on(table, fram
     assert_same_rows(table.read().select("part", "n"), [(1, 10), (None, 20)])
 
 
+def test_a_warehouse_lists_what_its_tables_have_retired_and_nothing_else(spark, warehouse, frame):
+    table = warehouse.table(GOLD, "things", "part")
+    table.overwrite(frame((1, "a", "b", 1), (2, "c", "d", 2)))
+    replaced = {file.rsplit("/", 1)[0].replace("///", "/") for file in table.read([2]).inputFiles()}
+    table.replace([2], frame((2, "e", "f", 3)))
+    warehouse.table(SILVER, "log").append(frame((1, "a", "b", 1)))
+    spark.range(1).write.parquet(warehouse.folder(GOLD, "not_ours"))
+    assert set(warehouse.retired_folders()) == replaced
+
+
 def test_appends_bind_by_name_and_refuse_other_columns(table, frame):
     table.append(frame((1, "a", "b", 1)))
     table.append(frame((1, "c", "d", 2)).select("n", "b", "a", "part"))
