@@ -26,20 +26,20 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]
 
 def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest row of each key that holds no null. An undated row wins only if none is dated."""
-    rows = _thin_hot_keys(rows.where(none_null(*keys)), keys)
+    rows = _thin_hot_keys(rows.where(none_null(*keys)), keys, "record_date")
     in_order = Window.partitionBy(*keys).orderBy(*_ranking(rows, keys, ["record_date"]))
     return rows.withColumn("_last", F.lead(F.lit(False), default=True).over(in_order)).where("_last").drop("_last")
 
 
-def daily_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and record_date, leaving out rows with a null in either.
+def daily_rows(rows: DataFrame, keys: Sequence[str], day: str = "record_date") -> DataFrame:
+    """One row per key and `day`, leaving out rows with a null in either.
 
     The result is partitioned by key and sorted by date, so windows over a key's dates, which hold at
     most one row per calendar day, need no further shuffle.
     """
-    rows = _thin_hot_keys(rows.where(none_null(*keys, "record_date")), keys)
-    in_order = Window.partitionBy(*keys).orderBy(*_ranking(rows, keys, ["record_date"]))
-    last_of_day = ~F.lead("record_date").over(in_order).eqNullSafe(F.col("record_date"))
+    rows = _thin_hot_keys(rows.where(none_null(*keys, day)), keys, day)
+    in_order = Window.partitionBy(*keys).orderBy(*_ranking(rows, keys, [day]))
+    last_of_day = ~F.lead(day).over(in_order).eqNullSafe(F.col(day))
     return rows.withColumn("_last", last_of_day).where("_last").drop("_last")
 
 
@@ -47,7 +47,7 @@ def _ranking(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]) -> l
     return [*first_by, *(column for column in rows.columns if column not in (*keys, *first_by))]
 
 
-def _thin_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Reduce hot keys to each day's winner before a shuffle by key.
 
     Other keys have few rivals per day, and combining them early would cost a sort and save nothing.
@@ -55,4 +55,4 @@ def _thin_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows
-    return rows.where(~hot).unionByName(greatest_rows(rows.where(hot), [*keys, "record_date"]))
+    return rows.where(~hot).unionByName(greatest_rows(rows.where(hot), [*keys, day]))

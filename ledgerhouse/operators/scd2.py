@@ -226,6 +226,7 @@ def insert_late_snapshot(
     """The history as if the snapshot dated `day` had come in time. No other snapshot is read again.
 
     The days from `day` to `in_force_until` are cut out of every version and filled from the snapshot.
+    As in `replay`, repeated versions become one. Versions whose key holds a null stay as they are.
     """
     stored = _stored(history, spec)
     last_day = date_lit(in_force_until)
@@ -234,13 +235,16 @@ def insert_late_snapshot(
         {"valid_from": resumes, "record_date": F.greatest("record_date", resumes)}
     )
     late = snapshot(spec.source(rows), spec.keys, day).withColumns({"valid_from": date_lit(day), "valid_to": last_day})
-    return _versions(_before(stored, day).unionByName(_unstored(late)).unionByName(after), spec, run_time)
+    periods = _before(stored, day).unionByName(_unstored(late)).unionByName(after)
+    repaired = _versions(daily_rows(periods, spec.keys, "valid_from"), spec, run_time)
+    return repaired.union(history.where(~none_null(*spec.keys)).select(*spec.columns))
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """Merge a feed that lists only new and corrected rows, of any number of days. Absence means nothing.
 
-    An unchanged resend starts no version, so merging the same rows again changes nothing.
+    An unchanged resend starts no version, so merging the same rows again changes nothing. Nor does
+    it leave a trace, so loads should come in order of record_date, onto a history built by this function.
     """
     changes = spec.source(changes)
     stored = _stored(history, spec).select(*changes.columns, "_stored")
@@ -256,10 +260,10 @@ def apply_changes(history: DataFrame, changes: DataFrame, spec: HistorySpec, run
 def collapse(history: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """Merge touching versions of equal values, counting them in `merged_versions`.
 
-    Versions that cover no day, or whose key holds a null, are left out.
+    Repeated versions count once. Those that cover no day, or whose key holds a null, are left out.
     """
-    covering = history.where(none_null(*spec.keys) & (F.col("valid_from") <= F.col("valid_to")))
-    return _versions(_stored(covering, spec), spec, run_time, F.col("merged_periods").alias("merged_versions"))
+    periods = daily_rows(_stored(history.where("valid_from <= valid_to"), spec), spec.keys, "valid_from")
+    return _versions(periods, spec, run_time, F.col("merged_periods").alias("merged_versions"))
 
 
 def _stored(history: DataFrame, spec: HistorySpec) -> DataFrame:

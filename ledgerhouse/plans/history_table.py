@@ -99,7 +99,8 @@ class HistoryTable:
 
     def initial_load(self, rows: DataFrame) -> None:
         """Create or replace the table, with one version for every row of the feed."""
-        self.table.overwrite(self._segmented(scd2.initial_load(rows, self.spec, self.run_time)))
+        versions = scd2.initial_load(rows, self.spec, self.run_time)
+        self.table.overwrite(self._segmented(versions), {"initial_load": True})
 
     def daily_load(self, rows: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
         """Apply the feed's rows of one date as a complete snapshot."""
@@ -120,6 +121,7 @@ class HistoryTable:
 
     def replay_from(self, rows: DataFrame, calendar: SnapshotCalendar) -> None:
         """Redo everything from the calendar's first date on. If that date is new, only open versions are read."""
+        self._require_calendar()
         self.create_if_missing()
         in_order = all(day < calendar.dates[0] for day in self.calendar().dates)
         segments = self._open_segments() if in_order else self.table.partitions()
@@ -127,7 +129,8 @@ class HistoryTable:
         self.table.replace(segments, self._segmented(versions), self._having_applied(*calendar.dates))
 
     def insert_late_snapshot(self, rows: DataFrame, day: date) -> None:
-        """Work in the snapshot dated `day`, although later ones have been applied."""
+        """Work in the snapshot dated `day`, late or corrected, although later ones have been applied."""
+        self._require_calendar()
         last_day = self.calendar().in_force_until(day)
         versions = scd2.insert_late_snapshot(self.read(), rows, self.spec, day, last_day, self.run_time)
         self.table.replace(self.table.partitions(), self._segmented(versions), self._having_applied(day))
@@ -165,6 +168,10 @@ class HistoryTable:
         self.set_aside.replace([load_name], rows.where(~usable).withColumn("load_name", F.lit(load_name)))
         return rows.where(usable)
 
+    def _require_calendar(self) -> None:
+        if self.table.progress().get("initial_load"):
+            raise ValueError(f"{self.history.name} comes from an initial load; repeat that, or replay it first")
+
     def _open_segments(self) -> list[str]:
         return [segment for segment in self.table.partitions() if segment != _CLOSED]
 

@@ -110,7 +110,7 @@ class FeedMatch(StreamJob):
             return
         with cached(batch.rows) as rows:
             batch.append_once(self.deliveries, rows.where("NOT is_message").select("transaction_id", "day"))
-            reached = _with_nearby_days(rows.select("day").distinct()).select(month_of("nearby_day").cast("string"))
+            reached = rows.select(_months_in_reach().alias("month")).selectExpr("string(month)")
             months = [month for (month,) in reached.distinct().collect()]
             arrived = rows.where("is_message").drop("is_message").withColumn("landed_month", month_of("day"))
             messages = self.table.read(months).select(*arrived.columns).union(arrived)
@@ -125,18 +125,23 @@ class FeedMatch(StreamJob):
 def confirm(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add confirmations and confirmed_on to messages. Both sides have a transaction_id and a day.
 
-    Deliveries are totalled for each day that they confirm, so every message joins at most one row,
-    however often its id occurs on either side.
+    An id's deliveries become one row for each landed_month that they can reach, with at most 37 daily
+    counts in it. Every message thus joins a single row, however often its id occurs on either side.
     """
-    per_day = _with_nearby_days(deliveries).groupBy("transaction_id", "nearby_day")
-    confirming = per_day.agg(F.count("*").alias("confirmations"), F.min("day").alias("confirmed_on"))
-    matched = skew_join(messages, confirming.withColumnRenamed("nearby_day", "day"), ["transaction_id", "day"], "left")
-    return matched.fillna({"confirmations": 0})
+    daily = deliveries.groupBy("transaction_id", "day").count().withColumn("landed_month", _months_in_reach())
+    keys = ["transaction_id", "landed_month"]
+    monthly = daily.groupBy(*keys).agg(F.collect_list(F.struct("day", "count")).alias("delivered"))
+    near = F.filter("delivered", lambda each: F.abs(F.datediff(each["day"], "day")) <= CONFIRMATION_DAYS)
+    total = F.aggregate("near.count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    matched = skew_join(messages, monthly, keys, "left").withColumn("near", near)
+    return matched.select(
+        *messages.columns, F.zeroifnull(total).alias("confirmations"), F.array_min("near.day").alias("confirmed_on")
+    )
 
 
-def _with_nearby_days(rows: DataFrame) -> DataFrame:
-    offsets = range(-CONFIRMATION_DAYS, CONFIRMATION_DAYS + 1)
-    return rows.withColumn("nearby_day", F.explode(F.array(*[F.date_add("day", offset) for offset in offsets])))
+def _months_in_reach() -> Column:
+    ends = [month_of(F.date_add("day", offset)) for offset in (-CONFIRMATION_DAYS, CONFIRMATION_DAYS)]
+    return F.explode(F.array_distinct(F.array(*ends)))
 
 
 def stream_stg_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

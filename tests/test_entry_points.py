@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.cli import main
 from ledgerhouse.expected_sql import expected_sql, with_subqueries
 from ledgerhouse.functions.dates import MONTH, months_of
+from ledgerhouse.jobs import JOBS
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.plans.bronze import land_json
 from ledgerhouse.plans.daily_ingestion import CLOSING_DAYS, run_daily_ingestion
@@ -18,7 +19,7 @@ from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MONTHLY_TRANSACTIONS, monthly_transactions
 from ledgerhouse.plans.monthly_close import run_monthly_close
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
-from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LANDING_LINES, TRANSACTIONS
+from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LANDING_LINES, TRANSACTIONS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_feeds import write_feeds
 from tests.stops import stopped_at
@@ -93,6 +94,8 @@ def test_a_daily_load_stamps_what_it_changes_and_leaves_closed_files_alone(spark
 
     HistoryTable(warehouse, DIM_CUSTOMERS).daily_load(rows, YEAR_END)
     assert_same_rows(table.read().where("cust_id IS NOT NULL"), loaded.where("cust_id IS NOT NULL"))
+    with pytest.raises(ValueError, match="initial load"):
+        table.insert_late_snapshot(rows, NOVEMBER)
 
 
 def test_a_replay_sets_unusable_rows_aside_and_can_be_continued(spark, warehouse, odd_dir):
@@ -144,6 +147,18 @@ def test_the_monthly_close_stops_at_a_failed_stage_resumes_and_can_be_repeated(s
     assert_matches_sql(close(reset_bookmark=True), expected_sql("monthly_close_run"), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["monthly_close_run", "dim_accounts_replay", "stream_current_transactions"])
+def test_feeds_may_be_partitioned_by_date(spark, tmp_path, small_dir, name):
+    flat, partitioned = str(tmp_path / "flat"), str(tmp_path / "by date")
+    for feed in (*BRONZE_FEEDS, LANDING_LINES):
+        dated = "record_date" in feed.columns
+        rows = feed.read(spark, small_dir)
+        rows = rows.where("record_date IS NULL OR record_date >= '2024-12-27'") if dated else rows
+        rows.write.parquet(feed.location(flat))
+        rows.write.parquet(feed.location(partitioned), partitionBy="record_date" if dated else None)
+    assert_matches_sql(JOBS[name](spark, partitioned), expected_sql(name), flat)
+
+
 def test_the_command_line_closes_a_month_from_json_files(spark, tmp_path, empty_dir):
     # One made-up customer with one account and one debit.
     line = {"cust_id": "C", "acct_id": "A", "tran_id": "T", "is_actv": "Y", "retail_acct": "Y", "tran_type": "Debit"}

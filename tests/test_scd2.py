@@ -118,6 +118,16 @@ def test_a_late_snapshot_gives_the_history_of_a_timely_one(spark, late):
     assert_same_rows(restamped.select(*COMPARED), repaired.select(*COMPARED).subtract(stored.select(*COMPARED)))
 
 
+def test_a_corrected_snapshot_repairs_a_history_with_repeats_and_null_keys(spark):
+    right = clean_snapshots(10)
+    wrong = [(k, j, "wrong" if day == DAYS[2] else v, day) for k, j, v, day in right]
+    nameless = scd2.initial_load(feed(spark, [(None, 0, "a", day) for day in DAYS]), SPEC, EARLIER)
+    stored = replayed(spark, wrong)
+    stored = stored.union(stored).union(nameless)
+    repaired = scd2.insert_late_snapshot(stored, feed(spark, right), SPEC, DAYS[2], DAYS[3] - ONE_DAY, LATER)
+    assert_same_rows(repaired.select(*COMPARED), [*loaded_by_hand(right), *nameless.select(*COMPARED).collect()])
+
+
 def test_replaying_onto_a_history_forgets_what_it_replaces(spark):
     wrong, right = clean_snapshots(6), clean_snapshots(7)
     redone = SnapshotCalendar(tuple(DAYS[3:]))
