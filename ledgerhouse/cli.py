@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 from ledgerhouse.functions.dates import parse_date
 from ledgerhouse.jobs import JOBS
 from ledgerhouse.plans.bronze import land_json, register_bronze
-from ledgerhouse.plans.daily_ingestion import run_daily_ingestion, sql_step
-from ledgerhouse.plans.history_table import HISTORIES
+from ledgerhouse.plans.daily_ingestion import refuse_cut_off_snapshots, run_daily_ingestion, sql_step
+from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly_close import load_months, rebuild_histories, run_monthly_close
 from ledgerhouse.plans.warehouse import LAYERS, Warehouse
 from ledgerhouse.quality.columns import accepted_values_audit, not_null_audit, orphans_audit, unique_audit
+from ledgerhouse.quality.histories import sound_history
 from ledgerhouse.session import build_session, utc_now
 from ledgerhouse.sources.landing import stream_json_files
 
@@ -49,12 +50,13 @@ def _monthly_close(options: argparse.Namespace) -> None:
 
 def _daily_ingestion(options: argparse.Namespace) -> None:
     """Apply business dates to the history tables."""
+    guards = [] if options.max_missing is None else [refuse_cut_off_snapshots(options.data, options.max_missing)]
     report = run_daily_ingestion(
         _warehouse(options),
         options.data,
         options.dates,
         options.tables,
-        before_load=[sql_step(statement) for statement in options.before_sql],
+        before_load=guards + [sql_step(statement) for statement in options.before_sql],
         after_load=[sql_step(statement) for statement in options.after_sql],
         without_deletes=options.without_deletes,
         reapply=options.reapply,
@@ -94,6 +96,14 @@ def _check(options: argparse.Namespace) -> int:
     return 0 if all(report.passed for report in reports) else 1
 
 
+def _check_histories(options: argparse.Namespace) -> int:
+    """Test the stored histories for versions that contradict each other."""
+    warehouse = _warehouse(options)
+    tables = [HistoryTable(warehouse, HISTORIES[name]) for name in options.tables]
+    reports = [sound_history(table.read(), table.history.name, table.spec.keys).report(warehouse) for table in tables]
+    return 0 if all(report.passed for report in reports) else 1
+
+
 def _retired(options: argparse.Namespace) -> None:
     """List the warehouse's folders that are no longer in use."""
     for folder in _warehouse(options).retired_folders():
@@ -168,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
     daily = add("daily-ingestion", _daily_ingestion, data, warehouse, dates, tables)
     daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="absent keys stay")
+    daily.add_argument("--max-missing", type=float, help="stop if a snapshot lacks more than this share of keys")
     daily.add_argument("--reapply", action="store_true", help="load the last date again, after a resend")
     for moment in ("before", "after"):
         daily.add_argument(f"--{moment}-sql", action="append", default=[], help=f"statement to run {moment} each load")
@@ -177,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     monthly = add("monthly-load", _monthly_load, warehouse, dates)
     monthly.add_argument("--corrected", action="store_true", help="no month-end gap, and each transaction once")
     add("check", _check, data, warehouse).add_argument("--tests", nargs="+", choices=list(_TESTS), default=list(_TESTS))
+    add("check-histories", _check_histories, warehouse, tables)
     add("retired", _retired, warehouse)
     run = add("run", _run, data)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")

@@ -179,7 +179,7 @@ def settle_open_versions(
 
 
 def _with_verdicts(rows: DataFrame, spec: HistorySpec, business_date: date, detect_deletes: bool) -> DataFrame:
-    """Judge stored and `_new` rows by key: add `_vanished`, `_key_closes` and, for new rows, `_added`.
+    """Compare stored and `_new` rows by key: add `_vanished`, `_key_closes` and, for new rows, `_added`.
 
     Versions and batch rows are never paired up. The least and the greatest value of each side are
     enough to tell whether any row of one differs from any row of the other.

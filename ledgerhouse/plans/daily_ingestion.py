@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import among_dates, date_array, date_lit, parse_date
+from ledgerhouse.operators.scd2 import is_open
 from ledgerhouse.plans.bronze import with_landed_rows
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, literal_frame, utc_now
+from ledgerhouse.sources.feeds import MASTER_FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,7 @@ def run_daily_ingestion(
         _refuse_late_dates(table, days)
 
     def load(table: HistoryTable) -> DataFrame:
-        feed = with_landed_rows(warehouse, table.history.feed, table.history.feed.read(spark, data_dir))
+        feed = _bronze_rows(table, data_dir)
         for day in days:
             for step in before_load:
                 step(table, day)
@@ -85,6 +87,31 @@ def sql_step(statement: str) -> Step:
     return step
 
 
+def refuse_cut_off_snapshots(data_dir: str, max_missing_share: float = 0.1) -> Step:
+    """A step to run before loads. It raises if a master snapshot lacks too many of the table's open keys.
+
+    Without it, a delivery that broke off would close all those keys as deleted.
+    """
+
+    def step(table: HistoryTable, business_date: date) -> None:
+        if table.history.feed not in MASTER_FEEDS or not table.exists() or business_date in table.calendar().dates:
+            return
+        keys = list(table.spec.keys)
+        batch = _bronze_rows(table, data_dir).where(among_dates("record_date", [business_date]))
+        delivered = batch.select(*keys, "record_date").distinct()
+        expected = table.read().where(is_open()).select(*keys).dropna().distinct()
+        total, found = expected.join(delivered, keys, "left").agg(F.count("*"), F.count("record_date")).first()
+        if total - found > max_missing_share * total:
+            raise ValueError(f"{table.history.name}: the snapshot of {business_date} holds {found} of {total} keys")
+
+    return step
+
+
+def _bronze_rows(table: HistoryTable, data_dir: str) -> DataFrame:
+    feed = table.history.feed
+    return with_landed_rows(table.warehouse, feed, feed.read(table.warehouse.spark, data_dir))
+
+
 def _refuse_late_dates(table: HistoryTable, days: Sequence[date]) -> None:
     applied = table.calendar().dates
     late = [day.isoformat() for day in days if applied and day < applied[-1] and day not in applied]

@@ -85,6 +85,10 @@ class HistoryTable:
         self.table = warehouse.table(SILVER, history.name, _SEGMENT)
         self.set_aside = warehouse.table(SILVER, f"{history.name}_set_aside", "load_name")
 
+    def exists(self) -> bool:
+        """Whether any load has created the table."""
+        return self.table.exists()
+
     def read(self) -> DataFrame:
         """All versions, as they are now."""
         return self.table.read().drop(_SEGMENT)

@@ -19,6 +19,18 @@ from ledgerhouse.session import checkpoint, in_parallel
 from ledgerhouse.sources.catalog import table_name
 from ledgerhouse.sources.feeds import LINKS, MASTER_FEEDS
 
+_MART_COLUMNS = """
+    snp_dt_mth_prtn COMMENT 'First day of the month',
+    cust_id COMMENT 'The customer',
+    cust_name COMMENT 'Name at the month end',
+    cust_no COMMENT 'Customer number at the month end',
+    total_active_accounts COMMENT 'Active retail accounts held at the month end',
+    debit_trans_count COMMENT 'Debits posted to those accounts in the month',
+    debit_amount COMMENT 'Sum of those debits; a joint account counts in full for each holder',
+    credit_trans_count COMMENT 'Credits posted to those accounts in the month',
+    credit_amount COMMENT 'Sum of those credits; a joint account counts in full for each holder'
+"""
+
 # The mart is written in SQL because the catalog stores it as a view.
 #
 # Totals become one row per account before they meet the links, and links one row per customer before
@@ -76,7 +88,7 @@ def publish_mart(warehouse: Warehouse) -> str:
     spark, gold = warehouse.spark, warehouse.schema_of(GOLD)
     tables = {monthly.name: table_name(spark, gold, monthly.name) for monthly in MONTHLY_TABLES}
     view = table_name(spark, warehouse.schema_of(VIEWS), "cust_agg_transactions")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_MART.format(**tables)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} ({_MART_COLUMNS}) AS {_MART.format(**tables)}")
     return view
 
 

@@ -50,7 +50,7 @@ def sound_history(history: DataFrame, table_name: str, keys: Sequence[str]) -> A
         .agg(*[sum_or_zero(F.when(condition, F.col("versions"))).alias(name) for name, condition in counted.items()])
         .where("open_versions > 1 OR reversed_versions > 0 OR overlapping_versions > 0")
     )
-    return Audit("history_invariants", findings, F.lit(table_name), [table_name])
+    return Audit(f"{table_name}_invariants", findings, F.lit(table_name), [table_name])
 
 
 def hidden_changes(rows: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerhouse.functions.dates import MONTH, months_of
 from ledgerhouse.jobs import JOBS
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.plans.bronze import land_json
-from ledgerhouse.plans.daily_ingestion import CLOSING_DAYS, run_daily_ingestion
+from ledgerhouse.plans.daily_ingestion import CLOSING_DAYS, refuse_cut_off_snapshots, run_daily_ingestion
 from ledgerhouse.plans.history_table import DIM_ACCOUNTS, DIM_CUSTOMERS, FACT_TRANSACTIONS, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MONTHLY_TRANSACTIONS, monthly_transactions
@@ -56,7 +56,7 @@ def test_steps_run_around_each_load_and_an_empty_batch_creates_the_table(spark,
     calls = []
 
     def note(moment):
-        return lambda table, day: calls.append((moment, table.history.name, day, table.table.exists()))
+        return lambda table, day: calls.append((moment, table.history.name, day, table.exists()))
 
     day = date(2030, 1, 1)
     report = run_daily_ingestion(warehouse, odd_dir, [day], ["dim_customers"], [note("before")], [note("after")])
@@ -80,6 +80,13 @@ def test_a_resend_is_loaded_only_on_request_and_absent_keys_can_be_kept(warehous
     assert ingest(DECEMBER, reapply=True) == (2, 1, 2)
 
 
+def test_a_cut_off_snapshot_can_be_kept_from_deleting_anyone(warehouse, small_dir):
+    dates = ["2024-12-30", "2024-12-31", "2025-01-01"]
+    with pytest.raises(ValueError, match="snapshot of 2025-01-01"):
+        run_daily_ingestion(warehouse, small_dir, dates, ["dim_customers"], [refuse_cut_off_snapshots(small_dir)])
+    assert HistoryTable(warehouse, DIM_CUSTOMERS).calendar().dates[-1] == YEAR_END
+
+
 def test_a_daily_load_stamps_what_it_changes_and_leaves_closed_files_alone(spark, warehouse, odd_dir):
     rows = CUSTOMERS.read(spark, odd_dir)
     run_time = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -107,6 +114,7 @@ def test_a_replay_sets_unusable_rows_aside_and_can_be_continued(spark, warehouse
     assert_same_rows(table.set_aside.read().drop("load_name"), earlier.where("acct_id IS NULL OR record_date IS NULL"))
     table.apply_snapshot(snapshot(rows, ACCOUNTS.key, YEAR_END), YEAR_END)
     assert_matches_sql(table.read().drop("updated_at"), expected_sql("dim_accounts_replay"), odd_dir)
+    assert main(["check-histories", "--warehouse", warehouse.root, "--tables", "dim_accounts"]) == 0
 
 
 def test_corrected_totals_count_each_transaction_once(spark, warehouse, odd_dir):

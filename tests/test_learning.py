@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -61,12 +61,30 @@ def test_five_kinds_of_customer_get_five_segments_however_rare_they_are(spark):
     assert sorted(row.segment for row in assigned.collect()) == [0, 1, 2, 3, 4]
 
 
+def share_ranked_rightly(risks):
+    """Among all pairs of a lapsed and another account, the share with the higher risk on the lapsed one."""
+    rows = risks.collect()
+    lapsed, stayed = (np.array([row.risk for row in rows if row.lapsed is outcome]) for outcome in (True, False))
+    return (np.sign(lapsed[:, None] - stayed).mean() + 1) / 2
+
+
 @pytest.mark.parametrize(("size", "least_share"), [("sf0.01", 0.60), ("sf0.1", 0.67)])
 def test_accounts_that_lapse_were_given_the_higher_risk(spark, tables, size, least_share):
-    rows = account_lapse_risk(spark, str(tables / size)).collect()
-    lapsed, stayed = (np.array([row.risk for row in rows if row.lapsed is outcome]) for outcome in (True, False))
-    share = (np.sign(lapsed[:, None] - stayed).mean() + 1) / 2
-    assert share >= least_share
+    assert share_ranked_rightly(account_lapse_risk(spark, str(tables / size))) >= least_share
+
+
+def test_lapse_risk_singles_out_accounts_whose_use_has_faded(spark, tmp_path):
+    draw = random.Random(1)
+    snapshots = [CUT_OFF - timedelta(weeks=2 * back) for back in range(12)] + [date(2024, 12, 31)]
+    weeks = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(52)]
+    accounts, transactions = [], [(None, None, None, "Debit", math.nan, None)]
+    for acct_id in [*map(str, range(150)), None]:
+        lapses = CUT_OFF + timedelta(days=draw.randrange(-120, 500))
+        accounts += [(acct_id, day, *[None] * 4, "Y" if day < lapses else "N", None, None) for day in snapshots]
+        used = [day for day in weeks if day < lapses - timedelta(days=110) and draw.random() < 0.8]
+        transactions += [(day, f"{acct_id} {day}", acct_id, "Debit", 1.0, day) for day in used]
+    data_dir = write_feeds(tmp_path, {ACCOUNTS: accounts * 2, TRANSACTIONS: transactions})
+    assert share_ranked_rightly(account_lapse_risk(spark, data_dir)) >= 0.9
 
 
 def test_lapse_risk_ignores_later_rows_and_the_saved_model_repeats_it(spark, odd_dir, tmp_path):
