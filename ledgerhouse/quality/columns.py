@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.banking import CREDIT, DEBIT, NO, YES
 from ledgerhouse.functions.nulls import none_null
+from ledgerhouse.operators.skew import broadcast_if_small, skew_join
 from ledgerhouse.quality.audit import Audit
+from ledgerhouse.session import in_parallel
 from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LINKS, TRANSACTIONS
 
 
@@ -18,10 +20,13 @@ def unique(rows: DataFrame, check_name: str, column: str, second_column: str | N
     """Find the values, or pairs of values, that occur in several rows of one record_date.
 
     Rows with a null in a tested column are skipped. distinct_rows is 1 if the rows are exact repeats.
+    A first pass shuffles only a hash per row; whole rows are compared just where that hash repeats.
     """
     rows = _dated(rows)
     tested = [column, second_column] if second_column else [column]
-    alike = rows.where(none_null(*tested)).groupBy(*rows.columns).count()
+    hashed = rows.where(none_null(*tested)).withColumn("_hash", F.xxhash64("record_date", *tested))
+    repeated = broadcast_if_small(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    alike = skew_join(hashed, repeated, ["_hash"], "left_semi").groupBy(*rows.columns).count()
     per_value = alike.groupBy("record_date", *tested).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
     )
@@ -102,8 +107,9 @@ def unique_audit(spark: SparkSession, data_dir: str) -> Audit:
         (ACCOUNTS, "acct_no"),
         (TRANSACTIONS, "tran_id"),
     ]
-    audits = [unique(feed.read(spark, data_dir), f"{feed.name}.{column}", column) for feed, column in columns]
-    return Audit.together([*audits, unique(LINKS.read(spark, data_dir), f"{LINKS.name}.link", *LINKS.key)])
+    checks = [(feed.read(spark, data_dir), f"{feed.name}.{column}", column) for feed, column in columns]
+    checks.append((LINKS.read(spark, data_dir), f"{LINKS.name}.link", *LINKS.key))
+    return Audit.together(in_parallel(spark, lambda check: unique(*check), checks))
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> Audit:
