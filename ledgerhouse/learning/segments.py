@@ -33,8 +33,18 @@ def learn_segments(behaviour: DataFrame, segments: int = SEGMENTS) -> PipelineMo
     """Cluster the standardised logarithms of the traits, so that a few huge customers do not dominate."""
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
     # One seeding step per segment finds enough different centres even if most customers are alike.
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, initSteps=segments, tol=0.01, seed=1)
-    return Pipeline(stages=[scaler, k_means.setMaxIter(100)]).fit(_points(behaviour))
+    # Unlike the block solver, the row solver copes with fewer different customers than segments.
+    k_means = KMeans(
+        featuresCol="point",
+        predictionCol="segment",
+        k=segments,
+        initSteps=segments,
+        solver="row",
+        maxIter=100,
+        tol=0.01,
+        seed=1,
+    )
+    return Pipeline(stages=[scaler, k_means]).fit(_points(behaviour))
 
 
 def assign_segments(model: PipelineModel, behaviour: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def squared_distances(points, labels):
     return ((points[:, None] - means) ** 2).sum(axis=2)
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
 def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark, tables, odd_dir, tmp_path, size):
     data_dir = odd_dir if size == "odd" else str(tables / size)
     model_path = str(tmp_path / "model")
@@ -53,12 +53,12 @@ def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark,
     assert_same_rows(segments.assign_segments(PipelineModel.load(model_path), result.drop("segment")), result)
 
 
-def test_five_kinds_of_customer_get_five_segments_however_rare_they_are(spark):
-    kinds = [0.0] * 3000 + [1.0, 1.1, 50.0, 1e9]
+@pytest.mark.parametrize("rare_kinds", [[1.0, 1.1, 50.0, 1e9], [7.0], []])
+def test_up_to_five_kinds_of_customer_get_a_segment_each_however_rare_they_are(spark, rare_kinds):
     schema = ", ".join(f"{trait} double" for trait in segments.TRAITS)
-    behaviour = literal_frame(spark, [(1.0, 1.0, kind, 0.0) for kind in kinds], schema)
+    behaviour = literal_frame(spark, [(1.0, 1.0, kind, 0.0) for kind in [0.0] * 3000 + rare_kinds], schema)
     assigned = segments.assign_segments(segments.learn_segments(behaviour), behaviour).distinct()
-    assert sorted(row.segment for row in assigned.collect()) == [0, 1, 2, 3, 4]
+    assert sorted(row.segment for row in assigned.collect()) == list(range(len(rare_kinds) + 1))
 
 
 def share_ranked_rightly(risks):
