@@ -193,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, data)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as year=2025")
-    run.add_argument("--warehouse", help="for streams: the folder in which to carry on from run to run")
+    run.add_argument("--warehouse", help="for staging and streams: the folder in which to carry on")
     run.add_argument("--output", help="new folder for the result, as Parquet")
     add("jobs", _jobs)
     return parser

@@ -13,7 +13,7 @@ def land_json(warehouse: Warehouse, lines: DataFrame, reset_bookmark: bool = Fal
     """Land the new files of the stream `lines`, publish the landed rows, and return the counts per feed."""
     zone = warehouse.landing_zone()
     counts = zone.land(lines, reset_bookmark)
-    zone.publish(warehouse.schema_of(BRONZE))
+    zone.current().publish(warehouse.schema_of(BRONZE))
     return counts
 
 
@@ -24,5 +24,5 @@ def register_bronze(warehouse: Warehouse, data_dir: str, only: str | None = None
 
 def with_landed_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     """A feed's `rows` and whatever the warehouse has landed for it, repeats kept."""
-    zone = warehouse.landing_zone()
-    return rows.unionByName(zone.table(feed).read().select(*feed.columns)) if zone.exists() else rows
+    landed = warehouse.landing_zone().current()
+    return rows.unionByName(landed.tables[feed].read().select(*feed.columns)) if landed else rows

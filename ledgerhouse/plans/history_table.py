@@ -33,11 +33,12 @@ _VERSION_COLUMNS = """
 
 @dataclass(frozen=True)
 class History:
-    """The declaration of a history table."""
+    """The declaration of a history table. `searched_by` is the date on which the monthly loads filter it."""
 
     name: str
     feed: Feed
     spec: HistorySpec
+    searched_by: str = "valid_to"
 
     def comparing_values(self) -> History:
         """The same history, with changes detected column by column instead of by row hash."""
@@ -65,6 +66,7 @@ FACT_TRANSACTIONS = History(
     "fact_transactions",
     TRANSACTIONS,
     HistorySpec(TRANSACTIONS.key, ("acct_id", "tran_type", "amount", "tran_date"), hash_text=unambiguous_text),
+    searched_by="tran_date",
 )
 
 HISTORIES = {each.name: each for each in (DIM_CUSTOMERS, DIM_ACCOUNTS, BRIDGE_CUST_ACCT, FACT_TRANSACTIONS)}
@@ -102,9 +104,12 @@ class HistoryTable:
         return self.table.publish(self.warehouse.schema_of(SILVER), self.history.name)
 
     def initial_load(self, rows: DataFrame) -> None:
-        """Create or replace the table, with one version for every row of the feed."""
-        versions = scd2.initial_load(rows, self.spec, self.run_time)
-        self.table.overwrite(self._segmented(versions), {"initial_load": True})
+        """Create or replace the table, with one version for every row of the feed.
+
+        Each file is sorted by date, so that loading one month skips the pages of all the others.
+        """
+        versions = self._segmented(scd2.initial_load(rows, self.spec, self.run_time))
+        self.table.overwrite(versions.sortWithinPartitions(_SEGMENT, self.history.searched_by), {"initial_load": True})
 
     def daily_load(self, rows: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
         """Apply the feed's rows of one date as a complete snapshot."""

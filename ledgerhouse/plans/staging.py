@@ -115,9 +115,9 @@ def upsert_messages(warehouse: Warehouse, lines: DataFrame, load_no: int) -> Dat
     return table.read()
 
 
-def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the JSON messages to a staging table as typed, trimmed rows."""
-    table = Warehouse.scratch(spark).table(SILVER, "stg_transactions")
+    table = (warehouse or Warehouse.scratch(spark)).table(SILVER, "stg_transactions")
     table.append(stage_messages(MESSAGES.read(spark, data_dir)))
     return table.read()
 
@@ -131,9 +131,9 @@ def stg_transactions_upsert(spark: SparkSession, data_dir: str, second_load_from
     return current.select(*STAGED_COLUMNS, "load_no")
 
 
-def stg_transactions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_transactions_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine the unusable messages, in one folder per reason."""
-    table = Warehouse.scratch(spark).table(SILVER, "stg_transactions_quarantine", "reason")
+    table = (warehouse or Warehouse.scratch(spark)).table(SILVER, "stg_transactions_quarantine", "reason")
     table.overwrite(rejected_messages(MESSAGES.read(spark, data_dir)))
     return table.read()
 

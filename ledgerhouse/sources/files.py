@@ -41,10 +41,6 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents."""
-        self._system.mkdirs(self._path)
-
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._system.open(self._path)

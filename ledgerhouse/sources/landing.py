@@ -19,6 +19,7 @@ from ledgerhouse.streaming.batches import Batch, last_batch, start_batches
 
 _ORIGIN = ("file_name", "line_no", "feed", "batch_no")
 _ORIGIN_SCHEMA = "file_name string, line_no bigint, feed string, batch_no bigint"
+_CAUGHT_UP = "_caught_up"
 
 
 def stream_json_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -61,80 +62,65 @@ def typed_value(column: StructField) -> Column:
     return try_double(text) if isinstance(column.dataType, DoubleType) else text
 
 
-class LandingZone:
-    """One table per feed, one for the lines set aside, and the bookmark of the files landed.
-
-    They live together in a numbered generation folder. Resetting the bookmark starts the next generation,
-    which replaces everything at a stroke and deletes nothing.
-    """
+class LandedFeeds:
+    """A folder with one table per feed, one for the lines set aside, and the bookmark of the files landed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-
-    def exists(self) -> bool:
-        """Whether landing has ever been run here."""
-        return bool(self._generations())
+        self.bookmark = f"{folder}/bookmark"
+        self.tables = {feed: StoredTable(spark, f"{folder}/{feed.name}") for feed in BRONZE_FEEDS}
+        self.set_aside = StoredTable(spark, f"{folder}/set_aside")
 
-    def table(self, feed: Feed) -> StoredTable:
-        """The landed rows of a feed: where each came from, then the feed's declared columns."""
-        return StoredTable(self.spark, f"{self._generation()}/{feed.name}")
-
-    def set_aside(self) -> StoredTable:
-        """The lines that are no JSON object or belong to no known feed, unchanged."""
-        return StoredTable(self.spark, f"{self._generation()}/set_aside")
-
-    def landed_rows(self) -> DataFrame:
+    def rows(self) -> DataFrame:
         """The rows of all feeds together, with nulls in the columns of the other feeds."""
-        tables = [self.table(feed).read().drop("batch_no") for feed in BRONZE_FEEDS]
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+        parts = [table.read().drop("batch_no") for table in self.tables.values()]
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         return rows.select(*dict.fromkeys(["file_name", "line_no", "feed", "record_date", *rows.columns]))
 
     def publish(self, schema: str | None) -> None:
         """Show each feed's rows in the catalog as `<feed>_landed`."""
-        in_parallel(self.spark, lambda feed: self.table(feed).publish(schema, f"{feed.name}_landed"), BRONZE_FEEDS)
-
-    def retired_folders(self) -> list[str]:
-        """The generations that a bookmark reset has replaced."""
-        return self._generations()[:-1]
+        in_parallel(self.spark, lambda feed: self.tables[feed].publish(schema, f"{feed.name}_landed"), BRONZE_FEEDS)
 
-    def land(self, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
-        """Land the files of the stream `lines` that no earlier run has landed.
+    def land(self, lines: DataFrame) -> DataFrame:
+        """Land the files of the stream `lines` that the bookmark does not hold yet.
 
-        `lines` comes from `stream_json_files`, or from a table of lines that already have a line_no.
+        A line that is no JSON object, or belongs to no known feed, is set aside unchanged.
         Returns, per feed, this run's lines_read and rows_written, and the rows_total now stored.
         """
-        if reset_bookmark or not self.exists():
-            self._begin_generation()
         origin = StructType.fromDDL(_ORIGIN_SCHEMA)
-        for feed in BRONZE_FEEDS:
-            self.table(feed).create_if_missing(StructType([*origin, *feed.schema]))
-        self.set_aside().create_if_missing(origin.add("reason", "string").add("json_payload", "string"))
-
-        done_before = min(map(last_batch, [self.set_aside(), *map(self.table, BRONZE_FEEDS)]))
-        start_batches(lines, f"{self._generation()}/bookmark", self._land_batch).awaitTermination()
+        for feed, table in self.tables.items():
+            table.create_if_missing(StructType([*origin, *feed.schema]))
+        self.set_aside.create_if_missing(origin.add("reason", "string").add("json_payload", "string"))
+        done_before = min(map(last_batch, self.tables.values()))
+        start_batches(lines, self.bookmark, self._land_batch).awaitTermination()
         return self._report(done_before)
 
     def _land_batch(self, batch: Batch) -> None:
         lines = batch.rows if "line_no" in batch.rows.columns else number_lines(batch.rows)
         known_feed = F.col("feed").isin([feed.name for feed in BRONZE_FEEDS]).eqNullSafe(True)
         reason = F.when(~known_feed, "unknown_feed").when(F.col("fields").isNull(), "not_a_json_object")
-        judged = with_json_fields(lines).withColumns({"batch_no": F.lit(batch.number).cast("bigint"), "reason": reason})
         is_rejected = F.col("reason").isNotNull()
-        with cached(judged.withColumn("json_payload", F.when(is_rejected, F.col("json_payload")))) as judged:
+        parsed = (
+            with_json_fields(lines)
+            .withColumns({"batch_no": F.lit(batch.number).cast("bigint"), "reason": reason})
+            .withColumn("json_payload", F.when(is_rejected, F.col("json_payload")))
+        )
 
-            def land_feed(feed: Feed) -> None:
-                own = judged.where(~is_rejected & (F.col("feed") == feed.name))
-                typed = [typed_value(column).alias(column.name) for column in feed.schema]
-                batch.append_once(self.table(feed), own.select(*_ORIGIN, *typed))
+        def land_feed(feed: Feed) -> None:
+            own = parsed.where(~is_rejected & (F.col("feed") == feed.name))
+            typed = [typed_value(column).alias(column.name) for column in feed.schema]
+            batch.append_once(self.tables[feed], own.select(*_ORIGIN, *typed))
 
+        with cached(parsed):
             # This first write fills the cache, so that the others do not each parse the batch.
-            batch.append_once(self.set_aside(), judged.where(is_rejected).select(*_ORIGIN, "reason", "json_payload"))
+            batch.append_once(self.set_aside, parsed.where(is_rejected).select(*_ORIGIN, "reason", "json_payload"))
             in_parallel(self.spark, land_feed, BRONZE_FEEDS)
 
     def _report(self, done_before: int) -> DataFrame:
-        stored = [(self.set_aside(), False), *((self.table(feed), True) for feed in BRONZE_FEEDS)]
-        parts = [table.read().select("feed", "batch_no", F.lit(landed).alias("landed")) for table, landed in stored]
+        parts = [
+            table.read().select("feed", "batch_no", F.lit(table is not self.set_aside).alias("landed"))
+            for table in (self.set_aside, *self.tables.values())
+        ]
         lines = reduce(DataFrame.union, parts)
         in_run = F.col("batch_no") > done_before
         return lines.groupBy("feed").agg(
@@ -143,16 +129,45 @@ class LandingZone:
             F.count_if("landed").alias("rows_total"),
         )
 
-    def _generations(self) -> list[str]:
-        names = Location(self.spark, self.folder).children()
-        return [f"{self.folder}/{name}" for name in names if name.startswith("generation-")]
 
-    def _generation(self) -> str:
+class LandingZone:
+    """Numbered generations of `LandedFeeds`. Resetting the bookmark starts the next one and deletes nothing.
+
+    Readers move to a generation only once it has caught up, so a stopped reset never shows them half a feed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._location = Location(spark, folder)
+
+    def current(self) -> LandedFeeds | None:
+        """What has been landed, or None before the first run has finished."""
+        caught_up = list(filter(_has_caught_up, self._generations()))
+        return LandedFeeds(self.spark, str(caught_up[-1])) if caught_up else None
+
+    def land(self, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
+        """Land the new files of `lines`, or after a reset all of them, and return the counts per feed.
+
+        `lines` comes from `stream_json_files`, or is the stream of a table of lines that have a line_no.
+        """
+        generations = self._generations()
+        if reset_bookmark or not generations:
+            last = int(str(generations[-1]).rsplit("-", 1)[1]) if generations else 0
+            generations.append(self._location / f"generation-{last + 1:06d}")
+        counts = LandedFeeds(self.spark, str(generations[-1])).land(lines)
+        if not _has_caught_up(generations[-1]):
+            generations[-1].create_file(_CAUGHT_UP, "")
+        return counts
+
+    def retired_folders(self) -> list[str]:
+        """The generations before the current one."""
         generations = self._generations()
-        if not generations:
-            raise FileNotFoundError(f"nothing has been landed in {self.folder}")
-        return generations[-1]
+        current = max((position for position, each in enumerate(generations) if _has_caught_up(each)), default=0)
+        return [str(generation) for generation in generations[:current]]
+
+    def _generations(self) -> list[Location]:
+        return [self._location / name for name in self._location.children() if name.startswith("generation-")]
+
 
-    def _begin_generation(self) -> None:
-        last = max((int(folder.rsplit("-", 1)[1]) for folder in self._generations()), default=0)
-        Location(self.spark, f"{self.folder}/generation-{last + 1:06d}").make_folder()
+def _has_caught_up(generation: Location) -> bool:
+    return (generation / _CAUGHT_UP).is_file()

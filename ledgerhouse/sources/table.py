@@ -60,7 +60,7 @@ class StoredTable:
         return self._current().number > 0
 
     def partitions(self) -> list[str]:
-        """The partition values that hold rows, as text."""
+        """The partition values that hold rows, as text. Without a partition column, each write is one."""
         return sorted(set(map(_partition_of, self._current().folders)))
 
     def progress(self) -> dict[str, Any]:

@@ -44,10 +44,10 @@ def test_lines_are_typed_or_set_aside(zone, inbox, land):
     deliver(inbox / name, '{"tran_id":7,"amount":" 1e2 ","tran_date":"2025-01-02","cust_id":"C"}', "", '{"tran_id":')
     deliver(inbox / "loans/1.json", "{}")
     assert_same_rows(land(), [("transactions", 3, 1, 1), ("loans", 1, 0, 0)])
-    landed = zone.table(TRANSACTIONS).read().drop("feed", "batch_no")
+    landed = zone.current().tables[TRANSACTIONS].read().drop("feed", "batch_no")
     assert_same_rows(landed, [(name, 1, None, "7", None, None, 100.0, date(2025, 1, 2))])
     assert_same_rows(
-        zone.set_aside().read().select("line_no", "reason", "json_payload"),
+        zone.current().set_aside.read().select("line_no", "reason", "json_payload"),
         [(2, "not_a_json_object", ""), (3, "not_a_json_object", '{"tran_id":'), (1, "unknown_feed", "{}")],
     )
 
@@ -59,7 +59,7 @@ def test_line_numbers_hold_when_many_tasks_read_one_file(zone, inbox, land, conf
         deliver(inbox / "cust_acct" / name, *map(link, range(1, size + 1)))
     land()
     expected = [(f"cust_acct/{name}", n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
-    assert_same_rows(zone.table(LINKS).read().select("file_name", "line_no", "cust_id"), expected)
+    assert_same_rows(zone.current().tables[LINKS].read().select("file_name", "line_no", "cust_id"), expected)
 
 
 def test_the_bookmark_picks_up_new_files_however_old_until_it_is_reset(inbox, land):
@@ -81,10 +81,21 @@ def test_a_stopped_run_neither_loses_nor_doubles_a_line(zone, inbox, land, table
     deliver(inbox / "cust_acct/2.json", link(2))
     land()
     names = [("cust_acct/1.json",), ("cust_acct/2.json",), ("transactions/1.json",)]
-    assert_same_rows(zone.landed_rows().select("file_name"), names)
-    assert zone.set_aside().read().count() == 1
+    assert_same_rows(zone.current().rows().select("file_name"), names)
+    assert zone.current().set_aside.read().count() == 1
+
+
+def test_a_stopped_reset_leaves_readers_with_the_rows_they_had(zone, inbox, land):
+    deliver(inbox / "cust_acct/1.json", link(1))
+    land()
+    deliver(inbox / "cust_acct/1.json", link(2))
+    with stopped_at("cust_acct", written=False):
+        land(reset_bookmark=True)
+    assert (zone.current().rows().first().cust_id, zone.retired_folders()) == ("1", [])
+    land()
+    assert (zone.current().rows().first().cust_id, len(zone.retired_folders())) == ("2", 1)
 
 
 def test_a_table_of_odd_lines_lands_as_the_sql_says(spark, zone, odd_dir):
     zone.land(LANDING_LINES.stream(spark, odd_dir))
-    assert_matches_sql(zone.landed_rows(), expected_sql("landed_rows"), odd_dir)
+    assert_matches_sql(zone.current().rows(), expected_sql("landed_rows"), odd_dir)
