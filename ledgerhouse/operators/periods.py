@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import OPEN_END, date_lit
 from ledgerhouse.operators.dedupe import daily_rows
-from ledgerhouse.operators.skew import skew_join
+from ledgerhouse.operators.skew import lookup_join, skew_join
 from ledgerhouse.operators.snapshots import SnapshotCalendar
 from ledgerhouse.session import literal_frame
 
@@ -89,5 +89,5 @@ def point_in_time_join(
     versions = with_number(delivery_periods(deliveries, keys), "valid_from", "_first")
     versions = with_number(versions, "valid_to", "_last")
     per_date = versions.select(*keys, F.explode(F.sequence("_first", "_last")).alias("_delivery"), *columns)
-    joined = skew_join(with_number(events, event_date, "_delivery"), per_date, [*keys, "_delivery"], "left")
+    joined = lookup_join(with_number(events, event_date, "_delivery"), per_date, [*keys, "_delivery"])
     return joined.select(*events.columns, *per_date.columns[len(keys) + 1 :])

@@ -26,7 +26,7 @@ from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.functions.quoting import column_list, quoted_name
 from ledgerhouse.operators.dedupe import daily_rows
 from ledgerhouse.operators.periods import end_before, merge_periods
-from ledgerhouse.operators.skew import find_hot_keys, salt, with_key_totals
+from ledgerhouse.operators.skew import find_hot_keys, with_key_totals, with_salt
 from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot, snapshot_periods
 
 _IS_OPEN = f"valid_to <=> {date_sql(OPEN_END)}"
@@ -120,8 +120,7 @@ def _with_next_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if hot is None:
         return rows.withColumn("_next_date", next_date())
     sliced = (
-        rows.where(hot)
-        .withColumn("_slice", salt(rows))
+        with_salt(rows.where(hot), [*keys, "record_date"], "_slice")
         .withColumn("_settled", next_date("_slice").eqNullSafe(F.col("record_date")))
         .withColumn("_group", F.when(F.col("_settled"), F.col("_slice")))
         .withColumn("_next_date", F.when(F.col("_settled"), F.col("record_date")).otherwise(next_date("_group")))

@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SIGHTINGS_PER_HOT_KEY = 100
+_ROWS_PER_RUN = 64
+_SLICES_PER_PARTITION = 4
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -34,14 +36,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(str(found) for found, _ in heaviest)})") if heaviest else None
 
 
-def salt(rows: DataFrame) -> Column:
-    """A number that scatters one key's rows over all shuffle partitions.
+def with_salt(rows: DataFrame, first_by: Sequence[str], name: str) -> DataFrame:
+    """Add a number that scatters rows, exact copies too, over all shuffle partitions.
 
-    Exact copies are scattered by the input split they come from. Nothing depends on the order of
-    rows, so a task that is run again sends each row to the same place.
+    Each task sorts its rows, by `first_by` and then the rest, and deals them out in short runs. Sorting
+    makes a task that is run again send the same rows to the same place, which a random salt would not.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(slices))
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = rows.sortWithinPartitions(*dict.fromkeys([*first_by, *rows.columns]))
+    run = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_RUN}")
+    return in_order.withColumn(name, F.pmod(F.xxhash64(run), F.lit(slices)))
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -72,6 +76,18 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `rows`, which must be cheap to scan twice, to a `lookup` that has at most one row per key.
+
+    The rows of hot keys are not shuffled at all: their matches, at most `MAX_HOT_KEYS`, are broadcast to them.
+    """
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return skew_join(rows, lookup, keys, "left")
+    hot_rows = rows.where(hot).join(F.broadcast(lookup.where(hot)), list(keys), "left")
+    return skew_join(rows.where(~hot), lookup, keys, "left").unionByName(hot_rows)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}

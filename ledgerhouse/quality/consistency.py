@@ -13,6 +13,7 @@ from ledgerhouse.functions.dates import MONTH, in_year, month_of
 from ledgerhouse.operators.periods import point_in_time_join
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.plans.transactions import debits_and_credits
+from ledgerhouse.session import checkpoint
 from ledgerhouse.sources.feeds import ACCOUNTS, LINKS, TRANSACTIONS
 
 
@@ -40,7 +41,7 @@ def dq_misdated_postings(spark: SparkSession, data_dir: str, year: int = YEAR) -
     Days before an account's first snapshot cannot be judged and are left out.
     """
     posted = debits_and_credits(spark, data_dir, year).groupBy("acct_id", "tran_date")
-    days = posted.agg(F.count("*").alias("count"), sum_or_zero(finite("amount")).alias("amount"))
+    days = checkpoint(posted.agg(F.count("*").alias("count"), sum_or_zero(finite("amount")).alias("amount")))
     columns = ["valid_from", "acct_open_date", "is_actv"]
     known = point_in_time_join(days, ACCOUNTS.read(spark, data_dir), ACCOUNTS.key, "tran_date", columns)
     early = F.col("tran_date") < F.col("acct_open_date")

@@ -10,7 +10,7 @@ from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.merge import append_unseen
-from ledgerhouse.operators.skew import skew_join
+from ledgerhouse.operators.skew import lookup_join
 from ledgerhouse.plans.staging import STAGED_COLUMNS, is_filled, landing_day, parse_for_merging, parse_messages
 from ledgerhouse.plans.warehouse import GOLD, SILVER, Warehouse
 from ledgerhouse.session import cached, in_parallel
@@ -133,7 +133,7 @@ def confirm(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     monthly = daily.groupBy(*keys).agg(F.collect_list(F.struct("day", "count")).alias("delivered"))
     near = F.filter("delivered", lambda each: F.abs(F.datediff(each["day"], "day")) <= CONFIRMATION_DAYS)
     total = F.aggregate("near.count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    matched = skew_join(messages, monthly, keys, "left").withColumn("near", near)
+    matched = lookup_join(messages, monthly, keys).withColumn("near", near)
     return matched.select(
         *messages.columns, F.zeroifnull(total).alias("confirmations"), F.array_min("near.day").alias("confirmed_on")
     )

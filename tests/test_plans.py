@@ -87,11 +87,28 @@ def test_a_hot_key_is_spread_over_tasks_by_the_history_loads(skewed):
     assert largest_task(scd2.apply_snapshot(history.limit(0), skewed, spec, DAY, now)) < ROWS / 10
 
 
+def test_copies_are_scattered_alike_in_whatever_order_a_task_meets_them(skewed):
+    def salted(seed):
+        one_task = checkpoint(skewed.where("k = 0").coalesce(1).sortWithinPartitions(F.rand(seed)))
+        return skew.with_salt(one_task, ["k"], "salt")
+
+    assert salted(1).exceptAll(salted(2)).isEmpty()
+    assert salted(1).where("v = 0").groupBy("salt").count().agg(F.max("count")).first()[0] < ROWS / 50
+
+
 def test_only_hot_keys_are_combined_before_the_latest_row_is_chosen(skewed):
     assert "partial_max" in final_plan(latest_rows(skewed, ["k"]))
     assert "partial_max" not in final_plan(latest_rows(skewed.where("k > 0"), ["k"]))
 
 
+def test_a_lookup_leaves_the_rows_of_a_hot_key_where_they_are(skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    totals = skewed.where("k % 2 = 0").groupBy("k").count()
+    found = skew.lookup_join(skewed, totals, ["k"])
+    assert largest_task(found) < ROWS / 10
+    assert found.count() == ROWS and found.exceptAll(skewed.join(totals, "k", "left")).isEmpty()
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(skewed):
     rows = skewed.selectExpr("k", "md5(string(monotonically_increasing_id()))")
     totals = skewed.groupBy("k").count()
