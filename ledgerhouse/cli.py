@@ -154,46 +154,67 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, inbox, dates, tables = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="folder of the feeds: raw_customers.parquet and so on")
-    warehouse.add_argument("--warehouse", required=True, help="folder of the tables that are written")
-    warehouse.add_argument("--schema", help="catalog schema of all layers; default: the session's")
-    for layer in LAYERS:
-        warehouse.add_argument(f"--{layer}-schema", help=f"catalog schema of the {layer} layer")
-    inbox.add_argument("--inbox", required=True, help="folder of delivered JSON files, one subfolder per feed")
-    inbox.add_argument("--reset-bookmark", action="store_true", help="land all files again")
-    dates.add_argument("--dates", type=parse_date, nargs="+", required=True, help="business dates, as yyyy-MM-dd")
-    tables.add_argument("--tables", nargs="+", choices=list(HISTORIES), default=list(HISTORIES), help="default: all")
-
     parser = argparse.ArgumentParser(prog="ledgerhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable, *shared_options: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for add_options in shared_options:
+            add_options(added)
         return added
 
-    close = add("monthly-close", _monthly_close, data, warehouse, inbox)
+    close = add("monthly-close", _monthly_close, _data_option, _warehouse_options, _inbox_options)
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
-    daily = add("daily-ingestion", _daily_ingestion, data, warehouse, dates, tables)
+
+    daily = add("daily-ingestion", _daily_ingestion, _data_option, _warehouse_options, _dates_option, _tables_option)
     daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="absent keys stay")
     daily.add_argument("--max-missing", type=float, help="stop if a snapshot lacks more than this share of keys")
     daily.add_argument("--reapply", action="store_true", help="load the last date again, after a resend")
-    for moment in ("before", "after"):
-        daily.add_argument(f"--{moment}-sql", action="append", default=[], help=f"statement to run {moment} each load")
-    add("land", _land, warehouse, inbox)
-    add("register", _register, data, warehouse).add_argument("--only", help="name of the one source to register")
-    add("initial-load", _initial_load, data, warehouse, tables)
-    monthly = add("monthly-load", _monthly_load, warehouse, dates)
-    monthly.add_argument("--corrected", action="store_true", help="no month-end gap, and each transaction once")
-    add("check", _check, data, warehouse).add_argument("--tests", nargs="+", choices=list(_TESTS), default=list(_TESTS))
-    add("check-histories", _check_histories, warehouse, tables)
-    add("retired", _retired, warehouse)
-    run = add("run", _run, data)
+    daily.add_argument("--before-sql", action="append", default=[], help="statement to run before each load")
+    daily.add_argument("--after-sql", action="append", default=[], help="statement to run after each load")
+
+    add("land", _land, _warehouse_options, _inbox_options)
+    register = add("register", _register, _data_option, _warehouse_options)
+    register.add_argument("--only", help="name of the one source to register")
+    add("initial-load", _initial_load, _data_option, _warehouse_options, _tables_option)
+    monthly = add("monthly-load", _monthly_load, _warehouse_options, _dates_option)
+    monthly.add_argument("--corrected", action="store_true", help="no month-end gap and no superseded transactions")
+
+    check = add("check", _check, _data_option, _warehouse_options)
+    check.add_argument("--tests", nargs="+", choices=list(_TESTS), default=list(_TESTS), help="default: all")
+    add("check-histories", _check_histories, _warehouse_options, _tables_option)
+    add("retired", _retired, _warehouse_options)
+
+    run = add("run", _run, _data_option)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as year=2025")
     run.add_argument("--warehouse", help="for staging and streams: the folder in which to carry on")
     run.add_argument("--output", help="new folder for the result, as Parquet")
     add("jobs", _jobs)
     return parser
+
+
+def _data_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the feeds: raw_customers.parquet and so on")
+
+
+def _warehouse_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder of the tables that are written")
+    parser.add_argument("--schema", help="catalog schema of all layers; default: the session's")
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}-schema", help=f"catalog schema of the {layer} layer")
+
+
+def _inbox_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--inbox", required=True, help="folder of delivered JSON files, one subfolder per feed")
+    parser.add_argument("--reset-bookmark", action="store_true", help="land all files again")
+
+
+def _dates_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dates", type=parse_date, nargs="+", required=True, help="business dates, as yyyy-MM-dd")
+
+
+def _tables_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tables", nargs="+", choices=list(HISTORIES), default=list(HISTORIES), help="default: all")

@@ -64,23 +64,38 @@ def with_component(members: DataFrame, found: DataFrame, column: str, name: str)
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `member` that can reach one of `sources`: `hops`, and the least `source` that near.
 
-    A breadth-first search from all sources at once. The neighbours of a level lie in that level, the
-    one before or the one after, so each pass needs only the last two levels, never all that was seen.
-    A level with few memberships is broadcast, which spares the long tail of the search any large shuffle.
+    A breadth-first search from all sources at once, with one pass per hop, over the groups that are shared.
     """
     sizes = memberships.groupBy("group").count()
     shared = skew_join(memberships, sizes.where("count > 1"), ["group"], "left_semi")
     shared = checkpoint(skew_join(shared, shared.groupBy("member").agg(F.count("*").alias("degree")), ["member"]))
-    nearest = F.min("source").alias("source")
     start = sources.select("member", F.col("member").alias("source")).distinct()
     levels = [checkpoint(start.join(shared.select("member", "degree").distinct(), "member", "left"))]
-    while reach := levels[-1].agg(F.sum("degree")).first()[0]:
-        level = levels[-1].where("degree > 0").drop("degree")
-        entered = skew_join(shared, broadcast_if_small(level, reach), ["member"]).groupBy("group").agg(nearest)
-        reached = skew_join(shared, broadcast_if_small(entered, reach), ["group"]).select(*levels[-1].columns)
-        seen = reduce(DataFrame.union, levels[-2:]).withColumn("seen", F.lit(True))
-        merged = reached.withColumn("seen", F.lit(False)).union(seen).groupBy("member")
-        merged = merged.agg(nearest, F.max("degree").alias("degree"), F.bool_or("seen").alias("seen"))
-        levels.append(checkpoint(merged.where("NOT seen").drop("seen")))
+    while level_memberships := levels[-1].agg(F.sum("degree")).first()[0]:
+        neighbours = _neighbours(shared, levels[-1], level_memberships)
+        levels.append(checkpoint(_newly_reached(neighbours, levels[-2:])))
     found = [level.drop("degree").withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
     return reduce(DataFrame.union, found)
+
+
+def _neighbours(shared: DataFrame, level: DataFrame, level_memberships: int) -> DataFrame:
+    """The members of all groups that `level` is in, with the least source that entered each group.
+
+    The level's memberships bound both its members and its groups. If they are few, both are broadcast,
+    which spares the long tail of a search any large shuffle.
+    """
+    members = broadcast_if_small(level.where("degree > 0").drop("degree"), level_memberships)
+    groups = skew_join(shared, members, ["member"]).groupBy("group").agg(F.min("source").alias("source"))
+    return skew_join(shared, broadcast_if_small(groups, level_memberships), ["group"]).drop("group")
+
+
+def _newly_reached(neighbours: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
+    """The next level. A neighbour that is not new lies in one of the last two, so no others are looked at."""
+    seen = reduce(DataFrame.union, last_levels).withColumn("seen", F.lit(True))
+    return (
+        seen.unionByName(neighbours.withColumn("seen", F.lit(False)))
+        .groupBy("member")
+        .agg(F.min("source").alias("source"), F.max("degree").alias("degree"), F.bool_or("seen").alias("seen"))
+        .where("NOT seen")
+        .drop("seen")
+    )

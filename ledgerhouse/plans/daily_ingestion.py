@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import sum_or_zero
-from ledgerhouse.functions.dates import among_dates, date_array, date_lit, parse_date
-from ledgerhouse.operators.scd2 import is_open
+from ledgerhouse.functions.dates import ONE_DAY, among_dates, date_array, date_lit, parse_date
+from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot
 from ledgerhouse.plans.bronze import with_landed_rows
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.warehouse import Warehouse
@@ -88,19 +88,22 @@ def sql_step(statement: str) -> Step:
 
 
 def refuse_cut_off_snapshots(data_dir: str, max_missing_share: float = 0.1) -> Step:
-    """A step to run before loads. It raises if a master snapshot lacks too many of the table's open keys.
+    """A step to run before loads. It raises if a master snapshot lacks too many keys of the one before it.
 
-    Without it, a delivery that broke off would close all those keys as deleted.
+    Without it, a delivery that broke off, or never came, would close all those keys as deleted.
     """
 
     def step(table: HistoryTable, business_date: date) -> None:
-        if table.history.feed not in MASTER_FEEDS or not table.exists() or business_date in table.calendar().dates:
+        if table.history.feed not in MASTER_FEEDS:
             return
-        keys = list(table.spec.keys)
-        batch = _bronze_rows(table, data_dir).where(among_dates("record_date", [business_date]))
-        delivered = batch.select(*keys, "record_date").distinct()
-        expected = table.read().where(is_open()).select(*keys).dropna().distinct()
-        total, found = expected.join(delivered, keys, "left").agg(F.count("*"), F.count("record_date")).first()
+        keys = table.spec.keys
+        rows = _bronze_rows(table, data_dir)
+        previous_date = SnapshotCalendar.of(rows).in_force_on(business_date - ONE_DAY)
+        if previous_date is None:
+            return
+        expected = snapshot(rows, keys, previous_date).select(*keys)
+        delivered = snapshot(rows.select(*keys, "record_date"), keys, business_date)
+        total, found = expected.join(delivered, list(keys), "left").agg(F.count("*"), F.count("record_date")).first()
         if total - found > max_missing_share * total:
             raise ValueError(f"{table.history.name}: the snapshot of {business_date} holds {found} of {total} keys")
 
