@@ -134,6 +134,7 @@ def _jobs(options: argparse.Namespace) -> None:
 def _job_parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Turn `name=value` texts into the job's keyword arguments, each of the type of its default."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    defaults.pop("warehouse", None)
     converters = {date: parse_date, int: int, type(None): str}
     parameters = {}
     for name, _, value in (setting.partition("=") for setting in settings):

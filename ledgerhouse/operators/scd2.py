@@ -8,7 +8,8 @@ A history has one row per version: the key, the tracked columns and the source's
     delete_flag   1 if it ended because the key vanished, else 0
     updated_at    time of the run that last wrote it
 
-Every operator shuffles its input once, by key, and returns the new history as a DataFrame.
+Every load returns the new history as a DataFrame. It shuffles its input once, by key; only the rows of
+hot keys take an extra step.
 """
 
 from __future__ import annotations

@@ -214,5 +214,7 @@ def test_any_job_runs_by_name_with_its_parameters(spark, tmp_path, odd_dir, caps
     main(["run", "monthly_customers", "--data", odd_dir, "--set", "business_date=2024-11-01", "--output", output])
     expected = with_subqueries("FROM ${month_end_customers} WHERE snp_dt_mth_prtn = DATE '2024-11-01'")
     assert_matches_sql(spark.read.parquet(output), expected, odd_dir)
+    with pytest.raises(SystemExit, match="no parameter 'warehouse'"):
+        main(["run", "stg_transactions", "--data", odd_dir, "--set", "warehouse=elsewhere"])
     main(["jobs"])
     assert "monthly_customers: Load the customers" in capsys.readouterr().out
