@@ -49,13 +49,13 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Create a file in this folder so that it appears whole or not at all. An existing file is an error."""
         draft = (self / f".draft-{uuid.uuid4().hex}")._path
         target = (self / name)._path
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
