@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.skew import broadcast_if_small, skew_join
-from ledgerhouse.session import checkpoint, written_out
+from ledgerhouse.session import in_place_of, scratch_folder, written_out
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connect(pairs: DataFrame) -> DataFrame:
     edges = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
     edges = written_out(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = written_out(_small_star(_large_star(edges)))
+        edges = in_place_of(edges, written_out(_small_star(_large_star(edges))))
     return edges.toDF("member", "component")
 
 
@@ -64,18 +64,43 @@ def with_component(members: DataFrame, found: DataFrame, column: str, name: str)
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `member` that can reach one of `sources`: `hops`, and the least `source` that near.
 
-    A breadth-first search from all sources at once, with one pass per hop, over the groups that are shared.
+    A breadth-first search from all sources at once, with one pass per hop, over the groups that are shared. Each
+    level is added to one table. Whenever a quarter of the memberships are of settled members, they are dropped.
     """
     sizes = memberships.groupBy("group").count()
     shared = skew_join(memberships, sizes.where("count > 1"), ["group"], "left_semi")
-    shared = checkpoint(skew_join(shared, shared.groupBy("member").agg(F.count("*").alias("degree")), ["member"]))
+    shared = written_out(skew_join(shared, shared.groupBy("member").agg(F.count("*").alias("degree")), ["member"]))
     start = sources.select("member", F.col("member").alias("source")).distinct()
-    levels = [checkpoint(start.join(shared.select("member", "degree").distinct(), "member", "left"))]
-    while level_memberships := levels[-1].agg(F.sum("degree")).first()[0]:
-        neighbours = _neighbours(shared, levels[-1], level_memberships)
-        levels.append(checkpoint(_newly_reached(neighbours, levels[-2:])))
-    found = [level.drop("degree").withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return reduce(DataFrame.union, found)
+    levels = _Levels(start.join(shared.select("member", "degree").distinct(), "member", "left"))
+    remaining, settled, first_unswept = shared.count(), 0, 0
+    while level_memberships := levels.last[-1].agg(F.sum("degree")).first()[0]:
+        if 4 * settled >= remaining:
+            passed = levels.read().where(f"hops BETWEEN {first_unswept} AND {levels.hops - 1} AND degree > 0")
+            unsettled = skew_join(shared, broadcast_if_small(passed.select("member"), settled), ["member"], "left_anti")
+            shared = in_place_of(shared, written_out(unsettled))
+            remaining, settled, first_unswept = remaining - settled, 0, levels.hops
+        levels.add(_newly_reached(_neighbours(shared, levels.last[-1], level_memberships), levels.last))
+        settled += level_memberships
+    return levels.read().drop("degree")
+
+
+class _Levels:
+    """The members at each distance, as the partitions of one table in the shared folder. `last` are the last two."""
+
+    def __init__(self, first: DataFrame):
+        self.hops, self.last = -1, []
+        self._spark, self._schema = first.sparkSession, first.schema
+        self._folder = scratch_folder(self._spark)
+        self.add(first)
+
+    def add(self, level: DataFrame) -> None:
+        self.hops += 1
+        path = f"{self._folder}/hops={self.hops}"
+        level.write.parquet(path)
+        self.last = [*self.last[-1:], self._spark.read.schema(self._schema).parquet(path)]
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema.toNullable().toDDL()}, hops int").parquet(self._folder)
 
 
 def _neighbours(shared: DataFrame, level: DataFrame, level_memberships: int) -> DataFrame:

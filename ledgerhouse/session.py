@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerhouse.sources.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +35,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_WRITTEN_OUT: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit decides."""
@@ -74,7 +79,15 @@ def written_out(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _WRITTEN_OUT[written] = path
+    return written
+
+
+def in_place_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Return `later`, a result of `written_out`, and remove the files of the `earlier` one that it follows."""
+    Location(earlier.sparkSession, _WRITTEN_OUT.pop(earlier)).delete()
+    return later
 
 
 @contextmanager

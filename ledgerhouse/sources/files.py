@@ -62,6 +62,10 @@ class Location:
             self._system.delete(draft, False)
             raise FileExistsError(str(self / name))
 
+    def delete(self) -> None:
+        """Remove this file or folder. That is only ever done to what the same run has written."""
+        self._system.delete(self._path, True)
+
     @contextmanager
     def new_folder(self, prefix: str) -> Iterator[str]:
         """Yield a random, unused name in this folder. If the block fails, what it wrote there is removed."""
@@ -69,5 +73,5 @@ class Location:
         try:
             yield name
         except BaseException:
-            self._system.delete((self / name)._path, True)
+            (self / name).delete()
             raise

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from ledgerhouse import session
 from ledgerhouse.operators import graph
 from ledgerhouse.session import literal_frame, written_out
 from tests.comparison import assert_same_rows
@@ -73,3 +74,18 @@ def test_nearest_sources_break_ties_by_the_least_source(spark):
         literal_frame(spark, rows, "member int, group int"), literal_frame(spark, [(s,) for s in sources], "member int")
     )
     assert_same_rows(found.select("member", "hops", "source"), [(member, *min(ways)) for member, ways in reach.items()])
+
+
+def test_the_links_scanned_per_hop_shrink_along_a_chain(spark, monkeypatch):
+    scanned, neighbours = [], graph._neighbours
+    monkeypatch.setattr(graph, "_neighbours", lambda *given: scanned.append(given[0].count()) or neighbours(*given))
+    chain = spark.range(24).selectExpr("(id + 1) div 2 AS member", "id div 2 AS group")
+    found = graph.nearest_sources(chain, chain.where("member = 0"))
+    assert_same_rows(found.select("member", "hops"), zip(range(13), range(13)))
+    assert all(links <= 4 / 3 * (25 - 2 * hops) for hops, links in enumerate(scanned))
+
+
+def test_each_pass_removes_the_edges_of_the_one_before(spark, monkeypatch, tmp_path, passes):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    assert graph.connect(spark.range(8).selectExpr("id", "id + 1 AS next")).count() == 8
+    assert len(passes) > len(list(tmp_path.iterdir())) == 1
