@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import OPEN_END, date_lit
+from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.dedupe import daily_rows
 from ledgerhouse.operators.skew import lookup_join, skew_join
-from ledgerhouse.operators.snapshots import SnapshotCalendar
-from ledgerhouse.session import literal_frame
 
 
 def delivery_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,24 +69,26 @@ def point_in_time_join(
 ) -> DataFrame:
     """Add to each event `columns` of its key's latest delivery on or before `event_date`, else nulls.
 
-    A range condition would compare each event with every version of its key. Instead, events and
-    versions are both mapped to numbered delivery dates, so that one equi-join finds the single match.
+    `columns` may use valid_from, the date of that delivery. A range condition would compare each event with every
+    version of its key. Instead, the days on which a key has events are sorted in among its deliveries, and each
+    takes over the last delivery before it. That is at most one row per input row, which an equi-join hands back.
     """
-    spark = events.sparkSession
-    calendar = SnapshotCalendar.of(deliveries)
-    last_day = date_lit(max(calendar.dates, default=None))
-    numbered = [(number, day, calendar.in_force_until(day)) for number, day in enumerate(calendar.dates)]
-    days = literal_frame(spark, numbered, "_number int, first date, last date").select(
-        "_number", F.explode(F.sequence("first", F.least("last", last_day))).alias("_day")
+    values = [name for name in deliveries.columns if name not in keys]
+    delivered = deliveries.select(*keys, F.col("record_date").alias(event_date), F.struct(*values).alias("_delivery"))
+    asked = events.select(*keys, event_date, F.lit(True).alias("_asked"))
+    days = (
+        delivered.unionByName(asked, allowMissingColumns=True)
+        .where(none_null(*keys, event_date))
+        .groupBy(*keys, event_date)
+        .agg(F.max("_delivery").alias("_delivery"), F.max("_asked").alias("_asked"))
     )
-
-    def with_number(rows: DataFrame, day: str, name: str) -> DataFrame:
-        within = rows.withColumn("_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
-        # One row per calendar day, so its size does not grow with the data.
-        return within.join(F.broadcast(days), "_day", "left").drop("_day").withColumnRenamed("_number", name)
-
-    versions = with_number(delivery_periods(deliveries, keys), "valid_from", "_first")
-    versions = with_number(versions, "valid_to", "_last")
-    per_date = versions.select(*keys, F.explode(F.sequence("_first", "_last")).alias("_delivery"), *columns)
-    joined = lookup_join(with_number(events, event_date, "_delivery"), per_date, [*keys, "_delivery"])
-    return joined.select(*events.columns, *per_date.columns[len(keys) + 1 :])
+    in_force = F.last("_delivery", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(event_date))
+    answers = (
+        days.withColumn("_delivery", in_force)
+        .where("_asked AND _delivery IS NOT NULL")
+        .select(*keys, F.col(event_date).alias("_day"), "_delivery.*")
+        .withColumn("valid_from", F.col("record_date"))
+        .select(*keys, "_day", *columns)
+    )
+    joined = lookup_join(events.withColumn("_day", F.col(event_date)), answers, [*keys, "_day"])
+    return joined.select(*events.columns, *answers.columns[len(keys) + 1 :])

@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.skew import with_salt
+
 
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """Each group's first `count` rows in `order`, numbered from 1 in `rank_no`.
 
-    Spark applies the limit in every task before the shuffle, so a large group never gathers in one
-    task. It does so only up to a configured count, and a larger one is refused.
+    A large group never gathers in one task. Up to a configured count, Spark applies the limit in every task
+    before the shuffle. Beyond it, each group is first dealt into slices, and each slice is cut down to `count`.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if count > int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to at least {count}")
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+    def first_of(rows: DataFrame, *partition: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of(with_salt(rows, groups, "_slice"), *groups, "_slice").drop("_slice", "rank_no")
+    return first_of(rows, *groups)
