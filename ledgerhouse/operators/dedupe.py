@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.nulls import none_null
-from ledgerhouse.operators.skew import find_hot_keys
+from ledgerhouse.operators.skew import HotKeys, find_hot_keys
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
@@ -31,13 +31,13 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_last", F.lead(F.lit(False), default=True).over(in_order)).where("_last").drop("_last")
 
 
-def daily_rows(rows: DataFrame, keys: Sequence[str], day: str = "record_date") -> DataFrame:
+def daily_rows(rows: DataFrame, keys: Sequence[str], day: str = "record_date", hot: HotKeys | None = None) -> DataFrame:
     """One row per key and `day`, leaving out rows with a null in either.
 
     The result is partitioned by key and sorted by date, so windows over a key's dates, which hold at
     most one row per calendar day, need no further shuffle.
     """
-    rows = _thin_hot_keys(rows.where(none_null(*keys, day)), keys, day)
+    rows = _thin_hot_keys(rows.where(none_null(*keys, day)), keys, day, hot)
     in_order = Window.partitionBy(*keys).orderBy(*_ranking(rows, keys, [day]))
     last_of_day = ~F.lead(day).over(in_order).eqNullSafe(F.col(day))
     return rows.withColumn("_last", last_of_day).where("_last").drop("_last")
@@ -47,12 +47,12 @@ def _ranking(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]) -> l
     return [*first_by, *(column for column in rows.columns if column not in (*keys, *first_by))]
 
 
-def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def _thin_hot_keys(rows: DataFrame, keys: Sequence[str], day: str, known: HotKeys | None = None) -> DataFrame:
     """Reduce hot keys to each day's winner before a shuffle by key.
 
     Other keys have few rivals per day, and combining them early would cost a sort and save nothing.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, known)
     if hot is None:
         return rows
     return rows.where(~hot).unionByName(greatest_rows(rows.where(hot), [*keys, day]))

@@ -1,18 +1,30 @@
-"""Keyed changes to partitioned tables. Each rewrites only the partitions that it affects."""
+"""Keyed changes to stored tables. What each writes follows the size of the change, not that of the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerhouse.operators.skew import null_safe_join
+from ledgerhouse.functions.quoting import column_list, quoted_name
+from ledgerhouse.operators.skew import broadcast_if_small, null_safe_join
 from ledgerhouse.session import cached
-from ledgerhouse.sources.table import Progress, StoredTable
+from ledgerhouse.sources.table import EVERY_ROW, Progress, StoredTable
 
+LAYER = "layer"
+RECENT = "recent"
 
-def delete_insert(table: StoredTable, rows: DataFrame, keys: Sequence[str], partitions: Iterable[object]) -> None:
+# Recent rows are folded into older ones once they are more than this share of them.
+RECENT_SHARE = 1 / 8
+
+
+def delete_insert(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], partitions: Iterable[object], progress: Progress = None
+) -> None:
     """Remove from `partitions` the stored rows whose whole key occurs in `rows`, then add `rows`.
 
     This is no overwrite: stored keys that `rows` lack survive. A key that holds a null equals nothing,
@@ -20,57 +32,134 @@ def delete_insert(table: StoredTable, rows: DataFrame, keys: Sequence[str], part
     """
     affected = set(map(str, partitions)) & set(table.partitions())
     if not affected:
-        table.append(rows)
+        table.append(rows, progress)
         return
     with cached(rows):
         surviving = table.read(affected).join(rows, [table.partition_by, *keys], "left_anti")
-        table.replace(affected, surviving.unionByName(rows))
+        table.replace(affected, surviving.unionByName(rows), progress)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, progress: Progress = None) -> None:
+    """Append, once each, the rows that the table does not hold yet. Null equals null."""
+    rows = rows.distinct()
+    if not table.partitions():
+        table.append(rows, progress)
+        return
+    with cached(rows):
+        seen = table.read(partitions_of(table, rows))
+        table.append(null_safe_join(rows, seen, rows.columns, "left_anti"), progress)
+
+
+def partitions_of(table: StoredTable, rows: DataFrame) -> list[object]:
+    """The table's partitions to which `rows` belong."""
+    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+
 
+@dataclass(frozen=True)
+class FoldedTable:
+    """A table with one row per key: the `greatest` values and the `summed` measures of all rows ever added.
 
-def merge_by_key(
+    Adding rows reads none of the older ones. They become a new partition, a `LAYER`, and readers fold the layers of
+    just the keys that have changed. Layers of similar size are folded for good, so there are logarithmically many,
+    and over its life a row is rewritten only that often. Null is an ordinary key value.
+    """
+
+    stored: StoredTable
+    keys: Sequence[str]
+    greatest: Sequence[str] = ()
+    summed: Sequence[str] = ()
+
+    def create_if_missing(self, schema: StructType) -> None:
+        """Create the table, empty, unless it exists."""
+        columns = [schema[name] for name in (*self.keys, *self.greatest, *self.summed)]
+        self.stored.create_if_missing(StructType(columns).add(LAYER, "integer"))
+
+    def progress(self) -> dict[str, Any]:
+        """What the additions so far have saved."""
+        return self.stored.progress()
+
+    def add(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Work `rows` in, in one atomic change."""
+        self.create_if_missing(rows.schema)
+        with cached(self._folded(rows)) as added:
+            sizes, size = list(self.progress().get("layer_rows", [])), added.count()
+            layers = len(sizes)
+            while sizes and size >= RECENT_SHARE * sizes[-1]:
+                size += sizes.pop()
+            absorbed = range(len(sizes), layers)
+            layer = self._folded(self.stored.read(absorbed).drop(LAYER).union(added)) if absorbed else added
+            saved = {**(progress or {}), "layer_rows": [*sizes, size]}
+            # Sorted files let filters on the first key column, such as a month, skip most of a layer.
+            layer = layer.withColumn(LAYER, F.lit(len(sizes))).sortWithinPartitions(LAYER, self.keys[0])
+            self.stored.replace(absorbed, layer, saved)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        rows = self.stored.read()
+        if len(self.stored.partitions()) < 2:
+            return rows.drop(LAYER)
+        return rows.sparkSession.sql(self._resolved(), rows=rows)
+
+    def publish(self, schema: str | None, name: str) -> str:
+        """Show the current row of every key in the catalog, and return the qualified name."""
+        return self.stored.publish(schema, name, self._resolved())
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self._fold("{rows}"), rows=rows)
+
+    # Folding and resolving are written in SQL because the catalog stores them as a view.
+    def _fold(self, source: str) -> str:
+        keys, schema = column_list(self.keys), self.stored.schema()
+        totals = [f"max(struct({column_list(self.greatest)})) AS _greatest"] if self.greatest else []
+        for name in self.summed:
+            totals.append(f"CAST(sum({quoted_name(name)}) AS {schema[name].dataType.simpleString()}) {quoted_name(name)}")
+        columns = [keys, *(["_greatest.*"] if self.greatest else []), *map(quoted_name, self.summed)]
+        return f"SELECT {', '.join(columns)} FROM (SELECT {keys}, {', '.join(totals)} FROM {source} GROUP BY {keys})"
+
+    def _resolved(self) -> str:
+        changed = f"(SELECT DISTINCT {column_list(self.keys)} FROM {{rows}} WHERE {LAYER} > 0) AS recent"
+        joined = f"{changed} ON {_same_key(self.keys)}"
+        unchanged = f"SELECT * EXCEPT ({LAYER}) FROM {{rows}} AS stored LEFT ANTI JOIN {joined}"
+        return f"{unchanged} UNION ALL {self._fold(f'{{rows}} AS stored LEFT SEMI JOIN {joined}')}"
+
+
+def supersede_keys(
     table: StoredTable,
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     progress: Progress = None,
 ) -> None:
-    """Replace the stored rows of the changed keys by `combine(those rows, changes)`.
+    """Let `combine(the stored rows of the changed keys, changes)` take the place of those rows.
 
-    A key may live in any partition and move to another. A scan of the key columns finds the partitions
-    that hold changed keys; if they are periods of arrival, these are usually just the last few.
+    This is for keys that have several rows. The result goes to a new partition `recent-<number>`, and the old rows
+    stay where they are; `current_rows` hides them. The names of the table's other partitions must sort before it.
     """
-    if not table.partitions():
-        table.append(combine(table.read(), changes), progress)
-        return
-    with cached(changes), cached(changes.select(*keys).distinct()) as changed:
-        affected = _partitions_of(table, table.read().join(changed, list(keys), "left_semi"))
-        stored = table.read(affected)
-        with cached(stored.join(changed, list(keys), "left_semi").select(*stored.columns)) as replaced:
-            untouched = stored.join(changed, list(keys), "left_anti")
-            table.replace(affected, untouched.unionByName(combine(replaced, changes)), progress)
+    name = f"{RECENT}-{len(recent_partitions(table)) + 1:06d}"
+    changed = broadcast_if_small(changes.select(*keys).distinct())
+    stored = current_rows(table, keys).join(changed, list(keys), "left_semi")
+    table.append(combine(stored, changes).withColumn(table.partition_by, F.lit(name)).to(table.schema()), progress)
 
 
-def add_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], progress: Progress = None) -> None:
-    """Add `totals` to the stored sums. Keys include the partition column, and null is an ordinary value."""
-    if not table.partitions():
-        table.append(totals, progress)
-        return
-    with cached(totals):
-        affected = _partitions_of(table, totals)
-        measures = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in keys]
-        table.replace(affected, table.read(affected).unionByName(totals).groupBy(*keys).agg(*measures), progress)
+def recent_partitions(table: StoredTable) -> list[str]:
+    """The partitions that `supersede_keys` has added."""
+    return [name for name in table.partitions() if name.startswith(RECENT)]
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, progress: Progress = None) -> None:
-    """Append, once each, the rows that the table does not hold yet. Null equals null."""
-    rows = rows.distinct()
-    if not table.partitions():
-        table.append(rows, progress)
-        return
-    with cached(rows):
-        seen = table.read(_partitions_of(table, rows))
-        table.append(null_safe_join(rows, seen, rows.columns, "left_anti"), progress)
+def current_rows(table: StoredTable, keys: Sequence[str], partitions: Iterable[str] | None = None) -> DataFrame:
+    """The rows, of all partitions or of some and the recent ones, that `supersede_keys` has not replaced."""
+    recent = recent_partitions(table)
+    rows = table.read(None if partitions is None else [*partitions, *recent])
+    return table.spark.sql(current_rows_query(table, keys), rows=rows) if recent else rows
 
 
-def _partitions_of(table: StoredTable, rows: DataFrame) -> list[object]:
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+def current_rows_query(table: StoredTable, keys: Sequence[str]) -> str:
+    """`current_rows` as a query to publish."""
+    partition = quoted_name(table.partition_by)
+    latest = f"SELECT {column_list(keys)}, max({partition}) AS latest FROM {{rows}} WHERE {partition} > '{RECENT}'"
+    superseded = f"{_same_key(keys)} AND stored.{partition} < latest"
+    return f"{EVERY_ROW} AS stored LEFT ANTI JOIN ({latest} GROUP BY ALL) AS recent ON {superseded}"
+
+
+def _same_key(keys: Sequence[str]) -> str:
+    return " AND ".join(f"stored.{key} <=> recent.{key}" for key in map(quoted_name, keys))

@@ -27,7 +27,7 @@ from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.functions.quoting import column_list, quoted_name
 from ledgerhouse.operators.dedupe import daily_rows
 from ledgerhouse.operators.periods import end_before, merge_periods
-from ledgerhouse.operators.skew import find_hot_keys, with_key_totals, with_salt
+from ledgerhouse.operators.skew import HotKeys, find_hot_keys, with_key_totals, with_salt
 from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot, snapshot_periods
 
 _IS_OPEN = f"valid_to <=> {date_sql(OPEN_END)}"
@@ -84,13 +84,13 @@ def is_open() -> Column:
     return F.expr(_IS_OPEN)
 
 
-def initial_load(rows: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
+def initial_load(rows: DataFrame, spec: HistorySpec, run_time: datetime, hot: HotKeys | None = None) -> DataFrame:
     """Make every source row a version, which lasts until the next row of its key.
 
     Unchanged rows are not merged and deletions are not detected. A row followed by one of the same
     date ends before it starts. Undated rows stay open and end nothing. Null is an ordinary key value.
     """
-    chained = _with_next_date(spec.source(rows), spec.keys)
+    chained = _with_next_date(spec.source(rows), spec.keys, hot)
     return _as_versions(chained, spec, F.col("record_date"), end_before(F.col("_next_date")), run_time)
 
 
@@ -106,7 +106,7 @@ def _as_versions(rows: DataFrame, spec: HistorySpec, first: Column, last: Column
     )
 
 
-def _with_next_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_next_date(rows: DataFrame, keys: Sequence[str], known: HotKeys | None) -> DataFrame:
     """Add the record_date of the key's next row, without sorting a hot key in one task.
 
     A hot key is cut into slices. A row that is followed on its own day within its slice needs nothing
@@ -117,7 +117,7 @@ def _with_next_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     def next_date(*partition: str) -> Column:
         return F.lead("record_date").over(Window.partitionBy(*keys, *partition).orderBy(*order))
 
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, known)
     if hot is None:
         return rows.withColumn("_next_date", next_date())
     sliced = (
@@ -203,13 +203,15 @@ def _with_verdicts(rows: DataFrame, spec: HistorySpec, business_date: date, dete
     )
 
 
-def replay(snapshots: DataFrame, spec: HistorySpec, calendar: SnapshotCalendar, run_time: datetime) -> DataFrame:
+def replay(
+    snapshots: DataFrame, spec: HistorySpec, calendar: SnapshotCalendar, run_time: datetime, hot: HotKeys | None = None
+) -> DataFrame:
     """The history that applying the calendar's snapshots day by day would build, in a single pass.
 
     A version is a longest run of consecutive snapshots that hold the key unchanged. In each snapshot
     a key counts once, by its greatest row. Rows with a null key or date are left out.
     """
-    return _versions(_unstored(snapshot_periods(spec.source(snapshots), spec.keys, calendar)), spec, run_time)
+    return _versions(_unstored(snapshot_periods(spec.source(snapshots), spec.keys, calendar, hot)), spec, run_time)
 
 
 def replay_onto(
@@ -227,6 +229,7 @@ def insert_late_snapshot(
 
     The days from `day` to `in_force_until` are cut out of every version and filled from the snapshot.
     As in `replay`, repeated versions become one. Versions whose key holds a null stay as they are.
+    Only versions that are `touching` those days can change, and `history` need hold no others.
     """
     stored = _stored(history, spec)
     last_day = date_lit(in_force_until)
@@ -236,10 +239,21 @@ def insert_late_snapshot(
     )
     late = snapshot(spec.source(rows), spec.keys, day).withColumns({"valid_from": date_lit(day), "valid_to": last_day})
     periods = _before(stored, day).unionByName(_unstored(late)).unionByName(after)
-    repaired = _versions(daily_rows(periods, spec.keys, "valid_from"), spec, run_time)
+    # A later version that was not deleted has a successor, whether or not that is among these versions.
+    succeeded = F.when((F.col("valid_to") > last_day) & (F.col("_stored.delete_flag") == 0), F.col("valid_to"))
+    periods = daily_rows(periods, spec.keys, "valid_from")
+    periods = periods.withColumn("_succeeded", F.max(succeeded).over(Window.partitionBy(*spec.keys)))
+    runs = merge_periods(periods, spec.keys, spec.fingerprint(periods))
+    deleted = F.col("ends_in_gap") & ~F.col("valid_to").eqNullSafe(F.col("_succeeded"))
+    repaired = _stamped(runs.withColumn("delete_flag", deleted.cast("int")), spec, run_time)
     return repaired.union(history.where(~none_null(*spec.keys)).select(*spec.columns))
 
 
+def touching(first: date, last: date) -> Column:
+    """Whether a version covers any of these days, or the day before or after them. Never null."""
+    return F.expr(f"(valid_to >= {date_sql(first)} - 1 AND valid_from <= {date_sql(last)} + 1) IS TRUE")
+
+
 def apply_changes(history: DataFrame, changes: DataFrame, spec: HistorySpec, run_time: datetime) -> DataFrame:
     """Merge a feed that lists only new and corrected rows, of any number of days. Absence means nothing.
 

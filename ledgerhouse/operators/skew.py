@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +23,46 @@ _ROWS_PER_RUN = 64
 _SLICES_PER_PARTITION = 4
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the rows of the heaviest keys, or None if no key is heavy.
+@dataclass(frozen=True)
+class HotKeys:
+    """The heaviest keys of a table, by their hashes.
 
-    It is estimated from a sample of the key columns and only chooses a route: hot or not, every row is
+    They are estimated from a sample of the key columns and only choose a route: hot or not, every row is
     processed, with the same result. Ordinary data thus pays nothing for the extra steps of hot keys.
     """
+
+    keys: Sequence[str]
+    hashes: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find them with a scan of the key columns."""
+        fraction, least_sightings = hot_key_sampling(rows)
+        sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash(keys)).count()
+        heaviest = sightings.where(F.col("count") >= least_sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(keys, [found for found, _ in heaviest])
+
+    def condition(self) -> Column | None:
+        """True for the rows of these keys; None if there are none."""
+        listed = ", ".join(map(str, self.hashes))
+        return F.expr(f"xxhash64({column_list(self.keys)}) IN ({listed})") if listed else None
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash by which `HotKeys` knows a key."""
+    return F.expr(f"xxhash64({column_list(keys)})")
+
+
+def hot_key_sampling(rows: DataFrame) -> tuple[float, float]:
+    """The share of rows to look at, and how often a key must be seen among them to count as hot."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_rows)
-    key_hash = f"xxhash64({column_list(keys)})"
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash)).count()
-    heaviest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(str(found) for found, _ in heaviest)})") if heaviest else None
+    return fraction, hot_rows * fraction
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], known: HotKeys | None = None) -> Column | None:
+    """The condition for the `HotKeys` of `rows`, which are looked for unless they are `known`."""
+    return (known or HotKeys.of(rows, keys)).condition()
 
 
 def with_salt(rows: DataFrame, first_by: Sequence[str], name: str) -> DataFrame:

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.dates import MONTH, ONE_DAY, OPEN_END, among_dates, between_dates, date_lit, month_end
 from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.dedupe import daily_rows, greatest_rows
+from ledgerhouse.operators.skew import MAX_HOT_KEYS, HotKeys, hot_key_sampling, key_hash
 from ledgerhouse.session import literal_frame
 
+_DAYS_IN_A_CENTURY = 36_525
+
 
 @dataclass(frozen=True)
 class SnapshotCalendar:
@@ -53,6 +56,24 @@ class SnapshotCalendar:
         return literal_frame(spark, rows, "record_date date, valid_to date")
 
 
+def calendar_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[SnapshotCalendar, HotKeys]:
+    """What a load has to know of a feed beforehand, from one scan. Only a century's worth of dates takes more."""
+    fraction, least_sightings = hot_key_sampling(rows)
+    sampled = F.when(F.rand(seed=0) < fraction, key_hash(keys)).alias("key_hash")
+    found = (
+        rows.select("record_date", sampled)
+        .groupingSets([["record_date"], ["key_hash"]], "record_date", "key_hash")
+        .count()
+        .where(f"record_date IS NOT NULL OR key_hash IS NOT NULL AND count >= {least_sightings}")
+        .orderBy(F.isnull("record_date"), F.desc("count"))
+        .take(_DAYS_IN_A_CENTURY + MAX_HOT_KEYS)
+    )
+    dates = sorted(row.record_date for row in found if row.record_date)
+    if len(dates) > _DAYS_IN_A_CENTURY:
+        return SnapshotCalendar.of(rows), HotKeys.of(rows, keys)
+    return SnapshotCalendar(tuple(dates)), HotKeys(keys, [row.key_hash for row in found[len(dates) :][:MAX_HOT_KEYS]])
+
+
 def snapshot(rows: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
     """The snapshot dated `day`, with one row for each key that holds no null."""
     return greatest_rows(rows.where((F.col("record_date") == date_lit(day)) & none_null(*keys)), keys)
@@ -73,10 +94,12 @@ def month_end_snapshots(rows: DataFrame, keys: Sequence[str], months: Sequence[d
     return greatest_rows(labelled_snapshots(rows.where(none_null(*keys)), MONTH, in_force), [*keys, MONTH])
 
 
-def snapshot_periods(rows: DataFrame, keys: Sequence[str], calendar: SnapshotCalendar) -> DataFrame:
+def snapshot_periods(
+    rows: DataFrame, keys: Sequence[str], calendar: SnapshotCalendar, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per key and snapshot of `calendar`, valid for as long as that snapshot is in force."""
     first = min(calendar.dates, default=None)
     last = max(calendar.dates, default=None)
     wanted = rows.where(between_dates("record_date", first, last))
-    periods = daily_rows(wanted, keys).join(F.broadcast(calendar.periods(rows.sparkSession)), "record_date")
+    periods = daily_rows(wanted, keys, hot=hot).join(F.broadcast(calendar.periods(rows.sparkSession)), "record_date")
     return periods.withColumn("valid_from", F.col("record_date"))

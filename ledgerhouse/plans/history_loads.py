@@ -19,6 +19,7 @@ from ledgerhouse.plans.history_table import (
     HistoryTable,
 )
 from ledgerhouse.plans.warehouse import Warehouse
+from ledgerhouse.sources.feeds import CUSTOMER_CORRECTIONS
 
 
 def dim_customers_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,9 @@ def dim_customers_same_day_resend(
     Customers who got a version on that date keep it; the resend only reaches the others.
     """
     table, rows = _scratch_table(spark, data_dir, DIM_CUSTOMERS.comparing_values())
-    table.replay(_not_after(rows, business_date))
-    table.apply_snapshot(snapshot(rows, table.spec.keys, resend_date), business_date)
+    with table.warehouse.run():
+        table.replay(_not_after(rows, business_date))
+        table.apply_snapshot(snapshot(rows, table.spec.keys, resend_date), business_date)
     return _versions(table).drop("row_hash")
 
 
@@ -105,6 +107,15 @@ def dim_customers_late_snapshot_repair(
     return version_changes(*(each.drop("record_date", "row_hash", "updated_at") for each in (before, table.read())))
 
 
+def dim_customers_corrected_snapshot(spark: SparkSession, data_dir: str, through: date = YEAR_END) -> DataFrame:
+    """The customer history after snapshots that it already held were replaced by their last corrections."""
+    table, rows = _scratch_table(spark, data_dir, DIM_CUSTOMERS.comparing_values())
+    with table.warehouse.run():
+        table.replay(_not_after(rows, through))
+        table.apply_corrections(_not_after(CUSTOMER_CORRECTIONS.read(spark, data_dir), through))
+    return _versions(table).drop("record_date", "row_hash")
+
+
 def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The versions that only one of two histories holds, with change_type `removed` or `added`."""
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
@@ -136,8 +147,9 @@ def _initial_load(spark: SparkSession, data_dir: str, history: History) -> DataF
 
 def _daily_load(spark: SparkSession, data_dir: str, history: History, business_date: date) -> DataFrame:
     table, rows = _scratch_table(spark, data_dir, history)
-    table.initial_load(rows.where(F.col("record_date") < date_lit(business_date)))
-    table.daily_load(rows, business_date)
+    with table.warehouse.run():
+        table.initial_load(rows.where(F.col("record_date") < date_lit(business_date)))
+        table.daily_load(rows, business_date)
     return _versions(table)
 
 

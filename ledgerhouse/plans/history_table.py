@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.dates import date_lit, month_of
+from ledgerhouse.functions.dates import ONE_DAY, date_lit, month_of, month_start
 from ledgerhouse.functions.hashing import unambiguous_text
 from ledgerhouse.functions.nulls import none_null
-from ledgerhouse.operators import scd2
-from ledgerhouse.operators.merge import merge_by_key
+from ledgerhouse.operators import merge, scd2
 from ledgerhouse.operators.scd2 import HistorySpec
-from ledgerhouse.operators.snapshots import SnapshotCalendar
+from ledgerhouse.operators.snapshots import SnapshotCalendar, calendar_and_hot_keys
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.session import checkpoint, utc_now
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS, Feed
+from ledgerhouse.sources.table import EVERY_ROW, Progress
 
 _SEGMENT, _OPEN, _CLOSED = "segment", "open", "closed"
+_MAX_RECENT_LOADS = 64
 _VERSION_COLUMNS = """
     row_hash string COMMENT 'MD5 over the tracked columns',
     valid_from date COMMENT 'First day of the version',
     valid_to date COMMENT 'Last day of the version, 9999-12-31 while it is open',
     delete_flag int COMMENT '1 if the version ended because its key vanished',
     updated_at timestamp COMMENT 'Time of the run that last wrote the version',
-    segment string COMMENT 'Partition: closed, or a name that begins with open'
+    segment string COMMENT 'Partition: open, closed, closed-<month of the last day> or recent-<number of the load>'
 """
 
 
@@ -75,8 +77,9 @@ HISTORIES = {each.name: each for each in (DIM_CUSTOMERS, DIM_ACCOUNTS, BRIDGE_CU
 class HistoryTable:
     """A stored history. Every load is one atomic change, so a stopped load is simply run again.
 
-    Open and closed versions lie in different partitions. A daily load rewrites the open versions and
-    appends those that it closes; it never rewrites the years of history behind them.
+    Open versions lie in one partition, and closed ones in a partition for the month in which they ended. A daily
+    load rewrites the open versions and appends those that it closes; it never opens the years of history behind
+    them. The table remembers the dates that it holds, which tells each load what it has to read.
     """
 
     def __init__(self, warehouse: Warehouse, history: History, run_time: datetime | None = None):
@@ -91,72 +94,126 @@ class HistoryTable:
         """Whether any load has created the table."""
         return self.table.exists()
 
-    def read(self) -> DataFrame:
-        """All versions, as they are now."""
-        return self.table.read().drop(_SEGMENT)
+    def read(self, touching: date | None = None) -> DataFrame:
+        """All versions as they are now, or just the partitions with versions that last until the eve of a day."""
+        segments = None if touching is None else self._segments_touching(touching)
+        return merge.current_rows(self.table, self.spec.keys, segments).drop(_SEGMENT)
 
     def calendar(self) -> SnapshotCalendar:
-        """The dates applied as snapshots since the table was last rebuilt by an initial load."""
+        """The dates that have been loaded, by whichever kind of load."""
         return SnapshotCalendar(tuple(map(date.fromisoformat, self.table.progress().get("snapshots", []))))
 
     def publish(self) -> str:
-        """Show the current versions in the catalog, and return the table's qualified name."""
-        return self.table.publish(self.warehouse.schema_of(SILVER), self.history.name)
+        """Show the versions in the catalog, now and after every later load, and return the table's qualified name."""
+        return self._publish(merged=bool(merge.recent_partitions(self.table)))
 
     def initial_load(self, rows: DataFrame) -> None:
         """Create or replace the table, with one version for every row of the feed.
 
-        Each file is sorted by date, so that loading one month skips the pages of all the others.
+        The feed's dates count as loaded, except stray ones that lie after the day of the run. All closed versions
+        share one partition, whose files are sorted by date, so that loading a month skips the pages of the others.
         """
-        versions = self._segmented(scd2.initial_load(rows, self.spec, self.run_time))
-        self.table.overwrite(versions.sortWithinPartitions(_SEGMENT, self.history.searched_by), {"initial_load": True})
+        calendar, hot = calendar_and_hot_keys(rows, self.spec.keys)
+        versions = self._segmented(scd2.initial_load(rows, self.spec, self.run_time, hot), by_month=False)
+        post_dated = {day for day in calendar.dates if day > self.run_time.date()}
+        dates = {"snapshots": _as_texts(set(calendar.dates) - post_dated), "post_dated": _as_texts(post_dated)}
+        in_order = versions.sortWithinPartitions(_SEGMENT, self.history.searched_by)
+        self.table.overwrite(in_order, {"initial_load": True, **dates})
 
     def daily_load(self, rows: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
         """Apply the feed's rows of one date as a complete snapshot."""
         self.apply_snapshot(rows.where(F.col("record_date") == date_lit(business_date)), business_date, detect_deletes)
 
     def apply_snapshot(self, batch: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
-        """Apply `batch` under the business date, creating the table if it is missing."""
+        """Apply `batch` under the business date, creating the table if it is missing. A late date is refused.
+
+        Closed versions matter only if they began on that date, so they are read only when it is loaded again.
+        """
+        self.refuse_late_dates([business_date])
         self.create_if_missing()
-        settled = scd2.settle_open_versions(self.read(), batch, self.spec, business_date, self.run_time, detect_deletes)
+        self.fold_recent_loads()
+        progress = self.table.progress()
+        is_new = business_date.isoformat() not in progress.get("snapshots", []) + progress.get("post_dated", [])
+        stored = self.table.read(self._open_segments() if is_new else self._segments_touching(business_date))
+        settled = scd2.settle_open_versions(stored, batch, self.spec, business_date, self.run_time, detect_deletes)
         self.table.replace(self._open_segments(), self._segmented(settled), self._having_applied(business_date))
 
+    def refuse_late_dates(self, days: Iterable[date]) -> None:
+        """Raise if a later date than one of `days` has been loaded. Applying it would leave keys open twice."""
+        last = max(self.calendar().dates, default=date.min)
+        if late := _as_texts(day for day in days if day < last):
+            repair = "repeat the initial load" if self._is_initial_load() else "use insert_late_snapshot"
+            raise ValueError(f"{self.history.name} is loaded up to {last}; to work in {late}, {repair}")
+
     def replay(self, rows: DataFrame) -> None:
         """Create or replace the table as daily loads of all snapshots would have left it."""
         usable = self._usable(rows, "replay")
-        calendar = SnapshotCalendar.of(usable)
-        versions = scd2.replay(usable, self.spec, calendar, self.run_time)
-        self.table.overwrite(self._segmented(versions), {"snapshots": [day.isoformat() for day in calendar.dates]})
+        calendar, hot = calendar_and_hot_keys(usable, self.spec.keys)
+        versions = scd2.replay(usable, self.spec, calendar, self.run_time, hot)
+        self.table.overwrite(self._gathered(versions), {"snapshots": _as_texts(calendar.dates)})
 
     def replay_from(self, rows: DataFrame, calendar: SnapshotCalendar) -> None:
         """Redo everything from the calendar's first date on. If that date is new, only open versions are read."""
-        self._require_calendar()
-        self.create_if_missing()
+        self._prepare_repair()
         in_order = all(day < calendar.dates[0] for day in self.calendar().dates)
-        segments = self._open_segments() if in_order else self.table.partitions()
+        segments = self._open_segments() if in_order else self._segments_touching(calendar.dates[0])
         versions = scd2.replay_onto(self.table.read(segments), rows, self.spec, calendar, self.run_time)
-        self.table.replace(segments, self._segmented(versions), self._having_applied(*calendar.dates))
+        self.table.replace(segments, self._gathered(versions), self._having_applied(*calendar.dates))
 
-    def insert_late_snapshot(self, rows: DataFrame, day: date) -> None:
-        """Work in the snapshot dated `day`, late or corrected, although later ones have been applied."""
-        self._require_calendar()
-        last_day = self.calendar().in_force_until(day)
-        versions = scd2.insert_late_snapshot(self.read(), rows, self.spec, day, last_day, self.run_time)
-        self.table.replace(self.table.partitions(), self._segmented(versions), self._having_applied(day))
+    def insert_late_snapshot(self, rows: DataFrame, day: date, progress: Progress = None) -> None:
+        """Work in the snapshot dated `day`, late or corrected, although later ones have been applied.
+
+        Months that ended before it stay in place, and only the versions around that day are shuffled.
+        """
+        self._prepare_repair()
+        last_day, segments = self.calendar().in_force_until(day), self._segments_touching(day)
+        stored, near = self.table.read(segments), scd2.touching(day, last_day)
+        repaired = scd2.insert_late_snapshot(stored.where(near), rows, self.spec, day, last_day, self.run_time)
+        versions = self._gathered(repaired).unionByName(stored.where(~near))
+        self.table.replace(segments, versions, {**self._having_applied(day), **(progress or {})})
+
+    def apply_corrections(self, corrections: DataFrame) -> None:
+        """Let each date's rows with the greatest `resend_no` replace that whole snapshot, or add it if it is new.
+
+        Each date is one atomic change, which saves its `resend_no`. Corrections may therefore be repeated, resumed
+        after a stop, or come in any order. Rows without key or date are set aside.
+        """
+        usable = self._usable(corrections, "corrections")
+        for day, resend_no in sorted(usable.groupBy("record_date").agg(F.max("resend_no")).collect()):
+            applied = self.table.progress().get("resends", {})
+            if resend_no > applied.get(day.isoformat(), resend_no - 1):
+                snapshot = usable.where(F.col("resend_no") == resend_no)
+                self.insert_late_snapshot(snapshot, day, {"resends": {**applied, day.isoformat(): resend_no}})
 
     def delta_load(self, rows: DataFrame, load_name: str) -> None:
         """Merge new and corrected rows, without taking absence for deletion.
 
-        Nearly all versions of such a feed stay open for good. They are therefore partitioned by the
-        month they began in, and a load rewrites only the months that hold its keys.
+        Nearly all versions of such a feed stay open for good, and corrections reach far back. A load therefore
+        writes only the versions of its own keys, as a recent partition that hides their older rows. Once the recent
+        partitions are many or large, they are folded in.
         """
         self.create_if_missing()
-        open_month = F.concat(F.lit(f"{_OPEN}-"), month_of("valid_from").cast("string"))
+        changes = self._usable(rows, load_name)
+        progress = self._having_applied(*SnapshotCalendar.of(changes).dates)
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return self._segmented(scd2.apply_changes(stored, changes, self.spec, self.run_time), open_month)
-
-        merge_by_key(self.table, self._usable(rows, load_name), self.spec.keys, combine)
+            return scd2.apply_changes(stored, changes, self.spec, self.run_time)
+
+        if not self.table.partitions():
+            self.table.append(self._segmented(combine(self.read(), changes), by_month=False), progress)
+            return
+        if self.table.is_published():
+            self._publish(merged=True)
+        merge.supersede_keys(self.table, changes, self.spec.keys, combine, progress)
+        recent = merge.recent_partitions(self.table)
+        recent_rows, all_rows = self.table.read().agg(F.count_if(F.col(_SEGMENT).isin(recent)), F.count("*")).first()
+        if len(recent) > _MAX_RECENT_LOADS or recent_rows > merge.RECENT_SHARE * all_rows:
+            self.fold_recent_loads()
+
+    def fold_recent_loads(self) -> None:
+        """Rewrite the table without the rows that delta loads have superseded, if there are any."""
+        if merge.recent_partitions(self.table):
+            self.table.replace(self.table.partitions(), self._segmented(self.read(), by_month=False))
 
     def collapse(self) -> DataFrame:
         """Replace the table by one in which touching versions of equal values are merged.
@@ -164,7 +221,7 @@ class HistoryTable:
         Returns the new versions with `merged_versions`, the number of old ones that each stands for.
         """
         collapsed = checkpoint(scd2.collapse(self.read(), self.spec, self.run_time))
-        self.table.replace(self.table.partitions(), self._segmented(collapsed.drop("merged_versions")))
+        self.table.replace(self.table.partitions(), self._segmented(collapsed.drop("merged_versions"), by_month=False))
         return collapsed
 
     def create_if_missing(self) -> None:
@@ -174,20 +231,43 @@ class HistoryTable:
     def _usable(self, rows: DataFrame, load_name: str) -> DataFrame:
         """Set aside the rows without key or date, in place of those of an earlier try, and return the rest."""
         usable = none_null(*self.spec.keys, "record_date")
-        self.set_aside.replace([load_name], rows.where(~usable).withColumn("load_name", F.lit(load_name)))
+        unusable = rows.where(~usable).select(*self.history.feed.columns, F.lit(load_name).alias("load_name"))
+        self.set_aside.replace([load_name], unusable)
         return rows.where(usable)
 
-    def _require_calendar(self) -> None:
-        if self.table.progress().get("initial_load"):
+    def _publish(self, merged: bool) -> str:
+        query = merge.current_rows_query(self.table, self.spec.keys) if merged else EVERY_ROW
+        return self.table.publish(self.warehouse.schema_of(SILVER), self.history.name, query)
+
+    def _is_initial_load(self) -> bool:
+        return bool(self.table.progress().get("initial_load"))
+
+    def _prepare_repair(self) -> None:
+        if self._is_initial_load():
             raise ValueError(f"{self.history.name} comes from an initial load; repeat that, or replay it first")
+        self.create_if_missing()
+        self.fold_recent_loads()
 
     def _open_segments(self) -> list[str]:
-        return [segment for segment in self.table.partitions() if segment != _CLOSED]
+        return [segment for segment in self.table.partitions() if segment.startswith(_OPEN)]
+
+    def _segments_touching(self, day: date) -> list[str]:
+        """All partitions but those of the months that ended before the eve of `day`."""
+        first = f"{_CLOSED}-{month_start(max(day, date.min + ONE_DAY) - ONE_DAY).isoformat()}"
+        return [segment for segment in self.table.partitions() if segment == _CLOSED or segment >= first]
 
     def _having_applied(self, *days: date) -> dict[str, list[str]]:
-        return {"snapshots": sorted({day.isoformat() for day in (*self.calendar().dates, *days)})}
+        return {"snapshots": _as_texts({*self.calendar().dates, *days})}
 
-    def _segmented(self, versions: DataFrame, open_segment: Column | str = _OPEN) -> DataFrame:
+    def _segmented(self, versions: DataFrame, by_month: bool = True) -> DataFrame:
         """The versions with their partition, in the declared types and with the declared comments."""
-        segment = F.when(scd2.is_open(), open_segment).otherwise(_CLOSED)
-        return versions.withColumn(_SEGMENT, segment).to(self.history.schema())
+        closed = F.concat_ws("-", F.lit(_CLOSED), month_of("valid_to")) if by_month else _CLOSED
+        return versions.withColumn(_SEGMENT, F.when(scd2.is_open(), _OPEN).otherwise(closed)).to(self.history.schema())
+
+    def _gathered(self, versions: DataFrame) -> DataFrame:
+        """`_segmented`, for versions of many months: otherwise every task would write a small file to each."""
+        return self._segmented(versions).hint("rebalance", _SEGMENT)
+
+
+def _as_texts(days: Iterable[date]) -> list[str]:
+    return sorted(day.isoformat() for day in days)

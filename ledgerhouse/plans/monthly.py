@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import LAST_MONTH, YEAR, YEAR_END
 from ledgerhouse.functions.dates import (
     MONTH,
+    ONE_DAY,
     among_dates,
     between_dates,
     date_lit,
@@ -48,9 +49,13 @@ class MonthlyTable:
         return current.select(MONTH, *self.history.spec.source_columns).drop("record_date")
 
     def from_feed(self, spark: SparkSession, data_dir: str, business_dates: Sequence[date]) -> DataFrame:
-        """The same over an initial load of the feed, which is not stored."""
-        versions = scd2.initial_load(self.history.feed.read(spark, data_dir), self.history.spec, utc_now())
-        return self.from_history(versions, business_dates)
+        """The same over an initial load of the feed, which is not stored.
+
+        Rows dated after the first day of the following month can neither be current nor end a version in time.
+        """
+        in_time = F.col("record_date") <= date_lit(month_end(max(business_dates)) + ONE_DAY)
+        rows = self.history.feed.read(spark, data_dir).where(in_time)
+        return self.from_history(scd2.initial_load(rows, self.history.spec, utc_now()), business_dates)
 
     def table(self, warehouse: Warehouse) -> StoredTable:
         """The stored table, partitioned by month."""
@@ -61,10 +66,16 @@ class MonthlyTable:
     ) -> None:
         """Stamp `rows` and let them replace the stored rows of the same month and key. All others stay."""
         stamped = rows.withColumn("last_updated_at", F.lit(run_time or utc_now()))
-        delete_insert(self.table(warehouse), stamped, self.keys, business_dates)
+        loaded = sorted({day.isoformat() for day in (*self.loaded_months(warehouse), *business_dates)})
+        delete_insert(self.table(warehouse), stamped, self.keys, business_dates, {"months": loaded})
+
+    def loaded_months(self, warehouse: Warehouse) -> list[date]:
+        """The business dates loaded so far, those that gave no rows included."""
+        table = self.table(warehouse)
+        return sorted(map(date.fromisoformat, {*table.partitions(), *table.progress().get("months", [])}))
 
     def publish(self, warehouse: Warehouse) -> str:
-        """Show all loaded months in the catalog, and return the table's qualified name."""
+        """Show all months in the catalog, those loaded later too, and return the table's qualified name."""
         return self.table(warehouse).publish(warehouse.schema_of(GOLD), self.name)
 
 

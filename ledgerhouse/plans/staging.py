@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import LAST_MONTH, YEAR
 from ledgerhouse.functions.casts import trim_whitespace, try_date, try_money
-from ledgerhouse.functions.dates import date_lit, month_of
+from ledgerhouse.functions.dates import date_lit
 from ledgerhouse.functions.json_fields import scalar_text, with_json_fields
 from ledgerhouse.functions.nulls import unless_null
 from ledgerhouse.operators.dedupe import greatest_rows
-from ledgerhouse.operators.merge import merge_by_key
+from ledgerhouse.operators.merge import LAYER, FoldedTable
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.session import cached
 from ledgerhouse.sources.feeds import MESSAGES, TRANSACTIONS
@@ -98,21 +98,15 @@ def upsert_messages(warehouse: Warehouse, lines: DataFrame, load_no: int) -> Dat
     A stored row gives way only to a later line, so loads may be repeated or come out of order.
     Lines without a transaction id are set aside under the load's number.
     """
-    table = warehouse.table(SILVER, "stg_transactions_current", "landed_month")
+    values = [name for name in STAGED_COLUMNS if name != "transaction_id"]
+    # If the same line comes in two loads, the earlier load has the greater precedence.
+    stored = warehouse.table(SILVER, "stg_transactions_current", LAYER)
+    table = FoldedTable(stored, ["transaction_id"], greatest=[*_ARRIVAL, "precedence", "load_no", *values])
     set_aside = warehouse.table(SILVER, "stg_transactions_set_aside", "load_no")
-
-    def keep_last(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
-        return greatest_rows(both, ["transaction_id"], [*_ARRIVAL, "_stored"]).drop("_stored")
-
     with cached(parse_for_merging(lines).withColumn("load_no", F.lit(load_no))) as parsed:
         set_aside.replace([load_no], parsed.where(~is_filled("transaction_id")).select(*lines.columns, "load_no"))
-        changes = parsed.where(is_filled("transaction_id")).select(
-            *STAGED_COLUMNS, "load_no", *_ARRIVAL, month_of(landing_day()).alias("landed_month")
-        )
-        table.create_if_missing(changes.schema)
-        merge_by_key(table, changes, ["transaction_id"], keep_last)
-    return table.read()
+        table.add(parsed.where(is_filled("transaction_id")).withColumn("precedence", F.lit(-load_no)))
+    return table.read().select(*STAGED_COLUMNS, "load_no", *_ARRIVAL)
 
 
 def stg_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,8 @@ from ledgerhouse.sources.table import StoredTable
 
 BRONZE, SILVER, GOLD, VIEWS = LAYERS = ("bronze", "silver", "gold", "views")
 
-# The folder, beside the layers, of the findings and verdicts of data tests.
-AUDITS = "audits"
+# The folders, beside the layers, of the findings and verdicts of data tests, of reports, and of learned models.
+AUDITS, REPORTS, MODELS = "audits", "reports", "models"
 
 
 @dataclass(frozen=True)
@@ -24,13 +25,15 @@ class Warehouse:
     """A folder of tables in four layers: raw feeds, histories, monthly tables and views.
 
     A layer is published in its entry of `layer_schemas`, else in `schema`, else in the session's default
-    schema. A schema that is missing is created.
+    schema. Each may be written `catalog.schema`. A schema that is missing is created.
     """
 
     spark: SparkSession
     root: str
     schema: str | None = None
     layer_schemas: Mapping[str, str] = field(default_factory=dict)
+    _tables: dict[tuple, StoredTable] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _runs: list[None] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -44,7 +47,32 @@ class Warehouse:
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
         """The stored table `name`, whether or not it exists yet."""
-        return StoredTable(self.spark, self.folder(layer, name), partition_by)
+        key = (layer, name, partition_by)
+        if key not in self._tables:
+            self._tables[key] = StoredTable(self.spark, self.folder(layer, name), partition_by)
+        return self._tables[key]
+
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table that exists in the layers, audits and reports, apart from the landing zone."""
+        found = [(place, self.table(*place)) for place in self._table_places()]
+        return [self.table(*place, table.stored_partition_column()) for place, table in found if table.exists()]
+
+    @contextmanager
+    def run(self) -> Iterator[None]:
+        """A run of loads. When it ends, the files that it has both written and replaced are deleted.
+
+        Files of earlier runs, which others may still be reading, are only listed by `retired_folders`.
+        A run inside another is part of that one.
+        """
+        for table in [] if self._runs else list(self._tables.values()):
+            table.begin_run()
+        self._runs.append(None)
+        try:
+            yield
+        finally:
+            self._runs.pop()
+        for table in [] if self._runs else list(self._tables.values()):
+            table.drop_superseded()
 
     def landing_zone(self) -> LandingZone:
         """Where the rows landed from JSON files are kept."""
@@ -58,8 +86,9 @@ class Warehouse:
 
     def retired_folders(self) -> list[str]:
         """All folders that later writes have replaced, or that stopped writes have left behind."""
-        retired = self.landing_zone().retired_folders()
-        for layer in (SILVER, GOLD, AUDITS):
-            for name in Location(self.spark, self.folder(layer, "")).children():
-                retired += self.table(layer, name).retired_folders()
-        return retired
+        of_tables = [folder for place in self._table_places() for folder in self.table(*place).retired_folders()]
+        return self.landing_zone().retired_folders() + of_tables
+
+    def _table_places(self) -> list[tuple[str, str]]:
+        layers = (BRONZE, SILVER, GOLD, AUDITS, REPORTS)
+        return [(layer, name) for layer in layers for name in Location(self.spark, self.folder(layer, "")).children()]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.quoting import quoted_name, quoted_text
 from ledgerhouse.session import scratch_folder
-from ledgerhouse.sources.feeds import BRONZE_FEEDS, MESSAGES
+from ledgerhouse.sources.feeds import BRONZE_FEEDS, MESSAGES, Sources
 from ledgerhouse.sources.files import Location
 
 
@@ -27,18 +27,22 @@ class ExternalSource:
 
 
 def schema_name(spark: SparkSession, schema: str | None) -> str:
-    """The named schema, trimmed but otherwise as written, or else the session's default one."""
+    """The named schema or `catalog.schema`, trimmed but otherwise as written, or else the session's default one."""
     return (schema or "").strip() or spark.catalog.currentDatabase()
 
 
 def table_name(spark: SparkSession, schema: str | None, table: str) -> str:
     """The qualified name of a table, ready for use in SQL."""
-    return f"{quoted_name(schema_name(spark, schema))}.{quoted_name(table)}"
+    return f"{_quoted_schema(spark, schema)}.{quoted_name(table)}"
+
+
+def _quoted_schema(spark: SparkSession, schema: str | None) -> str:
+    return ".".join(map(quoted_name, schema_name(spark, schema).split(".")))
 
 
 def create_schema(spark: SparkSession, schema: str | None, location: str | None = None) -> None:
     """Create the schema unless it exists."""
-    name = quoted_name(schema_name(spark, schema))
+    name = _quoted_schema(spark, schema)
     if not spark.catalog.databaseExists(name):
         where = f"LOCATION {quoted_text(str(Location(spark, location)))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {where}")
@@ -59,20 +63,26 @@ def register_external(
     return {source.name: _register(spark, source, schema) for source in chosen if source.location}
 
 
-def _register(spark: SparkSession, source: ExternalSource, schema: str | None) -> str:
-    name = table_name(spark, schema, source.name)
+def unregister(spark: SparkSession, name: str) -> None:
+    """Free a qualified name that a view or an external table has. No files are touched."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+        if kind is None:
             raise ValueError(f"{name} is not an external table; dropping it could delete data")
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP {kind} {name}")
+
+
+def _register(spark: SparkSession, source: ExternalSource, schema: str | None) -> str:
+    name = table_name(spark, schema, source.name)
+    unregister(spark, name)
     # The catalog would take a relative path as relative to the schema's folder.
     spark.catalog.createTable(name, str(Location(spark, source.location)), source.file_format, source.schema)
     return name
 
 
-def bronze_sources(data_dir: str) -> list[ExternalSource]:
-    """The four bronze feeds under `data_dir`, and the JSON messages, which are not registered."""
-    feeds = [ExternalSource(feed.name, feed.schema, feed.location(data_dir)) for feed in BRONZE_FEEDS]
+def bronze_sources(sources: Sources) -> list[ExternalSource]:
+    """The four bronze feeds in `sources`, and the JSON messages, which are not registered."""
+    feeds = [ExternalSource(feed.name, feed.schema, feed.location(sources)) for feed in BRONZE_FEEDS]
     return [*feeds, ExternalSource(MESSAGES.name, MESSAGES.schema)]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from ledgerhouse.sources.files import Location
 # modification time is a week behind the others, which would silently lose a late delivery.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
 
+# Where the feeds are: one folder for all, or the path of each by its name.
+Sources = str | Mapping[str, str]
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -37,21 +41,21 @@ class Feed:
         """The column names in declared order, which is also the order that breaks ties."""
         return self.schema.fieldNames()
 
-    def location(self, data_dir: str) -> str:
+    def location(self, sources: Sources) -> str:
         """Where the feed's files are."""
-        return f"{data_dir.rstrip('/')}/{self.stored_as}.parquet"
+        return f"{sources.rstrip('/')}/{self.stored_as}.parquet" if isinstance(sources, str) else sources[self.name]
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, sources: Sources) -> DataFrame:
         """All rows, bound to the declared schema by name.
 
         A column that a file lacks reads as null, and one that is not declared is ignored.
         """
-        path = self.location(data_dir)
+        path = self.location(sources)
         return self._spread_json(spark.read.schema(self.schema).parquet(path), path)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, spark: SparkSession, sources: Sources) -> DataFrame:
         """The same rows as a stream, in which each file arrives once."""
-        path = self.location(data_dir)
+        path = self.location(sources)
         reader = spark.readStream.schema(self.schema).options(**STREAM_OPTIONS)
         # The file source takes only folders and patterns, so a lone file is named by a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path
@@ -93,6 +97,7 @@ _COLUMNS = StructType(
         _column("landed_at", TimestampNTZType(), "When the file arrived, in UTC"),
         _column("feed", StringType(), "The feed that the file was delivered for"),
         _column("json_payload", StringType(), "The line as it was sent"),
+        _column("resend_no", LongType(), "Which correction of that date's snapshot, from 1"),
     ]
 )
 
@@ -137,6 +142,13 @@ LANDING_LINES = Feed(
     key=("file_name", "line_no"),
     schema=_schema("file_name line_no landed_at feed json_payload"),
 )
+CUSTOMER_CORRECTIONS = Feed(
+    name="customer_corrections",
+    stored_as="customer_corrections",
+    key=("cust_id",),
+    schema=_schema("cust_id cust_no cust_name record_date cust_join_date resend_no"),
+)
+BRANCH_CUSTOMERS = Feed(name="branch_customers", stored_as="branch_customers", key=("cust_id",), schema=CUSTOMERS.schema)
 
 MASTER_FEEDS = (CUSTOMERS, ACCOUNTS, LINKS)
 BRONZE_FEEDS = (*MASTER_FEEDS, TRANSACTIONS)

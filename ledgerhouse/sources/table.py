@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerhouse.functions.quoting import column_list, quoted_name, quoted_text
 from ledgerhouse.session import literal_frame
-from ledgerhouse.sources.catalog import table_name
+from ledgerhouse.sources.catalog import schema_name, table_name
 from ledgerhouse.sources.files import Location
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The query by which a table is published as it is stored.
+EVERY_ROW = "SELECT * FROM {rows}"
+
 Progress = Mapping[str, Any] | None
 
 _WRITE_ID = "write_id"
@@ -39,6 +42,7 @@ class _Version:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
+    views: dict[str, list[str]] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -54,11 +58,21 @@ class StoredTable:
         self._location = Location(spark, path)
         self.path = str(self._location)
         self._last_seen = _Version()
+        self._own_writes: set[str] = set()
+        self._shown: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._current().number > 0
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._existing().schema)
+
+    def stored_partition_column(self) -> str | None:
+        """The column by which the current files are partitioned, for callers that do not know the table."""
+        return next((folder.split("/")[1].split("=")[0] for folder in self._current().folders if "/" in folder), None)
+
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text. Without a partition column, each write is one."""
         return sorted(set(map(_partition_of, self._current().folders)))
@@ -104,17 +118,54 @@ class StoredTable:
         chosen = self.partitions() if partitions is None else list(partitions)
         self.replace(chosen, self.read(chosen).hint("rebalance", *filter(None, [self.partition_by])))
 
-    def publish(self, schema: str | None, name: str) -> str:
-        """Show the current rows in the catalog as `schema.name`, and return that qualified name.
+    def publish(self, schema: str | None, name: str, query: str = EVERY_ROW) -> str:
+        """Show the rows in the catalog as `schema.name`, now and after every later change. Returns that name.
 
-        The name is a view over an external table of all writes, so readers switch in one step and
-        their filters on the partition column still prune folders. Another path or other columns get
-        an external table of their own.
+        The name is a view, with `query`, over an external table of all writes, so readers switch in one step
+        and their filters on the partition column still prune folders.
         """
-        version = self._existing()
+        version, view = self._existing(), table_name(self.spark, schema, name)
+        views = {**version.views, view: [schema_name(self.spark, schema), name, query]}
+        if views != version.views:
+            self._save(replace(version, number=version.number + 1, views=views))
+        if self._shown.get(view) != self._last_seen.number or not self.spark.catalog.tableExists(view):
+            self._show(view)
+        return view
+
+    def is_published(self) -> bool:
+        """Whether the session's catalog shows the table."""
+        return any(map(self.spark.catalog.tableExists, self._current().views))
+
+    def retired_folders(self) -> list[str]:
+        """The folders that the table no longer uses, for a retention job to delete between loads."""
+        return [f"{self.path}/{folder}" for folder in self._retired()]
+
+    def begin_run(self) -> None:
+        """From here on, count the writes made through this object as those of the current run."""
+        self._own_writes.clear()
+
+    def drop_superseded(self) -> None:
+        """Delete the folders that the current run has both written and replaced."""
+        for folder in self._retired() if len(self._own_writes) > 1 else []:
+            if folder.split("/")[0] in self._own_writes:
+                (self._location / folder).delete()
+                self._own_writes.discard(folder)
+
+    def _retired(self) -> list[str]:
+        in_use = set(self._current().folders)
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        retired = set(self._location.children()) - writes_in_use
+        for write in writes_in_use - in_use:
+            retired |= set(self._partition_folders(write)) - in_use
+        return [folder for folder in sorted(retired) if folder.startswith(f"{_WRITE_ID}=")]
+
+    def _show(self, view: str) -> None:
+        """Point the view at the current folders. Another path or other columns get an external table of their own."""
+        version = self._last_seen
+        schema, name, query = version.views[view]
         columns = StructType.fromJson(version.schema)
         layout = zlib.crc32(f"{self.path} {columns.simpleString()}".encode())
-        view, files = (table_name(self.spark, schema, each) for each in (name, f"{name}_files_{layout:08x}"))
+        files = table_name(self.spark, schema, f"{name}_files_{layout:08x}")
         keys = column_list(key for key in (_WRITE_ID, self.partition_by) if key)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({_with_write_id(columns).toDDL()}) USING parquet"
@@ -125,24 +176,18 @@ class StoredTable:
             added = " ".join(f"PARTITION ({', '.join(terms)})" for terms in current)
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
         condition = " OR ".join(map(" AND ".join, current)).replace(f"= '{NULL_PARTITION}'", "IS NULL") or "false"
-        selected = column_list(columns.names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {selected} FROM {files} WHERE {condition}")
-        return view
-
-    def retired_folders(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to delete between loads."""
-        in_use = set(self._current().folders)
-        writes_in_use = {folder.split("/")[0] for folder in in_use}
-        retired = set(self._location.children()) - writes_in_use
-        for write in writes_in_use - in_use:
-            retired |= set(self._partition_folders(write)) - in_use
-        return [f"{self.path}/{folder}" for folder in sorted(retired) if folder.startswith(f"{_WRITE_ID}=")]
+        rows = f"(SELECT {column_list(columns.names)} FROM {files} WHERE {condition})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.replace('{rows}', rows)}")
+        self._shown[view] = version.number
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], progress: dict[str, Any]) -> None:
         with self._location.new_folder(f"{_WRITE_ID}=") as write:
             rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         added = self._partition_folders(write) if self.partition_by else [write]
-        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress))
+        self._own_writes.add(write)
+        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress, self._last_seen.views))
+        for view in filter(self.spark.catalog.tableExists, self._last_seen.views):
+            self._show(view)
 
     def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self._location / write).children()]

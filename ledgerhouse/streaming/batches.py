@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhouse.operators.merge import FoldedTable
 from ledgerhouse.sources.table import StoredTable
 
 
@@ -27,7 +28,7 @@ class Batch:
         """What a table saves with the change that this batch makes."""
         return {"batch": self.number}
 
-    def is_new_to(self, table: StoredTable) -> bool:
+    def is_new_to(self, table: StoredTable | FoldedTable) -> bool:
         """Whether the table has yet to receive this batch."""
         return last_batch(table) < self.number
 
@@ -36,19 +37,24 @@ class Batch:
         if self.is_new_to(table):
             table.append(rows, self.progress)
 
+    def add_once(self, table: FoldedTable, rows: DataFrame) -> None:
+        """Fold `rows` in as this batch's change to the table, unless that has been done."""
+        if self.is_new_to(table):
+            table.add(rows, self.progress)
+
 
-def last_batch(table: StoredTable) -> int:
+def last_batch(table: StoredTable | FoldedTable) -> int:
     """The id of the last batch that the table received, -1 if none."""
     return table.progress().get("batch", -1)
 
 
 def start_batches(
-    stream: DataFrame, bookmark: str, handle: Callable[[Batch], None], every: str | None = None, mode: str = "append"
+    stream: DataFrame, bookmark: str, handle: Callable[[Batch], None], every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch to `handle`, remembering in the folder `bookmark` what has been read.
 
     The query works off what has arrived and ends; with an interval such as "5 minutes" it keeps running.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", bookmark)
+    writer = stream.writeStream.option("checkpointLocation", bookmark)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda rows, number: handle(Batch(rows, number))).start()

@@ -22,13 +22,12 @@ class SnapshotHistory(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, history: History, rows: DataFrame):
-        self.warehouse = warehouse
         self.history = history
         self.snapshots = warehouse.table(SILVER, f"{history.name}_snapshots", "record_date")
         versions = HistoryTable(warehouse, history)
         versions.create_if_missing()
         usable = rows.where(none_null(*history.spec.keys, "record_date"))
-        super().__init__(warehouse, history.name, usable, versions.table)
+        super().__init__(warehouse, SILVER, history.name, usable, versions.table)
 
     def apply(self, batch: Batch) -> None:
         batch.append_once(self.snapshots, batch.rows)

@@ -1,8 +1,7 @@
 """What the streaming jobs have in common.
 
-The feeds may be late by any amount, so no watermark could ever clear a state store. Jobs with an
-unbounded set of keys therefore keep their state in the table they maintain, and each micro-batch
-reads and rewrites only the partitions that it affects.
+The feeds may be late by any amount, so no watermark could ever clear a state store. The jobs therefore keep
+their state in the table they maintain, and what a micro-batch writes follows its own size.
 """
 
 from __future__ import annotations
@@ -12,20 +11,22 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhouse.operators.merge import FoldedTable
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.sources.table import StoredTable
 from ledgerhouse.streaming.batches import Batch, start_batches
 
 
 class StreamJob(ABC):
-    """A stream, the table that it keeps current, and its bookmark in the warehouse.
+    """A stream, the table that it keeps current and publishes in its layer's schema, and its bookmark in the warehouse.
 
     Started again on the same warehouse, a job carries on where it stopped.
     """
 
-    output_mode = "append"
-
-    def __init__(self, warehouse: Warehouse, name: str, stream: DataFrame, table: StoredTable):
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, stream: DataFrame, table: StoredTable | FoldedTable):
+        self.warehouse = warehouse
+        self.layer = layer
+        self.name = name
         self.stream = stream
         self.table = table
         self.bookmark = warehouse.folder("bookmarks", name)
@@ -36,9 +37,11 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job: until the backlog is done, or for good with an interval such as "5 minutes"."""
-        return start_batches(self.stream, self.bookmark, self.apply, every, self.output_mode)
+        self.table.publish(self.warehouse.schema_of(self.layer), self.name)
+        return start_batches(self.stream, self.bookmark, self.apply, every)
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived since the last run, and return the table."""
-        self.start().awaitTermination()
+        with self.warehouse.run():
+            self.start().awaitTermination()
         return self.table.read()

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.nulls import none_null
-from ledgerhouse.operators.merge import append_unseen
-from ledgerhouse.operators.skew import lookup_join
+from ledgerhouse.operators.merge import LAYER, FoldedTable, append_unseen
+from ledgerhouse.operators.skew import broadcast_if_small, lookup_join
 from ledgerhouse.plans.staging import STAGED_COLUMNS, is_filled, landing_day, parse_for_merging, parse_messages
 from ledgerhouse.plans.warehouse import GOLD, SILVER, Warehouse
-from ledgerhouse.session import cached, in_parallel
+from ledgerhouse.session import cached
 from ledgerhouse.sources.feeds import MESSAGES, TRANSACTIONS
 from ledgerhouse.streaming.batches import Batch
 from ledgerhouse.streaming.jobs import StreamJob
@@ -30,7 +30,7 @@ class DistinctMessages(StreamJob):
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, name: str = "stg_transactions_distinct"):
         parsed = parse_for_merging(lines).withColumn("posted_month", month_of("transaction_date"))
-        super().__init__(warehouse, name, parsed, warehouse.table(SILVER, name, "posted_month"))
+        super().__init__(warehouse, SILVER, name, parsed, warehouse.table(SILVER, name, "posted_month"))
         self.set_aside = warehouse.table(SILVER, f"{name}_set_aside")
         self.table.create_if_missing(parsed.select(*STAGED_COLUMNS, "posted_month").schema)
 
@@ -47,51 +47,40 @@ def is_late() -> Column:
     return F.datediff(landing_day(), "transaction_date") > DAYS_UNTIL_LATE
 
 
-class DailyTotals(StreamJob):
-    """Counts and exact sums per posting day and type, on time and late.
+def daily_totals(messages: DataFrame) -> DataFrame:
+    """Counts and exact sums of parsed messages per posting day and type, on time and late."""
+    measures = []
+    for label, chosen in (("on_time", ~is_late()), ("late", is_late())):
+        measures.append(F.count_if(chosen).alias(f"{label}_count"))
+        measures.append(sum_or_zero(F.when(chosen, F.col("amount"))).alias(f"{label}_amount"))
+    return messages.groupBy("transaction_date", "transaction_type").agg(*measures)
 
-    There are only a few rows per day, so Spark's state store holds them all and the table is rewritten.
-    """
 
-    output_mode = "complete"
+class DailyTotals(StreamJob):
+    """Keeps the `daily_totals` current, and diverts the late messages to a table of their own."""
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, name: str = "daily_totals"):
-        measures = []
-        for label, chosen in (("on_time", ~is_late()), ("late", is_late())):
-            measures.append(F.count_if(chosen).alias(f"{label}_count"))
-            measures.append(sum_or_zero(F.when(chosen, F.col("amount"))).alias(f"{label}_amount"))
-        dated = parse_messages(lines).where(F.col("transaction_date").isNotNull())
-        totals = dated.groupBy("transaction_date", "transaction_type").agg(*measures)
-        super().__init__(warehouse, name, totals, warehouse.table(GOLD, name))
-        self.table.create_if_missing(totals.schema)
+        dated = parse_messages(lines).select(*MESSAGES.columns, *STAGED_COLUMNS)
+        totals = daily_totals(dated)
+        table = FoldedTable(warehouse.table(GOLD, name, LAYER), totals.columns[:2], summed=totals.columns[2:])
+        table.create_if_missing(totals.schema)
+        super().__init__(warehouse, GOLD, name, dated, table)
+        self.late = warehouse.table(SILVER, "late_messages")
 
     def apply(self, batch: Batch) -> None:
-        self.table.overwrite(batch.rows)
-
-
-class LateMessages(StreamJob):
-    """Diverts the messages that land after their posting day was closed to a table of their own."""
-
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, name: str = "late_messages"):
-        late = parse_messages(lines).where(is_late()).select(*MESSAGES.columns, *STAGED_COLUMNS)
-        super().__init__(warehouse, name, late, warehouse.table(SILVER, name))
-        self.table.create_if_missing(late.schema)
-
-    def apply(self, batch: Batch) -> None:
-        batch.append_once(self.table, batch.rows)
+        with cached(batch.rows.withColumn("json_payload", F.when(is_late(), F.col("json_payload")))) as parsed:
+            batch.append_once(self.late, parsed.where(is_late()))
+            batch.add_once(self.table, daily_totals(parsed.where(F.col("transaction_date").isNotNull())))
 
 
 class FeedMatch(StreamJob):
     """Keeps, for each message, how many typed deliveries of its transaction came within three days.
 
-    Either side may come first, by any margin. Deliveries are kept as id and day, and each micro-batch
-    matches again only the months of landing that its messages or deliveries can reach.
+    Either side may come first, by any margin, so both are kept as id and day, by week. A micro-batch matches again
+    only its own ids, in the weeks around its days. Confirmations only grow, so the greatest count is the true one.
     """
 
-    _SCHEMA = (
-        "file_name string, line_no bigint, transaction_id string, day date, landed_month date,"
-        " confirmations bigint, confirmed_on date"
-    )
+    _SCHEMA = "file_name string, line_no bigint, transaction_id string, confirmations bigint, confirmed_on date"
 
     def __init__(self, warehouse: Warehouse, lines: DataFrame, deliveries: DataFrame, name: str = "feed_matches"):
         messages = parse_messages(lines).where(is_filled("transaction_id"))
@@ -101,25 +90,29 @@ class FeedMatch(StreamJob):
         both = messages.withColumn("is_message", F.lit(True)).unionByName(
             dated.withColumn("is_message", F.lit(False)), allowMissingColumns=True
         )
-        super().__init__(warehouse, name, both, warehouse.table(SILVER, name, "landed_month"))
-        self.deliveries = warehouse.table(SILVER, f"{name}_deliveries")
-        self.table.create_if_missing(StructType.fromDDL(self._SCHEMA))
+        schema = StructType.fromDDL(self._SCHEMA)
+        table = FoldedTable(warehouse.table(SILVER, name, LAYER), schema.names[:2], greatest=schema.names[2:])
+        table.create_if_missing(schema)
+        super().__init__(warehouse, SILVER, name, both, table)
+        self.seen = warehouse.table(SILVER, f"{name}_seen", "week")
 
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.table):
             return
         with cached(batch.rows) as rows:
-            batch.append_once(self.deliveries, rows.where("NOT is_message").select("transaction_id", "day"))
-            reached = rows.select(_months_in_reach().alias("month")).selectExpr("string(month)")
-            months = [month for (month,) in reached.distinct().collect()]
-            arrived = rows.where("is_message").drop("is_message").withColumn("landed_month", month_of("day"))
-            messages = self.table.read(months).select(*arrived.columns).union(arrived)
-            first, last = messages.agg(
-                F.date_sub(F.min("day"), CONFIRMATION_DAYS).cast("string"),
-                F.date_add(F.max("day"), CONFIRMATION_DAYS).cast("string"),
-            ).first()
-            in_reach = self.deliveries.read().where(F.col("day").between(first, last))
-            self.table.replace(months, confirm(messages, in_reach), batch.progress)
+            batch.append_once(self.seen, rows.withColumn("week", _week_of(0)).hint("rebalance", "week"))
+            # A delivery reaches messages three days away, whose other deliveries lie up to three days further.
+            around = F.explode(F.array(*[_week_of(2 * CONFIRMATION_DAYS * side) for side in (-1, 0, 1)]))
+            weeks = [week for (week,) in rows.select(around).distinct().collect()]
+            ids = broadcast_if_small(rows.select("transaction_id").distinct(), rows.count())
+            with cached(self.seen.read(weeks).join(ids, "transaction_id", "left_semi")) as near:
+                messages = near.where("is_message").withColumn("landed_month", month_of("day"))
+                self.table.add(confirm(messages, near.where("NOT is_message")), batch.progress)
+
+
+def _week_of(days_later: int) -> Column:
+    """The number of the week in which the day so long after `day` lies."""
+    return F.floor((F.unix_date("day") + days_later) / 7).cast("int")
 
 
 def confirm(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -154,13 +147,11 @@ def stream_stg_transactions(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_daily_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the messages into totals per posting day, and the late ones into a table of their own."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = MESSAGES.stream(spark, data_dir)
-    totals, _ = in_parallel(spark, StreamJob.catch_up, [DailyTotals(warehouse, lines), LateMessages(warehouse, lines)])
-    return totals
+    return DailyTotals(warehouse, MESSAGES.stream(spark, data_dir)).catch_up()
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the messages and the typed feed side by side, and show which messages are confirmed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     job = FeedMatch(warehouse, MESSAGES.stream(spark, data_dir), TRANSACTIONS.stream(spark, data_dir))
-    return job.catch_up().drop("day", "landed_month")
+    return job.catch_up()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR_END
 from ledgerhouse.functions.banking import FLOW_COLUMNS, flow_totals, is_active_retail, is_debit_or_credit, sums
 from ledgerhouse.functions.dates import MONTH, month_of
-from ledgerhouse.operators.merge import add_totals, merge_by_key
+from ledgerhouse.operators.merge import LAYER, FoldedTable
 from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.operators.snapshots import snapshot
 from ledgerhouse.plans.monthly import transaction_totals
@@ -26,12 +26,13 @@ class LiveMonthlyTotals(StreamJob):
 
     def __init__(self, warehouse: Warehouse, deliveries: DataFrame, name: str = "live_monthly_transactions"):
         posted = deliveries.where(F.col("tran_date").isNotNull()).drop("record_date")
-        super().__init__(warehouse, name, posted, warehouse.table(GOLD, name, MONTH))
-        self.table.create_if_missing(transaction_totals(posted).schema)
+        keys, measures = [MONTH, "acct_id", "tran_type"], ["total_trans_count", "total_amount"]
+        table = FoldedTable(warehouse.table(GOLD, name, LAYER), keys, summed=measures)
+        table.create_if_missing(transaction_totals(posted).schema)
+        super().__init__(warehouse, GOLD, name, posted, table)
 
     def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.table):
-            add_totals(self.table, transaction_totals(batch.rows), [MONTH, "acct_id", "tran_type"], batch.progress)
+        batch.add_once(self.table, transaction_totals(batch.rows))
 
 
 class LiveCustomerFlows(StreamJob):
@@ -42,13 +43,13 @@ class LiveCustomerFlows(StreamJob):
 
     def __init__(self, warehouse: Warehouse, deliveries: DataFrame, holdings: DataFrame, name: str = "live_cust_agg"):
         counted = deliveries.where(F.col("tran_date").isNotNull() & is_debit_or_credit()).drop("record_date")
-        super().__init__(warehouse, name, counted, warehouse.table(GOLD, name, MONTH))
         self.holdings = holdings.select("cust_id", "acct_id")
-        self.table.create_if_missing(self._per_customer(counted).schema)
+        table = FoldedTable(warehouse.table(GOLD, name, LAYER), [MONTH, "cust_id"], summed=FLOW_COLUMNS)
+        table.create_if_missing(self._per_customer(counted).schema)
+        super().__init__(warehouse, GOLD, name, counted, table)
 
     def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.table):
-            add_totals(self.table, self._per_customer(batch.rows), [MONTH, "cust_id"], batch.progress)
+        batch.add_once(self.table, self._per_customer(batch.rows))
 
     def _per_customer(self, deliveries: DataFrame) -> DataFrame:
         flows = deliveries.groupBy(month_of("tran_date").alias(MONTH), "acct_id").agg(*flow_totals(F.col("amount")))
@@ -59,25 +60,16 @@ class CurrentTransactions(StreamJob):
     """Keeps each transaction's latest version and the number of its deliveries, in whatever order they come."""
 
     def __init__(self, warehouse: Warehouse, deliveries: DataFrame, name: str = "current_transactions"):
-        counted = deliveries.select(
-            *TRANSACTIONS.columns,
-            F.lit(1).cast("bigint").alias("delivery_count"),
-            month_of("record_date").alias("delivered_month"),
-        )
-        super().__init__(warehouse, name, counted, warehouse.table(SILVER, name, "delivered_month"))
+        counted = deliveries.select(*TRANSACTIONS.columns, F.lit(1).cast("bigint").alias("delivery_count"))
+        version = [column for column in TRANSACTIONS.columns if column != "tran_id"]
+        table = FoldedTable(warehouse.table(SILVER, name, LAYER), ["tran_id"], version, summed=["delivery_count"])
+        table.create_if_missing(counted.schema)
+        super().__init__(warehouse, SILVER, name, counted, table)
         self.set_aside = warehouse.table(SILVER, f"{name}_set_aside")
-        self.table.create_if_missing(counted.schema)
 
     def apply(self, batch: Batch) -> None:
         batch.append_once(self.set_aside, batch.rows.where("tran_id IS NULL").select(*TRANSACTIONS.columns))
-        if batch.is_new_to(self.table):
-            merge_by_key(self.table, batch.rows.where("tran_id IS NOT NULL"), ["tran_id"], _keep_latest, batch.progress)
-
-
-def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    version = F.struct(*[column for column in TRANSACTIONS.columns if column != "tran_id"], "delivered_month")
-    merged = stored.unionByName(arrived).groupBy("tran_id").agg(F.max(version).alias("latest"), *sums("delivery_count"))
-    return merged.select("tran_id", "latest.*", "delivery_count")
+        batch.add_once(self.table, batch.rows.where("tran_id IS NOT NULL"))
 
 
 def stream_monthly_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

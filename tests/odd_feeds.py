@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerhouse.sources.feeds import (
     ACCOUNTS,
     BRONZE_FEEDS,
+    CUSTOMER_CORRECTIONS,
     CUSTOMERS,
     LANDING_LINES,
     LINKS,
@@ -62,7 +63,7 @@ BROKEN_PAYLOADS = [
 
 
 def odd_feeds(seed: int = 7) -> dict[Feed, list[tuple]]:
-    """The rows of all six tables."""
+    """The rows of all the tables."""
     draw = random.Random(seed)
     rows = {
         CUSTOMERS: _customers(draw),
@@ -73,7 +74,13 @@ def odd_feeds(seed: int = 7) -> dict[Feed, list[tuple]]:
     for feed_rows in rows.values():
         feed_rows += draw.choices(feed_rows, k=len(feed_rows) // 10)
         draw.shuffle(feed_rows)
-    return rows | {MESSAGES: _messages(draw, rows[TRANSACTIONS]), LANDING_LINES: _landing_lines(draw, rows)}
+    lines = {MESSAGES: _messages(draw, rows[TRANSACTIONS]), LANDING_LINES: _landing_lines(draw, rows)}
+    # An account that is never used, and ids that no master feed has.
+    year_end = date(2024, 12, 31)
+    rows[ACCOUNTS].append(("idle", year_end, date(2020, 1, 1), "9-9", "Savings", "Basic", "Y", "Y", "Single"))
+    rows[LINKS] += [(year_end, "idle", "nobody"), (None, "nowhere", "C3")]
+    rows[TRANSACTIONS].append((year_end, "stray", "nowhere", "Debit", 1.0, year_end))
+    return rows | lines | {CUSTOMER_CORRECTIONS: _corrections(draw)}
 
 
 def write_feeds(folder: Path, feeds: Mapping[Feed, Sequence[tuple]], part: int = 0) -> str:
@@ -108,6 +115,13 @@ def _customers(draw: random.Random) -> list[tuple]:
     return [*rows, ("C2", "02", "Early", date(1582, 10, 10), date.min)]
 
 
+def _corrections(draw: random.Random) -> list[tuple]:
+    """Two resends of the first snapshot, of two neighbouring ones and of the last, and of a date that is new."""
+    days = {SNAPSHOT_DATES[number]: SNAPSHOT_DATES[number] for number in (0, 5, 6, -2, -1)}
+    days |= {SNAPSHOT_DATES[8]: date(2024, 10, 20), None: None}
+    return [(*row[:3], days[row[3]], row[4], resend) for resend in (2, 1) for row in _customers(draw) if row[3] in days]
+
+
 def _accounts(draw: random.Random) -> list[tuple]:
     choices = [
         [date(1900, 1, 1), date(2024, 10, 2), date(2024, 10, 3), None],

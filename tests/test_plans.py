@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgerhouse import session
 from ledgerhouse.functions.dates import MONTH
-from ledgerhouse.operators import scd2, skew
+from ledgerhouse.operators import periods, scd2, skew
 from ledgerhouse.operators.dedupe import latest_rows
+from ledgerhouse.operators.ranking import first_per_group
 from ledgerhouse.operators.scd2 import HistorySpec
-from ledgerhouse.operators.snapshots import SnapshotCalendar
+from ledgerhouse.operators.snapshots import SnapshotCalendar, calendar_and_hot_keys
 from ledgerhouse.plans.history_table import DIM_ACCOUNTS
 from ledgerhouse.plans.mart import cust_agg_transactions, customer_mart
-from ledgerhouse.plans.monthly import MONTHLY_TRANSACTIONS
+from ledgerhouse.plans.monthly import MONTHLY_ACCOUNTS, MONTHLY_TRANSACTIONS
 from ledgerhouse.plans.staging import rejected_messages
 from ledgerhouse.reports.accounts import account_month_movements
 from ledgerhouse.reports.transactions import audit_sample, transactions_point_in_time
@@ -133,6 +134,16 @@ def test_a_month_of_transactions_is_filtered_and_pruned_at_the_scan(spark, small
     assert "record_date" not in plan
 
 
+def test_a_month_of_accounts_skips_later_snapshots_at_the_scan(spark, small_dir):
+    plan = final_plan(MONTHLY_ACCOUNTS.from_feed(spark, small_dir, [date(2024, 2, 1)]))
+    assert "LessThanOrEqual(record_date,2024-03-01)" in plan
+
+
+def test_one_scan_finds_both_the_calendar_and_the_hot_keys(skewed):
+    assert calendar_and_hot_keys(skewed, ["k"]) == (SnapshotCalendar.of(skewed), skew.HotKeys.of(skewed, ["k"]))
+    assert len(skew.HotKeys.of(skewed, ["k"]).hashes) == 1
+
+
 def test_only_the_snapshots_in_force_are_read(spark, small_dir):
     assert "In(record_date, [2024-01-26,2024-02-23," in final_plan(account_month_movements(spark, small_dir))
 
@@ -154,6 +165,23 @@ def test_point_in_time_is_a_plain_equi_join(spark, small_dir):
     assert len(joins) == 1 and joins[0].endswith("LeftOuter")
 
 
+def test_stray_dates_do_not_multiply_the_rows_of_a_point_in_time_join(spark, monkeypatch):
+    usual = spark.range(1, 500).selectExpr("id AS k", "DATE '2024-01-01' AS record_date")
+    strays = spark.range(3000).selectExpr("0", "if(id = 0, DATE '9999-12-31', DATE '2020-01-01' + int(id))")
+    events = spark.range(1000).selectExpr("id % 500 AS k", "if(id < 500, DATE '2024-06-01', DATE '9999-12-31') AS day")
+    lookups = []
+    monkeypatch.setattr(periods, "lookup_join", lambda *given: lookups.append(given[1]) or skew.lookup_join(*given))
+    found = periods.point_in_time_join(events, usual.union(strays), ["k"], "day", ["valid_from"])
+    assert dict(found.groupBy("valid_from").count().collect()) == {date(2024, 1, 1): 998, date(2024, 6, 1): 1, date.max: 1}
+    assert lookups[0].count() == 1000 and "Generate" not in final_plan(found)
+
+
+def test_the_first_rows_of_a_group_may_be_any_number(skewed):
+    firsts = first_per_group(skewed.where("k > 0"), ["record_date"], [F.desc("v")], 2000)
+    expected = skewed.where("k > 0").selectExpr("*", "rank() OVER (PARTITION BY record_date ORDER BY v DESC) AS place")
+    assert firsts.count() == 7 * 2000 and firsts.exceptAll(expected.where("place <= 2000")).isEmpty()
+
+
 def test_a_sample_is_cut_down_before_its_strata_are_shuffled(spark, small_dir):
     assert re.search(r"WindowGroupLimit.*50, Partial", final_plan(audit_sample(spark, small_dir)))
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.merge import add_totals, append_unseen, delete_insert, merge_by_key
+from ledgerhouse.operators.merge import append_unseen, delete_insert
 from ledgerhouse.plans.warehouse import GOLD, SILVER, Warehouse
 from ledgerhouse.session import literal_frame
 from ledgerhouse.sources.catalog import bronze_sources, register_external
@@ -109,18 +109,8 @@ def test_delete_insert_matches_whole_keys_within_the_partition(table, frame):
     assert table.read([1]).inputFiles() == other_files
 
 
-def test_a_merge_moves_keys_and_rewrites_only_their_partitions(table, frame):
-    table.overwrite(frame((1, "old", "", 1), (2, "moves", "", 1), (2, "stays", "", 1), (None, "undated", "", 1)))
-    old_files = table.read([1]).inputFiles()
-    changes = [(3, "moves", "", 2), (3, "undated", "", 2), (3, "new", "", 2)]
-    merge_by_key(table, frame(*changes), ["a"], lambda stored, changes: changes)
-    assert_same_rows(table.read(), [(1, "old", "", 1), (2, "stays", "", 1), *changes])
-    assert table.read([1]).inputFiles() == old_files
-
-
-def test_totals_and_unseen_rows_treat_null_as_a_value(table, frame):
-    for _ in range(2):
-        add_totals(table, frame((1, None, "x", 2), (1, "a", "x", None)), ["part", "a", "b"])
+def test_unseen_rows_treat_null_as_a_value(table, frame):
+    table.overwrite(frame((1, None, "x", 4), (1, "a", "x", None)))
     append_unseen(table, frame((1, None, "x", 4), (None, None, None, None), (None, None, None, None)))
     assert_same_rows(table.read(), [(1, None, "x", 4), (1, "a", "x", None), (None, None, None, None)])
 
