@@ -1,18 +1,13 @@
-"""What the models share: feature vectors in, probabilities out, and a place to be saved."""
+"""What the models share: feature vectors in, probabilities out."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.session import scratch_folder
-
-log = logging.getLogger(__name__)
-
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Add the vector `features`, from numbers or conditions. A null counts as 0."""
@@ -23,10 +18,3 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 def probability() -> Column:
     """The probability of the label 1, in rows that a classifier has scored."""
     return vector_to_array(F.col("probability"))[1]
-
-
-def model_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, for a model whose caller names none."""
-    path = f"{scratch_folder(spark)}/model"
-    log.info("saving the model in %s", path)
-    return path

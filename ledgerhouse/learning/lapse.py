@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,27 @@ from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import is_active, is_debit_or_credit
 from ledgerhouse.functions.dates import among_dates, between_dates, date_array, date_lit
 from ledgerhouse.functions.nulls import none_null
-from ledgerhouse.learning.features import model_folder, probability, with_features
+from ledgerhouse.learning.features import probability, with_features
+from ledgerhouse.learning.store import ModelStore
 from ledgerhouse.operators.dedupe import greatest_rows
 from ledgerhouse.operators.snapshots import SnapshotCalendar, labelled_snapshots
+from ledgerhouse.plans.warehouse import GOLD, Warehouse
 from ledgerhouse.session import checkpoint
 from ledgerhouse.sources.feeds import ACCOUNTS, TRANSACTIONS
+from ledgerhouse.sources.table import StoredTable
 
-# Activity is counted in this many windows before the day of prediction, each this many days long.
+# By default, activity is counted in this many windows before the day of prediction. Each is this many days long.
 WINDOWS = 6
 WINDOW_DAYS = 30
 
-# The training periods end this many days before the cut-off.
+# By default, the training periods end this many days before the cut-off.
 TRAINING_ENDS = (0, 14, 28)
 
 UNINFORMED_RISK = 0.5
 
+# The number of features beside the one for each window.
+_OTHER_FEATURES = 8
+
 
 def active_accounts(accounts: DataFrame, days: Sequence[date]) -> DataFrame:
     """The accounts that are active in the snapshots dated `days`."""
@@ -39,27 +46,27 @@ def active_accounts(accounts: DataFrame, days: Sequence[date]) -> DataFrame:
     return greatest_rows(rows, ["acct_id", "record_date"]).where(is_active())
 
 
-def lapse_features(accounts: DataFrame, transactions: DataFrame, days: Sequence[date]) -> DataFrame:
+def lapse_features(accounts: DataFrame, transactions: DataFrame, days: Sequence[date], windows: int) -> DataFrame:
     """`features` per `day` and account active on it, from nothing but what was delivered by that day."""
-    first = min(days) - timedelta(days=WINDOWS * WINDOW_DAYS)
+    first = min(days) - timedelta(days=windows * WINDOW_DAYS)
     recent = transactions.where(is_debit_or_credit() & between_dates("tran_date", first, max(days)))
     window = F.floor(F.datediff("day", "tran_date") / WINDOW_DAYS)
     activity = (
         recent.withColumn("day", F.explode(date_array(days)))
         .where(F.col("record_date") <= F.col("day"))
         .groupBy("acct_id", "day")
-        .agg(*[F.count_if(window == number).alias(f"window_{number}") for number in range(WINDOWS)])
+        .agg(*[F.count_if(window == number).alias(f"window_{number}") for number in range(windows)])
     )
-    counts = [F.coalesce(f"window_{number}", F.lit(0)) for number in range(WINDOWS)]
+    counts = [F.coalesce(f"window_{number}", F.lit(0)) for number in range(windows)]
     total = sum(counts)
     # How far the last windows fall short of an even spread, in standard deviations of a Poisson count.
-    shortfalls = [(total * last / WINDOWS - sum(counts[:last])) / F.sqrt(total + 1) for last in (1, 2, 3)]
+    shortfalls = [(total * last / windows - sum(counts[:last])) / F.sqrt(total + 1) for last in (1, 2, 3)]
     features = [
         *map(F.log1p, counts),
         *shortfalls,
         *[F.greatest(shortfall, F.lit(0.0)) for shortfall in shortfalls],
         total == 0,
-        F.datediff("day", "acct_open_date") < WINDOWS * WINDOW_DAYS,
+        F.datediff("day", "acct_open_date") < windows * WINDOW_DAYS,
     ]
     active = active_accounts(accounts, days).withColumnRenamed("record_date", "day")
     described = with_features(active.join(activity, ["acct_id", "day"], "left"), features)
@@ -74,19 +81,28 @@ def with_outcome(rows: DataFrame, accounts: DataFrame, periods: dict[date, date]
 
 
 def learn_lapse_model(
-    accounts: DataFrame, transactions: DataFrame, cut_off: date, horizon: timedelta
+    accounts: DataFrame,
+    transactions: DataFrame,
+    cut_off: date,
+    horizon: timedelta,
+    windows: int = WINDOWS,
+    training_ends: Sequence[int] = TRAINING_ENDS,
 ) -> LogisticRegressionModel | None:
-    """Train on periods of about `horizon` that had ended by `cut_off`. None if there are no such periods."""
+    """Train on periods of about `horizon` that ended `training_ends` days before `cut_off`. None if there are none.
+
+    The model looks at an account's activity in so many `windows` of thirty days before a period.
+    """
     calendar = SnapshotCalendar.of(accounts.where(F.col("record_date") <= date_lit(cut_off)))
     periods = {}
-    for days_before in TRAINING_ENDS:
+    for days_before in training_ends:
         end = calendar.in_force_on(cut_off - timedelta(days=days_before))
         starts = [day for day in calendar.dates if end and day < end]
         if starts:
             periods.setdefault(min(starts, key=lambda start: abs(end - start - horizon)), end)
     if not periods:
         return None
-    examples = checkpoint(with_outcome(lapse_features(accounts, transactions, list(periods)), accounts, periods))
+    described = lapse_features(accounts, transactions, list(periods), windows)
+    examples = checkpoint(with_outcome(described, accounts, periods))
     if examples.isEmpty():
         return None
     return LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("label", F.col("lapsed").cast("double")))
@@ -95,25 +111,71 @@ def learn_lapse_model(
 def lapse_risk(
     model: LogisticRegressionModel | None, accounts: DataFrame, transactions: DataFrame, day: date
 ) -> DataFrame:
-    """The `risk` of every account that is active in the snapshot dated `day`."""
-    described = lapse_features(accounts, transactions, [day])
+    """The `risk` of every account that is active in the snapshot dated `day`. Without a model it is one half."""
+    described = lapse_features(accounts, transactions, [day], model.numFeatures - _OTHER_FEATURES if model else WINDOWS)
     if model is None:
         return described.select("acct_id", "day", F.lit(UNINFORMED_RISK).alias("risk"))
     return model.transform(described).select("acct_id", "day", F.round(probability(), 6).alias("risk"))
 
 
+def run_lapse_scoring(
+    store: ModelStore, version: int, day: date, accounts: DataFrame, transactions: DataFrame, scores: StoredTable
+) -> None:
+    """Score the snapshot dated `day` with a saved version, in place of any earlier scores of that version and day.
+
+    Nothing is learned. A missing version is an error; one that could not be trained is logged and scores one half.
+    """
+    risks = lapse_risk(store.load(LogisticRegressionModel, version), accounts, transactions, day)
+    scoring = f"v{version}-{day}"
+    labels = F.lit(version).alias("model_version"), F.col("day").alias("scored_on")
+    scores.replace([scoring], risks.select(*labels, "acct_id", "risk", F.lit(scoring).alias(scores.partition_by)))
+
+
+def lapse_store(warehouse: Warehouse) -> ModelStore:
+    """Where the warehouse keeps the versions of the model."""
+    return ModelStore.of(warehouse, "account_lapse")
+
+
+def lapse_scores(warehouse: Warehouse) -> StoredTable:
+    """The warehouse's table of risks, with a partition for each version and day."""
+    return warehouse.table(GOLD, "account_lapse_scores", "scoring")
+
+
 def account_lapse_risk(
     spark: SparkSession,
     data_dir: str,
     cut_off: date = date(YEAR, 10, 4),
     outcome_date: date = YEAR_END,
-    model_path: str | None = None,
+    warehouse: Warehouse | None = None,
+    windows: int = WINDOWS,
 ) -> DataFrame:
-    """Learn and save the model with what was known at `cut_off`, and set each risk beside what happened."""
+    """Learn and save a version with what was known at `cut_off`, and set each risk beside what happened."""
     accounts = ACCOUNTS.read(spark, data_dir)
     transactions = TRANSACTIONS.read(spark, data_dir)
-    model = learn_lapse_model(accounts, transactions, cut_off, outcome_date - cut_off)
-    if model is not None:
-        model.save(model_path or model_folder(spark))
+    model = learn_lapse_model(accounts, transactions, cut_off, outcome_date - cut_off, windows)
+    lapse_store(warehouse or Warehouse.scratch(spark)).save(model)
     scored = lapse_risk(model, accounts, transactions, cut_off)
     return with_outcome(scored, accounts, {cut_off: outcome_date}).drop("day")
+
+
+def account_lapse_scoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut_off: date = date(YEAR, 7, 12),
+    cut_off: date = date(YEAR, 10, 4),
+    outcome_date: date = YEAR_END,
+) -> DataFrame:
+    """Train a version at each of two cut-offs, then score the later one and the outcome date with both.
+
+    `lapsed` is known only for the scores of the cut-off.
+    """
+    warehouse = Warehouse.scratch(spark)
+    store, scores = lapse_store(warehouse), lapse_scores(warehouse)
+    accounts, transactions = ACCOUNTS.read(spark, data_dir), TRANSACTIONS.read(spark, data_dir)
+    horizon = outcome_date - cut_off
+    versions = [store.save(learn_lapse_model(accounts, transactions, day, horizon)) for day in (first_cut_off, cut_off)]
+    for version, day in product(versions, (cut_off, outcome_date)):
+        run_lapse_scoring(store, version, day, accounts, transactions, scores)
+    judged = with_outcome(scores.read().withColumn("day", F.col("scored_on")), accounts, {cut_off: outcome_date})
+    lapsed = F.when(F.col("day") == date_lit(cut_off), F.col("lapsed")).alias("lapsed")
+    return judged.select("model_version", "scored_on", "acct_id", "risk", lapsed)

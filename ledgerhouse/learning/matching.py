@@ -1,8 +1,7 @@
 """Link customer ids that are one person, and choose a master record for each person.
 
-Nobody has labelled duplicates, but the feed teaches what they look like. Two records of one id show how
-a person's details drift; two ids that merely share a join date, a word or an account show how different
-people resemble each other. A logistic regression learns to tell these apart and judges the candidates.
+Equal records are collapsed into one *profile*. Profiles that agree in two independent respects share a block, and
+every pair of a block is judged by a logistic regression that has learned from the pairs of `lookalikes`.
 """
 
 from __future__ import annotations
@@ -16,17 +15,22 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.dates import date_lit
 from ledgerhouse.functions.names import name_words, spelling_keys
 from ledgerhouse.functions.nulls import all_of, none_null
-from ledgerhouse.learning.features import model_folder, probability, with_features
+from ledgerhouse.learning.features import probability
+from ledgerhouse.learning.lookalikes import compared, training_pairs
+from ledgerhouse.learning.store import ModelStore
 from ledgerhouse.operators.dedupe import greatest_rows
 from ledgerhouse.operators.graph import connect, with_component
 from ledgerhouse.operators.skew import skew_join
-from ledgerhouse.session import checkpoint
-from ledgerhouse.sources.feeds import CUSTOMERS, LINKS
+from ledgerhouse.plans.warehouse import Warehouse
+from ledgerhouse.session import checkpoint, literal_frame
+from ledgerhouse.sources.feeds import BRANCH_CUSTOMERS, CUSTOMERS, LINKS
 
 # What the feed writes for a join date that nobody knows.
 UNKNOWN_DATE = date(1900, 1, 1)
 
 MATCH_PROBABILITY = 0.5
+TRAINING_PEOPLE = 1_000
+PROFILES_PER_SLICE = 256
 
 _WORDS = "person.words"
 _JOINED = "person.joined"
@@ -34,60 +38,71 @@ _NUMBER = "person.number"
 
 
 def aliases(customers: DataFrame) -> DataFrame:
-    """Every different record that each id has had, with its last record_date and a comparable `person`."""
+    """Every different record that each id has had, with its last record_date, a comparable `person` and its `profile`.
+
+    A record that knows fewer than two of name, date and number says too little to be collapsed with another id's.
+    """
     records = customers.where(none_null("cust_id")).groupBy("cust_id", "cust_no", "cust_name", "cust_join_date")
     person = F.struct(
-        F.col("cust_id").alias("id"),
         name_words(F.col("cust_name")).alias("words"),
         F.nullif("cust_join_date", date_lit(UNKNOWN_DATE)).alias("joined"),
         F.nullif(F.trim("cust_no"), F.lit("")).alias("number"),
     )
     described = records.agg(F.max("record_date").alias("record_date")).withColumn("person", person)
-    return described.withColumn("alias_id", F.xxhash64("person"))
+    owner = F.when(_fullness() < 2, F.col("cust_id")).alias("owner")
+    return described.withColumn("profile", F.xxhash64(F.to_json(F.struct("person", owner))))
 
 
-def learn_matcher(known: DataFrame, current: DataFrame, holders: DataFrame) -> LogisticRegressionModel:
-    """Train on all `known` aliases, each id's `current` one, and those joined to the accounts they hold.
+def learn_matcher(profiles: DataFrame, people: int = TRAINING_PEOPLE) -> LogisticRegressionModel | None:
+    """Train on made-over copies of at most `people` complete profiles. None if there is no complete one."""
+    complete = profiles.where((_fullness() == 3) & (F.size(_WORDS) > 1)).orderBy("profile").limit(people)
+    examples = compared(training_pairs(complete, people)).groupBy("features", "label").count()
+    examples = checkpoint(examples.coalesce(1))
+    return None if examples.isEmpty() else LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="count").fit(examples)
 
-    An id gives one example of the same person, its first record against its last, so none can dominate.
-    """
-    dated = F.struct("record_date", "person")
-    same = known.groupBy("cust_id").agg(F.max(dated)["person"].alias("person"), F.min(dated)["person"].alias("other"))
-    lookalikes = _in_blocks(current, F.array(_block("date", _JOINED)), _blocks("word", _WORDS))
-    relatives = _in_blocks(holders, F.array(_block("account", "acct_id")))
-    different = _with_block_anchor(lookalikes.union(relatives), known).withColumn("label", F.lit(0.0))
-    examples = same.select("person", "other", F.lit(1.0).alias("label")).union(different)
-    return LogisticRegression(regParam=0.001, tol=1e-3).fit(checkpoint(_compared(examples).select("features", "label")))
-
-
-def candidate_pairs(known: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pairs of `person` and `other` worth judging: records that agree in two independent respects.
-
-    Those are a join date or an account together with a name that is equal up to word order and one slip;
-    a customer number together with a join date or a word; or an account, a join date and the first name.
-    Former names take part too. A block's records are so alike that one can stand for all, so each is
-    paired only with that one, and the pairs grow no faster than the records.
+
+def candidate_pairs(profiles: DataFrame, holders: DataFrame) -> DataFrame:
+    """Every pair of a `profile` and an `other_profile` that agree in two independent respects.
+
+    Those are a join date or an account together with a name that is equal up to word order and one slip, or up to
+    an initial; and a customer number together with a join date or a word. Former names take part too. `joint_account`
+    says whether an account brought the pair together.
     """
-    spellings = F.array_union(spelling_keys(F.concat_ws(" ", _WORDS)), spelling_keys(_sorted_name("person")))
+    words = F.col(_WORDS)
+    spellings = F.flatten(F.transform(words, _misspelt_among_the_others))
+    abbreviated = F.xxhash64(F.substring(F.get(words, 0), 1, 1), F.slice(words, 2, F.size(words)))
+    names = F.array_append(spellings, F.when(F.size(words) > 1, abbreviated))
     by_details = _in_blocks(
-        known,
-        _blocks("date, name", spellings, _JOINED),
-        _blocks("number, word", _WORDS, _NUMBER),
+        profiles,
+        _blocks("date, name", names, _JOINED),
+        _blocks("number, word", F.when(F.size(words) > 1, words).otherwise(spellings.cast("array<string>")), _NUMBER),
         F.array(_block("number, date", _NUMBER, _JOINED)),
     )
-    by_account = _in_blocks(
-        holders,
-        _blocks("account, name", spellings, "acct_id"),
-        F.array(_block("account, date, first name", "acct_id", _JOINED, F.get(_WORDS, 0))),
+    by_account = _in_blocks(holders, _blocks("account, name", names, "acct_id"))
+    blocked = by_details.withColumn("joint_account", F.lit(False)).union(by_account.select("*", F.lit(True)))
+    pairs = pairs_within_blocks(blocked)
+    return pairs.groupBy("profile", "other_profile").agg(F.max("joint_account").alias("joint_account"))
+
+
+def pairs_within_blocks(blocked: DataFrame, slice_size: int = PROFILES_PER_SLICE) -> DataFrame:
+    """Give each `profile` every greater `other_profile` of its `block`, however large that is.
+
+    A block is cut into slices, and each pair of slices is a join key of its own, so its work spreads over tasks.
+    """
+    blocked = checkpoint(blocked.distinct())
+    shared = skew_join(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"])
+    slices = F.ceil(F.col("count") / slice_size)
+    tiled = checkpoint(shared).select(
+        *blocked.columns, F.pmod("profile", slices).alias("own"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("met")
     )
-    return _with_block_anchor(by_details.union(by_account), known)
+    others = tiled.selectExpr("block", "met AS own", "own AS met", "profile AS other_profile")
+    return tiled.join(others, ["block", "own", "met"]).where("profile < other_profile").drop("own", "met")
 
 
 def master_records(current: DataFrame, matches: DataFrame) -> DataFrame:
     """Each id with its person's master record: the fullest, and among those the most recently delivered."""
     members = with_component(current, connect(matches.select("cust_id", "other_id")), "cust_id", "group")
-    fullness = sum(part.cast("int") for part in (F.size(_WORDS) > 0, none_null(_JOINED), none_null(_NUMBER)))
-    record = F.struct(fullness.alias("fullness"), "record_date", "cust_id", "cust_no", "cust_name", "cust_join_date")
+    record = F.struct(_fullness().alias("fullness"), "record_date", "cust_id", "cust_no", "cust_name", "cust_join_date")
     masters = members.groupBy("group").agg(F.max(record).alias("master"), F.count("*").alias("group_size"))
     ends = matches.select(F.explode(F.array("cust_id", "other_id")).alias("cust_id"), "score")
     scores = ends.groupBy("cust_id").agg(F.round(F.max("score"), 4).alias("match_score"))
@@ -103,30 +118,55 @@ def master_records(current: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def match_customers(customers: DataFrame, links: DataFrame, model_path: str) -> DataFrame:
-    """Learn and save the matcher, link the ids that it takes for one person, and choose their master record.
+def match_customers(customers: DataFrame, links: DataFrame, store: ModelStore, version: int | None = None) -> DataFrame:
+    """Link the ids that the matcher takes for one person, and choose their master record.
 
+    A new version of the matcher is learned and saved, unless a saved `version` is asked for.
     match_score is the probability of an id's best match, and null for an id that stands alone.
     """
     known = checkpoint(aliases(customers))
-    current = checkpoint(greatest_rows(known, ["cust_id"], ["record_date"]))
-    matches = current.select("cust_id", F.col("cust_id").alias("other_id"), F.lit(1.0).alias("score"))
-    if not current.isEmpty():
-        holders = skew_join(_joint_links(links), current, ["cust_id"])
-        holders = checkpoint(holders.select("acct_id", "alias_id", "person"))
-        model = learn_matcher(known, current, holders)
-        model.save(model_path)
-        judged = model.transform(_compared(candidate_pairs(known, holders)))
-        scored = judged.select("person.id", "other.id", probability()).toDF(*matches.columns)
+    profiles = checkpoint(known.groupBy("profile").agg(F.min("cust_id").alias("cust_id"), F.min("person").alias("person")))
+    if version is None:
+        store.save(model := learn_matcher(profiles))
+    else:
+        model = store.load(LogisticRegressionModel, version)
+    matches = literal_frame(customers.sparkSession, [], "cust_id string, other_id string, score double")
+    if model is not None:
+        pairs = candidate_pairs(profiles, skew_join(_joint_links(links), known, ["cust_id"]))
+        others = profiles.toDF("other_profile", "other_id", "other")
+        pairs = skew_join(skew_join(pairs, profiles, ["profile"]), others, ["other_profile"])
+        # Each profile is represented by its least id, which its other ids are judged against.
+        sharers = skew_join(known.withColumnRenamed("profile", "other_profile"), others, ["other_profile"])
+        columns = ["cust_id", "other_id", "person", "other", "joint_account"]
+        pairs = pairs.select(columns).union(sharers.withColumn("joint_account", F.lit(False)).select(columns))
+        judged = model.transform(compared(pairs.where("cust_id != other_id")))
+        scored = judged.select("cust_id", "other_id", probability().alias("score"))
         matches = checkpoint(scored).where(F.col("score") > MATCH_PROBABILITY)
-    return master_records(current, matches)
+    return master_records(checkpoint(greatest_rows(known, ["cust_id"], ["record_date"])), matches)
 
 
-def customer_fuzzy_match(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def customer_fuzzy_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every customer id with the master record of the person behind it."""
-    customers = CUSTOMERS.read(spark, data_dir)
-    links = LINKS.read(spark, data_dir)
-    return match_customers(customers, links, model_path or model_folder(spark))
+    store = ModelStore.of(warehouse or Warehouse.scratch(spark), "customer_match")
+    return match_customers(CUSTOMERS.read(spark, data_dir), LINKS.read(spark, data_dir), store)
+
+
+def branch_customer_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every id keyed in at a branch counter, with the customer whom the bank already knows as that person, if any.
+
+    person_id is shared by all ids of one person; known_cust_id is the least of them in the customer feed.
+    """
+    customers, entered = CUSTOMERS.read(spark, data_dir), BRANCH_CUSTOMERS.read(spark, data_dir)
+    store = ModelStore.of(warehouse or Warehouse.scratch(spark), "customer_match")
+    people = match_customers(customers.union(entered), LINKS.read(spark, data_dir), store)
+    people = checkpoint(people.select("cust_id", F.col("master_id").alias("person_id"), "match_score"))
+    in_feed, at_branch = (people.join(rows.select("cust_id").distinct(), "cust_id") for rows in (customers, entered))
+    known = in_feed.groupBy("person_id").agg(F.min("cust_id").alias("known_cust_id"))
+    return skew_join(at_branch, known, ["person_id"], "left").select("cust_id", "person_id", "known_cust_id", "match_score")
+
+
+def _fullness() -> Column:
+    return sum(part.cast("int") for part in (F.size(_WORDS) > 0, none_null(_JOINED), none_null(_NUMBER)))
 
 
 def _joint_links(links: DataFrame) -> DataFrame:
@@ -134,6 +174,13 @@ def _joint_links(links: DataFrame) -> DataFrame:
     return skew_join(pairs, pairs.groupBy("acct_id").count().where("count > 1"), ["acct_id"], "left_semi")
 
 
+def _misspelt_among_the_others(word: Column, position: Column) -> Column:
+    """Keys that two names share if they differ only in word order and by one slip in this word."""
+    others = F.xxhash64(F.sort_array(F.filter(_WORDS, lambda _, other_position: other_position != position)))
+    keys = spelling_keys(word)
+    return F.zip_with(keys, F.array_repeat(others, F.size(keys)), lambda key, rest: F.xxhash64(key, rest))
+
+
 def _block(kind: str, *parts: Column | str) -> Column:
     """The block of records that agree in all `parts`; null if one of them is unknown."""
     return F.when(all_of(map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts))
@@ -144,39 +191,4 @@ def _blocks(kind: str, values: Column | str, *parts: Column | str) -> Column:
 
 
 def _in_blocks(records: DataFrame, *blocks: Column) -> DataFrame:
-    return records.select("alias_id", F.explode(F.array_compact(F.concat(*blocks))).alias("block"))
-
-
-def _with_block_anchor(blocked: DataFrame, known: DataFrame) -> DataFrame:
-    """Pair each record with one fixed record of its block, if that belongs to another id.
-
-    A record is in many blocks, so it travels through them as a number and gets its details back afterwards.
-    """
-    blocked = checkpoint(blocked)
-    anchors = blocked.groupBy("block").agg(F.min("alias_id").alias("anchor_id"), F.max("alias_id").alias("last_id"))
-    paired = skew_join(blocked, anchors.where("anchor_id != last_id"), ["block"]).where("alias_id != anchor_id")
-    people = greatest_rows(known.select("alias_id", "person"), ["alias_id"])
-    pairs = skew_join(paired.select("alias_id", "anchor_id").distinct(), people, ["alias_id"])
-    pairs = skew_join(pairs, people.toDF("anchor_id", "other"), ["anchor_id"])
-    return pairs.where("person.id != other.id").select("person", "other")
-
-
-def _sorted_name(side: str) -> Column:
-    return F.concat_ws(" ", F.sort_array(f"{side}.words"))
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Customer number and accounts are no features: two records of one id share them by construction."""
-    name = _sorted_name("person")
-    other_name = _sorted_name("other")
-    words = ("person.words", "other.words")
-    likeness = 1 - F.try_divide(F.levenshtein(name, other_name), F.greatest(F.length(name), F.length(other_name)))
-    features = [
-        likeness,
-        F.try_divide(F.size(F.array_intersect(*words)), F.size(F.array_union(*words))),
-        F.get(words[0], 0) == F.get(words[1], 0),
-        (name == "") | (other_name == ""),
-        F.col("person.joined") == F.col("other.joined"),
-        F.col("person.joined") != F.col("other.joined"),
-    ]
-    return with_features(pairs, features)
+    return records.select("profile", F.explode(F.array_compact(F.concat(*blocks))).alias("block"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.banking import is_finite
-from ledgerhouse.learning.features import model_folder, with_features
-from ledgerhouse.plans.mart import mart_from_feeds
+from ledgerhouse.learning.features import with_features
+from ledgerhouse.learning.store import ModelStore
+from ledgerhouse.plans.mart import mart_of_year
+from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import checkpoint
 
 SEGMENTS = 5
@@ -56,11 +58,18 @@ def _points(behaviour: DataFrame) -> DataFrame:
     return with_features(behaviour, [F.log1p(trait) for trait in TRAITS])
 
 
-def customer_segments(spark: SparkSession, data_dir: str, year: int = YEAR, model_path: str | None = None) -> DataFrame:
-    """Learn segments from a year of the mart, save the model at `model_path`, and assign every customer."""
-    behaviour = checkpoint(customer_behaviour(mart_from_feeds(spark, data_dir, year)))
+def customer_segments(
+    spark: SparkSession, data_dir: str, year: int = YEAR, warehouse: Warehouse | None = None, version: int = 0
+) -> DataFrame:
+    """Assign every customer of a year of the mart to a segment. The mart and the saved models are the warehouse's.
+
+    The segments are those of the saved `version`, or with 0, learned from these customers and saved as a new one.
+    """
+    store = ModelStore.of(warehouse or Warehouse.scratch(spark), "customer_segments")
+    behaviour = checkpoint(customer_behaviour(mart_of_year(spark, data_dir, year, warehouse)))
     if behaviour.isEmpty():
         return behaviour.withColumn("segment", F.lit(0))
-    model = learn_segments(behaviour)
-    model.save(model_path or model_folder(spark))
+    if version:
+        return assign_segments(store.load(PipelineModel, version), behaviour)
+    store.save(model := learn_segments(behaviour))
     return assign_segments(model, behaviour)

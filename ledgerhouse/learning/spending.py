@@ -17,7 +17,7 @@ from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.plans.transactions import debits_and_credits
 from ledgerhouse.session import checkpoint
 
-# The forecast learns to predict each of this many months before the one asked for.
+# By default, the forecast learns to predict each of this many months before the one asked for.
 TRAINING_MONTHS = 4
 
 # A profile flags nothing unless it rests on this many transactions and they vary this much.
@@ -29,11 +29,12 @@ UNUSUAL_SCORE = 3
 _MAX_LOG = 700.0
 
 
-def forecast_debits(debits: DataFrame, month: date) -> DataFrame:
+def forecast_debits(debits: DataFrame, month: date, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """Forecast each account's total of `debits` in `month` from the earlier months of that year.
 
     One ridge regression over all accounts works on ln(1 + total). It weighs an account's last months
     against its long-run level, and so discounts the chance ups and downs that repeating last month keeps.
+    It learns by predicting each of the `training_months` before `month`.
     """
     totals = [sum_or_zero(F.when(F.month("tran_date") == n, F.col("amount"))) for n in range(1, month.month + 1)]
     first_month = F.min(F.month("tran_date"))
@@ -41,7 +42,7 @@ def forecast_debits(debits: DataFrame, month: date) -> DataFrame:
     logs = F.transform("totals", lambda total: F.least(F.log1p(total), F.lit(_MAX_LOG)))
     accounts = checkpoint(accounts.where(F.col("first") < month.month).withColumn("logs", logs))
 
-    earlier = accounts.withColumn("target", F.explode(F.lit(list(range(month.month - TRAINING_MONTHS, month.month)))))
+    earlier = accounts.withColumn("target", F.explode(F.lit(list(range(month.month - training_months, month.month)))))
     examples = _described(earlier.where("first < target")).withColumn("label", F.element_at("logs", F.col("target")))
     asked = _described(accounts.withColumn("target", F.lit(month.month)))
     if examples.isEmpty():
@@ -86,9 +87,12 @@ def flag_unusual(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     return flagged.select("tran_id", "acct_id", "tran_type", "amount", "history_count", typical, score.alias("score"))
 
 
-def account_debit_forecast(spark: SparkSession, data_dir: str, month: date = LAST_MONTH) -> DataFrame:
+def account_debit_forecast(
+    spark: SparkSession, data_dir: str, month: date = LAST_MONTH, training_months: int = TRAINING_MONTHS
+) -> DataFrame:
     """Each account's forecast debit total for `month`, beside the previous month's and the actual one."""
-    return forecast_debits(_payments(spark, data_dir, month.year).where(F.col("tran_type") == DEBIT), month)
+    debits = _payments(spark, data_dir, month.year).where(F.col("tran_type") == DEBIT)
+    return forecast_debits(debits, month, training_months)
 
 
 def unusual_transactions(spark: SparkSession, data_dir: str, month: date = LAST_MONTH) -> DataFrame:

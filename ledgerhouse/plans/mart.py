@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.banking import finite, flow_totals, is_finite, sums
-from ledgerhouse.functions.dates import MONTH, months_of
+from ledgerhouse.functions.dates import MONTH, in_year, months_of
 from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.operators.snapshots import month_end_snapshots
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MonthlyTable, transaction_totals
@@ -19,6 +19,8 @@ from ledgerhouse.session import checkpoint, in_parallel
 from ledgerhouse.sources.catalog import table_name
 from ledgerhouse.sources.feeds import LINKS, MASTER_FEEDS
 
+MART = "cust_agg_transactions"
+
 _MART_COLUMNS = """
     snp_dt_mth_prtn COMMENT 'First day of the month',
     cust_id COMMENT 'The customer',
@@ -83,22 +85,32 @@ def customer_mart(customers: DataFrame, accounts: DataFrame, links: DataFrame, t
 def publish_mart(warehouse: Warehouse) -> str:
     """Create the mart as a view over the published monthly tables, and return its qualified name.
 
-    Months published later show in it without another call.
+    Months loaded later show in it without another call.
     """
     spark, gold = warehouse.spark, warehouse.schema_of(GOLD)
     tables = {monthly.name: table_name(spark, gold, monthly.name) for monthly in MONTHLY_TABLES}
-    view = table_name(spark, warehouse.schema_of(VIEWS), "cust_agg_transactions")
+    view = table_name(spark, warehouse.schema_of(VIEWS), MART)
     spark.sql(f"CREATE OR REPLACE VIEW {view} ({_MART_COLUMNS}) AS {_MART.format(**tables)}")
     return view
 
 
+def stored_mart(warehouse: Warehouse) -> DataFrame:
+    """The published mart over all months loaded so far. A catalog that does not know it yet is told of it first."""
+    for monthly in MONTHLY_TABLES:
+        monthly.publish(warehouse)
+    view = table_name(warehouse.spark, warehouse.schema_of(VIEWS), MART)
+    return warehouse.spark.table(view if warehouse.spark.catalog.tableExists(view) else publish_mart(warehouse))
+
+
 def monthly_rows(spark: SparkSession, data_dir: str, year: int, tables: Sequence[MonthlyTable]) -> list[DataFrame]:
     """What each of the monthly `tables` holds for a year, computed from the feeds and not stored."""
     return in_parallel(spark, lambda monthly: monthly.from_feed(spark, data_dir, months_of(year)), tables)
 
 
-def mart_from_feeds(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """A year of the mart as one query over the feeds, for analyses that have no warehouse to read."""
+def mart_of_year(spark: SparkSession, data_dir: str, year: int, warehouse: Warehouse | None) -> DataFrame:
+    """A year of the warehouse's mart. Without a warehouse, it is computed in one query over the feeds."""
+    if warehouse:
+        return stored_mart(warehouse).where(in_year(MONTH, year))
     return customer_mart(*monthly_rows(spark, data_dir, year, MONTHLY_TABLES))
 
 

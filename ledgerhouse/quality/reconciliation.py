@@ -12,9 +12,11 @@ from ledgerhouse.functions.banking import finite, is_active_retail, is_debit_or_
 from ledgerhouse.functions.dates import MONTH, date_lit, in_year, month_of
 from ledgerhouse.operators.dedupe import latest_rows
 from ledgerhouse.operators.skew import skew_join
+from ledgerhouse.plans.history_table import FACT_TRANSACTIONS, HistoryTable
 from ledgerhouse.plans.mart import monthly_rows
-from ledgerhouse.plans.monthly import MONTHLY_MASTERS
+from ledgerhouse.plans.monthly import MONTHLY_MASTERS, MONTHLY_TRANSACTIONS, posted_in
 from ledgerhouse.plans.staging import as_feed_columns, landed_before, last_messages
+from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.sources.feeds import MESSAGES, TRANSACTIONS
 
 HALF_A_CENT = 0.005
@@ -50,6 +52,12 @@ def explain_mart(transactions: DataFrame, customers: DataFrame, accounts: DataFr
     )
 
 
+def explain_stored_mart(warehouse: Warehouse) -> DataFrame:
+    """`explain_mart` for the months loaded so far. The stored versions of the transactions stand for the feed."""
+    versions, months = HistoryTable(warehouse, FACT_TRANSACTIONS).read(), MONTHLY_TRANSACTIONS.loaded_months(warehouse)
+    return explain_mart(posted_in(versions, months), *[monthly.table(warehouse).read() for monthly in MONTHLY_MASTERS])
+
+
 def disagreements(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The transactions that only one side has, or on which the sides differ. Each side has one row per id."""
     fields = ("acct_id", "tran_type", "amount", "tran_date")
@@ -70,8 +78,12 @@ def disagreements(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     ).where(F.col("outcome").isNotNull())
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """Account for every transaction row of a year: reported in the customer mart, or why not."""
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, year: int = YEAR, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Account for every transaction row of a year: reported in the mart, or why not. Reads the warehouse if given."""
+    if warehouse:
+        return explain_stored_mart(warehouse).where(in_year(MONTH, year))
     transactions = TRANSACTIONS.read(spark, data_dir).where(in_year("tran_date", year))
     return explain_mart(transactions, *monthly_rows(spark, data_dir, year, MONTHLY_MASTERS))
 

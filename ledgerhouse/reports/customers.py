@@ -13,7 +13,8 @@ from ledgerhouse.functions.dates import MONTH, date_lit, month_number
 from ledgerhouse.operators.periods import intersect_periods, merge_periods
 from ledgerhouse.operators.ranking import first_per_group
 from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot_periods
-from ledgerhouse.plans.mart import mart_from_feeds
+from ledgerhouse.plans.mart import mart_of_year
+from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import checkpoint, in_parallel
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, MASTER_FEEDS, Feed
 
@@ -42,14 +43,18 @@ def debit_trend(mart: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_month(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The ten customers with the largest debits in each month of a year."""
-    return top_customers(mart_from_feeds(spark, data_dir, year))
+def top_customers_by_month(
+    spark: SparkSession, data_dir: str, year: int = YEAR, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The ten customers with the largest debits in each month of a year, from the warehouse if one is given."""
+    return top_customers(mart_of_year(spark, data_dir, year, warehouse))
 
 
-def customer_debit_trend(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """Every customer's debits from month to month of a year."""
-    return debit_trend(mart_from_feeds(spark, data_dir, year))
+def customer_debit_trend(
+    spark: SparkSession, data_dir: str, year: int = YEAR, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Every customer's debits from month to month of a year, from the warehouse if one is given."""
+    return debit_trend(mart_of_year(spark, data_dir, year, warehouse))
 
 
 def customer_account_timeline(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
