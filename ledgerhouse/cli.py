@@ -6,21 +6,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from ledgerhouse.functions.dates import parse_date
 from ledgerhouse.jobs import JOBS
-from ledgerhouse.plans.bronze import land_json, register_bronze
-from ledgerhouse.plans.daily_ingestion import refuse_cut_off_snapshots, run_daily_ingestion, sql_step
+from ledgerhouse.learning.lapse import lapse_scores, lapse_store, learn_lapse_model, run_lapse_scoring
+from ledgerhouse.plans.bronze import bronze_rows, copy_deliveries, land_json, register_bronze
+from ledgerhouse.plans.daily_ingestion import refuse_cut_off_snapshots, run_daily_ingestion
+from ledgerhouse.plans.erasure import folders_to_purge, run_erasure
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
-from ledgerhouse.plans.monthly_close import load_months, rebuild_histories, run_monthly_close
-from ledgerhouse.plans.warehouse import LAYERS, Warehouse
+from ledgerhouse.plans.monthly_close import load_months, run_monthly_close
+from ledgerhouse.plans.rebuild import run_rebuild
+from ledgerhouse.plans.steps import Step, sql_step
+from ledgerhouse.plans.warehouse import GOLD, LAYERS, Warehouse
 from ledgerhouse.quality.columns import accepted_values_audit, not_null_audit, orphans_audit, unique_audit
 from ledgerhouse.quality.histories import sound_history
+from ledgerhouse.quality.keys import TABLE_KEYS, run_key_tests
+from ledgerhouse.reports.stored import MART_REPORTS, run_reports
 from ledgerhouse.session import build_session, utc_now
+from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, TRANSACTIONS, Sources
 from ledgerhouse.sources.landing import stream_json_files
 
 _TESTS = {
@@ -34,7 +41,7 @@ _ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test fails."""
+    """Run one command. The exit status is 1 if a data test fails, or an erasure leaves files to purge."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerhouse").setLevel(logging.INFO)
@@ -45,21 +52,22 @@ def _monthly_close(options: argparse.Namespace) -> None:
     """Land new JSON, rebuild the histories, load last month and publish the mart."""
     warehouse = _warehouse(options)
     lines = stream_json_files(warehouse.spark, options.inbox)
-    run_monthly_close(warehouse, options.data, lines, options.run_date, options.reset_bookmark)
+    run_monthly_close(warehouse, _sources(options), lines, options.run_date, options.reset_bookmark, **_steps(options))
 
 
 def _daily_ingestion(options: argparse.Namespace) -> None:
     """Apply business dates to the history tables."""
-    guards = [] if options.max_missing is None else [refuse_cut_off_snapshots(options.data, options.max_missing)]
+    steps = _steps(options)
+    if options.max_missing is not None:
+        steps["before_load"].insert(0, refuse_cut_off_snapshots(_sources(options), options.max_missing))
     report = run_daily_ingestion(
         _warehouse(options),
-        options.data,
+        _sources(options),
         options.dates,
         options.tables,
-        before_load=guards + [sql_step(statement) for statement in options.before_sql],
-        after_load=[sql_step(statement) for statement in options.after_sql],
         without_deletes=options.without_deletes,
         reapply=options.reapply,
+        **steps,
     )
     report.orderBy("business_date", "table_name").show(len(options.dates) * len(options.tables))
 
@@ -71,15 +79,28 @@ def _land(options: argparse.Namespace) -> None:
 
 
 def _register(options: argparse.Namespace) -> None:
-    """Drop and recreate the external bronze tables."""
-    print(*register_bronze(_warehouse(options), options.data, options.only).values(), sep="\n")
+    """Drop and recreate the bronze tables."""
+    warehouse = _warehouse(options)
+    if options.copy:
+        copy_deliveries(warehouse, _sources(options))
+    print(*register_bronze(warehouse, _sources(options), options.only).values(), sep="\n")
 
 
 def _initial_load(options: argparse.Namespace) -> None:
-    """Rebuild history tables from all of bronze."""
+    """Rebuild history tables from all of bronze, after landing new JSON if an inbox is named."""
+    warehouse = _warehouse(options)
+    lines = stream_json_files(warehouse.spark, options.inbox) if options.inbox else None
+    run_rebuild(warehouse, _sources(options), lines, options.tables, **_steps(options))
+
+
+def _late_snapshot(options: argparse.Namespace) -> None:
+    """Work snapshots into daily loaded or replayed histories that already hold later dates."""
     warehouse = _warehouse(options)
-    histories = [HISTORIES[name] for name in dict.fromkeys(options.tables)]
-    rebuild_histories(warehouse, register_bronze(warehouse, options.data), histories, utc_now())
+    with warehouse.run():
+        for history in map(HISTORIES.get, options.tables):
+            rows = bronze_rows(warehouse, history.feed, _sources(options))
+            for day in options.dates:
+                HistoryTable(warehouse, history).insert_late_snapshot(rows, day)
 
 
 def _monthly_load(options: argparse.Namespace) -> None:
@@ -89,10 +110,43 @@ def _monthly_load(options: argparse.Namespace) -> None:
     print(publish_mart(warehouse))
 
 
+def _reports(options: argparse.Namespace) -> None:
+    """Write the mart's reports from the stored warehouse, and show their control totals."""
+    totals = run_reports(_warehouse(options), options.reports)
+    totals.orderBy(*totals.columns[:2]).show(totals.count(), truncate=False)
+
+
+def _erase(options: argparse.Namespace) -> int:
+    """Erase customers from the warehouse, and list the replaced folders that the retention job must delete."""
+    warehouse = _warehouse(options)
+    report = run_erasure(warehouse, warehouse.spark.read.parquet(options.customers))
+    report.orderBy(*report.columns[:2]).show(report.count(), truncate=False)
+    folders = folders_to_purge(warehouse)
+    print(*folders, sep="\n")
+    return 1 if folders else 0
+
+
+def _train_lapse(options: argparse.Namespace) -> None:
+    """Train a new version of the lapse model, and print its number."""
+    warehouse = _warehouse(options)
+    feeds = [bronze_rows(warehouse, feed, _sources(options)) for feed in (ACCOUNTS, TRANSACTIONS)]
+    print(lapse_store(warehouse).save(learn_lapse_model(*feeds, options.cut_off, timedelta(days=options.horizon))))
+
+
+def _score_lapse(options: argparse.Namespace) -> None:
+    """Score account snapshots with a saved version of the lapse model, and publish the scores."""
+    warehouse = _warehouse(options)
+    feeds = [bronze_rows(warehouse, feed, _sources(options)) for feed in (ACCOUNTS, TRANSACTIONS)]
+    for day in options.dates:
+        run_lapse_scoring(lapse_store(warehouse), options.version, day, *feeds, lapse_scores(warehouse))
+    print(lapse_scores(warehouse).publish(warehouse.schema_of(GOLD), "account_lapse_scores"))
+
+
 def _check(options: argparse.Namespace) -> int:
-    """Run data tests on the feeds and store their findings."""
+    """Run data tests on all of bronze, landed rows included, and store their findings."""
     warehouse = _warehouse(options)
-    reports = [_TESTS[name](warehouse.spark, options.data).report(warehouse) for name in options.tests]
+    feeds = {feed: bronze_rows(warehouse, feed, _sources(options)) for feed in BRONZE_FEEDS}
+    reports = [_TESTS[name](feeds).report(warehouse) for name in options.tests]
     return 0 if all(report.passed for report in reports) else 1
 
 
@@ -104,6 +158,13 @@ def _check_histories(options: argparse.Namespace) -> int:
     return 0 if all(report.passed for report in reports) else 1
 
 
+def _check_keys(options: argparse.Namespace) -> int:
+    """Test the keys of the stored histories, monthly tables and mart for nulls and repeats."""
+    summaries = run_key_tests(_warehouse(options), options.tables)
+    summaries.show(truncate=False)
+    return 0 if summaries.where("NOT passed").isEmpty() else 1
+
+
 def _retired(options: argparse.Namespace) -> None:
     """List the warehouse's folders that are no longer in use."""
     for folder in _warehouse(options).retired_folders():
@@ -148,6 +209,17 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
+def _sources(options: argparse.Namespace) -> Sources:
+    named = {feed.name: getattr(options, f"{feed.name}_path") for feed in BRONZE_FEEDS}
+    if not options.data and not all(named.values()):
+        raise SystemExit("name the folder of the feeds with --data, or the path of every feed")
+    return {feed.name: named[feed.name] or feed.location(options.data) for feed in BRONZE_FEEDS}
+
+
+def _steps(options: argparse.Namespace) -> dict[str, list[Step]]:
+    return {"before_load": [*map(sql_step, options.before_sql)], "after_load": [*map(sql_step, options.after_sql)]}
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     named = {layer: getattr(options, f"{layer}_schema") for layer in LAYERS}
     layer_schemas = {layer: schema for layer, schema in named.items() if schema}
@@ -166,46 +238,69 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    close = add("monthly-close", _monthly_close, _data_option, _warehouse_options, _inbox_options)
+    loading = (_source_options, _warehouse_options)
+    close = add("monthly-close", _monthly_close, *loading, _inbox_options, _step_options)
     close.add_argument("--run-date", type=parse_date, default=utc_now().date(), help="the month before it is closed")
 
-    daily = add("daily-ingestion", _daily_ingestion, _data_option, _warehouse_options, _dates_option, _tables_option)
+    daily = add("daily-ingestion", _daily_ingestion, *loading, _dates_option, _tables_option, _step_options)
     daily.add_argument("--without-deletes", nargs="+", choices=list(HISTORIES), default=[], help="absent keys stay")
     daily.add_argument("--max-missing", type=float, help="stop if a snapshot lacks more than this share of keys")
     daily.add_argument("--reapply", action="store_true", help="load the last date again, after a resend")
-    daily.add_argument("--before-sql", action="append", default=[], help="statement to run before each load")
-    daily.add_argument("--after-sql", action="append", default=[], help="statement to run after each load")
 
     add("land", _land, _warehouse_options, _inbox_options)
-    register = add("register", _register, _data_option, _warehouse_options)
+    register = add("register", _register, *loading)
     register.add_argument("--only", help="name of the one source to register")
-    add("initial-load", _initial_load, _data_option, _warehouse_options, _tables_option)
+    register.add_argument("--copy", action="store_true", help="first copy the feeds into the warehouse, for erasures")
+    initial = add("initial-load", _initial_load, *loading, _tables_option, _step_options)
+    initial.add_argument("--inbox", help="folder of delivered JSON files to land first")
+    late = add("late-snapshot", _late_snapshot, *loading, _dates_option)
+    late.add_argument("--tables", nargs="+", choices=list(HISTORIES), required=True)
     monthly = add("monthly-load", _monthly_load, _warehouse_options, _dates_option)
     monthly.add_argument("--corrected", action="store_true", help="no month-end gap and no superseded transactions")
 
-    check = add("check", _check, _data_option, _warehouse_options)
+    reports = add("reports", _reports, _warehouse_options)
+    reports.add_argument("--reports", nargs="+", choices=list(MART_REPORTS), default=list(MART_REPORTS))
+    erase = add("erase", _erase, _warehouse_options)
+    erase.add_argument("--customers", required=True, help="Parquet table with the cust_id of each customer to erase")
+    train = add("train-lapse", _train_lapse, *loading)
+    train.add_argument("--cut-off", type=parse_date, required=True, help="last day whose rows are learned from")
+    train.add_argument("--horizon", type=int, default=90, help="days within which a lapse is predicted")
+    score = add("score-lapse", _score_lapse, *loading, _dates_option)
+    score.add_argument("--version", type=int, required=True, help="as printed by train-lapse")
+
+    check = add("check", _check, *loading)
     check.add_argument("--tests", nargs="+", choices=list(_TESTS), default=list(_TESTS), help="default: all")
     add("check-histories", _check_histories, _warehouse_options, _tables_option)
+    keys = add("check-keys", _check_keys, _warehouse_options)
+    keys.add_argument("--tables", nargs="+", choices=list(TABLE_KEYS), default=list(TABLE_KEYS), help="default: all")
     add("retired", _retired, _warehouse_options)
 
-    run = add("run", _run, _data_option)
+    run = add("run", _run)
     run.add_argument("job", choices=list(JOBS), metavar="JOB", help="see the command `jobs`")
+    run.add_argument("--data", required=True, help="folder of the feeds: raw_customers.parquet and so on")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as year=2025")
-    run.add_argument("--warehouse", help="for staging and streams: the folder in which to carry on")
+    run.add_argument("--warehouse", help="for staging, streams, mart reports and models: the warehouse to work in")
     run.add_argument("--output", help="new folder for the result, as Parquet")
     add("jobs", _jobs)
     return parser
 
 
-def _data_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of the feeds: raw_customers.parquet and so on")
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", help="folder of the feeds: raw_customers.parquet and so on")
+    for feed in BRONZE_FEEDS:
+        parser.add_argument(f"--{feed.name.replace('_', '-')}-path", help="file or folder, if it is not under --data")
+
+
+def _step_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--before-sql", action="append", default=[], help="statement to run before each load")
+    parser.add_argument("--after-sql", action="append", default=[], help="statement to run after each load")
 
 
 def _warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the tables that are written")
-    parser.add_argument("--schema", help="catalog schema of all layers; default: the session's")
+    parser.add_argument("--schema", help="schema or catalog.schema of all layers; default: the session's")
     for layer in LAYERS:
-        parser.add_argument(f"--{layer}-schema", help=f"catalog schema of the {layer} layer")
+        parser.add_argument(f"--{layer}-schema", help=f"schema or catalog.schema of the {layer} layer")
 
 
 def _inbox_options(parser: argparse.ArgumentParser) -> None:

@@ -1,11 +1,12 @@
 """The ready-made jobs by name. Each takes a session and the folder of the feeds, and returns a DataFrame."""
 
 from ledgerhouse.learning.affinity import product_affinity_rules
-from ledgerhouse.learning.lapse import account_lapse_risk
-from ledgerhouse.learning.matching import customer_fuzzy_match
+from ledgerhouse.learning.lapse import account_lapse_risk, account_lapse_scoring_run
+from ledgerhouse.learning.matching import branch_customer_match, customer_fuzzy_match
 from ledgerhouse.learning.segments import customer_segments
 from ledgerhouse.learning.spending import account_debit_forecast, unusual_transactions
 from ledgerhouse.plans.daily_ingestion import daily_ingestion_run
+from ledgerhouse.plans.erasure import customer_erasure_run
 from ledgerhouse.plans.history_loads import (
     bridge_cust_acct_daily_load,
     bridge_cust_acct_initial_load,
@@ -14,6 +15,7 @@ from ledgerhouse.plans.history_loads import (
     dim_accounts_initial_load,
     dim_accounts_replay,
     dim_customers_collapse,
+    dim_customers_corrected_snapshot,
     dim_customers_daily_load,
     dim_customers_initial_load,
     dim_customers_late_snapshot_repair,
@@ -49,6 +51,7 @@ from ledgerhouse.quality.histories import (
     dq_history_invariants,
     dq_month_end_gaps,
 )
+from ledgerhouse.quality.keys import dq_warehouse_keys
 from ledgerhouse.quality.reconciliation import json_parquet_reconciliation, mart_reconciliation
 from ledgerhouse.quality.schemas import dq_schema
 from ledgerhouse.reports.accounts import (
@@ -65,6 +68,7 @@ from ledgerhouse.reports.estimates import (
     approx_transacting_accounts,
 )
 from ledgerhouse.reports.networks import corporate_link_distance, customer_households, customer_identity_groups
+from ledgerhouse.reports.stored import mart_reports_run
 from ledgerhouse.reports.transactions import (
     account_running_balance,
     audit_sample,
@@ -83,6 +87,7 @@ _JOBS = (
     # Loads
     monthly_close_run,
     daily_ingestion_run,
+    customer_erasure_run,
     stg_transactions,
     typed_transactions_append,
     dim_customers_initial_load,
@@ -108,6 +113,7 @@ _JOBS = (
     bridge_cust_acct_replay,
     dim_customers_same_day_resend,
     dim_customers_late_snapshot_repair,
+    dim_customers_corrected_snapshot,
     fact_transactions_delta_load,
     dim_customers_collapse,
     stg_transactions_upsert,
@@ -126,9 +132,11 @@ _JOBS = (
     dq_account_holders,
     dq_misdated_postings,
     dq_late_deliveries,
+    dq_warehouse_keys,
     mart_reconciliation,
     json_parquet_reconciliation,
     # Reports
+    mart_reports_run,
     transactions_point_in_time,
     customer_account_timeline,
     account_change_log,
@@ -159,10 +167,12 @@ _JOBS = (
     # Models
     customer_segments,
     account_lapse_risk,
+    account_lapse_scoring_run,
     account_debit_forecast,
     unusual_transactions,
     product_affinity_rules,
     customer_fuzzy_match,
+    branch_customer_match,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -1,12 +1,19 @@
-"""The bronze layer: each feed's existing Parquet files, together with the rows landed from JSON."""
+"""The bronze layer: one table per feed, which shows its Parquet deliveries and the rows landed from JSON."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from ledgerhouse.functions.dates import month_of
+from ledgerhouse.functions.quoting import column_list
 from ledgerhouse.plans.warehouse import BRONZE, Warehouse
-from ledgerhouse.sources.catalog import bronze_sources, register_external
-from ledgerhouse.sources.feeds import Feed
+from ledgerhouse.session import in_parallel
+from ledgerhouse.sources.catalog import bronze_sources, register_external, table_name, unregister
+from ledgerhouse.sources.feeds import BRONZE_FEEDS, Feed, Sources
+from ledgerhouse.sources.table import StoredTable
 
 
 def land_json(warehouse: Warehouse, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
@@ -17,12 +24,66 @@ def land_json(warehouse: Warehouse, lines: DataFrame, reset_bookmark: bool = Fal
     return counts
 
 
-def register_bronze(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dict[str, str]:
-    """Drop and recreate the external tables over the feeds in `data_dir`, and return their names by feed."""
-    return register_external(warehouse.spark, bronze_sources(data_dir), warehouse.schema_of(BRONZE), only)
+def copy_deliveries(warehouse: Warehouse, sources: Sources) -> None:
+    """Give the warehouse its own copy of the Parquet deliveries, which bronze shows from then on instead of them.
+
+    The supplied files are never changed, so only a copy can have rows erased from it.
+    """
+
+    def copy(feed: Feed) -> None:
+        rows = feed.read(warehouse.spark, sources).withColumn("record_month", month_of("record_date"))
+        _own_copy(warehouse, feed).overwrite(rows)
+
+    in_parallel(warehouse.spark, copy, BRONZE_FEEDS)
+
+
+def register_bronze(warehouse: Warehouse, sources: Sources, only: str | None = None) -> dict[str, str]:
+    """Drop and recreate the bronze table of each feed, or of the one named `only`. Returns their names by feed.
+
+    It is a view of `<feed>_delivered`, an external table over the supplied files, and of `<feed>_landed`.
+    Rows that land later show in it without another call.
+    """
+    spark, schema, landed = warehouse.spark, warehouse.schema_of(BRONZE), warehouse.landing_zone().current()
+    declared = {source.name: replace(source, name=f"{source.name}_delivered") for source in bronze_sources(sources)}
+    if only not in (None, *declared):
+        raise ValueError(f"no source is called {only!r}")
+
+    def register(feed: Feed) -> str:
+        if (own_copy := _own_copy(warehouse, feed)).exists():
+            delivered = own_copy.publish(schema, f"{feed.name}_copied")
+        else:
+            [delivered] = register_external(spark, [declared[feed.name]], schema).values()
+        arrived = table_name(spark, schema, f"{feed.name}_landed")
+        if landed is None:
+            spark.sql(f"CREATE OR REPLACE VIEW {arrived} AS SELECT * FROM {delivered} WHERE false")
+        elif not landed.tables[feed].is_published():
+            landed.tables[feed].publish(schema, f"{feed.name}_landed")
+        name, columns = bronze_table(warehouse, feed), column_list(feed.columns)
+        unregister(spark, name)
+        spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {delivered} UNION ALL SELECT {columns} FROM {arrived}")
+        return name
 
+    feeds = [feed for feed in BRONZE_FEEDS if only in (None, feed.name)]
+    return {feed.name: name for feed, name in zip(feeds, in_parallel(spark, register, feeds))}
 
-def with_landed_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    """A feed's `rows` and whatever the warehouse has landed for it, repeats kept."""
+
+def bronze_table(warehouse: Warehouse, feed: Feed) -> str:
+    """The qualified name under which `register_bronze` shows the feed."""
+    return table_name(warehouse.spark, warehouse.schema_of(BRONZE), feed.name)
+
+
+def bronze_rows(warehouse: Warehouse, feed: Feed, sources: Sources) -> DataFrame:
+    """What the feed's bronze table shows, repeats kept, whether or not it is registered."""
+    supplied = [] if _own_copy(warehouse, feed).exists() else [feed.read(warehouse.spark, sources)]
+    return reduce(DataFrame.unionByName, supplied + own_bronze_rows(warehouse, feed))
+
+
+def own_bronze_rows(warehouse: Warehouse, feed: Feed) -> list[DataFrame]:
+    """The parts of the feed's bronze table that the warehouse stores itself: its copy and its landed rows, if any."""
     landed = warehouse.landing_zone().current()
-    return rows.unionByName(landed.tables[feed].read().select(*feed.columns)) if landed else rows
+    tables = [_own_copy(warehouse, feed), *([landed.tables[feed]] if landed else [])]
+    return [table.read().select(*feed.columns) for table in tables if table.exists()]
+
+
+def _own_copy(warehouse: Warehouse, feed: Feed) -> StoredTable:
+    return warehouse.table(BRONZE, feed.name, "record_month")

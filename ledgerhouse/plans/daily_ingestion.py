@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -14,22 +14,21 @@ from ledgerhouse.defaults import YEAR, YEAR_END
 from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import ONE_DAY, among_dates, date_array, date_lit, parse_date
 from ledgerhouse.operators.snapshots import SnapshotCalendar, snapshot
-from ledgerhouse.plans.bronze import with_landed_rows
+from ledgerhouse.plans.bronze import bronze_rows
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
+from ledgerhouse.plans.steps import Step
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, literal_frame, utc_now
-from ledgerhouse.sources.feeds import MASTER_FEEDS
+from ledgerhouse.sources.feeds import MASTER_FEEDS, Sources
 
 log = logging.getLogger(__name__)
 
-Step = Callable[[HistoryTable, date], None]
-
 CLOSING_DAYS = (date(YEAR, 12, 27), date(YEAR, 12, 30), YEAR_END)
 
 
 def run_daily_ingestion(
     warehouse: Warehouse,
-    data_dir: str,
+    sources: Sources,
     business_dates: Iterable[date | str],
     tables: Iterable[str] = tuple(HISTORIES),
     before_load: Sequence[Step] = (),
@@ -39,9 +38,9 @@ def run_daily_ingestion(
 ) -> DataFrame:
     """Apply each date's snapshot to each of `tables`, oldest first, and report what every date changed.
 
-    Tables are independent and load side by side. A table remembers the dates it has applied, so a
-    stopped run is resumed by calling it again. The caller's steps run around every table and date, also
-    when the load itself is found done: a step cut short is thus completed, and should be repeatable.
+    Tables are independent and load side by side. A table remembers the dates it holds, those of a monthly
+    close too, so a stopped run is resumed by calling it again. The caller's steps run around every table and date,
+    also when the load itself is found done: a step cut short is thus completed, and should be repeatable.
     In the tables named in `without_deletes`, a key that a batch lacks stays open. With `reapply`,
     a table's last date is loaded again instead of being skipped, as is needed after a resend.
 
@@ -57,10 +56,10 @@ def run_daily_ingestion(
         raise ValueError(f"tables must be chosen from {sorted(HISTORIES)}, got {names}")
     histories = [HistoryTable(warehouse, HISTORIES[name], run_time) for name in names]
     for table in histories:
-        _refuse_late_dates(table, days)
+        table.refuse_late_dates(set(days) - set(table.calendar().dates))
 
     def load(table: HistoryTable) -> DataFrame:
-        feed = _bronze_rows(table, data_dir)
+        feed = bronze_rows(warehouse, table.history.feed, sources)
         for day in days:
             for step in before_load:
                 step(table, day)
@@ -72,22 +71,14 @@ def run_daily_ingestion(
             table.publish()
             for step in after_load:
                 step(table, day)
-        return load_report(table.read(), feed, days).select(F.lit(table.history.name).alias("table_name"), "*")
-
-    return reduce(DataFrame.union, in_parallel(spark, load, histories))
-
+        report = load_report(table.read(touching=days[0]), feed, days)
+        return report.select(F.lit(table.history.name).alias("table_name"), "*")
 
-def sql_step(statement: str) -> Step:
-    """A step that runs an SQL statement, which may use the parameters :table_name and :business_date."""
+    with warehouse.run():
+        return reduce(DataFrame.union, in_parallel(spark, load, histories))
 
-    def step(table: HistoryTable, business_date: date) -> None:
-        parameters = {"table_name": table.history.name, "business_date": business_date}
-        table.warehouse.spark.sql(statement, parameters).write.format("noop").mode("append").save()
-
-    return step
 
-
-def refuse_cut_off_snapshots(data_dir: str, max_missing_share: float = 0.1) -> Step:
+def refuse_cut_off_snapshots(sources: Sources, max_missing_share: float = 0.1) -> Step:
     """A step to run before loads. It raises if a master snapshot lacks too many keys of the one before it.
 
     Without it, a delivery that broke off, or never came, would close all those keys as deleted.
@@ -97,7 +88,7 @@ def refuse_cut_off_snapshots(data_dir: str, max_missing_share: float = 0.1) -> S
         if table.history.feed not in MASTER_FEEDS:
             return
         keys = table.spec.keys
-        rows = _bronze_rows(table, data_dir)
+        rows = bronze_rows(table.warehouse, table.history.feed, sources)
         previous_date = SnapshotCalendar.of(rows).in_force_on(business_date - ONE_DAY)
         if previous_date is None:
             return
@@ -110,18 +101,6 @@ def refuse_cut_off_snapshots(data_dir: str, max_missing_share: float = 0.1) -> S
     return step
 
 
-def _bronze_rows(table: HistoryTable, data_dir: str) -> DataFrame:
-    feed = table.history.feed
-    return with_landed_rows(table.warehouse, feed, feed.read(table.warehouse.spark, data_dir))
-
-
-def _refuse_late_dates(table: HistoryTable, days: Sequence[date]) -> None:
-    applied = table.calendar().dates
-    late = [day.isoformat() for day in days if applied and day < applied[-1] and day not in applied]
-    if late:
-        raise ValueError(f"{table.history.name} is loaded up to {applied[-1]}; use insert_late_snapshot for {late}")
-
-
 def load_report(history: DataFrame, feed: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per business date: the size of the batch, the versions added and closed, and those open afterwards.
 

@@ -3,72 +3,71 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.dates import month_start, parse_date
-from ledgerhouse.plans.bronze import land_json, register_bronze, with_landed_rows
-from ledgerhouse.plans.history_table import HISTORIES, History, HistoryTable
+from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
-from ledgerhouse.plans.monthly import MONTHLY_TABLES, MonthlyTable
+from ledgerhouse.plans.monthly import MONTHLY_MASTERS, MONTHLY_TABLES, MonthlyTable
+from ledgerhouse.plans.rebuild import run_rebuild
+from ledgerhouse.plans.steps import Step
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, utc_now
-from ledgerhouse.sources.feeds import LANDING_LINES
+from ledgerhouse.sources.feeds import LANDING_LINES, Sources
 
 log = logging.getLogger(__name__)
 
 
 def run_monthly_close(
-    warehouse: Warehouse, data_dir: str, lines: DataFrame, run_date: date | str, reset_bookmark: bool = False
+    warehouse: Warehouse,
+    sources: Sources,
+    lines: DataFrame,
+    run_date: date | str,
+    reset_bookmark: bool = False,
+    before_load: Sequence[Step] = (),
+    after_load: Sequence[Step] = (),
 ) -> DataFrame:
     """Close the month before `run_date`, and return the mart over all months loaded so far.
 
-    `lines` is the stream of delivered JSON lines, and `data_dir` holds the feeds' existing Parquet files.
+    `lines` is the stream of delivered JSON lines, and `sources` holds the feeds' existing Parquet files.
+    The caller's steps run around the rebuild of each history, with the month's first day as their business date.
 
     A failing stage raises before the next one starts. Every stage can be repeated, so a stopped close
     is resumed by calling it again; the landing bookmark sees to it that no file is landed twice.
     """
-    month = month_start(parse_date(run_date), -1)
-    run_time = utc_now()
-    log.info("closing %s: landing new files", month)
-    land_json(warehouse, lines, reset_bookmark)
-    log.info("closing %s: registering bronze", month)
-    bronze_tables = register_bronze(warehouse, data_dir)
-    log.info("closing %s: rebuilding the histories", month)
-    rebuild_histories(warehouse, bronze_tables, HISTORIES.values(), run_time)
-    log.info("closing %s: loading the monthly tables", month)
-    load_months(warehouse, [month], run_time)
+    month, run_time = month_start(parse_date(run_date), -1), utc_now()
+    with warehouse.run():
+        run_rebuild(warehouse, sources, lines, HISTORIES, before_load, after_load, reset_bookmark, run_time, month)
+        log.info("loading the monthly tables for %s", month)
+        load_months(warehouse, [month], run_time)
     return warehouse.spark.table(publish_mart(warehouse))
 
 
-def rebuild_histories(
-    warehouse: Warehouse, bronze_tables: Mapping[str, str], histories: Iterable[History], run_time: datetime
+def load_months(
+    warehouse: Warehouse, months: Sequence[date], run_time: datetime | None = None, corrected: bool = False
 ) -> None:
-    """Replace and publish the histories, from the registered bronze tables and the landed rows."""
-
-    def rebuild(history: History) -> None:
-        feed = history.feed
-        table = HistoryTable(warehouse, history, run_time)
-        table.initial_load(with_landed_rows(warehouse, feed, warehouse.spark.table(bronze_tables[feed.name])))
-        table.publish()
-
-    in_parallel(warehouse.spark, rebuild, histories)
-
-
-def load_months(warehouse: Warehouse, months: Sequence[date], run_time: datetime, corrected: bool = False) -> None:
     """Load and publish `months` of the four monthly tables, in one pass over each stored history."""
+    run_time = run_time or utc_now()
 
     def load(monthly: MonthlyTable) -> None:
-        versions = HistoryTable(warehouse, monthly.history).read()
+        versions = HistoryTable(warehouse, monthly.history).read(min(months) if monthly in MONTHLY_MASTERS else None)
         monthly.load(warehouse, monthly.from_history(versions, months, corrected), months, run_time)
         monthly.publish(warehouse)
 
     in_parallel(warehouse.spark, load, MONTHLY_TABLES)
 
 
+def build_warehouse(warehouse: Warehouse, sources: Sources, months: Sequence[date]) -> None:
+    """Fill a warehouse from the Parquet feeds alone: bronze, the histories, `months` of gold, and the mart."""
+    run_rebuild(warehouse, sources)
+    load_months(warehouse, months)
+    publish_mart(warehouse)
+
+
 def monthly_close_run(spark: SparkSession, data_dir: str, run_date: date = date(YEAR + 1, 1, 6)) -> DataFrame:
     """Run the monthly close in an empty scratch warehouse, landing the JSON lines kept in `data_dir`."""
     return run_monthly_close(Warehouse.scratch(spark), data_dir, LANDING_LINES.stream(spark, data_dir), run_date)

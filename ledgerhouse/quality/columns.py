@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.operators.skew import broadcast_if_small, skew_join
 from ledgerhouse.quality.audit import Audit
 from ledgerhouse.session import in_parallel
-from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LINKS, TRANSACTIONS
+from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LINKS, TRANSACTIONS, Feed
+
+FeedRows = Mapping[Feed, DataFrame]
 
 
 def unique(rows: DataFrame, check_name: str, column: str, second_column: str | None = None) -> Audit:
@@ -98,7 +100,7 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def unique_audit(spark: SparkSession, data_dir: str) -> Audit:
+def unique_audit(feeds: FeedRows) -> Audit:
     """Ids and bank numbers must be unique within each delivery date."""
     columns = [
         (CUSTOMERS, "cust_id"),
@@ -107,50 +109,53 @@ def unique_audit(spark: SparkSession, data_dir: str) -> Audit:
         (ACCOUNTS, "acct_no"),
         (TRANSACTIONS, "tran_id"),
     ]
-    checks = [(feed.read(spark, data_dir), f"{feed.name}.{column}", column) for feed, column in columns]
-    checks.append((LINKS.read(spark, data_dir), f"{LINKS.name}.link", *LINKS.key))
-    return Audit.together(in_parallel(spark, lambda check: unique(*check), checks))
+    checks = [(feeds[feed], f"{feed.name}.{column}", column) for feed, column in columns]
+    checks.append((feeds[LINKS], f"{LINKS.name}.link", *LINKS.key))
+    return Audit.together(in_parallel(feeds[LINKS].sparkSession, lambda check: unique(*check), checks))
 
 
-def not_null_audit(spark: SparkSession, data_dir: str) -> Audit:
+def not_null_audit(feeds: FeedRows) -> Audit:
     """No bronze column may hold nulls."""
-    return Audit.together(not_null(feed.read(spark, data_dir), feed.name) for feed in BRONZE_FEEDS)
+    return Audit.together(not_null(feeds[feed], feed.name) for feed in BRONZE_FEEDS)
 
 
-def accepted_values_audit(spark: SparkSession, data_dir: str) -> Audit:
+def accepted_values_audit(feeds: FeedRows) -> Audit:
     """Transaction types and account flags must be ones that the mart's exact comparisons recognise."""
     rules = [
         (TRANSACTIONS, "tran_type", (DEBIT, CREDIT)),
         (ACCOUNTS, "is_actv", (YES, NO)),
         (ACCOUNTS, "retail_acct", (YES, NO)),
     ]
-    return Audit.together(accepted_values(feed.read(spark, data_dir), column, values) for feed, column, values in rules)
+    return Audit.together(accepted_values(feeds[feed], column, values) for feed, column, values in rules)
 
 
-def orphans_audit(spark: SparkSession, data_dir: str) -> Audit:
+def orphans_audit(feeds: FeedRows) -> Audit:
     """Transactions must name known accounts, and links known accounts and customers."""
     references = [(TRANSACTIONS, "acct_id", ACCOUNTS), (LINKS, "acct_id", ACCOUNTS), (LINKS, "cust_id", CUSTOMERS)]
     return Audit.together(
-        no_orphans(feed.read(spark, data_dir), f"{feed.name}.{column}", column, master.read(spark, data_dir))
-        for feed, column, master in references
+        no_orphans(feeds[feed], f"{feed.name}.{column}", column, feeds[master]) for feed, column, master in references
     )
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> FeedRows:
+    return {feed: feed.read(spark, data_dir) for feed in BRONZE_FEEDS}
+
+
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and bank numbers that repeat within a delivery date."""
-    return unique_audit(spark, data_dir).report().findings
+    return unique_audit(_delivered(spark, data_dir)).report().findings
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze columns and delivery dates that hold nulls."""
-    return not_null_audit(spark, data_dir).report().findings
+    return not_null_audit(_delivered(spark, data_dir)).report().findings
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types and account flags that the mart does not recognise."""
-    return accepted_values_audit(spark, data_dir).findings
+    return accepted_values_audit(_delivered(spark, data_dir)).findings
 
 
 def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account and customer ids that are used but that no master feed holds."""
-    return orphans_audit(spark, data_dir).report().findings
+    return orphans_audit(_delivered(spark, data_dir)).report().findings

@@ -7,14 +7,23 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
+from ledgerhouse.cli import main
 from ledgerhouse.expected_sql import with_subqueries
+from ledgerhouse.functions.dates import months_of
 from ledgerhouse.learning import segments
-from ledgerhouse.learning.lapse import account_lapse_risk, lapse_risk
-from ledgerhouse.learning.matching import customer_fuzzy_match
+from ledgerhouse.learning.lapse import (
+    account_lapse_risk,
+    account_lapse_scoring_run,
+    lapse_risk,
+    lapse_scores,
+    lapse_store,
+)
+from ledgerhouse.learning.matching import branch_customer_match, customer_fuzzy_match, match_customers
 from ledgerhouse.learning.spending import account_debit_forecast
+from ledgerhouse.learning.store import ModelStore
+from ledgerhouse.plans.monthly_close import build_warehouse
 from ledgerhouse.session import literal_frame
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS
 from tests.comparison import assert_same_rows, run_sql
@@ -30,10 +39,10 @@ def squared_distances(points, labels):
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
-def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark, tables, odd_dir, tmp_path, size):
+def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark, tables, odd_dir, warehouse, size):
     data_dir = odd_dir if size == "odd" else str(tables / size)
-    model_path = str(tmp_path / "model")
-    result = segments.customer_segments(spark, data_dir, model_path=model_path)
+    build_warehouse(warehouse, data_dir, months_of(2024))
+    result = segments.customer_segments(spark, data_dir, warehouse=warehouse)
     means = """SELECT cust_id, avg(total_active_accounts), avg(debit_trans_count + credit_trans_count),
         avg(if(isfinite(debit_amount), greatest(debit_amount, 0), 0)),
         avg(if(isfinite(credit_amount), greatest(credit_amount, 0), 0))
@@ -50,7 +59,7 @@ def test_segments_are_tighter_than_bands_and_the_saved_model_repeats_them(spark,
     to_segments = squared_distances(points, labels)
     assert (to_segments.argmin(axis=1) == labels).mean() >= 0.95
     assert to_segments[order, labels].sum() <= squared_distances(points, bands)[order, bands].sum()
-    assert_same_rows(segments.assign_segments(PipelineModel.load(model_path), result.drop("segment")), result)
+    assert_same_rows(segments.customer_segments(spark, data_dir, warehouse=warehouse, version=1), result)
 
 
 @pytest.mark.parametrize("rare_kinds", [[1.0, 1.1, 50.0, 1e9], [7.0], []])
@@ -87,9 +96,8 @@ def test_lapse_risk_singles_out_accounts_whose_use_has_faded(spark, tmp_path):
     assert share_ranked_rightly(account_lapse_risk(spark, data_dir)) >= 0.9
 
 
-def test_lapse_risk_ignores_later_rows_and_the_saved_model_repeats_it(spark, odd_dir, tmp_path):
-    model_path, feeds = str(tmp_path / "model"), odd_feeds()
-    result = account_lapse_risk(spark, odd_dir, model_path=model_path)
+def test_lapse_risk_ignores_later_rows_and_the_saved_model_repeats_it(spark, odd_dir, warehouse, tmp_path):
+    feeds, result = odd_feeds(), account_lapse_risk(spark, odd_dir, warehouse=warehouse)
     outcomes = """WITH active AS (FROM ${daily_accounts} WHERE is_actv = 'Y')
         SELECT acct_id, acct_id NOT IN (SELECT acct_id FROM active WHERE record_date = DATE '2024-12-31')
         FROM active WHERE record_date = DATE '2024-10-04'"""
@@ -103,10 +111,35 @@ def test_lapse_risk_ignores_later_rows_and_the_saved_model_repeats_it(spark, odd
     assert_same_rows(account_lapse_risk(spark, known_dir).drop("lapsed"), result.drop("lapsed"))
     accounts = ACCOUNTS.read(spark, known_dir)
     transactions = TRANSACTIONS.read(spark, known_dir)
-    rescored = lapse_risk(LogisticRegressionModel.load(model_path), accounts, transactions, CUT_OFF)
+    rescored = lapse_risk(lapse_store(warehouse).load(LogisticRegressionModel), accounts, transactions, CUT_OFF)
     assert_same_rows(rescored.drop("day"), result.drop("lapsed"))
 
 
+def test_both_versions_of_the_lapse_model_rank_well(spark, tables):
+    scores = account_lapse_scoring_run(spark, str(tables / "sf0.1"))
+    for version, least_share in ((1, 0.60), (2, 0.67)):
+        assert share_ranked_rightly(scores.where(f"model_version = {version}")) >= least_share
+    kinds = scores.selectExpr("model_version", "month(scored_on)", "isnull(lapsed)", "risk BETWEEN 0 AND 1").distinct()
+    assert_same_rows(kinds, [(version, month, month == 12, True) for version in (1, 2) for month in (10, 12)])
+
+
+def test_retraining_keeps_earlier_versions_and_scoring_replaces_only_its_own_scores(warehouse, odd_dir, caplog):
+    places = ["--data", odd_dir, "--warehouse", warehouse.root, "--schema", warehouse.schema]
+
+    def score(version: int):
+        main(["score-lapse", *places, "--version", str(version), "--dates", "2024-12-31"])
+        return lapse_scores(warehouse).read()
+
+    main(["train-lapse", *places, "--cut-off", "2024-10-04"])
+    first = score(1).collect()
+    main(["train-lapse", *places, "--cut-off", "1999-01-01"])
+    assert_same_rows(score(2).where("model_version = 2").select("risk").distinct(), [(0.5,)])
+    assert "could not be trained" in caplog.text
+    assert_same_rows(score(1).where("model_version = 1"), first)
+    with pytest.raises(FileNotFoundError, match="no version 3"):
+        score(3)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_month(spark, tables, size):
     rows = account_debit_forecast(spark, str(tables / size)).collect()
@@ -187,3 +220,58 @@ def test_matching_finds_planted_duplicates_and_spares_relatives_and_namesakes(sp
     assert len(found & duplicates) >= 0.95 * len(duplicates)
     assert len(found & duplicates) >= 0.98 * len(found)
     assert not any(row.master_id.startswith("D") for row in linked)
+
+
+def test_matching_links_every_kind_of_slip_planted_among_the_sample_customers(spark, tables, tmp_path):
+    data_dir, draw = str(tables / "sf0.1"), random.Random(2)
+    plain = """SELECT cust_id, cust_no, cust_name, cust_join_date FROM ${daily_customers}
+        WHERE record_date = DATE '2024-12-31' AND cust_name SIMILAR TO '[A-Za-z]{4,} [A-Za-z]{4,}'
+        AND cust_no <> '' AND year(cust_join_date) > 1900 ORDER BY md5(cust_id) LIMIT 500"""
+    people = run_sql(with_subqueries(plain), data_dir).fetchall()
+
+    def mistyped(word: str) -> str:
+        place = draw.randrange(len(word) - 1)
+        slips = ["j" + word[place + 1], word[place + 1], "j" + word[place : place + 2], word[place : place + 2][::-1]]
+        return word[:place] + draw.choice(slips) + word[place + 2 :]
+
+    planted, cases = [], []
+    for number, (cust_id, cust_no, name, joined) in enumerate(people):
+        (first, last), unrelated = name.split(), "".join(draw.choices("cjx", k=9))
+        # Name, number, join date, and whether it is the same person.
+        kinds = {
+            "typo in the first name": (f"{mistyped(first)} {last}", None, joined, True),
+            "typo in the surname": (f"{first} {mistyped(last)}", f"P{number}", joined, True),
+            "swapped": (f"{last.upper()}, {first}", f"P{number}", joined, True),
+            "nameless with the number": (None, cust_no, joined, True),
+            "beside a stranger": (f"{mistyped(first)} {last}", cust_no, None, True),
+            "nameless": ("", f"P{number}", joined, False),
+            "relative": (f"{unrelated} {last}", f"P{number}", joined, False),
+            "namesake": (name, f"P{number}", date(1950, 1, 1), False),
+        }
+        kind = list(kinds)[number % len(kinds)]
+        new_name, new_no, new_date, same = kinds[kind]
+        planted.append((f"P{number}", new_no, new_name, CUT_OFF, new_date))
+        cases.append((kind, same, cust_id, f"P{number}"))
+        if kind == "beside a stranger":
+            planted.append((f"S{number}", cust_no, f"{unrelated} {last}", CUT_OFF, date(1950, 1, 1)))
+            cases.append(("the stranger", False, cust_id, f"S{number}"))
+
+    customers = CUSTOMERS.read(spark, data_dir).union(literal_frame(spark, planted, CUSTOMERS.schema))
+    found = match_customers(customers, LINKS.read(spark, data_dir), ModelStore(spark, str(tmp_path)))
+    master = dict(found.select("cust_id", "master_id").collect())
+    for kind in {kind for kind, same, *_ in cases if same}:
+        assert np.mean([master[one] == master[other] for each, _, one, other in cases if each == kind]) >= 0.95, kind
+    assert np.mean([same for _, same, one, other in cases if master[one] == master[other]]) >= 0.98
+
+
+def test_branch_entries_are_matched_as_the_clerks_judged_them(spark, tables):
+    data_dir = str(tables / "sf0.01")
+    found = {row.cust_id: row for row in branch_customer_match(spark, data_dir).collect()}
+    reviews = "SELECT cust_id_a, cust_id_b, same_person FROM customer_pair_reviews WHERE same_person IS NOT NULL"
+
+    def person(cust_id: str) -> str:
+        return found[cust_id].known_cust_id or found[cust_id].person_id if cust_id in found else cust_id
+
+    reviewed = [review for review in run_sql(reviews, data_dir).fetchall() if found.keys() & set(review[:2])]
+    linked, same = np.array([(person(one) == person(other), verdict) for one, other, verdict in reviewed]).T
+    assert same[linked].mean() >= 0.95 and linked[same].mean() >= 0.75
