@@ -19,11 +19,23 @@ from ledgerhouse.sources.files import Location
 
 ColumnFunction = Callable[[Column | str], Column]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 _SUPPLIED = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make the session fit to run this package's Python code on its executors.
+
+    Spark's usual 10,000 documents per Arrow batch are buffered several times over, outside the heap. Unless the
+    session has its own limit, batches are therefore held to the size that the operators work in anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
     context = spark.sparkContext
     if context in _SUPPLIED or not _LIBRARY.is_dir():
@@ -45,7 +57,7 @@ def batch_function(
 
     It is given at most `chunk_size` bytes or list items at a time, or a single longer row.
     """
-    ship_library(spark)
+    prepare_session(spark)
 
     def in_bounded_chunks(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in in_chunks(values, chunk_size)])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.llm.columns import (
     ColumnFunction,
     batch_function,
-    ship_library,
+    prepare_session,
     text_or_empty,
     unused_name,
     with_fields,
@@ -100,7 +100,7 @@ def train_language_filters(
     foreign quotations and boilerplate out. Without usable rows, no language is learned.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerhouse.llm.columns import ship_library
+from ledgerhouse.llm.columns import prepare_session
 from ledgerhouse.llm.proximity_graph import NO_POINT, GraphShape, ProximityGraph
 from ledgerhouse.llm.words import Lists, offsets_of, ranges
 from ledgerhouse.session import written_out
@@ -39,7 +39,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, shape: GraphSh
     Rows take no part if their id or vector is null, or the vector is empty, zero, or has a component that is null or
     not finite. An id that is given several times counts once, with its greatest vector. Other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     rows = _usable(vectors).withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
     returns = f"{rows.schema.toDDL()}, point int, is_entry boolean, edges array<int>"
@@ -87,7 +87,7 @@ def _dealt(parts: int) -> Column:
 
 
 def _search(index: DataFrame, queries: DataFrame, k: int, width: int, block_rows: int, propose: Proposals) -> DataFrame:
-    ship_library(index.sparkSession)
+    prepare_session(index.sparkSession)
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     blocks = max(1, math.ceil(queries.count() / block_rows))
 

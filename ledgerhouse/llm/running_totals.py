@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.columns import ship_library, unused_name
+from ledgerhouse.llm.columns import prepare_session, unused_name
 from ledgerhouse.llm.words import offsets_of
 from ledgerhouse.session import literal_frame, written_out
 
@@ -27,7 +27,7 @@ def with_running_total(rows: DataFrame, order: Sequence[str], size: str, name: s
     Each range of the order sums its own rows. The ranges' totals, one per shuffle partition, are then added on.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     part, local, base = (unused_name(rows, wanted) for wanted in ("_part", "_local", "_base"))
     sum_so_far = F.arrow_udf(_sum_so_far, "position bigint, start bigint").asNondeterministic()
     summed = written_out(in_ranges(rows, order).withColumns({part: F.spark_partition_id(), local: sum_so_far(size)}))

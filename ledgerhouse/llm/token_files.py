@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from ledgerhouse.llm.columns import ship_library, text_or_empty
+from ledgerhouse.llm.columns import prepare_session, text_or_empty
 from ledgerhouse.llm.running_totals import in_ranges, with_running_total
 from ledgerhouse.llm.seekable import TokenFileReader, TokenFileWriter
 from ledgerhouse.llm.tokenizer_files import read_definition, safe_punctuation
@@ -97,7 +97,7 @@ def write_token_files(
     a hash of their text. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     target = Location(spark, folder)
     if "manifest" in target.children():
         raise FileExistsError(str(target / "manifest"))
@@ -116,7 +116,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     `start` counts the tokens of all documents before it. `ids` holds little-endian unsigned 32-bit integers.
     Only files and frames that hold a wanted document are read. Unknown ids give no row; damage raises an error.
     """
-    ship_library(spark)
+    prepare_session(spark)
     source = Location(spark, folder)
     manifest = spark.read.parquet(str(source / "manifest"))
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.columns import batch_function, ship_library, text_or_empty, with_fields
+from ledgerhouse.llm.columns import batch_function, prepare_session, text_or_empty, with_fields
 from ledgerhouse.llm.sentences import Sentences, terms_of
 from ledgerhouse.llm.words import CHUNK_BYTES, Lists, Pieces, in_chunks, offsets_of
 from ledgerhouse.session import cached, written_out
@@ -68,7 +68,7 @@ def train_toxicity_model(
     Null ids and labels teach nothing, copies count once, and an id that is labelled both ways is toxic. Without
     examples of both labels, the model has no terms and gives every text the same score.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("lot", F.xxhash64("doc_id"))
     labelled = _per_label(labels)

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 import regex
 from xxhash import xxh3_64_intdigest
 
-CHUNK_BYTES = 6 * 2**20
-CACHE_BYTES = 40 * 2**20
+CHUNK_BYTES = 5 * 2**20
+CACHE_BYTES = 32 * 2**20
 
 # An odd 64-bit constant (the golden ratio) for folding several hashes into one.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -132,6 +132,8 @@ def in_chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     for rows in slices_of(offsets_of(lengths.fill_null(0).to_numpy()), limit):
         yield values[rows]
+        # Workers outlive their tasks, and Arrow would keep every page that a chunk has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def to_strings(texts: pa.Array) -> list[str]:
