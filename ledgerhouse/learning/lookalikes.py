@@ -17,7 +17,7 @@ _STRANGER_GROUP = 64
 def compared(pairs: DataFrame) -> DataFrame:
     """Add `features` to pairs of `person` and `other` that say whether they hold a `joint_account`."""
     words, other_words = F.col("person.words"), F.col("other.words")
-    pairs = pairs.withColumn("_slips", F.concat(_slips_to_nearest(words, other_words), _slips_to_nearest(other_words, words)))
+    slips = F.concat(_slips_to_nearest(words, other_words), _slips_to_nearest(other_words, words))
     named = (F.size(words) > 0) & (F.size(other_words) > 0)
     same_date, same_number = (F.col(f"person.{part}") == F.col(f"other.{part}") for part in ("joined", "number"))
     features = [
@@ -32,7 +32,7 @@ def compared(pairs: DataFrame) -> DataFrame:
         same_number,
         F.col("joint_account"),
     ]
-    return with_features(pairs, features).drop("_slips")
+    return with_features(pairs.withColumn("_slips", slips), features).drop("_slips")
 
 
 def training_pairs(people: DataFrame, count: int) -> DataFrame:

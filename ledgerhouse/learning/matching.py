@@ -92,9 +92,8 @@ def pairs_within_blocks(blocked: DataFrame, slice_size: int = PROFILES_PER_SLICE
     blocked = checkpoint(blocked.distinct())
     shared = skew_join(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"])
     slices = F.ceil(F.col("count") / slice_size)
-    tiled = checkpoint(shared).select(
-        *blocked.columns, F.pmod("profile", slices).alias("own"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("met")
-    )
+    own, met = F.pmod("profile", slices).alias("own"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("met")
+    tiled = checkpoint(shared).select(*blocked.columns, own, met)
     others = tiled.selectExpr("block", "met AS own", "own AS met", "profile AS other_profile")
     return tiled.join(others, ["block", "own", "met"]).where("profile < other_profile").drop("own", "met")
 
@@ -125,7 +124,7 @@ def match_customers(customers: DataFrame, links: DataFrame, store: ModelStore, v
     match_score is the probability of an id's best match, and null for an id that stands alone.
     """
     known = checkpoint(aliases(customers))
-    profiles = checkpoint(known.groupBy("profile").agg(F.min("cust_id").alias("cust_id"), F.min("person").alias("person")))
+    profiles = checkpoint(known.groupBy("profile").agg(*[F.min(name).alias(name) for name in ("cust_id", "person")]))
     if version is None:
         store.save(model := learn_matcher(profiles))
     else:
@@ -162,7 +161,8 @@ def branch_customer_match(spark: SparkSession, data_dir: str, warehouse: Warehou
     people = checkpoint(people.select("cust_id", F.col("master_id").alias("person_id"), "match_score"))
     in_feed, at_branch = (people.join(rows.select("cust_id").distinct(), "cust_id") for rows in (customers, entered))
     known = in_feed.groupBy("person_id").agg(F.min("cust_id").alias("known_cust_id"))
-    return skew_join(at_branch, known, ["person_id"], "left").select("cust_id", "person_id", "known_cust_id", "match_score")
+    matched = skew_join(at_branch, known, ["person_id"], "left")
+    return matched.select("cust_id", "person_id", "known_cust_id", "match_score")
 
 
 def _fullness() -> Column:

@@ -111,9 +111,9 @@ class FoldedTable:
     def _fold(self, source: str) -> str:
         keys, schema = column_list(self.keys), self.stored.schema()
         totals = [f"max(struct({column_list(self.greatest)})) AS _greatest"] if self.greatest else []
-        for name in self.summed:
-            totals.append(f"CAST(sum({quoted_name(name)}) AS {schema[name].dataType.simpleString()}) {quoted_name(name)}")
-        columns = [keys, *(["_greatest.*"] if self.greatest else []), *map(quoted_name, self.summed)]
+        types = {quoted_name(name): schema[name].dataType.simpleString() for name in self.summed}
+        totals += [f"CAST(sum({name}) AS {kind}) AS {name}" for name, kind in types.items()]
+        columns = [keys, *(["_greatest.*"] if self.greatest else []), *types]
         return f"SELECT {', '.join(columns)} FROM (SELECT {keys}, {', '.join(totals)} FROM {source} GROUP BY {keys})"
 
     def _resolved(self) -> str:

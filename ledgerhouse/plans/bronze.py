@@ -56,7 +56,7 @@ def register_bronze(warehouse: Warehouse, sources: Sources, only: str | None = N
         arrived = table_name(spark, schema, f"{feed.name}_landed")
         if landed is None:
             spark.sql(f"CREATE OR REPLACE VIEW {arrived} AS SELECT * FROM {delivered} WHERE false")
-        elif not landed.tables[feed].is_published():
+        else:
             landed.tables[feed].publish(schema, f"{feed.name}_landed")
         name, columns = bronze_table(warehouse, feed), column_list(feed.columns)
         unregister(spark, name)

@@ -46,7 +46,8 @@ def run_erasure(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
             table.replace(affected, table.read(affected).join(erased_ids, "cust_id", "left_anti"))
 
     doomed = _reported_rows(warehouse).join(erased_ids, "cust_id", "left_semi").groupBy(*_PLACE)
-    gone = checkpoint(doomed.agg(F.count_distinct("cust_id").alias("erased_customers"), F.count("*").alias("rows_erased")))
+    counts = F.count_distinct("cust_id").alias("erased_customers"), F.count("*").alias("rows_erased")
+    gone = checkpoint(doomed.agg(*counts))
     with warehouse.run():
         in_parallel(warehouse.spark, erase, _tables_of_customers(warehouse))
     left = _reported_rows(warehouse).groupBy(*_PLACE).agg(F.count("*").alias("rows_left"))

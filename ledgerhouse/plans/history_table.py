@@ -19,7 +19,7 @@ from ledgerhouse.operators.snapshots import SnapshotCalendar, calendar_and_hot_k
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.session import checkpoint, utc_now
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS, Feed
-from ledgerhouse.sources.table import EVERY_ROW, Progress
+from ledgerhouse.sources.table import Progress
 
 _SEGMENT, _OPEN, _CLOSED = "segment", "open", "closed"
 _MAX_RECENT_LOADS = 64
@@ -105,7 +105,8 @@ class HistoryTable:
 
     def publish(self) -> str:
         """Show the versions in the catalog, now and after every later load, and return the table's qualified name."""
-        return self._publish(merged=bool(merge.recent_partitions(self.table)))
+        query = merge.current_rows_query(self.table, self.spec.keys)
+        return self.table.publish(self.warehouse.schema_of(SILVER), self.history.name, query)
 
     def initial_load(self, rows: DataFrame) -> None:
         """Create or replace the table, with one version for every row of the feed.
@@ -202,8 +203,6 @@ class HistoryTable:
         if not self.table.partitions():
             self.table.append(self._segmented(combine(self.read(), changes), by_month=False), progress)
             return
-        if self.table.is_published():
-            self._publish(merged=True)
         merge.supersede_keys(self.table, changes, self.spec.keys, combine, progress)
         recent = merge.recent_partitions(self.table)
         recent_rows, all_rows = self.table.read().agg(F.count_if(F.col(_SEGMENT).isin(recent)), F.count("*")).first()
@@ -235,10 +234,6 @@ class HistoryTable:
         self.set_aside.replace([load_name], unusable)
         return rows.where(usable)
 
-    def _publish(self, merged: bool) -> str:
-        query = merge.current_rows_query(self.table, self.spec.keys) if merged else EVERY_ROW
-        return self.table.publish(self.warehouse.schema_of(SILVER), self.history.name, query)
-
     def _is_initial_load(self) -> bool:
         return bool(self.table.progress().get("initial_load"))
 

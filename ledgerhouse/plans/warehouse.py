@@ -47,10 +47,7 @@ class Warehouse:
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
         """The stored table `name`, whether or not it exists yet."""
-        key = (layer, name, partition_by)
-        if key not in self._tables:
-            self._tables[key] = StoredTable(self.spark, self.folder(layer, name), partition_by)
-        return self._tables[key]
+        return self._table_at(self.folder(layer, name), partition_by)
 
     def stored_tables(self) -> list[StoredTable]:
         """Every table that exists in the layers, audits and reports, apart from the landing zone."""
@@ -76,7 +73,7 @@ class Warehouse:
 
     def landing_zone(self) -> LandingZone:
         """Where the rows landed from JSON files are kept."""
-        return LandingZone(self.spark, self.folder(BRONZE, "landed"))
+        return LandingZone(self.spark, self.folder(BRONZE, "landed"), self._table_at)
 
     def schema_of(self, layer: str) -> str:
         """The name of the layer's schema, which exists afterwards."""
@@ -89,6 +86,12 @@ class Warehouse:
         of_tables = [folder for place in self._table_places() for folder in self.table(*place).retired_folders()]
         return self.landing_zone().retired_folders() + of_tables
 
+    def _table_at(self, path: str, partition_by: str | None = None) -> StoredTable:
+        """Always the same object for a table, so that it knows all that a run has written."""
+        if (path, partition_by) not in self._tables:
+            self._tables[path, partition_by] = StoredTable(self.spark, path, partition_by)
+        return self._tables[path, partition_by]
+
     def _table_places(self) -> list[tuple[str, str]]:
         layers = (BRONZE, SILVER, GOLD, AUDITS, REPORTS)
         return [(layer, name) for layer in layers for name in Location(self.spark, self.folder(layer, "")).children()]

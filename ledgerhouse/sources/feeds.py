@@ -148,7 +148,12 @@ CUSTOMER_CORRECTIONS = Feed(
     key=("cust_id",),
     schema=_schema("cust_id cust_no cust_name record_date cust_join_date resend_no"),
 )
-BRANCH_CUSTOMERS = Feed(name="branch_customers", stored_as="branch_customers", key=("cust_id",), schema=CUSTOMERS.schema)
+BRANCH_CUSTOMERS = Feed(
+    name="branch_customers",
+    stored_as="branch_customers",
+    key=("cust_id",),
+    schema=CUSTOMERS.schema,
+)
 
 MASTER_FEEDS = (CUSTOMERS, ACCOUNTS, LINKS)
 BRONZE_FEEDS = (*MASTER_FEEDS, TRANSACTIONS)

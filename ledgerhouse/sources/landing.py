@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,11 +66,11 @@ def typed_value(column: StructField) -> Column:
 class LandedFeeds:
     """A folder with one table per feed, one for the lines set aside, and the bookmark of the files landed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table_at: Callable[[str], StoredTable]):
         self.spark = spark
         self.bookmark = f"{folder}/bookmark"
-        self.tables = {feed: StoredTable(spark, f"{folder}/{feed.name}") for feed in BRONZE_FEEDS}
-        self.set_aside = StoredTable(spark, f"{folder}/set_aside")
+        self.tables = {feed: table_at(f"{folder}/{feed.name}") for feed in BRONZE_FEEDS}
+        self.set_aside = table_at(f"{folder}/set_aside")
 
     def rows(self) -> DataFrame:
         """The rows of all feeds together, with nulls in the columns of the other feeds."""
@@ -136,14 +137,15 @@ class LandingZone:
     Readers move to a generation only once it has caught up, so a stopped reset never shows them half a feed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table_at: Callable[[str], StoredTable] | None = None):
         self.spark = spark
         self._location = Location(spark, folder)
+        self._table_at = table_at or partial(StoredTable, spark)
 
     def current(self) -> LandedFeeds | None:
         """What has been landed, or None before the first run has finished."""
         caught_up = list(filter(_has_caught_up, self._generations()))
-        return LandedFeeds(self.spark, str(caught_up[-1])) if caught_up else None
+        return LandedFeeds(self.spark, str(caught_up[-1]), self._table_at) if caught_up else None
 
     def land(self, lines: DataFrame, reset_bookmark: bool = False) -> DataFrame:
         """Land the new files of `lines`, or after a reset all of them, and return the counts per feed.
@@ -154,7 +156,7 @@ class LandingZone:
         if reset_bookmark or not generations:
             last = int(str(generations[-1]).rsplit("-", 1)[1]) if generations else 0
             generations.append(self._location / f"generation-{last + 1:06d}")
-        counts = LandedFeeds(self.spark, str(generations[-1])).land(lines)
+        counts = LandedFeeds(self.spark, str(generations[-1]), self._table_at).land(lines)
         if not _has_caught_up(generations[-1]):
             generations[-1].create_file(_CAUGHT_UP, "")
         return counts

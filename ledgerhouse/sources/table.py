@@ -5,6 +5,7 @@ Here every write goes to a new folder, and counts only once a small version file
 
     <path>/write_id=<random>/<partition>=<value>/part-....parquet
     <path>/_versions/7.json
+    <path>/_views/....json                  the names under which the table is published
 
 A table has one writer at a time. Nothing that an earlier run wrote is ever deleted.
 """
@@ -12,10 +13,11 @@ A table has one writer at a time. Nothing that an earlier run wrote is ever dele
 from __future__ import annotations
 
 import json
+import uuid
 import zlib
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -42,7 +44,12 @@ class _Version:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
-    views: dict[str, list[str]] = field(default_factory=dict)
+
+
+class _View(NamedTuple):
+    schema: str
+    name: str
+    query: str
 
 
 class StoredTable:
@@ -59,7 +66,7 @@ class StoredTable:
         self.path = str(self._location)
         self._last_seen = _Version()
         self._own_writes: set[str] = set()
-        self._shown: dict[str, int] = {}
+        self._shown: dict[_View, int] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -124,17 +131,12 @@ class StoredTable:
         The name is a view, with `query`, over an external table of all writes, so readers switch in one step
         and their filters on the partition column still prune folders.
         """
-        version, view = self._existing(), table_name(self.spark, schema, name)
-        views = {**version.views, view: [schema_name(self.spark, schema), name, query]}
-        if views != version.views:
-            self._save(replace(version, number=version.number + 1, views=views))
-        if self._shown.get(view) != self._last_seen.number or not self.spark.catalog.tableExists(view):
+        view = _View(schema_name(self.spark, schema), name, query)
+        if self._shown.get(view) != self._existing().number or not self._is_in_catalog(view):
+            if view not in self._views():
+                (self._location / "_views").create_file(f"{uuid.uuid4().hex}.json", json.dumps(view))
             self._show(view)
-        return view
-
-    def is_published(self) -> bool:
-        """Whether the session's catalog shows the table."""
-        return any(map(self.spark.catalog.tableExists, self._current().views))
+        return table_name(self.spark, schema, name)
 
     def retired_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to delete between loads."""
@@ -159,10 +161,16 @@ class StoredTable:
             retired |= set(self._partition_folders(write)) - in_use
         return [folder for folder in sorted(retired) if folder.startswith(f"{_WRITE_ID}=")]
 
-    def _show(self, view: str) -> None:
+    def _views(self) -> list[_View]:
+        folder = self._location / "_views"
+        return [_View(*json.loads((folder / name).read_text())) for name in folder.children()]
+
+    def _is_in_catalog(self, view: _View) -> bool:
+        return self.spark.catalog.tableExists(table_name(self.spark, view.schema, view.name))
+
+    def _show(self, view: _View) -> None:
         """Point the view at the current folders. Another path or other columns get an external table of their own."""
-        version = self._last_seen
-        schema, name, query = version.views[view]
+        version, (schema, name, query) = self._last_seen, view
         columns = StructType.fromJson(version.schema)
         layout = zlib.crc32(f"{self.path} {columns.simpleString()}".encode())
         files = table_name(self.spark, schema, f"{name}_files_{layout:08x}")
@@ -176,8 +184,8 @@ class StoredTable:
             added = " ".join(f"PARTITION ({', '.join(terms)})" for terms in current)
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
         condition = " OR ".join(map(" AND ".join, current)).replace(f"= '{NULL_PARTITION}'", "IS NULL") or "false"
-        rows = f"(SELECT {column_list(columns.names)} FROM {files} WHERE {condition})"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.replace('{rows}', rows)}")
+        query = query.replace("{rows}", f"(SELECT {column_list(columns.names)} FROM {files} WHERE {condition})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table_name(self.spark, schema, name)} AS {query}")
         self._shown[view] = version.number
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], progress: dict[str, Any]) -> None:
@@ -185,8 +193,8 @@ class StoredTable:
             rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         added = self._partition_folders(write) if self.partition_by else [write]
         self._own_writes.add(write)
-        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress, self._last_seen.views))
-        for view in filter(self.spark.catalog.tableExists, self._last_seen.views):
+        self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress))
+        for view in filter(self._is_in_catalog, self._views()):
             self._show(view)
 
     def _partition_folders(self, write: str) -> list[str]:

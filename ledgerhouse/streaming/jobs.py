@@ -23,7 +23,9 @@ class StreamJob(ABC):
     Started again on the same warehouse, a job carries on where it stopped.
     """
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, stream: DataFrame, table: StoredTable | FoldedTable):
+    def __init__(
+        self, warehouse: Warehouse, layer: str, name: str, stream: DataFrame, table: StoredTable | FoldedTable
+    ):
         self.warehouse = warehouse
         self.layer = layer
         self.name = name

@@ -26,6 +26,11 @@ STREAM_TABLES = {
 }
 
 
+@pytest.fixture
+def year_dir(tables) -> str:
+    return str(tables / "sf0.01")
+
+
 def stored_rows(warehouse: Warehouse) -> Counter:
     """The number of rows in each file of the warehouse."""
     files = Path(warehouse.root.removeprefix("file:")).rglob("part-*.parquet")
@@ -63,37 +68,37 @@ def test_superseding_keys_hides_their_rows_and_rewrites_none(spark, warehouse):
 
 
 @pytest.mark.parametrize("name", STREAM_TABLES)
-def test_one_more_day_of_a_stream_writes_little_and_shows_in_the_catalog(spark, warehouse, small_dir, tmp_path, name):
+def test_one_more_day_of_a_stream_writes_little_and_shows_in_the_catalog(spark, warehouse, year_dir, tmp_path, name):
     for feed in (ACCOUNTS, LINKS):
-        Path(feed.location(str(tmp_path))).symlink_to(feed.location(small_dir))
+        Path(feed.location(str(tmp_path))).symlink_to(feed.location(year_dir))
     for feed, on_last_day in ON_LAST_DAY.items():
-        feed.read(spark, small_dir).where(f"NOT {on_last_day}").write.parquet(feed.location(str(tmp_path)))
+        feed.read(spark, year_dir).where(f"NOT {on_last_day}").write.parquet(feed.location(str(tmp_path)))
     JOBS[name](spark, str(tmp_path), warehouse)
     before, batch_rows = stored_rows(warehouse), 0
     for feed in ON_LAST_DAY if name == "stream_feed_match" else [TRANSACTIONS]:
-        batch = feed.read(spark, small_dir).where(ON_LAST_DAY[feed])
+        batch = feed.read(spark, year_dir).where(ON_LAST_DAY[feed])
         batch.write.parquet(feed.location(str(tmp_path)), mode="append")
         batch_rows += batch.count()
 
     columns = JOBS[name](spark, str(tmp_path), warehouse).columns
     assert 0 < (stored_rows(warehouse) - before).total() <= 2 * batch_rows < before.total() / 10
     published = spark.table(f"{warehouse.schema}.{STREAM_TABLES[name]}")
-    assert_matches_sql(published.select(columns), expected_sql(name), small_dir)
+    assert_matches_sql(published.select(columns), expected_sql(name), year_dir)
 
 
-def test_one_more_day_of_messages_writes_little(spark, warehouse, small_dir):
-    lines = MESSAGES.read(spark, small_dir)
+def test_one_more_day_of_messages_writes_little(spark, warehouse, year_dir):
+    lines = MESSAGES.read(spark, year_dir)
     upsert_messages(warehouse, lines.where(f"NOT {ON_LAST_DAY[MESSAGES]}"), 1)
     before, batch = stored_rows(warehouse), lines.where(ON_LAST_DAY[MESSAGES])
     current = upsert_messages(warehouse, batch, 2)
     assert 0 < (stored_rows(warehouse) - before).total() <= batch.count()
     expected = f"SELECT * EXCLUDE (load_no) FROM ({expected_sql('stg_transactions_upsert')})"
-    assert_matches_sql(current.select(*STAGED_COLUMNS), expected, small_dir)
+    assert_matches_sql(current.select(*STAGED_COLUMNS), expected, year_dir)
     assert_same_rows(upsert_messages(warehouse, batch, 3), current)
 
 
-def test_more_days_of_a_history_write_little_and_show_in_the_catalog(spark, warehouse, small_dir):
-    table, rows = HistoryTable(warehouse, FACT_TRANSACTIONS), TRANSACTIONS.read(spark, small_dir)
+def test_more_days_of_a_history_write_little_and_show_in_the_catalog(spark, warehouse, year_dir):
+    table, rows = HistoryTable(warehouse, FACT_TRANSACTIONS), TRANSACTIONS.read(spark, year_dir)
     table.delta_load(rows.where("record_date < '2024-12-20'"), "year")
     view, before = table.publish(), stored_rows(warehouse)
     batches = [rows.where("record_date BETWEEN '2024-12-20' AND '2024-12-31'"), rows.where(ON_LAST_DAY[TRANSACTIONS])]
@@ -102,7 +107,7 @@ def test_more_days_of_a_history_write_little_and_show_in_the_catalog(spark, ware
     assert 0 < (stored_rows(warehouse) - before).total() <= 2 * sum(batch.count() for batch in batches)
     merged = table.read()
     published = spark.table(view).drop("record_date", "row_hash", "updated_at", "segment")
-    assert_matches_sql(published, expected_sql("fact_transactions_delta_load"), small_dir)
+    assert_matches_sql(published, expected_sql("fact_transactions_delta_load"), year_dir)
 
     HistoryTable(warehouse, FACT_TRANSACTIONS).delta_load(batches[0], "again")
     table.fold_recent_loads()

@@ -172,7 +172,8 @@ def test_stray_dates_do_not_multiply_the_rows_of_a_point_in_time_join(spark, mon
     lookups = []
     monkeypatch.setattr(periods, "lookup_join", lambda *given: lookups.append(given[1]) or skew.lookup_join(*given))
     found = periods.point_in_time_join(events, usual.union(strays), ["k"], "day", ["valid_from"])
-    assert dict(found.groupBy("valid_from").count().collect()) == {date(2024, 1, 1): 998, date(2024, 6, 1): 1, date.max: 1}
+    counts = dict(found.groupBy("valid_from").count().collect())
+    assert counts == {date(2024, 1, 1): 998, date(2024, 6, 1): 1, date.max: 1}
     assert lookups[0].count() == 1000 and "Generate" not in final_plan(found)
 
 

@@ -140,7 +140,8 @@ def test_reports_and_key_tests_need_nothing_but_the_stored_warehouse(spark, ware
     main(["reports", *places, "--reports", "mart_reconciliation"])
     written = spark.table(f"{warehouse.schema}_reporting.mart_reconciliation")
     assert_matches_sql(written, expected_sql("mart_reconciliation"), odd_dir)
-    assert [main(["check-keys", *places, "--tables", name]) for name in ("cust_agg_transactions", "dim_accounts")] == [0, 1]
+    assert main(["check-keys", *places, "--tables", "cust_agg_transactions"]) == 0
+    assert main(["check-keys", *places, "--tables", "dim_accounts"]) == 1
 
 
 def test_a_stopped_erasure_is_completed_and_leaves_the_customers_in_no_file(spark, warehouse, odd_dir):
