@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerhouse.llm.columns import batch_function, text_or_empty, with_fields
 from ledgerhouse.llm.tokenizer_files import BYTE_LEVEL_TOKENIZER, read_definition, safe_punctuation
-from ledgerhouse.llm.words import Lists, Pieces, binary_array, offsets_of, remembered
+from ledgerhouse.llm.words import Lists, Pieces, binary_array, in_chunks, offsets_of, remembered
 
 # Byte-level vocabularies write these bytes as the Latin-1 character of the same number, and all others as the
 # characters from U+0100 on.
@@ -55,6 +55,13 @@ def decode(rows: DataFrame, tokenizer: str = BYTE_LEVEL_TOKENIZER, ids: str = "t
     return with_fields(rows, decoded(ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: str = BYTE_LEVEL_TOKENIZER, text: str = "text") -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker per task instead of two."""
+    compute = partial(_round_trip_batch, checked_definition(tokenizer))
+    both = batch_function(docs.sparkSession, compute, "struct<token_ids: array<int>, decoded: string>")
+    return with_fields(docs, both(text_or_empty(text)))
+
+
 class BytePairModel:
     """The vocabulary and merges of a byte-level tokenizer."""
 
@@ -171,3 +178,10 @@ def _encode_batch(definition: str, texts: pa.Array) -> pa.Array:
 
 def _decode_batch(definition: str, ids: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([load_model(definition).decode(ids)], ["decoded"])
+
+
+def _round_trip_batch(definition: str, texts: pa.Array) -> pa.Array:
+    model = load_model(definition)
+    ids = model.encode(texts).to_arrow()
+    decoded = pa.concat_arrays([model.decode(chunk) for chunk in in_chunks(ids, _IDS_PER_CHUNK)])
+    return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])

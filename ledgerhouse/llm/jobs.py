@@ -72,8 +72,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_LEVEL_TOKENIZER) -> DataFrame:
     """Encode and decode each document, and give digests of both results to compare with other tokenizers."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select("doc_id", *round_trip_digests())
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
