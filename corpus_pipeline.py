@@ -50,7 +50,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, with their number and the digests of ids and decoded text. A null text has no ids."""
-    return bpe.decode(bpe.encode(docs)).select("doc_id", *round_trip_digests(), "token_ids")
+    return bpe.round_trip(docs).select("doc_id", *round_trip_digests(), "token_ids")
 
 
 STAGES = [
