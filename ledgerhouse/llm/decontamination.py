@@ -9,7 +9,6 @@ Based on Dynamic Programming" (1999). No occurrence within the budget is missed,
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,21 +16,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.columns import batch_function, digest, text_or_empty, unused_name, with_fields
 from ledgerhouse.llm.running_totals import with_running_total
-from ledgerhouse.llm.words import HASH_BASE, Lists, Pieces, hashed, in_chunks, offsets_of, ranges, remembered, slices_of
+from ledgerhouse.llm.words import HASH_BASE, Lists, in_chunks, offsets_of, ranges, slices_of, words_of
 from ledgerhouse.operators.skew import broadcast_if_small
 from ledgerhouse.session import written_out
 
 INDEX_BYTES = 16 * 2**20
 
-# Scripts that are written without spaces; each of their characters counts as a word.
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-_WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+|[{_UNSPACED}]")
 _HITS_PER_STEP = 2**19
 
 
@@ -201,16 +196,6 @@ def best_match(pattern: Sequence, text: Iterable) -> tuple[int, int]:
     return best
 
 
-def words_of(texts: pa.Array) -> Lists:
-    """The hashes of each text's words: runs of letters and digits, folded to one case and Unicode form."""
-    pieces = Pieces.of(texts)
-    return pieces.joined(remembered(pieces, _folded_words))
-
-
-def _folded_words(pieces: list[str]) -> Lists:
-    return hashed([_WORD.findall(unicodedata.normalize("NFKC", piece).casefold()) for piece in pieces])
-
-
 def _rolling_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of `lengths`, the hash of so many words from every position on."""
     rolling = words

@@ -13,20 +13,9 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_128_digest
-
-from ledgerhouse.llm.words import (
-    HASH_BASE,
-    Lists,
-    Pieces,
-    binary_array,
-    hashed,
-    offsets_of,
-    ranges,
-    remembered,
-    scrambled,
-    slices_of,
-)
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from ledgerhouse.llm.words import HASH_BASE, Lists, binary_array, offsets_of, ranges, scrambled, slices_of, words_of
 
 _SHINGLES_PER_STEP = 2**16
 _BITSET_WORDS_PER_STEP = 2**18
@@ -36,8 +25,8 @@ _BITSET_WORDS_PER_STEP = 2**18
 class Similarity:
     """Two texts are similar if the Jaccard index of their sets of `shingle_words` words reaches `threshold`.
 
-    Words are lower-cased and separated by white space. A shorter text is one shingle, so texts without words equal
-    each other and nothing else. Shingles are compared by 64-bit hashes.
+    Words are runs of letters and digits, in any case or Unicode form. A shorter text is one shingle. A text without
+    words is similar only to the same text, outer white space aside. Shingles are compared by 64-bit hashes.
 
     Candidates agree in all `band_rows` MinHash values of one of the `bands`. A candidate is given up once the
     probability that it reaches the threshold falls below `tolerance`. `miss_probability` tells what that costs.
@@ -79,10 +68,11 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct shingle hashes of each text."""
-        pieces = Pieces.of(texts, punctuation="")
-        words = pieces.joined(remembered(pieces, _lower_case_words))
-        padding = np.maximum(0, self.shingle_words - words.lengths)
-        padded = np.insert(words.values, np.repeat(words.offsets[1:], padding), 0)
+        words = words_of(texts)
+        padding, filler = np.maximum(0, self.shingle_words - words.lengths), np.zeros(len(texts), np.uint64)
+        for row in np.flatnonzero(words.lengths == 0):
+            filler[row] = xxh3_64_intdigest((texts[row].as_py() or "").strip().encode())
+        padded = np.insert(words.values, np.repeat(words.offsets[1:], padding), np.repeat(filler, padding))
         rolling = padded
         for ahead in range(1, self.shingle_words):
             rolling = rolling[:-1] * HASH_BASE + padded[ahead:]
@@ -149,10 +139,6 @@ def intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarr
     return sizes
 
 
-def _lower_case_words(pieces: list[str]) -> Lists:
-    return hashed([piece.lower().split() for piece in pieces])
-
-
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])]

@@ -44,7 +44,7 @@ def similarity_classes(
     chains, and is named after its least `doc_id`. A task holds two blocks of about `block_nodes` texts at a time,
     fewer if they are long; the result does not depend on it.
 
-    A null text is empty, and texts without words are copies of each other. A repeated row is a copy like any other.
+    Null, empty and blank texts are copies of each other. A repeated row is a copy like any other.
     A null `doc_id` takes part, but names a class only if that has no other id. An empty table gives no rows, and
     other columns are ignored.
     """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 import sys
+import unicodedata
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,6 +27,10 @@ CACHE_BYTES = 32 * 2**20
 # An odd 64-bit constant (the golden ratio) for folding several hashes into one.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# Scripts that are written without spaces; each of their characters counts as a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+_WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+|[{_UNSPACED}]")
+
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(4)
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -232,8 +237,14 @@ def remembered(pieces: Pieces, compute: Callable[[list[str]], Lists]) -> Lists:
     return _recent_pieces(compute).results(pieces.distinct, compute)
 
 
-def hashed(word_lists: Sequence[Sequence[str]]) -> Lists:
-    """A 64-bit hash in place of each word."""
+def words_of(texts: pa.Array) -> Lists:
+    """The 64-bit hashes of each text's words: runs of letters and digits, folded to one case and Unicode form."""
+    pieces = Pieces.of(texts)
+    return pieces.joined(remembered(pieces, _hashed_words))
+
+
+def _hashed_words(pieces: list[str]) -> Lists:
+    word_lists = [_WORD.findall(unicodedata.normalize("NFKC", piece).casefold()) for piece in pieces]
     offsets = offsets_of(np.fromiter(map(len, word_lists), np.int64, len(word_lists)))
     words = map(str.encode, chain.from_iterable(word_lists))
     return Lists(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, offsets[-1]), offsets)

@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, pros
 
 
 def shingles(text: str | None) -> set[tuple]:
-    words = (text or "").lower().split()
+    words = re.findall(r"[^\W_]+", (text or "").casefold()) or [(text or "").strip()]
     return {tuple(words[first : first + 5]) for first in range(max(1, len(words) - 4))}
 
 
@@ -48,7 +49,8 @@ def related_texts() -> list[tuple]:
     drifting, boilerplate, pair = prose(chance, 300), prose(chance, 60), prose(chance, 104)
     texts += [drifting[first : first + 100] for first in range(0, 64, 8)]
     texts += [boilerplate + prose(chance, 20) for _ in range(30)]
-    texts += [pair, pair[:84], pair[21:], [word.upper() for word in pair], ["too", "short"], ["too", "short"], ["too"]]
+    texts += [pair, pair[:84], pair[21:], [f"{word.upper()}!" for word in pair]]
+    texts += [["too", "short"], ["Too,", "short."], ["too"], ["?!"], ["?!"], ["🙂"]]
     chance.shuffle(texts)
     return [(100 + number, " ".join(words)) for number, words in enumerate(texts)] + [(99, LONG_TEXT + " the end")]
 
