@@ -151,6 +151,15 @@ SPACED_ADDRESS_DIGITS = Transducer(
     replacement=str.strip,
 )
 
+# A card number or IP address that stands one blank from another number would be read as part of that.
+_WHOLE_NUMBER = r"(?:[0-9]{14}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
+ADJOINING_NUMBERS = Transducer(
+    hint=rf"[0-9]\.? {_WHOLE_NUMBER}|[0-9]{{14}} [0-9]",
+    context=re.compile(rf"(?<=[0-9])\.? (?={_WHOLE_NUMBER})|(?<=[0-9]{{14}}) (?=[0-9])"),
+    target=re.compile(" "),
+    replacement=lambda _: ";",
+)
+
 # "At" is also an ordinary word, as in "sold at example.com". It counts as a sign only after a mailbox name with a
 # digit, dot or underscore in it, or before a domain whose dots are spoken too, and only with a short last label.
 _MAILBOX = rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_SPOKEN_DOT}[\w%+-]{{1,64}}){{0,4}}"
@@ -172,5 +181,6 @@ TRANSDUCERS = (
     LETTERS_FOR_DIGITS,
     SPELLED_NUMBERS,
     SPACED_ADDRESS_DIGITS,
+    ADJOINING_NUMBERS,
     SPOKEN_ADDRESSES,
 )

@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace each span in the text by its kind in brackets, such as `[EMAIL]`. Overlapping spans become one.
 
-    That is repeated while it brings more to light, as when a card number follows right after an IP address.
+    That is repeated while it brings more to light, as when a spaced card number follows an IP address.
     Other texts, null ones too, and all other columns stay as they are. Every row is kept.
     """
     redacted = batch_function(docs.sparkSession, redact, "string")
@@ -87,10 +87,11 @@ def find_spans(texts: pa.Array) -> list[list[Span]]:
     for row in _rows_matching(texts, _MAY_HOLD_IDENTIFIER):
         spans[row] = _detect(texts[row].as_py())
     for row, normalised in _normalised(texts).items():
-        plain = set(spans[row])
+        # A phone number has no check digit, so a complete one is not extended by a "one" that happens to follow.
+        plain, phone_starts = set(spans[row]), {span[:2] for span in spans[row] if span.kind == "phone"}
         for kind, start, end, _ in _detect(normalised.text):
             span = Span(kind, *normalised.source_span(start, end), False)
-            if span not in plain:
+            if span not in plain and span[:2] not in phone_starts:
                 spans[row].append(span._replace(disguised=True))
     return [sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end)) for found in spans]
 

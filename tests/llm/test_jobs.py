@@ -1,6 +1,7 @@
 """The ready-made jobs on the sample corpus, each against a plain version or held-out labels."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -87,8 +88,15 @@ def test_personal_data_follows_its_definition(spark, corpus_dir, texts):
     expected = []
     for doc_id, text in texts.items():
         listed = ",".join(":".join(map(str, span)) for span in plain_spans_by_definition(text))
-        expected.append((doc_id, *map(listed.count, ["email", "ip", "card", "phone"]), sha256(listed), listed, 0))
-    assert sorted(jobs.personal_data_spans(spark, corpus_dir).collect()) == expected
+        expected.append((doc_id, *map(listed.count, ["email", "ip", "card", "phone"]), sha256(listed)))
+    found = sorted(jobs.personal_data_spans(spark, corpus_dir).collect())
+    assert [row[:6] for row in found] == expected
+    for row in found:
+        text = texts[row.doc_id]
+        spans = {(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)}
+        added = spans ^ set(plain_spans_by_definition(text))
+        assert added <= spans and len(added) == row.n_disguised
+        assert all(plain_spans_by_definition(text[start:end]) == [(kind, 0, end - start)] for kind, start, end in added)
 
 
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, corpus_dir, texts):

@@ -93,10 +93,16 @@ def test_the_hints_skip_no_text_that_would_change(text):
 
 
 def test_redaction_covers_overlaps_and_what_it_uncovers():
-    texts = ["at 192.0.2.17 4111111111111111!", None, "to me@192.0.2.17 now", "clean"]
+    texts = ["at 192.0.2.17 4111 1111 1111 1111!", None, "to me@192.0.2.17 now", "clean"]
     assert redact(strings(texts)).to_pylist() == ["at [IP] [CARD]!", None, "to [EMAIL] now", "clean"]
 
 
+def test_numbers_that_stand_side_by_side_do_not_hide_each_other():
+    texts = ["+1 (202) 555-0143 4111111111111111 1234567812345678", "+12025550143. 192.0.2.17", "+1 202 555 0143 one"]
+    expected = ["[PHONE] [CARD] 1234567812345678", "[PHONE]. [IP]", "[PHONE] one"]
+    assert redact(strings(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "l", "one ", "a dot ", "a at "])
 def test_long_runs_do_not_take_quadratic_time(unit):
     began = time.process_time()
