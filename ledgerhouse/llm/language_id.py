@@ -45,6 +45,7 @@ MAX_LANGUAGES = 512
 _ROW_BITS = 20
 _PROBES = 3
 _BYTES_PER_STEP = 2**16
+_FULL_WEIGHT_BYTES = 2**12
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Learn the filters from `text` and `lang`. Rows with a null in either, or the label `und`, teach nothing.
 
-    Each language learns from a sample, by hash, of about `documents_per_language` whole texts; copies count once.
+    Each language learns from a sample, by hash, of about `documents_per_language` whole texts. Copies count once,
+    and a text of more than 4 kB weighs as much as one of that length, so that none can crowd out the others.
     Its filter holds the n-grams that make up at least `min_frequency` of its n-grams, so 1 / `min_frequency` at
     most. An n-gram is left out if it is less than `min_share` as frequent as in some other language, which keeps
     foreign quotations and boilerplate out. Without usable rows, no language is learned.
@@ -188,8 +190,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 pieces = Pieces.of(texts)
                 ngrams = letter_ngrams(pieces.distinct)
                 distinct = pa.array(ngrams.values.view(np.int64)).dictionary_encode()
-                weights = np.repeat(np.bincount(pieces.codes.values), ngrams.lengths)
-                counts = np.bincount(distinct.indices.to_numpy(), weights).astype(np.float64)
+                per_text = _FULL_WEIGHT_BYTES / np.maximum(pc.binary_length(texts).to_numpy(), _FULL_WEIGHT_BYTES)
+                per_piece = np.bincount(pieces.codes.values, np.repeat(per_text, pieces.codes.lengths))
+                counts = np.bincount(distinct.indices.to_numpy(), np.repeat(per_piece, ngrams.lengths)).astype(float)
                 yield pa.record_batch(
                     {"language": pa.repeat(language, len(counts)), "ngram": distinct.dictionary, "count": counts}
                 )

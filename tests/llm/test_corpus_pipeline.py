@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         kept[name] = docs.collect()
 
     ids = {name: sorted(row.doc_id or 0 for row in rows) for name, rows in kept.items()}
-    assert {-8, 9, 20, 21, 22, 23} <= set(ids["language_id"]) and not {1, 2, 3, 6} & set(ids["language_id"])
+    assert ids["language_id"] == [-8, 0, 4, 4, 5, 5, 7, 9, 20, 21, 22, 23]
     assert set(ids["language_id"]) - set(ids["near_duplicates"]) == {21} and ids["near_duplicates"].count(4) == 1
     assert set(ids["near_duplicates"]) - set(ids["decontamination"]) == {22}
     assert ids["decontamination"] == ids["pii"] == ids["bpe"]

@@ -68,7 +68,7 @@ def test_odd_rows_are_learned_from_and_identified(spark):
     docs = odd_documents(spark)
     found = added_columns(identify_languages(docs, train_language_filters(docs)), "lang_pred", "score")
     assert {text for text, verdict in found.items() if verdict == ("und", 0)} == {None, "", " \n\t ", "12345 !!! 678"}
-    assert found[LONG_TEXT] == ("en", 1.0)
+    assert found[LONG_TEXT] == found["one id with a first text"] == ("en", 1.0)
 
 
 def test_without_training_rows_nothing_is_determined(spark):
