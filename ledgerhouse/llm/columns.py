@@ -82,8 +82,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The text, with null read as empty. Spark tolerates bytes that are not UTF-8; they are read as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def digest(text: Column) -> Column:

@@ -13,7 +13,7 @@ from ledgerhouse.llm.near_duplicates import similarity_classes
 from ledgerhouse.llm.neighbours import build_index, search_index
 from ledgerhouse.llm.personal_data import KINDS, find_personal_data
 from ledgerhouse.llm.sharding import assign_shards
-from ledgerhouse.llm.tables import is_held_out, read_table
+from ledgerhouse.llm.tables import is_held_out, read_documents, read_table
 from ledgerhouse.llm.token_counts import count_tokens
 from ledgerhouse.llm.token_files import Encoder, read_token_files, write_token_files
 from ledgerhouse.llm.tokenizer_files import BYTE_LEVEL_TOKENIZER, WORD_LEVEL_TOKENIZER
@@ -48,7 +48,7 @@ def seekable_token_files(spark: SparkSession, data_dir: str, folder: str | None
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from the documents that are not `held_out`, and predict that of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", is_held_out().alias("held_out"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", is_held_out().alias("held_out"))
     filters = train_language_filters(docs.where("NOT held_out"))
     return identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -57,7 +57,7 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer: str = BYTE_LEVEL_TOKENIZER
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a context of `limit` tokens."""
-    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return count_tokens(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -67,12 +67,12 @@ def document_token_counts(
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_LEVEL_TOKENIZER) -> DataFrame:
     """Encode and decode each document, and give digests of both results to compare with other tokenizers."""
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", *round_trip_digests())
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer).select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
@@ -96,7 +96,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("plain", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    found = find_personal_data(read_documents(spark, data_dir))
     return found.withColumn("plain", F.filter("pii_spans", lambda span: ~span.disguised)).select(
         "doc_id",
         *map(count_of, KINDS),
@@ -111,7 +111,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `toxic_sentences` lists the offending sentences as `start:end`, joined by commas.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
     sentences = F.transform("toxic_sentences", lambda sentence: F.concat_ws(":", sentence.start, sentence.end))
     return score_toxicity(docs, model).select(
@@ -125,7 +125,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the closest with its distance in words."""
-    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     closest = F.get("leaks", 0)
     return found.select(
         "doc_id",

@@ -11,12 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.sources.files import Location
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows and columns of one table."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. They cost far more to work on than to read, so those of a lone file go to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    is_lone_file = Location(spark, _path(data_dir, "documents")).is_file()
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_lone_file else docs
 
 
 def is_held_out() -> Column:
     """True for the fixed fifth of the ids from which no model learns, so that accuracy can be measured on them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"

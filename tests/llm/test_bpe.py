@@ -80,3 +80,9 @@ def test_an_empty_table_stays_empty(spark):
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encode(documents(spark, []), WORD_LEVEL_TOKENIZER)
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # A text that is corrupted on purpose.
+    broken = spark.range(1).selectExpr("string(unhex(concat('6', id + 1, 'FF62'))) AS text")
+    assert bpe.round_trip(broken).select("decoded").collect() == [("a\ufffdb",)]
