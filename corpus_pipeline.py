@@ -6,6 +6,8 @@ but the last return the columns that they were given, whatever those are called.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from ledgerhouse.llm.jobs import round_trip_digests
 from ledgerhouse.llm.language_id import keep_known_languages, train_language_filters
 from ledgerhouse.llm.near_duplicates import drop_near_duplicates
 from ledgerhouse.llm.personal_data import redact_personal_data
-from ledgerhouse.llm.tables import read_table
-from ledgerhouse.session import written_out
+from ledgerhouse.llm.tables import read_documents, read_table
+from ledgerhouse.session import build_session, written_out
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +66,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = written_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
