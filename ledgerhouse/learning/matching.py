@@ -72,10 +72,12 @@ def candidate_pairs(profiles: DataFrame, holders: DataFrame) -> DataFrame:
     spellings = F.flatten(F.transform(words, _misspelt_among_the_others))
     abbreviated = F.xxhash64(F.substring(F.get(words, 0), 1, 1), F.slice(words, 2, F.size(words)))
     names = F.array_append(spellings, F.when(F.size(words) > 1, abbreviated))
+    # After a slip, a longer name still has a word intact; a name of one word is known by its spellings.
+    telling_words = F.when(F.size(words) > 1, F.transform(words, lambda word: F.xxhash64(word))).otherwise(spellings)
     by_details = _in_blocks(
         profiles,
         _blocks("date, name", names, _JOINED),
-        _blocks("number, word", F.when(F.size(words) > 1, words).otherwise(spellings.cast("array<string>")), _NUMBER),
+        _blocks("number, word", telling_words, _NUMBER),
         F.array(_block("number, date", _NUMBER, _JOINED)),
     )
     by_account = _in_blocks(holders, _blocks("account, name", names, "acct_id"))

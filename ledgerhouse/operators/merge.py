@@ -51,7 +51,9 @@ def append_unseen(table: StoredTable, rows: DataFrame, progress: Progress = None
 
 
 def partitions_of(table: StoredTable, rows: DataFrame) -> list[object]:
-    """The table's partitions to which `rows` belong."""
+    """The table's partitions to which `rows` belong. Without a partition column, they may be in any."""
+    if table.partition_by is None:
+        return [] if rows.isEmpty() else table.partitions()
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 

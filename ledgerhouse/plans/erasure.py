@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 
@@ -41,8 +42,7 @@ def run_erasure(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
 
     def erase(table: StoredTable) -> None:
         found = table.read().join(erased_ids, "cust_id", "left_semi")
-        affected = partitions_of(table, found) if table.partition_by else [] if found.isEmpty() else table.partitions()
-        if affected:
+        if affected := partitions_of(table, found):
             table.replace(affected, table.read(affected).join(erased_ids, "cust_id", "left_anti"))
 
     doomed = _reported_rows(warehouse).join(erased_ids, "cust_id", "left_semi").groupBy(*_PLACE)
@@ -84,16 +84,19 @@ def _tables_of_customers(warehouse: Warehouse) -> list[StoredTable]:
 
 def _reported_rows(warehouse: Warehouse) -> DataFrame:
     """The table, month and customer of every row that the report covers."""
-    tables = {MART: [stored_mart(warehouse)]} if all(each.table(warehouse).exists() for each in MONTHLY_TABLES) else {}
+    parts = [literal_frame(warehouse.spark, [], "table_name string, month_start date, cust_id string")]
+    for name, rows in _reported_tables(warehouse):
+        parts.append(rows.select(F.lit(name), MONTH if MONTH in rows.columns else month_of("record_date"), "cust_id"))
+    return reduce(DataFrame.union, parts)
+
+
+def _reported_tables(warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
     for monthly in (MONTHLY_CUSTOMERS, MONTHLY_LINKS):
         history = monthly.history
-        tables[history.feed.name] = own_bronze_rows(warehouse, history.feed)
+        for rows in own_bronze_rows(warehouse, history.feed):
+            yield history.feed.name, rows
         for name, table in ((history.name, HistoryTable(warehouse, history)), (monthly.name, monthly.table(warehouse))):
-            tables[name] = [table.read()] if table.exists() else []
-    parts = [
-        rows.select(F.lit(name), MONTH if MONTH in rows.columns else month_of("record_date"), "cust_id")
-        for name, found in tables.items()
-        for rows in found
-    ]
-    nothing = literal_frame(warehouse.spark, [], "table_name string, month_start date, cust_id string")
-    return reduce(DataFrame.union, parts, nothing)
+            if table.exists():
+                yield name, table.read()
+    if all(monthly.table(warehouse).exists() for monthly in MONTHLY_TABLES):
+        yield MART, stored_mart(warehouse)

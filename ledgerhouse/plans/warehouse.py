@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +34,7 @@ class Warehouse:
     schema: str | None = None
     layer_schemas: Mapping[str, str] = field(default_factory=dict)
     _tables: dict[tuple, StoredTable] = field(default_factory=dict, init=False, repr=False, compare=False)
-    _runs: list[None] = field(default_factory=list, init=False, repr=False, compare=False)
+    _running: Event = field(default_factory=Event, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,14 +62,17 @@ class Warehouse:
         Files of earlier runs, which others may still be reading, are only listed by `retired_folders`.
         A run inside another is part of that one.
         """
-        for table in [] if self._runs else list(self._tables.values()):
+        if self._running.is_set():
+            yield
+            return
+        for table in list(self._tables.values()):
             table.begin_run()
-        self._runs.append(None)
+        self._running.set()
         try:
             yield
         finally:
-            self._runs.pop()
-        for table in [] if self._runs else list(self._tables.values()):
+            self._running.clear()
+        for table in list(self._tables.values()):
             table.drop_superseded()
 
     def landing_zone(self) -> LandingZone:

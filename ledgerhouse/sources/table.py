@@ -148,10 +148,11 @@ class StoredTable:
 
     def drop_superseded(self) -> None:
         """Delete the folders that the current run has both written and replaced."""
-        for folder in self._retired() if len(self._own_writes) > 1 else []:
+        if len(self._own_writes) < 2:
+            return
+        for folder in self._retired():
             if folder.split("/")[0] in self._own_writes:
                 (self._location / folder).delete()
-                self._own_writes.discard(folder)
 
     def _retired(self) -> list[str]:
         in_use = set(self._current().folders)

@@ -20,7 +20,12 @@ from ledgerhouse.learning.lapse import (
     lapse_scores,
     lapse_store,
 )
-from ledgerhouse.learning.matching import branch_customer_match, customer_fuzzy_match, match_customers
+from ledgerhouse.learning.matching import (
+    branch_customer_match,
+    customer_fuzzy_match,
+    match_customers,
+    pairs_within_blocks,
+)
 from ledgerhouse.learning.spending import account_debit_forecast
 from ledgerhouse.learning.store import ModelStore
 from ledgerhouse.plans.monthly_close import build_warehouse
@@ -222,6 +227,12 @@ def test_matching_finds_planted_duplicates_and_spares_relatives_and_namesakes(sp
     assert not any(row.master_id.startswith("D") for row in linked)
 
 
+def test_a_block_that_is_cut_into_slices_gives_each_of_its_pairs_once(spark):
+    blocked = spark.range(-20, 21).selectExpr("id AS profile", "id = 20 AS block")
+    pairs = pairs_within_blocks(blocked.union(blocked), slice_size=7)
+    assert_same_rows(pairs.select("profile", "other_profile"), combinations(range(-20, 20), 2))
+
+
 def test_matching_links_every_kind_of_slip_planted_among_the_sample_customers(spark, tables, tmp_path):
     data_dir, draw = str(tables / "sf0.1"), random.Random(2)
     plain = """SELECT cust_id, cust_no, cust_name, cust_join_date FROM ${daily_customers}

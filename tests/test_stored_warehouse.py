@@ -115,11 +115,13 @@ def test_bronze_shows_landed_rows_and_steps_run_around_each_rebuild(spark, tmp_p
         assert not existed and in_bronze == in_history > history.feed.read(spark, odd_dir).count()
 
 
-def test_the_data_tests_fail_on_a_bad_landed_row(warehouse, empty_dir, tmp_path):
+def test_a_bad_landed_row_shows_in_bronze_and_fails_the_data_tests(spark, warehouse, empty_dir, tmp_path):
     (tmp_path / "cust_acct").mkdir()
     (tmp_path / "cust_acct" / "1.json").write_text(json.dumps({"cust_id": "C", "record_date": "2025-01-03"}))
     places = ["--warehouse", warehouse.root, "--schema", warehouse.schema]
+    main(["register", *places, "--data", empty_dir])
     main(["land", *places, "--inbox", str(tmp_path)])
+    assert_same_rows(spark.table(f"{warehouse.schema}.cust_acct"), [(date(2025, 1, 3), None, "C")])
     assert main(["check", *places, "--data", empty_dir, "--tests", "not_null"]) == 1
 
 

@@ -66,7 +66,8 @@ def test_snapshots_cut_in_half_by_batches_delete_nobody(run, warehouse, tmp_path
     for part in range(3):
         data_dir = write_feeds(tmp_path, {CUSTOMERS: rows[part * size : (part + 1) * size]}, part)
         assert_matches_sql(run("stream_dim_customers"), expected_sql("stream_dim_customers"), data_dir)
-        now_closed = set(warehouse.table(SILVER, "dim_customers", "segment").read(["closed"]).inputFiles())
+        files = warehouse.table(SILVER, "dim_customers", "segment").read().inputFiles()
+        now_closed = {file for file in files if "/segment=closed" in file}
         assert closed_files < now_closed
         closed_files = now_closed
 
