@@ -13,6 +13,9 @@ from ledgerhouse.learning.features import with_features
 # Records are paired with a stranger within groups of about this size.
 _STRANGER_GROUP = 64
 
+# Shorter numbers are too often one slip apart by chance.
+_LONG_NUMBER = 8
+
 
 def compared(pairs: DataFrame) -> DataFrame:
     """Add `features` to pairs of `person` and `other` that say whether they hold a `joint_account`."""
@@ -20,8 +23,9 @@ def compared(pairs: DataFrame) -> DataFrame:
     slips = F.concat(_slips_to_nearest(words, other_words), _slips_to_nearest(other_words, words))
     named = (F.size(words) > 0) & (F.size(other_words) > 0)
     same_date, same_number = (F.col(f"person.{part}") == F.col(f"other.{part}") for part in ("joined", "number"))
+    alike, number = F.array_max("_slips") <= 1, F.col("person.number")
     features = [
-        F.array_max("_slips") <= 1,
+        alike,
         F.array_max("_slips") == 0,
         F.array_min("_slips") <= 1,
         _slips(F.get(words, 0), F.get(other_words, 0)) <= 1,
@@ -30,6 +34,7 @@ def compared(pairs: DataFrame) -> DataFrame:
         same_date,
         ~same_date,
         same_number,
+        alike & (F.length(number) >= _LONG_NUMBER) & (_slips(number, F.col("other.number")) == 1),
         F.col("joint_account"),
     ]
     return with_features(pairs.withColumn("_slips", slips), features).drop("_slips")
@@ -49,7 +54,8 @@ def training_pairs(people: DataFrame, count: int) -> DataFrame:
     given, family = F.slice(words, 1, 1), F.slice(words, 2, F.size(words))
     foreign = F.coalesce("stranger.words", F.transform(words, lambda word: F.hex(F.xxhash64(word))))
     other_given, other_family = F.slice(foreign, 1, 1), F.slice(foreign, 2, F.size(foreign))
-    other_date, new_number = F.date_add(joined, 1), F.concat(number, F.lit("0"))
+    other_date, new_number = F.date_add(joined, 1), F.hex(F.xxhash64(number))
+    near_number = F.when(F.length(number) >= _LONG_NUMBER, F.concat(number, F.lit("0")))
     nameless, no_date = F.slice(words, 1, 0), F.lit(None).cast("date")
     initial = F.array(F.substring(F.get(words, 0), 1, 1))
     # Name, join date and number of the other record, whether they share an account, and whether they are one person.
@@ -59,6 +65,8 @@ def training_pairs(people: DataFrame, count: int) -> DataFrame:
         (F.concat(_mistyped(given), family), joined, new_number, False, True),
         (F.concat(given, _mistyped(family)), joined, new_number, False, True),
         (F.concat(family, _mistyped(given)), joined, new_number, False, True),
+        (_mistyped(words), joined, new_number, False, True),
+        (F.concat(given, _mistyped(family)), other_date, near_number, False, True),
         (F.concat(initial, family), joined, new_number, False, True),
         (F.concat(_mistyped(given), family), other_date, number, False, True),
         (F.concat(family, given), no_date, new_number, True, True),
@@ -84,7 +92,7 @@ def training_pairs(people: DataFrame, count: int) -> DataFrame:
         )
         for name, day, code, joint_account, same in kinds
     ]
-    return met.select("person", F.inline(F.array(*pairs)))
+    return met.select("person", F.inline(F.array(*pairs))).where("other.number IS NOT NULL")
 
 
 def _mistyped(words: Column) -> Column:

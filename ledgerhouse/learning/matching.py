@@ -32,6 +32,7 @@ MATCH_PROBABILITY = 0.5
 TRAINING_PEOPLE = 1_000
 PROFILES_PER_SLICE = 256
 
+_STEM = 5
 _WORDS = "person.words"
 _JOINED = "person.joined"
 _NUMBER = "person.number"
@@ -64,20 +65,19 @@ def learn_matcher(profiles: DataFrame, people: int = TRAINING_PEOPLE) -> Logisti
 def candidate_pairs(profiles: DataFrame, holders: DataFrame) -> DataFrame:
     """Every pair of a `profile` and an `other_profile` that agree in two independent respects.
 
-    Those are a join date or an account together with a name that is equal up to word order and one slip, or up to
-    an initial; and a customer number together with a join date or a word. Former names take part too. `joint_account`
-    says whether an account brought the pair together.
+    Those are a join date, number or account together with a name that is equal up to word order, an initial or a
+    slip in each part; a number together with a join date; and a number, up to one slip, together with a word.
+    Former names take part too. `joint_account` says whether an account brought the pair together.
     """
     words = F.col(_WORDS)
-    spellings = F.flatten(F.transform(words, _misspelt_among_the_others))
     abbreviated = F.xxhash64(F.substring(F.get(words, 0), 1, 1), F.slice(words, 2, F.size(words)))
+    spellings = F.concat(F.flatten(F.transform(words, _misspelt_among_the_others)), _both_ends_misspelt(words))
     names = F.array_append(spellings, F.when(F.size(words) > 1, abbreviated))
-    # After a slip, a longer name still has a word intact; a name of one word is known by its spellings.
-    telling_words = F.when(F.size(words) > 1, F.transform(words, lambda word: F.xxhash64(word))).otherwise(spellings)
     by_details = _in_blocks(
-        profiles,
-        _blocks("date, name", names, _JOINED),
-        _blocks("number, word", telling_words, _NUMBER),
+        profiles.withColumn("names", names),
+        _blocks("date, name", "names", _JOINED),
+        _blocks("number, name", "names", _NUMBER),
+        F.flatten(F.transform(spelling_keys(F.col(_NUMBER)), lambda number: _blocks("number, word", words, number))),
         F.array(_block("number, date", _NUMBER, _JOINED)),
     )
     by_account = _in_blocks(holders, _blocks("account, name", names, "acct_id"))
@@ -183,6 +183,13 @@ def _misspelt_among_the_others(word: Column, position: Column) -> Column:
     return F.zip_with(keys, F.array_repeat(others, F.size(keys)), lambda key, rest: F.xxhash64(key, rest))
 
 
+def _both_ends_misspelt(words: Column) -> Column:
+    """Keys that two names share if their first and last words, in either order, begin alike but for a slip each."""
+    first, last = (spelling_keys(F.left(F.try_element_at(words, F.lit(end)), F.lit(_STEM))) for end in (1, -1))
+    pairs = F.transform(first, lambda one: F.transform(last, lambda other: F.sort_array(F.array(one, other))))
+    return F.transform(F.flatten(pairs), lambda pair: F.xxhash64(pair))
+
+
 def _block(kind: str, *parts: Column | str) -> Column:
     """The block of records that agree in all `parts`; null if one of them is unknown."""
     return F.when(all_of(map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts))
