@@ -2,7 +2,8 @@
 
 1. One pass sketches every text. Texts with equal shingle sets become one *node*, however many they are.
 2. Nodes that agree in a band of their MinHash signatures share a bucket. Each bucket is cut into blocks of bounded
-   size, and each pair of its blocks is a *tile*, so that a huge bucket is spread over many tasks.
+   size, and each pair of its blocks is a *tile*, so that a huge bucket is spread over many tasks. Nodes that are
+   close to a common centre form a *circle*, and need not be compared with each other; see `buckets`.
 3. In each tile, signatures are compared step by step, and pairs that are very unlikely to be similar are given up.
 4. Only nodes that still have a partner fetch their text, and their pairs are verified on the whole shingle sets.
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerhouse.llm.buckets import TILE, Buckets, with_texts
 from ledgerhouse.llm.columns import batch_function, digest, text_or_empty, unused_name
 from ledgerhouse.llm.minhash import Similarity, intersection_sizes
 from ledgerhouse.llm.words import Lists, bytes_of, in_chunks, offsets_of, ranges, slices_of
@@ -29,10 +31,8 @@ from ledgerhouse.operators.skew import broadcast_if_small, skew_join
 from ledgerhouse.session import written_out
 
 BLOCK_NODES = 1024
-_SHINGLES_PER_BLOCK_NODE = 1024
 _NODES_PER_STEP = 2048
 _PAIRS_PER_STEP = 2**17
-_TILE = ["band", "bucket", "low_block", "high_block"]
 
 
 def similarity_classes(
@@ -48,17 +48,21 @@ def similarity_classes(
     A null `doc_id` takes part, but names a class only if that has no other id. An empty table gives no rows, and
     other columns are ignored.
     """
-    rows = _classified_rows(docs, similarity, block_nodes)
+    # Jaccard distance obeys the triangle inequality: texts within half the allowed distance of a third are similar.
+    rows = _classified_rows(docs, similarity, block_nodes, closeness=(1 + similarity.threshold) / 2)
     return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", "class_size")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """Keep exactly one row of each of the `similarity_classes`, that of the least `doc_id`, with all its columns."""
+    """Keep exactly one row of each of the `similarity_classes`, that of the least `doc_id`, with all its columns.
+
+    Links need no counting here, so texts that are similar to a common centre are never compared with each other.
+    """
     key = unused_name(docs, "_row_key")
     verdicts = (
-        _classified_rows(docs, similarity, block_nodes)
+        _classified_rows(docs, similarity, block_nodes, closeness=similarity.threshold)
         .where("class_size > 1")
         .groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("leader.row_key")).alias("leads"))
         .count()
@@ -82,8 +86,11 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Per row: `doc_id`, `row_key`, `n_links`, `class_size`, and the `leader` of its class with id and key."""
+def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int, closeness: float) -> DataFrame:
+    """Per row: `doc_id`, `row_key`, `n_links`, `class_size`, and the `leader` of its class with id and key.
+
+    Rows whose similarity to the same centre reaches `closeness` count as linked.
+    """
     sketch = batch_function(docs.sparkSession, similarity.sketch, "set_key binary, size bigint, signature binary")
     texts = docs.select("doc_id", _row_key().alias("row_key"), text_or_empty().alias("text"))
     rows = written_out(texts.withColumn("sketch", sketch("text")).select("doc_id", "row_key", "sketch.*"))
@@ -95,14 +102,15 @@ def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int)
     )
     nodes = written_out(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(nodes, similarity, block_nodes)
+    details = nodes.select("node", "size", "copies", "first_row.row_key", "signature")
+    buckets, texts = Buckets.of(details, similarity, block_nodes), texts.drop("doc_id")
+    circles = buckets.circles(texts, closeness)
+    tiles = buckets.tiles(circles)
     candidates = written_out(_map_tiles(tiles, partial(_with_partners, similarity), tiles.schema))
-    wanted = broadcast_if_small(candidates.select("row_key"), candidates.count())
-    fetched = texts.drop("doc_id").join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"])
     verify = partial(_verified_links, similarity)
-    links = _map_tiles(candidates.join(fetched, "row_key"), verify, "node bigint, least bigint, links bigint")
+    links = _map_tiles(with_texts(candidates, texts), verify, "node bigint, least bigint, links bigint")
 
-    classes = _classes(nodes, written_out(links))
+    classes = _classes(nodes, written_out(links.union(_links_within(circles))))
     return skew_join(rows.select("doc_id", "row_key", "set_key"), classes, ["set_key"], "left").withColumns(
         {
             "leader": F.coalesce("leader", _precedence()),
@@ -112,23 +120,10 @@ def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int)
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """A row for each node and tile that it is in. Buckets with one node, the great majority, have no tile."""
-    width = 2 * similarity.band_rows
-    buckets = [F.xxhash64(F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
-    members = nodes.select("node", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    load = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_BLOCK_NODE)
-    blocks = F.least(F.count("*"), F.ceil(load / block_nodes)).cast("int")
-    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
-    details = nodes.select("node", "size", "copies", "first_row.row_key", "signature")
-    return (
-        skew_join(members.drop("size"), shared.where("nodes > 1"), ["band", "bucket"])
-        .join(details, "node")
-        .withColumn("block", F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", *details.columns)
-    )
+def _links_within(circles: DataFrame) -> DataFrame:
+    """Tie each member to its centre, and count all other rows of its circle as its links."""
+    totals = circles.groupBy("centre").agg(F.sum("copies").alias("rows"))
+    return skew_join(circles, totals, ["centre"]).selectExpr("node", "centre AS least", "rows - copies AS links")
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -164,14 +159,14 @@ def _map_tiles(
         last_tile = []
         for batch in batches:
             rows = pa.concat_batches([*last_tile, batch])
-            keys = np.array([rows[name].to_numpy() for name in _TILE])
+            keys = np.array([rows[name].to_numpy() for name in TILE])
             starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
             yield from in_steps(rows, starts)
             last_tile = [rows.slice(starts[-1])]
         for rows in last_tile:
             yield work(rows, np.array([0, len(rows)]))
 
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(whole_tiles, returns)
+    return members.repartition(*TILE).sortWithinPartitions(*TILE, "block").mapInArrow(whole_tiles, returns)
 
 
 def _candidate_pairs(similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray) -> np.ndarray:
@@ -187,11 +182,12 @@ def _candidate_pairs(similarity: Similarity, rows: pa.RecordBatch, tiles: np.nda
     partners = tile_end - first_partner
 
     signatures = bytes_of(rows["signature"]).values.view("<u2").reshape(len(rows), -1).T.copy()
-    found = []
+    circle, found = rows["circle"].to_numpy(), []
     for some in slices_of(offsets_of(partners), _PAIRS_PER_STEP):
         left = np.repeat(np.arange(some.start, some.stop), partners[some])
         right = ranges(first_partner[some], partners[some])
         possible = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= similarity.threshold
+        possible &= circle[left] != circle[right]
         left, right = left[possible], right[possible]
         found.append(np.array(similarity.prune(signatures, left, right, band[left]), np.int32))
     return np.concatenate(found, axis=1)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerhouse.llm import minhash
+from ledgerhouse.llm.buckets import Buckets
 from ledgerhouse.llm.minhash import Similarity, intersection_sizes
 from ledgerhouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from ledgerhouse.llm.words import bytes_of
@@ -69,6 +70,22 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [-8, 1, 4, 5, 5, 6, 7, 9, 10]
 
 
+def test_the_rows_that_stay_are_those_of_all_pairs_when_circles_settle_most_links(spark):
+    kept = drop_near_duplicates(documents(spark, related_texts()), block_nodes=6)
+    leaders = {least for _, least, _, _ in classes_by_brute_force(related_texts())}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(leaders)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_pairing_it_up(spark, monkeypatch):
+    tiles, deal = [], Buckets.tiles
+    monkeypatch.setattr(Buckets, "tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+    letter = " ".join(prose(random.Random(2), 100))
+    docs = documents(spark, [(number, f"{letter} copy{number // 2}") for number in range(4000)])
+    found = similarity_classes(docs, block_nodes=100).groupBy("class_id", "n_links", "class_size").count()
+    assert list(map(tuple, found.collect())) == [(0, 3999, 4000, 4000)]
+    assert tiles[0].isEmpty()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
