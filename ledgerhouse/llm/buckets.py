@@ -2,20 +2,25 @@
 
 A bucket is cut into blocks of bounded size, and each pair of its blocks is a *tile*, the work of one task. For a large
 group of near copies that alone would be quadratic. So the nodes of crowded buckets are first compared with one
-central node, and those that are close enough to it form its *circle*. The members of a circle are never paired up.
+*centre*, and those that are close enough to it form its *circle*. The members of a circle are never paired up.
+
+Near copies are usually one original with different edits, and each is twice as far from another copy as from the
+original. That need not be in the corpus: a majority vote of a few copies on each shingle restores it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.minhash import Similarity, intersection_sizes
+from ledgerhouse.llm.minhash import Similarity, jaccard_to
 from ledgerhouse.llm.words import in_chunks
+from ledgerhouse.operators.ranking import first_per_group
 from ledgerhouse.operators.skew import broadcast_if_small, skew_join
 from ledgerhouse.session import literal_frame, written_out
 
@@ -44,9 +49,10 @@ class Buckets:
         shared = members.groupBy(*_BUCKET).agg(*_load()).where("nodes > 1")
         return cls(nodes, written_out(skew_join(members, shared, _BUCKET)), similarity, block_nodes)
 
-    def circles(self, texts: DataFrame, closeness: float) -> DataFrame:
+    def circles(self, texts: DataFrame, closeness: float, voters: int) -> DataFrame:
         """`node`, `centre` and `copies` of the nodes whose exact similarity to their centre reaches `closeness`.
 
+        A centre has the shingles that most of up to `voters` similar nodes hold. With one voter it is a real node.
         The choice of centres decides only how much work is saved: a node outside the circles is left to the tiles.
         """
         crowded = self.members.where(self._blocks(F.col("nodes"), F.col("shingles")) > 1)
@@ -54,12 +60,12 @@ class Buckets:
             return literal_frame(texts.sparkSession, [], _CIRCLES)
         proposed = written_out(_proposed_centres(crowded))
         blocks = self._blocks(F.count("*"), F.sum("size"))
-        centres = proposed.groupBy("centre").agg(blocks.alias("blocks"))
+        centres = proposed.groupBy("centre").agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
         own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
         dealt = skew_join(proposed, centres, ["centre"])
-        dealt = dealt.select("node", "centre", own_block, F.lit(False).alias("leads"))
-        in_every_block = centres.select(F.col("centre").alias("node"), "centre", _each(F.col("blocks")), F.lit(True))
-        rows = written_out(dealt.union(in_every_block).join(self.nodes.drop("signature"), "node"))
+        dealt = dealt.select("node", "centre", own_block, F.lit(False).alias("votes"))
+        panels = _panels(proposed, centres, voters).select("node", "centre", _each(F.col("blocks")), F.lit(True))
+        rows = written_out(dealt.union(panels).join(self.nodes.drop("signature"), "node"))
         similarity = self.similarity
 
         def close_to_centre(block: pa.Table) -> pa.Table:
@@ -122,11 +128,21 @@ def _proposed_centres(crowded: DataFrame) -> DataFrame:
     return chosen.where("chosen.count > 1").select("node", "size", F.col("chosen.best.node").alias("centre"))
 
 
+def _panels(proposed: DataFrame, centres: DataFrame, voters: int) -> DataFrame:
+    """Each central node and others of its group, drawn by lot. They go to every block, so they at most double one."""
+    others = proposed.where("node != centre").select("node", "centre")
+    order = [F.col("node") != F.col("centre"), F.xxhash64("node")]
+    drawn = first_per_group(others.union(centres.select("centre", "centre")), ["centre"], order, voters)
+    return drawn.join(centres, "centre").where("rank_no <= nodes / blocks")
+
+
 def _close_to_centre(block: pa.Table, similarity: Similarity, closeness: float) -> pa.Table:
-    """The rows of a block that are close to the one that `leads` it."""
+    """The rows of a block that are close to its centre. All blocks of a group have the same panel, hence centre."""
     chunks = in_chunks(block["text"].combine_chunks())
     sets = [shingles for texts in chunks for shingles in similarity.shingle_sets(texts)]
-    leads, size = block["leads"].to_numpy(), block["size"].to_numpy()
-    shared = intersection_sizes(sets, np.full(len(sets), leads.argmax()), np.arange(len(sets)))
-    is_close = shared / (size + size[leads.argmax()] - shared) >= closeness
-    return block.select(["node", "centre", "copies"]).filter(is_close & ~leads)
+    node, centre, votes = (block[name].to_numpy() for name in ("node", "centre", "votes"))
+    panel = list(compress(sets, votes))
+    panel = list(compress(panel, jaccard_to(sets[(node == centre).argmax()], panel) >= similarity.threshold))
+    shingles, holders = np.unique(np.concatenate(panel), return_counts=True)
+    is_close = jaccard_to(shingles[2 * holders > len(panel)], sets) >= closeness
+    return block.select(["node", "centre", "copies"]).filter(is_close & ~votes)

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ledgerhouse.llm.words import HASH_BASE, Lists, binary_array, offsets_of, ranges, scrambled, slices_of, words_of
@@ -139,6 +140,14 @@ def intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarr
     return sizes
 
 
+def jaccard_to(centre: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """The exact Jaccard index of `centre` and each of `sets`, none of which is empty."""
+    sizes = np.array([len(elements) for elements in sets])
+    in_centre = pc.is_in(pa.array(np.concatenate(sets)), pa.array(centre)).to_numpy(zero_copy_only=False)
+    shared = Lists(in_centre, offsets_of(sizes)).sums()
+    return shared / (sizes + len(centre) - shared)
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])]

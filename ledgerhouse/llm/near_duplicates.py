@@ -31,6 +31,7 @@ from ledgerhouse.operators.skew import broadcast_if_small, skew_join
 from ledgerhouse.session import written_out
 
 BLOCK_NODES = 1024
+_VOTERS = 31
 _NODES_PER_STEP = 2048
 _PAIRS_PER_STEP = 2**17
 
@@ -48,8 +49,8 @@ def similarity_classes(
     A null `doc_id` takes part, but names a class only if that has no other id. An empty table gives no rows, and
     other columns are ignored.
     """
-    # Jaccard distance obeys the triangle inequality: texts within half the allowed distance of a third are similar.
-    rows = _classified_rows(docs, similarity, block_nodes, closeness=(1 + similarity.threshold) / 2)
+    # Jaccard distance obeys the triangle inequality: texts within half the allowed distance of any set are similar.
+    rows = _classified_rows(docs, similarity, block_nodes, closeness=(1 + similarity.threshold) / 2, voters=_VOTERS)
     return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", "class_size")
 
 
@@ -62,7 +63,7 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "_row_key")
     verdicts = (
-        _classified_rows(docs, similarity, block_nodes, closeness=similarity.threshold)
+        _classified_rows(docs, similarity, block_nodes, closeness=similarity.threshold, voters=1)
         .where("class_size > 1")
         .groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("leader.row_key")).alias("leads"))
         .count()
@@ -86,10 +87,12 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int, closeness: float) -> DataFrame:
+def _classified_rows(
+    docs: DataFrame, similarity: Similarity, block_nodes: int, closeness: float, voters: int
+) -> DataFrame:
     """Per row: `doc_id`, `row_key`, `n_links`, `class_size`, and the `leader` of its class with id and key.
 
-    Rows whose similarity to the same centre reaches `closeness` count as linked.
+    Rows whose similarity to the same centre, agreed by `voters` texts, reaches `closeness` count as linked.
     """
     sketch = batch_function(docs.sparkSession, similarity.sketch, "set_key binary, size bigint, signature binary")
     texts = docs.select("doc_id", _row_key().alias("row_key"), text_or_empty().alias("text"))
@@ -104,7 +107,7 @@ def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int,
 
     details = nodes.select("node", "size", "copies", "first_row.row_key", "signature")
     buckets, texts = Buckets.of(details, similarity, block_nodes), texts.drop("doc_id")
-    circles = buckets.circles(texts, closeness)
+    circles = buckets.circles(texts, closeness, voters)
     tiles = buckets.tiles(circles)
     candidates = written_out(_map_tiles(tiles, partial(_with_partners, similarity), tiles.schema))
     verify = partial(_verified_links, similarity)
@@ -121,9 +124,9 @@ def _classified_rows(docs: DataFrame, similarity: Similarity, block_nodes: int,
 
 
 def _links_within(circles: DataFrame) -> DataFrame:
-    """Tie each member to its centre, and count all other rows of its circle as its links."""
-    totals = circles.groupBy("centre").agg(F.sum("copies").alias("rows"))
-    return skew_join(circles, totals, ["centre"]).selectExpr("node", "centre AS least", "rows - copies AS links")
+    """Tie each member to the least one, and count all other rows of its circle as its links."""
+    totals = circles.groupBy("centre").agg(F.min("node").alias("least"), F.sum("copies").alias("rows"))
+    return skew_join(circles, totals, ["centre"]).selectExpr("node", "least", "rows - copies AS links")
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:

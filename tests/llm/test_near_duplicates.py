@@ -9,7 +9,7 @@ import pytest
 
 from ledgerhouse.llm import minhash
 from ledgerhouse.llm.buckets import Buckets
-from ledgerhouse.llm.minhash import Similarity, intersection_sizes
+from ledgerhouse.llm.minhash import Similarity, intersection_sizes, jaccard_to
 from ledgerhouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from ledgerhouse.llm.words import bytes_of
 from ledgerhouse.operators import skew
@@ -86,6 +86,25 @@ def test_a_large_group_of_near_copies_is_counted_without_pairing_it_up(spark, mo
     assert tiles[0].isEmpty()
 
 
+def test_edited_copies_of_an_absent_original_are_counted_without_pairing_them_up(spark, monkeypatch):
+    tiles, deal = [], Buckets.tiles
+    monkeypatch.setattr(Buckets, "tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+    original = prose(random.Random(3), 130)
+    places = [4 + number % 120 for number in range(2000)]
+    texts = [" ".join([*original[:at], f"edit{number}", *original[at + 1 :]]) for number, at in enumerate(places)]
+    one, other = shingles(texts[0]), shingles(texts[60])
+    assert 0.8 < len(one & other) / len(one | other) < 0.9
+    found = similarity_classes(documents(spark, enumerate(texts)), block_nodes=100)
+    assert list(map(tuple, found.groupBy("class_id", "n_links").count().collect())) == [(0, 1999, 2000)]
+    assert tiles[0].isEmpty()
+
+
+def test_similarities_to_a_centre_are_exact_even_if_it_is_empty():
+    sets = [np.array(elements, np.uint64) for elements in ([1, 2, 2**63], [2], [7, 8])]
+    assert jaccard_to(sets[0], sets).tolist() == [1, 1 / 3, 0]
+    assert jaccard_to(sets[0][:0], sets).tolist() == [0, 0, 0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
