@@ -8,6 +8,7 @@ import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
 from typing import TypeVar
 
@@ -24,6 +25,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 5
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +40,7 @@ SETTINGS = {
 }
 
 _WRITTEN_OUT: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_ON_THE_WAY: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("on_the_way")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,6 +83,7 @@ def written_out(rows: DataFrame) -> DataFrame:
     higher power, until the arithmetic on it stalls planning.
     """
     path = scratch_folder(rows.sparkSession)
+    _ON_THE_WAY.get([]).append((rows.sparkSession, path))
     rows.write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _WRITTEN_OUT[written] = path
@@ -90,6 +96,23 @@ def in_place_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return later
 
 
+def only_result_of(job: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of `job`, `written_out`. The tables that it wrote out on the way are removed, also if it fails."""
+    on_the_way, context = [], copy_context()
+    context.run(_ON_THE_WAY.set, on_the_way)
+    try:
+        return written_out(context.run(job))
+    finally:
+        for spark, path in on_the_way:
+            Location(spark, path).delete()
+
+
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a lone file that is too small to have a row group for every core."""
+    source = Location(spark, path)
+    return source.is_file() and source.size() < ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions in the block. Lost blocks are recomputed from their lineage."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ledgerhouse.session import leaves_cores_idle
 from ledgerhouse.sources.files import Location
 
 # A backlog is worked off in micro-batches of 256 GB. By default Spark would also ignore a new file whose
@@ -62,9 +63,9 @@ class Feed:
         return self._spread_json(reader.parquet(pattern), path)
 
     def _spread_json(self, rows: DataFrame, path: str) -> DataFrame:
-        """JSON costs far more to parse than to read, so the lines of a lone file go to all cores."""
+        """JSON costs far more to parse than to read, so the lines of a small lone file go to all cores."""
         spark = rows.sparkSession
-        if "json_payload" in self.columns and Location(spark, path).is_file():
+        if "json_payload" in self.columns and leaves_cores_idle(spark, path):
             return rows.repartition(spark.sparkContext.defaultParallelism, *self.key)
         return rows
 

@@ -34,6 +34,10 @@ class Location:
         """Whether this is an existing file rather than a folder."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted, hidden ones left out; none if the folder is missing."""
         if not self._system.exists(self._path):
