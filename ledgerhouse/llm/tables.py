@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.sources.files import Location
+from ledgerhouse.session import leaves_cores_idle
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,10 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. They cost far more to work on than to read, so those of a lone file go to all cores."""
+    """The documents. They cost far more to work on than to read, so those of a small lone file go to all cores."""
     docs = read_table(spark, data_dir, "documents")
-    is_lone_file = Location(spark, _path(data_dir, "documents")).is_file()
-    return docs.repartition(spark.sparkContext.defaultParallelism) if is_lone_file else docs
+    if leaves_cores_idle(spark, _path(data_dir, "documents")):
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
 
 
 def is_held_out() -> Column:
