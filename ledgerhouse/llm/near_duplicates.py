@@ -28,7 +28,7 @@ from ledgerhouse.llm.minhash import Similarity, intersection_sizes
 from ledgerhouse.llm.words import Lists, bytes_of, in_chunks, offsets_of, ranges, slices_of
 from ledgerhouse.operators.graph import connect
 from ledgerhouse.operators.skew import broadcast_if_small, skew_join
-from ledgerhouse.session import written_out
+from ledgerhouse.session import only_result_of, written_out
 
 BLOCK_NODES = 1024
 _VOTERS = 31
@@ -49,9 +49,7 @@ def similarity_classes(
     A null `doc_id` takes part, but names a class only if that has no other id. An empty table gives no rows, and
     other columns are ignored.
     """
-    # Jaccard distance obeys the triangle inequality: texts within half the allowed distance of any set are similar.
-    rows = _classified_rows(docs, similarity, block_nodes, closeness=(1 + similarity.threshold) / 2, voters=_VOTERS)
-    return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", "class_size")
+    return only_result_of(partial(_counted_classes, docs, similarity, block_nodes))
 
 
 def drop_near_duplicates(
@@ -62,13 +60,7 @@ def drop_near_duplicates(
     Links need no counting here, so texts that are similar to a common centre are never compared with each other.
     """
     key = unused_name(docs, "_row_key")
-    verdicts = (
-        _classified_rows(docs, similarity, block_nodes, closeness=similarity.threshold, voters=1)
-        .where("class_size > 1")
-        .groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("leader.row_key")).alias("leads"))
-        .count()
-    )
-    surplus = written_out(verdicts.where("NOT leads OR count > 1"))
+    surplus = only_result_of(partial(_surplus_rows, docs, similarity, block_nodes)).withColumnRenamed("row_key", key)
     keyed = docs.withColumn(key, _row_key())
     kept = keyed.join(broadcast_if_small(surplus.select(key), surplus.count()), key, "left_anti")
     # A leading row that occurs several times was removed with the others, and comes back once.
@@ -78,6 +70,23 @@ def drop_near_duplicates(
     return kept.drop(key)
 
 
+def _counted_classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    # Jaccard distance obeys the triangle inequality: texts within half the allowed distance of any set are similar.
+    rows = _classified_rows(docs, similarity, block_nodes, closeness=(1 + similarity.threshold) / 2, voters=_VOTERS)
+    return rows.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", "class_size")
+
+
+def _surplus_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Each `row_key` of which not all rows stay, and whether it `leads` its class."""
+    return (
+        _classified_rows(docs, similarity, block_nodes, closeness=similarity.threshold, voters=1)
+        .where("class_size > 1")
+        .groupBy("row_key", (F.col("row_key") == F.col("leader.row_key")).alias("leads"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
+
+
 def _row_key() -> Column:
     """Tells rows apart even if ids are null or given twice."""
     return digest(F.concat(text_or_empty("doc_id"), F.lit(" "), text_or_empty()))

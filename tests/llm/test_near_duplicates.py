@@ -56,6 +56,20 @@ def related_texts() -> list[tuple]:
     return [(100 + number, " ".join(words)) for number, words in enumerate(texts)] + [(99, LONG_TEXT + " the end")]
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """How many rows each join deals into tiles, counted while its working tables still exist."""
+    counts, deal = [], Buckets.tiles
+
+    def counted(buckets, circles):
+        tiles = deal(buckets, circles)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(Buckets, "tiles", counted)
+    return counts
+
+
 def test_links_and_classes_are_those_of_all_pairs_even_when_buckets_are_tiled(spark, configure, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
@@ -76,19 +90,15 @@ def test_the_rows_that_stay_are_those_of_all_pairs_when_circles_settle_most_link
     assert sorted(row.doc_id for row in kept.collect()) == sorted(leaders)
 
 
-def test_a_large_group_of_near_copies_is_counted_without_pairing_it_up(spark, monkeypatch):
-    tiles, deal = [], Buckets.tiles
-    monkeypatch.setattr(Buckets, "tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+def test_a_large_group_of_near_copies_is_counted_without_pairing_it_up(spark, tiled_rows):
     letter = " ".join(prose(random.Random(2), 100))
     docs = documents(spark, [(number, f"{letter} copy{number // 2}") for number in range(4000)])
     found = similarity_classes(docs, block_nodes=100).groupBy("class_id", "n_links", "class_size").count()
     assert list(map(tuple, found.collect())) == [(0, 3999, 4000, 4000)]
-    assert tiles[0].isEmpty()
+    assert tiled_rows == [0]
 
 
-def test_edited_copies_of_an_absent_original_are_counted_without_pairing_them_up(spark, monkeypatch):
-    tiles, deal = [], Buckets.tiles
-    monkeypatch.setattr(Buckets, "tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+def test_edited_copies_of_an_absent_original_are_counted_without_pairing_them_up(spark, tiled_rows):
     original = prose(random.Random(3), 130)
     places = [4 + number % 120 for number in range(2000)]
     texts = [" ".join([*original[:at], f"edit{number}", *original[at + 1 :]]) for number, at in enumerate(places)]
@@ -96,7 +106,7 @@ def test_edited_copies_of_an_absent_original_are_counted_without_pairing_them_up
     assert 0.8 < len(one & other) / len(one | other) < 0.9
     found = similarity_classes(documents(spark, enumerate(texts)), block_nodes=100)
     assert list(map(tuple, found.groupBy("class_id", "n_links").count().collect())) == [(0, 1999, 2000)]
-    assert tiles[0].isEmpty()
+    assert tiled_rows == [0]
 
 
 def test_similarities_to_a_centre_are_exact_even_if_it_is_empty():
