@@ -7,6 +7,7 @@ but the last return the columns that they were given, whatever those are called.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ledgerhouse.llm.language_id import keep_known_languages, train_language_fil
 from ledgerhouse.llm.near_duplicates import drop_near_duplicates
 from ledgerhouse.llm.personal_data import redact_personal_data
 from ledgerhouse.llm.tables import read_documents, read_table
-from ledgerhouse.session import build_session, written_out
+from ledgerhouse.session import build_session, in_place_of, only_result_of
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there.
+
+    It is removed once the next is complete, so the folder never holds the corpus more than twice.
+    """
+    docs = source = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = written_out(stage(spark, docs, sf_dir))
+        result = only_result_of(partial(stage, spark, docs, sf_dir))
+        docs = result if docs is source else in_place_of(docs, result)
     return docs
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerhouse import session
 from ledgerhouse.llm.tokenizer_files import BYTE_LEVEL_TOKENIZER, read_definition
 from ledgerhouse.session import literal_frame, written_out
 from tests.llm.corpus import odd_documents, prose
@@ -32,7 +33,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Tokenizer.from_str(read_definition(BYTE_LEVEL_TOKENIZER)).decode(encoded) == f"{letter} [EMAIL]"
 
 
-def test_empty_tables_give_no_tokens(spark, tmp_path):
+def test_empty_tables_give_no_tokens_and_only_the_last_table_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared"))
     literal_frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     odd_documents(spark).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list(tmp_path.glob("shared/*/_SUCCESS"))) == 1
+    assert (tmp_path / "documents.parquet/_SUCCESS").exists()
