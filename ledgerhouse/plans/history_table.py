@@ -18,6 +18,7 @@ from ledgerhouse.operators.scd2 import HistorySpec
 from ledgerhouse.operators.snapshots import SnapshotCalendar, calendar_and_hot_keys
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.session import checkpoint, utc_now
+from ledgerhouse.sizing import bounded_tasks
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS, Feed
 from ledgerhouse.sources.table import Progress
 
@@ -35,12 +36,12 @@ _VERSION_COLUMNS = """
 
 @dataclass(frozen=True)
 class History:
-    """The declaration of a history table. `searched_by` is the date on which the monthly loads filter it."""
+    """The declaration of a history table. `searched_by` is the date of an event, on which monthly loads filter it."""
 
     name: str
     feed: Feed
     spec: HistorySpec
-    searched_by: str = "valid_to"
+    searched_by: str | None = None
 
     def comparing_values(self) -> History:
         """The same history, with changes detected column by column instead of by row hash."""
@@ -112,14 +113,16 @@ class HistoryTable:
         """Create or replace the table, with one version for every row of the feed.
 
         The feed's dates count as loaded, except stray ones that lie after the day of the run. All closed versions
-        share one partition, whose files are sorted by date, so that loading a month skips the pages of the others.
+        share one partition. Events are sorted by their date, so that loading a month skips the pages of the others.
+        Snapshots are sorted by key, so that what they repeat lies together and takes next to no room.
         """
         calendar, hot = calendar_and_hot_keys(rows, self.spec.keys)
         versions = self._segmented(scd2.initial_load(rows, self.spec, self.run_time, hot), by_month=False)
         post_dated = {day for day in calendar.dates if day > self.run_time.date()}
         dates = {"snapshots": _as_texts(set(calendar.dates) - post_dated), "post_dated": _as_texts(post_dated)}
-        in_order = versions.sortWithinPartitions(_SEGMENT, self.history.searched_by)
-        self.table.overwrite(in_order, {"initial_load": True, **dates})
+        order = filter(None, [_SEGMENT, self.history.searched_by, *self.spec.keys, "valid_from"])
+        with bounded_tasks(rows.sparkSession, rows.count()):
+            self.table.overwrite(versions.sortWithinPartitions(*order), {"initial_load": True, **dates})
 
     def daily_load(self, rows: DataFrame, business_date: date, detect_deletes: bool = True) -> None:
         """Apply the feed's rows of one date as a complete snapshot."""

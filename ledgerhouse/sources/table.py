@@ -37,6 +37,9 @@ Progress = Mapping[str, Any] | None
 
 _WRITE_ID = "write_id"
 
+# Ids and row hashes are digits and hex text, which Snappy leaves as they are and Zstandard halves.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -191,7 +194,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kept: list[str], progress: dict[str, Any]) -> None:
         with self._location.new_folder(f"{_WRITE_ID}=") as write:
-            rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+            rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by, compression=_CODEC)
         added = self._partition_folders(write) if self.partition_by else [write]
         self._own_writes.add(write)
         self._save(_Version(number, rows.schema.toNullable().jsonValue(), kept + added, progress))
