@@ -11,6 +11,7 @@ from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.quoting import column_list
 from ledgerhouse.plans.warehouse import BRONZE, Warehouse
 from ledgerhouse.session import in_parallel
+from ledgerhouse.sizing import bounded_tasks
 from ledgerhouse.sources.catalog import bronze_sources, register_external, table_name, unregister
 from ledgerhouse.sources.feeds import BRONZE_FEEDS, Feed, Sources
 from ledgerhouse.sources.table import StoredTable
@@ -34,7 +35,8 @@ def copy_deliveries(warehouse: Warehouse, sources: Sources) -> None:
         rows = feed.read(warehouse.spark, sources).withColumn("record_month", month_of("record_date"))
         _own_copy(warehouse, feed).overwrite(rows)
 
-    in_parallel(warehouse.spark, copy, BRONZE_FEEDS)
+    with bounded_tasks(warehouse.spark):
+        in_parallel(warehouse.spark, copy, BRONZE_FEEDS)
 
 
 def register_bronze(warehouse: Warehouse, sources: Sources, only: str | None = None) -> dict[str, str]:

@@ -16,11 +16,12 @@ from ledgerhouse.operators.merge import partitions_of
 from ledgerhouse.operators.skew import broadcast_if_small
 from ledgerhouse.plans.bronze import copy_deliveries, own_bronze_rows
 from ledgerhouse.plans.history_table import HistoryTable
-from ledgerhouse.plans.mart import MART, stored_mart
+from ledgerhouse.plans.mart import MART, rows_behind_mart, stored_mart
 from ledgerhouse.plans.monthly import MONTHLY_CUSTOMERS, MONTHLY_LINKS, MONTHLY_TABLES
 from ledgerhouse.plans.monthly_close import build_warehouse
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import checkpoint, in_parallel, literal_frame
+from ledgerhouse.sizing import bounded_tasks
 from ledgerhouse.sources.feeds import CUSTOMERS
 from ledgerhouse.sources.table import StoredTable
 
@@ -47,12 +48,13 @@ def run_erasure(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
 
     doomed = _reported_rows(warehouse).join(erased_ids, "cust_id", "left_semi").groupBy(*_PLACE)
     counts = F.count_distinct("cust_id").alias("erased_customers"), F.count("*").alias("rows_erased")
-    gone = checkpoint(doomed.agg(*counts))
-    with warehouse.run():
-        in_parallel(warehouse.spark, erase, _tables_of_customers(warehouse))
-    left = _reported_rows(warehouse).groupBy(*_PLACE).agg(F.count("*").alias("rows_left"))
-    both = gone.unionByName(left, allowMissingColumns=True)
-    return checkpoint(both.groupBy(*_PLACE).agg(*[sum_or_zero(name).alias(name) for name in both.columns[2:]]))
+    with bounded_tasks(warehouse.spark, rows_behind_mart(warehouse)):
+        gone = checkpoint(doomed.agg(*counts))
+        with warehouse.run():
+            in_parallel(warehouse.spark, erase, _tables_of_customers(warehouse))
+        left = _reported_rows(warehouse).groupBy(*_PLACE).agg(F.count("*").alias("rows_left"))
+        both = gone.unionByName(left, allowMissingColumns=True)
+        return checkpoint(both.groupBy(*_PLACE).agg(*[sum_or_zero(name).alias(name) for name in both.columns[2:]]))
 
 
 def folders_to_purge(warehouse: Warehouse) -> list[str]:

@@ -102,6 +102,12 @@ def stored_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.table(view if warehouse.spark.catalog.tableExists(view) else publish_mart(warehouse))
 
 
+def rows_behind_mart(warehouse: Warehouse) -> int:
+    """The rows of the stored monthly tables, which reading the whole mart has to shuffle."""
+    tables = [monthly.table(warehouse) for monthly in MONTHLY_TABLES]
+    return sum(in_parallel(warehouse.spark, lambda table: table.read().count() if table.exists() else 0, tables))
+
+
 def monthly_rows(spark: SparkSession, data_dir: str, year: int, tables: Sequence[MonthlyTable]) -> list[DataFrame]:
     """What each of the monthly `tables` holds for a year, computed from the feeds and not stored."""
     return in_parallel(spark, lambda monthly: monthly.from_feed(spark, data_dir, months_of(year)), tables)

@@ -26,6 +26,7 @@ from ledgerhouse.sources.table import StoredTable
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_feeds import write_feeds
 from tests.stops import stopped_at
+from tests.task_sizes import BANK_MONTH, TIGHT_SESSION, small_bank, widest_stage
 from tests.test_merges import stored_rows
 
 DECEMBER = date(2024, 12, 1)
@@ -167,3 +168,11 @@ def test_a_stopped_erasure_is_completed_and_leaves_the_customers_in_no_file(spar
     run_erasure(warehouse, literal_frame(spark, [("C2",)], "cust_id string"))
     to_purge = [folder.removeprefix("file:") for folder in folders_to_purge(warehouse)]
     assert to_purge and all(any(map(file.is_relative_to, to_purge)) for file in files_holding("C2"))
+
+
+def test_an_erasure_takes_as_many_tasks_as_the_mart_needs(spark, warehouse, tmp_path, configure):
+    build_warehouse(warehouse, small_bank(tmp_path), [BANK_MONTH])
+    configure(TIGHT_SESSION)
+    departed = literal_frame(spark, [("7",)], "cust_id string")
+    assert widest_stage(spark, lambda: run_erasure(warehouse, departed)) >= 16
+    assert MONTHLY_CUSTOMERS.table(warehouse).read().count() == 399
