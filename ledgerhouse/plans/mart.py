@@ -37,8 +37,9 @@ _MART_COLUMNS = """
 #
 # Totals become one row per account before they meet the links, and links one row per customer before
 # they meet the names. The hash in the link join gives that join a shuffle of its own, which lets
-# adaptive execution split an account with very many holders (see `skew_join`). The month comes from the
-# innermost table, because only from there does a reader's filter on it spread to all four tables.
+# adaptive execution split an account with very many holders (see `skew_join`). Two bytes of it are enough,
+# and every byte is shuffled. The month comes from the innermost table, because only from there does a
+# reader's filter on it spread to all four tables.
 _MART = """
 WITH flows AS (
     SELECT snp_dt_mth_prtn, acct_id,
@@ -50,11 +51,11 @@ WITH flows AS (
     WHERE tran_type IN ('Debit', 'Credit')
     GROUP BY snp_dt_mth_prtn, acct_id
 ), reported AS (
-    SELECT snp_dt_mth_prtn, acct_id, xxhash64(acct_id) AS acct_hash, debits, debited, credits, credited
+    SELECT snp_dt_mth_prtn, acct_id, xxhash64(acct_id) & 65535 AS acct_hash, debits, debited, credits, credited
     FROM {monthly_accounts} LEFT JOIN flows USING (snp_dt_mth_prtn, acct_id)
     WHERE is_actv = 'Y' AND retail_acct = 'Y'
 ), links AS (
-    SELECT snp_dt_mth_prtn, acct_id, xxhash64(acct_id) AS acct_hash, cust_id FROM {monthly_cust_acct}
+    SELECT snp_dt_mth_prtn, acct_id, xxhash64(acct_id) & 65535 AS acct_hash, cust_id FROM {monthly_cust_acct}
 ), holdings AS (
     SELECT snp_dt_mth_prtn, cust_id, count(DISTINCT acct_id) AS accounts,
            sum(debits) AS debits, sum(debited) AS debited, sum(credits) AS credits, sum(credited) AS credited

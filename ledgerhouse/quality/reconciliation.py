@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.defaults import YEAR
@@ -26,12 +26,9 @@ def explain_mart(transactions: DataFrame, customers: DataFrame, accounts: DataFr
     """Per month, how many transaction rows and how much money the mart reports, and why not the rest.
 
     The masters are rows of the monthly tables. mart_amount counts an amount once per holder, as the mart
-    does. Transactions are totalled per account before any join.
+    does. Transactions are totalled per account before any join, in the one shuffle that the joins need too.
     """
     account = [MONTH, "acct_id"]
-    totals = transactions.groupBy(
-        month_of("tran_date").alias(MONTH), "acct_id", is_debit_or_credit().eqNullSafe(True).alias("reported_type")
-    ).agg(F.count("*").alias("row_count"), sum_or_zero(finite("amount")).alias("total_amount"))
     standing = accounts.select(*account, is_active_retail().eqNullSafe(True).alias("active_retail"))
     held = skew_join(links, customers, [MONTH, "cust_id"], "left_semi")
     holders = held.groupBy(*account).agg(F.count("*").alias("holders"))
@@ -44,7 +41,8 @@ def explain_mart(transactions: DataFrame, customers: DataFrame, accounts: DataFr
     )
     in_mart = F.when(F.col("outcome") == "reported", F.col("total_amount") * F.col("holders"))
     return (
-        totals.join(standing, account, "left")
+        _account_totals(transactions)
+        .join(standing, account, "left")
         .join(holders, account, "left")
         .withColumn("outcome", outcome)
         .groupBy(MONTH, "outcome")
@@ -52,6 +50,22 @@ def explain_mart(transactions: DataFrame, customers: DataFrame, accounts: DataFr
     )
 
 
+def _account_totals(transactions: DataFrame) -> DataFrame:
+    """Rows and finite amounts per month, account and `reported_type`, partitioned by just month and account."""
+
+    def totals(reported: bool) -> Column:
+        counted = is_debit_or_credit().eqNullSafe(True) == reported
+        return F.struct(
+            F.lit(reported).alias("reported_type"),
+            F.count_if(counted).alias("row_count"),
+            sum_or_zero(F.when(counted, finite("amount"))).alias("total_amount"),
+        )
+
+    accounts = transactions.groupBy(month_of("tran_date").alias(MONTH), "acct_id")
+    both = accounts.agg(F.array(totals(True), totals(False)).alias("totals"))
+    return both.select(MONTH, "acct_id", F.inline("totals")).where("row_count > 0")
+
+
 def explain_stored_mart(warehouse: Warehouse) -> DataFrame:
     """`explain_mart` for the months loaded so far. The stored versions of the transactions stand for the feed."""
     versions, months = HistoryTable(warehouse, FACT_TRANSACTIONS).read(), MONTHLY_TRANSACTIONS.loaded_months(warehouse)

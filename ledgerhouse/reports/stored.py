@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from ledgerhouse.defaults import YEAR
 from ledgerhouse.functions.banking import finite, sum_or_zero
 from ledgerhouse.functions.dates import MONTH, months_of
-from ledgerhouse.plans.mart import stored_mart
+from ledgerhouse.plans.mart import rows_behind_mart, stored_mart
 from ledgerhouse.plans.monthly_close import build_warehouse, load_months
 from ledgerhouse.plans.warehouse import REPORTS, VIEWS, Warehouse
 from ledgerhouse.quality.reconciliation import explain_stored_mart
 from ledgerhouse.reports.customers import debit_trend, top_customers
 from ledgerhouse.session import cached, checkpoint, in_parallel
+from ledgerhouse.sizing import bounded_tasks
+
+# What the reports read of the mart. Its count of distinct accounts alone would cost another shuffle.
+_REPORTED_COLUMNS = (MONTH, "cust_id", "cust_name", "debit_trans_count", "debit_amount")
 
 
 class MartReport(NamedTuple):
@@ -50,7 +54,8 @@ def run_reports(warehouse: Warehouse, reports: Iterable[str] = tuple(MART_REPORT
         totals = F.count("*").alias("row_count"), sum_or_zero(finite(report.control_column)).alias("control_total")
         return table.read().groupBy(F.lit(name).alias("report_name"), MONTH).agg(*totals)
 
-    with cached(stored_mart(warehouse)) as mart:
+    mart = stored_mart(warehouse).select(*_REPORTED_COLUMNS)
+    with bounded_tasks(warehouse.spark, rows_behind_mart(warehouse)), cached(mart):
         return checkpoint(reduce(DataFrame.union, in_parallel(warehouse.spark, write, names)))
 
 
