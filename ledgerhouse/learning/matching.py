@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.dates import date_lit
@@ -23,6 +23,7 @@ from ledgerhouse.operators.graph import connect, with_component
 from ledgerhouse.operators.skew import skew_join
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import checkpoint, literal_frame
+from ledgerhouse.sizing import bounded_tasks
 from ledgerhouse.sources.feeds import BRANCH_CUSTOMERS, CUSTOMERS, LINKS
 
 # What the feed writes for a join date that nobody knows.
@@ -32,6 +33,9 @@ MATCH_PROBABILITY = 0.5
 TRAINING_PEOPLE = 1_000
 PROFILES_PER_SLICE = 256
 
+# About how many blocks a record with a name of usual length is in. It only sizes tasks.
+_BLOCKS_PER_RECORD = 150
+
 _STEM = 5
 _WORDS = "person.words"
 _JOINED = "person.joined"
@@ -90,9 +94,10 @@ def pairs_within_blocks(blocked: DataFrame, slice_size: int = PROFILES_PER_SLICE
     """Give each `profile` every greater `other_profile` of its `block`, however large that is.
 
     A block is cut into slices, and each pair of slices is a join key of its own, so its work spreads over tasks.
+    Most blocks hold one profile. A single shuffle drops those and all repeats, before anything is stored.
     """
-    blocked = checkpoint(blocked.distinct())
-    shared = skew_join(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"])
+    members = blocked.repartition("block").distinct()
+    shared = members.withColumn("count", F.count("*").over(Window.partitionBy("block"))).where("count > 1")
     slices = F.ceil(F.col("count") / slice_size)
     own, met = F.pmod("profile", slices).alias("own"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("met")
     tiled = checkpoint(shared).select(*blocked.columns, own, met)
@@ -133,16 +138,8 @@ def match_customers(customers: DataFrame, links: DataFrame, store: ModelStore, v
         model = store.load(LogisticRegressionModel, version)
     matches = literal_frame(customers.sparkSession, [], "cust_id string, other_id string, score double")
     if model is not None:
-        pairs = candidate_pairs(profiles, skew_join(_joint_links(links), known, ["cust_id"]))
-        others = profiles.toDF("other_profile", "other_id", "other")
-        pairs = skew_join(skew_join(pairs, profiles, ["profile"]), others, ["other_profile"])
-        # Each profile is represented by its least id, which its other ids are judged against.
-        sharers = skew_join(known.withColumnRenamed("profile", "other_profile"), others, ["other_profile"])
-        columns = ["cust_id", "other_id", "person", "other", "joint_account"]
-        pairs = pairs.select(columns).union(sharers.withColumn("joint_account", F.lit(False)).select(columns))
-        judged = model.transform(compared(pairs.where("cust_id != other_id")))
-        scored = judged.select("cust_id", "other_id", probability().alias("score"))
-        matches = checkpoint(scored).where(F.col("score") > MATCH_PROBABILITY)
+        with bounded_tasks(customers.sparkSession, known.count() * _BLOCKS_PER_RECORD):
+            matches = checkpoint(_scored_pairs(known, profiles, links, model)).where(F.col("score") > MATCH_PROBABILITY)
     return master_records(checkpoint(greatest_rows(known, ["cust_id"], ["record_date"])), matches)
 
 
@@ -167,6 +164,18 @@ def branch_customer_match(spark: SparkSession, data_dir: str, warehouse: Warehou
     return matched.select("cust_id", "person_id", "known_cust_id", "match_score")
 
 
+def _scored_pairs(known: DataFrame, profiles: DataFrame, links: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    pairs = candidate_pairs(profiles, skew_join(_joint_links(links), known, ["cust_id"]))
+    others = profiles.toDF("other_profile", "other_id", "other")
+    pairs = skew_join(skew_join(pairs, profiles, ["profile"]), others, ["other_profile"])
+    # Each profile is represented by its least id, which its other ids are judged against.
+    sharers = skew_join(known.withColumnRenamed("profile", "other_profile"), others, ["other_profile"])
+    columns = ["cust_id", "other_id", "person", "other", "joint_account"]
+    pairs = pairs.select(columns).union(sharers.withColumn("joint_account", F.lit(False)).select(columns))
+    judged = model.transform(compared(pairs.where("cust_id != other_id")))
+    return judged.select("cust_id", "other_id", probability().alias("score"))
+
+
 def _fullness() -> Column:
     return sum(part.cast("int") for part in (F.size(_WORDS) > 0, none_null(_JOINED), none_null(_NUMBER)))
 

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from ledgerhouse.cli import main
 from ledgerhouse.expected_sql import with_subqueries
 from ledgerhouse.functions.dates import months_of
-from ledgerhouse.learning import segments
+from ledgerhouse.learning import matching, segments
 from ledgerhouse.learning.lapse import (
     account_lapse_risk,
     account_lapse_scoring_run,
@@ -29,10 +29,11 @@ from ledgerhouse.learning.matching import (
 from ledgerhouse.learning.spending import account_debit_forecast
 from ledgerhouse.learning.store import ModelStore
 from ledgerhouse.plans.monthly_close import build_warehouse
-from ledgerhouse.session import literal_frame
+from ledgerhouse.session import checkpoint, literal_frame
 from ledgerhouse.sources.feeds import ACCOUNTS, CUSTOMERS, LINKS, TRANSACTIONS
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_feeds import odd_feeds, write_feeds
+from tests.test_plans import shuffles
 
 CUT_OFF = date(2024, 10, 4)
 
@@ -233,6 +234,15 @@ def test_a_block_that_is_cut_into_slices_gives_each_of_its_pairs_once(spark):
     assert_same_rows(pairs.select("profile", "other_profile"), combinations(range(-20, 20), 2))
 
 
+def test_blocks_of_one_profile_are_shuffled_once_and_never_stored(spark, monkeypatch):
+    blocked = spark.range(1000).selectExpr("id AS profile", "greatest(id, 2) AS block")
+    stored = []
+    monkeypatch.setattr(matching, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    pairs = pairs_within_blocks(blocked.union(blocked))
+    assert_same_rows(pairs.select("profile", "other_profile"), combinations(range(3), 2))
+    assert [(shuffles(rows), rows.count()) for rows in stored] == [(1, 3)]
+
+
 def test_matching_links_every_kind_of_slip_planted_among_the_sample_customers(spark, tables, tmp_path):
     data_dir, draw = str(tables / "sf0.1"), random.Random(2)
     plain = """SELECT cust_id, cust_no, cust_name, cust_join_date FROM ${daily_customers}
