@@ -14,12 +14,13 @@ from ledgerhouse.functions.banking import sum_or_zero
 from ledgerhouse.functions.dates import MONTH, month_start
 from ledgerhouse.functions.nulls import none_null
 from ledgerhouse.plans.history_table import HISTORIES, HistoryTable
-from ledgerhouse.plans.mart import MART, stored_mart
+from ledgerhouse.plans.mart import MART, rows_behind_mart, stored_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES
 from ledgerhouse.plans.monthly_close import build_warehouse, load_months
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.quality.audit import Audit
-from ledgerhouse.session import checkpoint
+from ledgerhouse.session import checkpoint, in_parallel
+from ledgerhouse.sizing import bounded_tasks
 
 _MONTHLY = {monthly.name: monthly for monthly in MONTHLY_TABLES}
 TABLE_KEYS = {
@@ -54,7 +55,9 @@ def run_key_tests(warehouse: Warehouse, tables: Iterable[str] = tuple(TABLE_KEYS
         key_summary(_stored_rows(warehouse, name), TABLE_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
         for name in names
     ]
-    summaries = checkpoint(reduce(DataFrame.union, parts))
+    sizes = in_parallel(warehouse.spark, lambda name: _shuffled_rows(warehouse, name), names)
+    with bounded_tasks(warehouse.spark, max(sizes)):
+        summaries = checkpoint(reduce(DataFrame.union, parts))
     Audit("keys", summaries.where("NOT passed"), F.col("table_name"), names).report(warehouse)
     return summaries
 
@@ -65,6 +68,10 @@ def _stored_rows(warehouse: Warehouse, name: str) -> DataFrame:
     return stored_mart(warehouse) if name == MART else _MONTHLY[name].table(warehouse).read()
 
 
+def _shuffled_rows(warehouse: Warehouse, name: str) -> int:
+    return rows_behind_mart(warehouse) if name == MART else _stored_rows(warehouse, name).count()
+
+
 def dq_warehouse_keys(spark: SparkSession, data_dir: str, reloaded: date = LAST_MONTH) -> DataFrame:
     """Build a scratch warehouse with two months, load the second again, and test the keys of all its tables."""
     warehouse = Warehouse.scratch(spark)

@@ -8,13 +8,16 @@ from datetime import date, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ledgerhouse.plans.rebuild import run_rebuild
 from ledgerhouse.plans.warehouse import AUDITS
 from ledgerhouse.quality.columns import not_null, unique
 from ledgerhouse.quality.histories import sound_history
+from ledgerhouse.quality.keys import run_key_tests
 from ledgerhouse.quality.schemas import files_conform
 from ledgerhouse.session import literal_frame
 from ledgerhouse.sources.feeds import LINKS
 from tests.comparison import assert_same_rows
+from tests.task_sizes import TIGHT_SESSION, small_bank, widest_stage
 
 
 def test_any_table_can_be_tested_and_every_subject_gets_a_verdict(spark, warehouse, caplog):
@@ -62,3 +65,9 @@ def test_each_file_of_a_delivery_is_held_against_the_declared_schema(spark, ware
         (day, "x", "undeclared", None, "double", 2),
     ]
     assert_same_rows(report.findings, expected)
+
+
+def test_the_key_tests_take_as_many_tasks_as_the_table_needs(spark, warehouse, tmp_path, configure):
+    run_rebuild(warehouse, small_bank(tmp_path), tables=["fact_transactions"])
+    configure(TIGHT_SESSION)
+    assert widest_stage(spark, lambda: run_key_tests(warehouse, ["fact_transactions"])) == 12
