@@ -17,6 +17,7 @@ from ledgerhouse.plans.rebuild import run_rebuild
 from ledgerhouse.plans.steps import Step
 from ledgerhouse.plans.warehouse import Warehouse
 from ledgerhouse.session import in_parallel, utc_now
+from ledgerhouse.sizing import bounded_tasks
 from ledgerhouse.sources.feeds import LANDING_LINES, Sources
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,8 @@ def load_months(
 
     def load(monthly: MonthlyTable) -> None:
         versions = HistoryTable(warehouse, monthly.history).read(min(months) if monthly in MONTHLY_MASTERS else None)
-        monthly.load(warehouse, monthly.from_history(versions, months, corrected), months, run_time)
+        with bounded_tasks(warehouse.spark, versions.count()):
+            monthly.load(warehouse, monthly.from_history(versions, months, corrected), months, run_time)
         monthly.publish(warehouse)
 
     in_parallel(warehouse.spark, load, MONTHLY_TABLES)

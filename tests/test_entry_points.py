@@ -17,12 +17,14 @@ from ledgerhouse.plans.daily_ingestion import CLOSING_DAYS, refuse_cut_off_snaps
 from ledgerhouse.plans.history_table import DIM_ACCOUNTS, DIM_CUSTOMERS, FACT_TRANSACTIONS, HistoryTable
 from ledgerhouse.plans.mart import publish_mart
 from ledgerhouse.plans.monthly import MONTHLY_TABLES, MONTHLY_TRANSACTIONS, monthly_transactions
-from ledgerhouse.plans.monthly_close import run_monthly_close
+from ledgerhouse.plans.monthly_close import load_months, run_monthly_close
+from ledgerhouse.plans.rebuild import run_rebuild
 from ledgerhouse.plans.warehouse import SILVER, Warehouse
 from ledgerhouse.sources.feeds import ACCOUNTS, BRONZE_FEEDS, CUSTOMERS, LANDING_LINES, TRANSACTIONS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_feeds import write_feeds
 from tests.stops import stopped_at
+from tests.task_sizes import BANK_MONTH, TIGHT_SESSION, small_bank, widest_stage
 
 NOVEMBER = date(2024, 11, 1)
 DECEMBER = date(2024, 12, 1)
@@ -218,3 +220,10 @@ def test_any_job_runs_by_name_with_its_parameters(spark, tmp_path, odd_dir, caps
         main(["run", "stg_transactions", "--data", odd_dir, "--set", "warehouse=elsewhere"])
     main(["jobs"])
     assert "monthly_customers: Load the customers" in capsys.readouterr().out
+
+
+def test_a_month_is_loaded_in_as_many_tasks_as_its_history_needs(spark, warehouse, tmp_path, configure):
+    run_rebuild(warehouse, small_bank(tmp_path))
+    configure(TIGHT_SESSION)
+    assert widest_stage(spark, lambda: load_months(warehouse, [BANK_MONTH])) == 12
+    assert MONTHLY_TRANSACTIONS.table(warehouse).read().where("total_trans_count = 3").count() == 400
